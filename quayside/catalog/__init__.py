@@ -17,6 +17,7 @@ TABLES = {
         APPROVED_SUPPLIERS,
         PRODUCT_COMPONENTS,
         facts.ROUTED_EVENTS,
+        *facts.LIVE_REVENUE_INPUTS.values(),
         facts.LIVE_DAILY_DEMAND,
         facts.LIVE_STOCK_LEVELS,
         facts.LIVE_LOAD_TRANSIT,

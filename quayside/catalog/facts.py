@@ -1,6 +1,7 @@
 """The event log, the two derived fact tables and the tables that streams keep current."""
 
 from quayside.catalog.model import Field, Layout, Table, by_month_of
+from quayside.catalog.staging import STG_INVOICES, STG_ORDERS, STG_PAYMENTS
 from quayside.functions.kinds import (
     ANY_TEXT,
     BIGINT,
@@ -56,6 +57,12 @@ ROUTED_EVENTS = Table(
     fields=(*FACT_EVENTS.fields, Field("destination", text(100), required=True)),
 )
 
+# What the revenue stream has seen so far, by the name of the staging table that it stands in for.
+LIVE_REVENUE_INPUTS = {
+    table.name: Table(name=table.name.replace("stg_", "live_"), key=table.key, fields=table.fields)
+    for table in (STG_ORDERS, STG_INVOICES, STG_PAYMENTS)
+}
+
 LIVE_DAILY_DEMAND = Table(
     name="live_daily_demand",
     key=("product_id", "order_day"),

@@ -31,6 +31,7 @@ class Kind:
     sql_type: str
     read_rule: str
     fault_rule: str = "'bad_value'"
+    max_length: int | None = None
 
     def read(self, text: str) -> str:
         """SQL for the typed value of the expression ``text``; null if it does not fit."""
@@ -67,7 +68,7 @@ _NUMBER_FAULT = f"IF({_ANY_NUMBER}, 'out_of_range', 'bad_value')"
 def text(limit: int) -> Kind:
     """Text of at most ``limit`` code points, kept as written."""
     rule = f"IF(char_length({_TEXT}) <= {limit}, {_TEXT}, NULL)"
-    return Kind(f"text({limit})", "string", rule, "'too_long'")
+    return Kind(f"text({limit})", "string", rule, "'too_long'", limit)
 
 
 def decimal(precision: int) -> Kind:
@@ -93,7 +94,7 @@ TIMESTAMP = Kind(
     "timestamp",
     _cast_if_spelled(f"{DATE_PATTERN}(?:[T ]{CLOCK_PATTERN})?", "timestamp"),
 )
-UUID = Kind("uuid", "string", f"IF({_spelled(UUID_PATTERN)}, lower({_TEXT}), NULL)")
+UUID = Kind("uuid", "string", f"IF({_spelled(UUID_PATTERN)}, lower({_TEXT}), NULL)", max_length=36)
 UUID_LIST = Kind(
     "uuid_list",
     "array<string>",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.audit import EVENT_ORIGINS, SKIPPED_LINES, rejects_of
-from quayside.catalog.dimensions import APPROVED_SUPPLIERS, DIMENSIONS, PRODUCT_COMPONENTS
+from quayside.catalog.dimensions import DIMENSIONS, MASTER_TABLES
 from quayside.catalog.facts import FACT_EVENTS
 from quayside.catalog.model import Table, Tables
 from quayside.jobs.ingest import append_history
@@ -21,8 +21,6 @@ from quayside.sources.landing import HISTORY_FILE
 from quayside.sources.master_files import MasterFiles
 from quayside.sources.warehouse import Update, Warehouse
 
-MASTER_TABLES = (*DIMENSIONS, APPROVED_SUPPLIERS, PRODUCT_COMPONENTS)
-
 
 def bootstrap_warehouse(warehouse: Warehouse, master_folder: str, landing_folder: str) -> DataFrame:
     """Create the tables, then load master data and event history in one step.
@@ -51,16 +49,13 @@ def load_master_data(
 
 
 def _replace(update: Update, sources: Tables, table: Table) -> None:
-    if table is APPROVED_SUPPLIERS:
-        update.replace(table, dimensions.approved_suppliers(sources))
-    elif table is PRODUCT_COMPONENTS:
-        if "raw_bom" in sources:
-            update.replace(table, dimensions.product_components(sources))
-    else:
+    if table in DIMENSIONS:
         with Scratch(update.spark) as scratch:
             checked = scratch.cache(dimensions.checked_records(sources, table))
             update.replace(table, dimensions.dimension_rows(checked, sources, table))
             update.replace(rejects_of(table), dimensions.rejected_records(checked, table))
+    elif table.name in (master_data := dimensions.MasterData(sources)):
+        update.replace(table, master_data[table.name])
 
 
 def _load_summary(stored: Tables) -> DataFrame:

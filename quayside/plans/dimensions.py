@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog import TABLES
-from quayside.catalog.dimensions import DIM_PARTS, DIM_ROUTES, DIM_SUPPLIERS
+from quayside.catalog.dimensions import (
+    APPROVED_SUPPLIERS,
+    DIM_PARTS,
+    DIM_ROUTES,
+    DIM_SUPPLIERS,
+    MASTER_TABLES,
+    PRODUCT_COMPONENTS,
+)
 from quayside.catalog.model import Table, Tables
 from quayside.functions.kinds import INT
 from quayside.operators.conform import REASON, apply_defaults
@@ -21,6 +28,25 @@ from quayside.sources.master_files import ROUTE_LISTS
 _STOCK_THRESHOLDS = ("reorder_point", "safety_stock")
 
 
+class MasterData:
+    """The master tables as lazy plans over the ``raw_`` tables in ``sources``."""
+
+    def __init__(self, sources: Tables):
+        self._sources = sources
+
+    def __contains__(self, name: str) -> bool:
+        if name == PRODUCT_COMPONENTS.name:
+            return "raw_bom" in self._sources
+        return TABLES.get(name) in MASTER_TABLES
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == APPROVED_SUPPLIERS.name:
+            return approved_suppliers(self._sources)
+        if name == PRODUCT_COMPONENTS.name:
+            return product_components(self._sources)
+        return dimension(self._sources, TABLES[name])
+
+
 def dimension(sources: Tables, table: Table) -> DataFrame:
     """One of the six dimensions, from the ``raw_`` tables in ``sources``."""
     return dimension_rows(checked_records(sources, table), sources, table)

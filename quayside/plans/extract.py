@@ -1,38 +1,34 @@
-"""Warehouse tables derived on the fly from an extract, without loading a warehouse first."""
+"""Warehouse tables derived on the fly, for analyses that need no stored warehouse."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.catalog import DIMENSIONS, TABLES
-from quayside.catalog.dimensions import APPROVED_SUPPLIERS, PRODUCT_COMPONENTS
+from quayside.catalog import TABLES
+from quayside.catalog.dimensions import MASTER_TABLES
 from quayside.catalog.facts import FACT_EVENTS
-from quayside.catalog.model import StagingTable
+from quayside.catalog.model import StagingTable, Tables
 from quayside.plans import dimensions, marts, staging
 from quayside.runtime import configure
 from quayside.sources.files import Files, literal_path
 
 
-class Extract:
-    """A folder of Parquet data: ``event_log.parquet`` and one ``raw_*.parquet`` per master file.
+class Derived:
+    """Staging tables and marts as lazy plans over ``events`` and the tables in ``master_data``.
 
-    ``extract[name]`` is a lazy plan for a dimension, staging table or mart. Staging tables hold
-    their unpacked rows, whose references are not checked, so analyses see every sound event.
-    ``events`` stands in for the folder's own log, for instance to look at an earlier state.
+    Staging tables hold their unpacked rows. References are not checked, so an analysis sees every
+    sound event, also one whose customer or parent is unknown.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, events: DataFrame | None = None):
-        self.spark = configure(spark)
-        self.folder = folder
-        self._plans = {} if events is None else {FACT_EVENTS.name: events}
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.folder}/event_log.parquet"
+    def __init__(self, events: DataFrame, master_data: Tables):
+        self._master_data = master_data
+        self._plans = {FACT_EVENTS.name: events}
 
     def __contains__(self, name: str) -> bool:
-        path = f"{self.folder}/{name}.parquet"
-        return name in TABLES or Files(self.spark, path).exists(path)
+        return name in TABLES
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._plans:
@@ -40,17 +36,41 @@ class Extract:
         return self._plans[name]
 
     def _plan(self, name: str) -> DataFrame:
-        table = TABLES.get(name)
-        if table is None:
-            return self.spark.read.parquet(literal_path(f"{self.folder}/{name}.parquet"))
-        if table is FACT_EVENTS:
-            return self.spark.read.schema(table.ddl).parquet(literal_path(self.log_path))
-        if table is APPROVED_SUPPLIERS:
-            return dimensions.approved_suppliers(self)
-        if table is PRODUCT_COMPONENTS:
-            return dimensions.product_components(self)
-        if table in DIMENSIONS:
-            return dimensions.dimension(self, table)
+        table = TABLES[name]
+        if table in MASTER_TABLES:
+            return self._master_data[name]
         if isinstance(table, StagingTable):
             return staging.unpacked_rows(self[FACT_EVENTS.name], table)
         return marts.mart_rows(self, table)
+
+
+class Extract(Derived):
+    """All tables of a folder with ``event_log.parquet`` and a ``raw_*.parquet`` per master file."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.raw = ParquetFolder(configure(spark), folder)
+        self.log_path = self.raw.path("event_log")
+        events = spark.read.schema(FACT_EVENTS.ddl).parquet(literal_path(self.log_path))
+        super().__init__(events, dimensions.MasterData(self.raw))
+
+
+class ParquetFolder:
+    """The ``<name>.parquet`` files or folders inside ``folder``, by name."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def __contains__(self, name: str) -> bool:
+        return Files(self._spark, self._folder).exists(self.path(name))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(literal_path(self.path(name)))
+
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
+
+def as_known_before(tables: Tables, day: date) -> Derived:
+    """The tables that the events timed before ``day`` give on their own."""
+    return Derived(tables[FACT_EVENTS.name].where(F.col("event_time") < F.lit(day)), tables)

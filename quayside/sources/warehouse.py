@@ -67,6 +67,10 @@ class Warehouse:
         finally:
             self.files.remove(private_folder)
 
+    def published_files(self, table: Table) -> str:
+        """A glob for all files ever published for a table. A stream can follow its appends."""
+        return f"{literal_path(self.location)}/version=*/table={table.name}"
+
     def _latest_version(self) -> int:
         # Versions have no gaps, so doubling strides find the last without listing them all.
         version, stride = self._latest_seen, 1

@@ -185,3 +185,16 @@ MARTS = (
     MART_ORDERS_BY_CUSTOMER_MONTH,
     MART_FORECAST_VS_ACTUAL,
 )
+
+# The measure of each mart whose sum serves as its control total.
+CONTROL_COLUMNS = {
+    "mart_sales_revenue": "amount_paid",
+    "mart_orders_fulfillment": "shipped_qty",
+    "mart_logistics": "qty",
+    "mart_procurement": "qty_received",
+    "mart_production": "qty_produced",
+    "mart_demand_forecasts": "forecast_qty",
+    "mart_sop_snapshots": "supply_plan_qty",
+    "mart_orders_by_customer_month": "total_amount",
+    "mart_forecast_vs_actual": "variance_qty",
+}

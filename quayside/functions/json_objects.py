@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quayside.functions.sql_text import evaluate_once, quoted
+
 KEYS = "_json_keys"
 VALUES = "_json_values"
 IS_OBJECT = f"{KEYS} IS NOT NULL"
@@ -18,21 +20,6 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of text"
 
 
-def quoted(words) -> str:
-    """SQL for a comma-separated list of the catalog's own names."""
-    return ", ".join(f"'{word}'" for word in words)
-
-
-def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly SQL expressions as columns that later filters cannot make Spark recompute.
-
-    Catalyst pushes a filter through a projection by pasting the projected expressions into it,
-    once per mention. It leaves the output of a generator alone, so a one-row generator is used.
-    """
-    members = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({members})))")
-
-
 def open_object(rows: DataFrame, column: str) -> DataFrame:
     """Parse ``column``; both arrays are null unless it is exactly one strict JSON object.
 
@@ -41,10 +28,9 @@ def open_object(rows: DataFrame, column: str) -> DataFrame:
     # from_json stops after the first value and ignores what follows. Inside an array that ends
     # with a mark, trailing junk and glued objects break the parse or displace the mark.
     options = quoted(word for option in STRICT_JSON.items() for word in option)
-    framed = f"""from_json(
-        concat('[', {column}, ',{{"{_END_MARK}":1}}]'), 'array<map<string,string>>', map({options})
-    )"""
-    is_whole = f"size(_framed) = 2 AND get(_framed, 1)['{_END_MARK}'] = '1'"
+    framed = f"""from_json(concat('[', {column}, ',{{"{_END_MARK}":null}}]'),
+                           'array<map<string,string>>', map({options}))"""
+    is_whole = f"size(_framed) = 2 AND map_contains_key(get(_framed, 1), '{_END_MARK}')"
 
     # from_json passes fractions through a double, which can lift 1.00499999999999999999 onto a
     # rounding tie. The slower variant parser keeps all digits, so it rereads just those texts.

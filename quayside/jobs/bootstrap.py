@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,11 @@ from quayside.catalog.facts import FACT_EVENTS
 from quayside.catalog.model import Table, Tables
 from quayside.jobs.ingest import append_history
 from quayside.jobs.tables import create_tables
-from quayside.operators.summaries import row_counts
+from quayside.jobs.writing import replace_keeping_rejects
+from quayside.operators.joins import union_all
+from quayside.operators.summaries import named_rows
 from quayside.plans import dimensions
-from quayside.runtime import Scratch, concurrently
+from quayside.runtime import concurrently
 from quayside.sources.landing import HISTORY_FILE
 from quayside.sources.master_files import MasterFiles
 from quayside.sources.warehouse import Update, Warehouse
@@ -31,9 +33,8 @@ def bootstrap_warehouse(warehouse: Warehouse, master_folder: str, landing_folder
     create_tables(warehouse)
     sources = MasterFiles(warehouse.spark, master_folder)
     with warehouse.update() as update:
-        loads: list[Callable] = [partial(append_history, update, landing_folder)]
-        loads += [partial(_replace, update, sources, table) for table in MASTER_TABLES]
-        concurrently(warehouse.spark, lambda load: load(), loads)
+        loads = [partial(_replace, update, sources, table) for table in MASTER_TABLES]
+        concurrently(update.spark, [partial(append_history, update, landing_folder), *loads])
     return _load_summary(warehouse.snapshot())
 
 
@@ -45,15 +46,12 @@ def load_master_data(
     The records that a dimension does not take are kept, with a reason, in ``<dimension>_rejects``.
     """
     with warehouse.update() as update:
-        concurrently(warehouse.spark, partial(_replace, update, sources), tables)
+        concurrently(update.spark, [partial(_replace, update, sources, table) for table in tables])
 
 
 def _replace(update: Update, sources: Tables, table: Table) -> None:
     if table in DIMENSIONS:
-        with Scratch(update.spark) as scratch:
-            checked = scratch.cache(dimensions.checked_records(sources, table))
-            update.replace(table, dimensions.dimension_rows(checked, sources, table))
-            update.replace(rejects_of(table), dimensions.rejected_records(checked, table))
+        replace_keeping_rejects(update, table, dimensions.judged_records(sources, table))
     elif table.name in (master_data := dimensions.MasterData(sources)):
         update.replace(table, master_data[table.name])
 
@@ -61,15 +59,22 @@ def _replace(update: Update, sources: Tables, table: Table) -> None:
 def _load_summary(stored: Tables) -> DataFrame:
     from_history = F.col("file_name") == HISTORY_FILE
     origins = stored[EVENT_ORIGINS.name].where(from_history)
-    loaded = {table.name: stored[table.name] for table in DIMENSIONS}
-    loaded[FACT_EVENTS.name] = stored[FACT_EVENTS.name].join(origins, "event_id", "left_semi")
-    rejected = {table.name: stored[rejects_of(table).name] for table in DIMENSIONS}
-    rejected[FACT_EVENTS.name] = stored[SKIPPED_LINES.name].where(from_history)
-    tables = (*DIMENSIONS, FACT_EVENTS)
+    sides = {table: (stored[table.name], stored[rejects_of(table).name]) for table in DIMENSIONS}
+    sides[FACT_EVENTS] = (
+        stored[FACT_EVENTS.name].join(origins, "event_id", "left_semi"),
+        stored[SKIPPED_LINES.name].where(from_history),
+    )
+    records = [
+        rows.selectExpr(f"'{table.name}' AS table_name", f"{is_loaded} AS loaded")
+        for table, (loaded, rejected) in sides.items()
+        for rows, is_loaded in ((loaded, True), (rejected, False))
+    ]
     return (
-        row_counts(loaded, tables, "rows_loaded")
-        .join(row_counts(rejected, tables, "rows_rejected"), "table_name")
-        .selectExpr(
-            "table_name", "rows_loaded + rows_rejected AS records_read", "rows_loaded", "rows_rejected"
+        union_all([*records, named_rows(origins.sparkSession, sides, "table_name")])
+        .groupBy("table_name")
+        .agg(
+            F.count("loaded").alias("records_read"),
+            F.count_if("loaded").alias("rows_loaded"),
+            F.count_if(~F.col("loaded")).alias("rows_rejected"),
         )
     )

@@ -26,7 +26,7 @@ def daily_run(warehouse: Warehouse, landing_folder: str, strict: bool = False) -
     them, running the job again gives the same tables; with nothing new, it changes nothing.
     """
     ingested = ingest_incremental(warehouse, landing_folder)
-    staged = load_staging(warehouse, strict)
+    staged = load_staging(warehouse, strict=strict)
     stale = marts_are_stale(warehouse)
     if stale:
         refresh_marts(warehouse)

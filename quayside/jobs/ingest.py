@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.audit import EVENT_ORIGINS, SKIPPED_LINES
 from quayside.catalog.facts import FACT_EVENTS
+from quayside.operators.summaries import literal_rows
 from quayside.plans import event_lines
 from quayside.plans.event_lines import GOOD, LATE, SKIPPED_CLASSES
 from quayside.runtime import Scratch, concurrently, cut_lineage
@@ -78,6 +80,26 @@ def read_event_lines(warehouse: Warehouse, landing_folder: str) -> DataFrame:
         return cut_lineage(event_lines.line_accounts(classified))
 
 
+def files_to_ingest(warehouse: Warehouse, landing_folder: str) -> DataFrame:
+    """Per landed file, whether the next incremental run will read it and how many lines that is.
+
+    The files that are not ``selected`` stay unopened here as well.
+    """
+    spark = warehouse.spark
+    names = landing.list_files(spark, landing_folder)
+    chosen = landing.prune_daily_files(names, log_end(warehouse.snapshot()).day)
+    listing = [
+        {"file_name": name, "file_date": landing.file_date(name), "selected": name in chosen}
+        for name in names
+    ]
+    lines = landing.read_lines(spark, landing_folder, chosen)
+    return (
+        literal_rows(spark, listing, "file_name string, file_date date, selected boolean")
+        .join(lines.groupBy("file_name").agg(F.count("*").alias("lines_read")), "file_name", "left")
+        .fillna(0, "lines_read")
+    )
+
+
 def log_end(stored: Snapshot) -> LogEnd:
     """Where the stored log ends. Only what was added since the last ingest began is scanned."""
     known = stored.notes.get(_LOG_END_NOTE, {"version": 0, **asdict(LogEnd())})
@@ -116,7 +138,7 @@ def append_lines(update: Update, lines: DataFrame, end: LogEnd, cutoff: LogEnd)
             ]
             if skipped:
                 writes.append((SKIPPED_LINES, _newly_skipped(classified, update.base)))
-            concurrently(update.spark, lambda write: update.append(*write), writes)
+            concurrently(update.spark, [partial(update.append, *write) for write in writes])
             update.note(_LOG_END_NOTE, {"version": update.base.version, **asdict(end)})
     return report
 

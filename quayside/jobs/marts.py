@@ -1,20 +1,21 @@
-"""Rebuilding and merging the stored marts."""
+"""Rebuilding the stored marts, and merging into the revenue mart."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog import DIMENSIONS, STAGING
-from quayside.catalog.audit import rejects_of
-from quayside.catalog.marts import MART_SALES_REVENUE, MARTS
+from quayside.catalog.marts import CONTROL_COLUMNS, MART_SALES_REVENUE, MARTS
 from quayside.catalog.model import Table, Tables
-from quayside.operators.conform import accepted, rejected
-from quayside.operators.keys import repeated_keys
+from quayside.functions.measures import total
+from quayside.jobs.writing import merge_into, replace_keeping_rejects, require_unique_key
+from quayside.operators.joins import union_all
 from quayside.operators.merge import upsert
+from quayside.operators.summaries import named_rows
 from quayside.plans import marts
 from quayside.runtime import Scratch, concurrently
 from quayside.sources.warehouse import Update, Warehouse
@@ -22,10 +23,6 @@ from quayside.sources.warehouse import Update, Warehouse
 _INPUT_VERSION_NOTE = "mart_input_version"
 
 
-class DuplicateKey(ValueError):
-    """Rows for a mart repeat a key, so the tables behind it are damaged. No mart was changed."""
-
-
 def refresh_marts(
     warehouse: Warehouse, tables: Sequence[Table] = MARTS, source: Tables | None = None
 ) -> None:
@@ -36,57 +33,43 @@ def refresh_marts(
     input tables in place of the warehouse.
     """
     with warehouse.update() as update:
-        concurrently(warehouse.spark, partial(_rebuild, update, source or update.base), tables)
+        inputs = update.base if source is None else source
+        concurrently(update.spark, [partial(_rebuild, update, inputs, table) for table in tables])
         if source is None and set(MARTS) <= set(tables):
             update.note(_INPUT_VERSION_NOTE, update.base.version)
 
 
 def marts_are_stale(warehouse: Warehouse) -> bool:
     """Whether a staging table or dimension has changed since all marts were last rebuilt."""
-    now = warehouse.snapshot()
-    then = warehouse.snapshot(now.notes.get(_INPUT_VERSION_NOTE, 0))
-    return any(now.folders(t.name) != then.folders(t.name) for t in (*DIMENSIONS, *STAGING))
+    stored = warehouse.snapshot()
+    return stored.changed_since([*DIMENSIONS, *STAGING], stored.notes.get(_INPUT_VERSION_NOTE, 0))
 
 
 def upsert_sales_revenue(warehouse: Warehouse, fresh: DataFrame) -> None:
     """Merge rows into the revenue mart: insert new invoices, update only payments of known ones."""
     with warehouse.update() as update, Scratch(warehouse.spark) as scratch:
-        fresh = scratch.cache(fresh)
-        _require_unique_key(fresh, MART_SALES_REVENUE)
+        fresh = scratch.table(fresh)
+        require_unique_key(fresh, MART_SALES_REVENUE)
         combine = partial(upsert, key=MART_SALES_REVENUE.key, updated=marts.PAYMENT_COLUMNS)
         merge_into(update, MART_SALES_REVENUE, fresh, combine)
 
 
-def merge_into(
-    update: Update,
-    table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Replace stored rows by ``combine(stored, changes)``, in the partitions concerned only.
-
-    These are the partitions that hold a changed key or that a changed row belongs in. Of the
-    others, only the key column is read.
-    """
-    key = F.struct(*table.key).alias("_key")
-    partition = F.expr(f"string({table.layout.value})").alias("_partition")
-    wanted = changes.select(key, partition)
-    held = update.base[table.name].select(key, partition).join(wanted, "_key", "left_semi")
-    touched = [row[0] for row in held.union(wanted).select("_partition").distinct().collect()]
-    if touched:
-        stored = update.base.partitions(table.name, touched)
-        update.replace_partitions(table, touched, combine(stored, changes))
+def control_totals(stored: Tables) -> DataFrame:
+    """Per mart, its ``row_count`` and the sum of one measure, to reconcile refreshes and copies."""
+    measures = union_all(
+        stored[name].selectExpr(f"'{name}' AS mart_name", "1 AS n", f"{column} AS measure")
+        for name, column in CONTROL_COLUMNS.items()
+    )
+    return (
+        union_all([measures, named_rows(measures.sparkSession, MARTS, "mart_name")])
+        .groupBy("mart_name")
+        .agg(
+            F.count("n").alias("row_count"),
+            total("measure").cast("decimal(24,2)").alias("control_total"),
+        )
+    )
 
 
 def _rebuild(update: Update, source: Tables, table: Table) -> None:
-    with Scratch(update.spark) as scratch:
-        flagged = scratch.cache(marts.flagged_rows(source, table))
-        rows = accepted(flagged, table)
-        _require_unique_key(rows, table)
-        writes = [(table, rows), (rejects_of(table), rejected(flagged))]
-        concurrently(update.spark, lambda write: update.replace(*write), writes)
-
-
-def _require_unique_key(rows: DataFrame, table: Table) -> None:
-    if repeated := repeated_keys(rows, table.key).take(1):
-        raise DuplicateKey(f"{table.name} would repeat a key: {repeated[0].asDict()}")
+    replace_keeping_rejects(update, table, marts.flagged_rows(source, table))
+    require_unique_key(update.written(table), table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -43,6 +45,6 @@ def segment_customers(tables: Tables, segments: int = 5) -> DataFrame:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)
 
-    models = concurrently(customers.sparkSession, fit, SEEDS)
+    models = concurrently(customers.sparkSession, [partial(fit, seed) for seed in SEEDS])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("customer_id", *MEASURES, "cluster_id")

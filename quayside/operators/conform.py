@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quayside.catalog.model import Table
+from quayside.catalog.model import Field, Table
 
 # The column that says why a row must be left out; null for a row that is accepted.
 REASON = "reject_reason"
 
 
+def conformed(field: Field, value: str | None = None) -> str:
+    """SQL for a field's column, or for ``value``, with the field's default and type."""
+    return f"CAST({field.with_default(value or field.name)} AS {field.kind.sql_type})"
+
+
 def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Give ``rows`` exactly the table's columns and types, with defaults where a value lacks."""
     present = set(rows.columns)
     return rows.selectExpr(
         *(
-            f"CAST({field.with_default(field.name if field.name in present else 'NULL')}"
-            f" AS {field.kind.sql_type}) AS {field.name}"
+            f"{conformed(field, None if field.name in present else 'NULL')} AS {field.name}"
             for field in table.fields
         )
     )
 
 
 def flag_misfits(rows: DataFrame, table: Table) -> DataFrame:
-    """Set reason where a required value is null or a value is beyond its column's type.
+    """The table's columns and a reason where a required value is null or one is beyond its type.
 
     A reason that ``rows`` already give is kept.
     """
@@ -37,7 +40,7 @@ def flag_misfits(rows: DataFrame, table: Table) -> DataFrame:
         if types[name] != sql_type:
             overflows = f"{name} IS NOT NULL AND try_cast({name} AS {sql_type}) IS NULL"
             reasons.append(f"IF({overflows}, '{name}: out_of_range', NULL)")
-    return rows.withColumn(REASON, F.expr(f"coalesce({', '.join(reasons)})"))
+    return rows.selectExpr(*table.columns, f"coalesce({', '.join(reasons)}) AS {REASON}")
 
 
 def accepted(flagged: DataFrame, table: Table) -> DataFrame:
@@ -47,7 +50,12 @@ def accepted(flagged: DataFrame, table: Table) -> DataFrame:
 
 def rejected(flagged: DataFrame) -> DataFrame:
     """The rows with a reason, each as a JSON ``record`` beside it."""
-    values = ", ".join(name for name in flagged.columns if name != REASON)
-    return flagged.where(f"{REASON} IS NOT NULL").selectExpr(
-        REASON, f"to_json(struct({values})) AS record"
-    )
+    left_out = flagged.where(f"{REASON} IS NOT NULL")
+    return left_out.selectExpr(REASON, f"{record_of(flagged)} AS record")
+
+
+def record_of(flagged: DataFrame) -> str:
+    """SQL for a row as JSON. A struct column ``record`` stands for the row as it was received."""
+    if "record" in flagged.columns:
+        return "to_json(record)"
+    return f"to_json(struct({', '.join(name for name in flagged.columns if name != REASON)}))"

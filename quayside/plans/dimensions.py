@@ -49,7 +49,17 @@ class MasterData:
 
 def dimension(sources: Tables, table: Table) -> DataFrame:
     """One of the six dimensions, from the ``raw_`` tables in ``sources``."""
-    return dimension_rows(checked_records(sources, table), sources, table)
+    kept = first_per_key(sound_records(checked_records(sources, table)), table.key, "record_no")
+    return apply_defaults(_completed(kept, sources, table), table)
+
+
+def judged_records(sources: Tables, table: Table) -> DataFrame:
+    """Every record offered to a dimension, with a reason unless the dimension keeps it."""
+    (key,) = table.key
+    checked = checked_records(sources, table)
+    contested = repeated_keys(sound_records(checked), [key], holder="record_no")
+    reason = F.coalesce(REASON, F.expr(f"IF(record_no <> kept_id, '{key}: repeated', NULL)"))
+    return _completed(lookup(checked, contested, key).withColumn(REASON, reason), sources, table)
 
 
 def checked_records(sources: Tables, table: Table) -> DataFrame:
@@ -62,7 +72,7 @@ def checked_records(sources: Tables, table: Table) -> DataFrame:
     checked = records.selectExpr(
         *(name for name in records.columns if name not in table.columns),
         *(f"{field.kind.read(f'string({field.name})')} AS {field.name}" for field in fields),
-        f"to_json(struct({', '.join(written)})) AS record",
+        f"struct({', '.join(written)}) AS record",
         f"coalesce({', '.join(faults)}) AS {REASON}",
     )
     for field in table.references:
@@ -79,23 +89,6 @@ def sound_records(checked: DataFrame) -> DataFrame:
     return checked.where(f"{REASON} IS NULL").drop(REASON)
 
 
-def dimension_rows(checked: DataFrame, sources: Tables, table: Table) -> DataFrame:
-    """The dimension that checked records make. Parts also get their stock thresholds."""
-    kept = first_per_key(sound_records(checked), table.key, "record_no")
-    if table is DIM_PARTS and "raw_inventory" in sources:
-        kept = kept.join(_stock_thresholds(sources["raw_inventory"]), "part_id", "left")
-    return apply_defaults(kept, table)
-
-
-def rejected_records(checked: DataFrame, table: Table) -> DataFrame:
-    """The checked records that the dimension does not hold: reason and ``record``."""
-    (key,) = table.key
-    sound = sound_records(checked)
-    contested = lookup(sound, repeated_keys(sound, [key], "record_no"), key, "inner")
-    repeats = contested.where("record_no <> kept_id").selectExpr(f"'{key}: repeated'", "record")
-    return checked.where(f"{REASON} IS NOT NULL").select(REASON, "record").union(repeats)
-
-
 def approved_suppliers(sources: Tables) -> DataFrame:
     """One row per part and entry in the supplier list of the record that its dimension keeps."""
     parts = sound_records(checked_records(sources, DIM_PARTS))
@@ -128,6 +121,13 @@ def _offered_records(sources: Tables, table: Table) -> DataFrame:
     return records
 
 
+def _completed(records: DataFrame, sources: Tables, table: Table) -> DataFrame:
+    """Parts take their stock thresholds from the inventory; other records are complete."""
+    if table is DIM_PARTS:
+        return lookup(records, _stock_thresholds(sources["raw_inventory"]), "part_id")
+    return records
+
+
 def _stock_thresholds(inventory: DataFrame) -> DataFrame:
     def threshold(name: str) -> str:
         unfit = f"raise_error('Inventory of ' || item_id || ': {name} is no whole number')"

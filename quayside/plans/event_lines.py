@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import kinds
-from quayside.functions.json_objects import IS_OBJECT, evaluate_once, open_object, value_of
+from quayside.functions.json_objects import IS_OBJECT, open_object, value_of
+from quayside.functions.sql_text import evaluate_once
 from quayside.operators.ordered import number_across_runs
 
 GOOD, LATE = "good", "late"

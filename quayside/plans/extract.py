@@ -48,7 +48,8 @@ class Extract(Derived):
     """All tables of a folder with ``event_log.parquet`` and a ``raw_*.parquet`` per master file."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.raw = ParquetFolder(configure(spark), folder)
+        self.spark = configure(spark)
+        self.raw = ParquetFolder(spark, folder)
         self.log_path = self.raw.path("event_log")
         events = spark.read.schema(FACT_EVENTS.ddl).parquet(literal_path(self.log_path))
         super().__init__(events, dimensions.MasterData(self.raw))

@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.catalog.model import SOURCE_EVENT_ID, StagingTable, Tables
+from quayside.catalog.model import SOURCE_EVENT_ID, Field, StagingTable, Tables
 from quayside.catalog.staging import STAGING, STG_INVOICES, STG_PAYMENTS
-from quayside.functions.json_objects import (
-    IS_OBJECT,
-    KEYS,
-    evaluate_once,
-    open_object,
-    quoted,
-    value_of,
-)
-from quayside.operators.conform import REASON
+from quayside.functions.json_objects import IS_OBJECT, KEYS, open_object, value_of
+from quayside.functions.sql_text import evaluate_once, quoted
+from quayside.operators.conform import REASON, apply_defaults
 from quayside.operators.joins import lookup, union_all
 from quayside.operators.keys import first_per_key
 
 UNROUTED = "unrouted"
 
+# The tables that have a payload field of one name, each with its own declaration of the field.
+_Uses = dict[StagingTable, Field]
 
-def destination() -> Column:
+
+def destination(tables: Sequence[StagingTable] = STAGING) -> Column:
     """The name of the staging table for an event's type, which must match exactly."""
-    branches = " ".join(f"WHEN '{table.event_type}' THEN '{table.name}'" for table in STAGING)
+    branches = " ".join(f"WHEN '{table.event_type}' THEN '{table.name}'" for table in tables)
     return F.expr(f"CASE event_type {branches} ELSE '{UNROUTED}' END")
 
 
@@ -35,45 +33,60 @@ def events_for(events: DataFrame, tables: Sequence[StagingTable] = STAGING) -> D
     return events.where(f"event_type IN ({quoted(table.event_type for table in tables)})")
 
 
-def unpack(events: DataFrame, table: StagingTable) -> DataFrame:
-    """One typed row per event of the table's type, with a reason if it is not sound.
+def is_for(tables: Iterable[StagingTable]) -> str:
+    """SQL that is true for an unpacked event of one of the tables."""
+    return f"table_name IN ({quoted(table.name for table in tables)})"
+
 
-    An event is sound if its payload is a JSON object without unknown keys, every value fits its
-    column and no required one is missing. A row never depends on the other events of its batch.
+def unpack(events: DataFrame, tables: Sequence[StagingTable] = STAGING) -> DataFrame:
+    """Parse the events of the tables in one pass, each payload once.
+
+    Beside ``source_event_id``, ``event_time`` and ``table_name`` there is a typed column for every
+    payload field of any of the tables, and a reason if the event is not sound. It is sound if its
+    payload is a JSON object without unknown keys, every value fits its column and no required one
+    is missing. A row never depends on the other events of its batch.
     """
-    fields = table.payload_fields
-    unknown_key = f"get(array_except({KEYS}, array({quoted(table.allowed_keys)})), 0)"
-    texts = open_object(events_for(events, [table]), "payload").selectExpr(
+    fields: dict[str, _Uses] = defaultdict(dict)
+    for table in tables:
+        for field in table.payload_fields:
+            fields[field.name][table] = field
+
+    routed = events_for(events, tables).withColumn("table_name", destination(tables))
+    texts = open_object(routed, "payload").selectExpr(
         f"event_id AS {SOURCE_EVENT_ID}",
-        f"event_time AS {table.time_column or '_event_time'}",
-        f"IF({IS_OBJECT}, {unknown_key} || ': unknown_key', 'payload: not_object') AS _shape_fault",
-        *(f"{value_of(field.name)} AS _{field.name}" for field in fields),
+        "event_time",
+        "table_name",
+        f"{_shape_fault(tables)} AS _shape_fault",
+        *(f"{value_of(name)} AS _{name}" for name in fields),
     )
-    typed = evaluate_once(texts, **{f.name: f.kind.read(f"_{f.name}") for f in fields})
-
-    faults = ["WHEN _shape_fault IS NOT NULL THEN _shape_fault"]
-    for field in fields:
-        name, kind = field.name, field.kind.name
-        faults.append(f"WHEN {name} IS NULL AND _{name} IS NOT NULL THEN '{name}: not {kind}'")
-        if table.requires(field):
-            faults.append(f"WHEN {name} IS NULL THEN '{name}: missing'")
+    typed = evaluate_once(texts, **{name: _typed(name, uses) for name, uses in fields.items()})
+    faults = [fault for name, uses in fields.items() for fault in _value_faults(name, uses)]
     return typed.selectExpr(
-        *(f"{field.with_default(field.name)} AS {field.name}" for field in table.fields),
-        f"CASE {' '.join(faults)} END AS {REASON}",
+        SOURCE_EVENT_ID,
+        "event_time",
+        "table_name",
+        *fields,
+        f"coalesce(_shape_fault, CASE {' '.join(faults)} END) AS {REASON}",
     )
 
 
+def rows_of(unpacked: DataFrame, table: StagingTable) -> DataFrame:
+    """The sound ones among the unpacked events of a table, in the shape of that table."""
+    sound = unpacked.where(f"{is_for([table])} AND {REASON} IS NULL")
+    if table.time_column:
+        sound = sound.withColumnRenamed("event_time", table.time_column)
+    return apply_defaults(sound, table)
+
+
 def sound_rows(events: DataFrame, table: StagingTable) -> DataFrame:
-    """The typed rows of the sound events, repeats included. It also works on a stream."""
-    return unpack(events, table).where(f"{REASON} IS NULL").drop(REASON)
+    """The typed rows of a table's sound events, repeats included. It also works on a stream."""
+    return rows_of(unpack(events, [table]), table)
 
 
 def is_excluded(table: StagingTable) -> str:
     """SQL that is true for a sound row which does not belong in the table."""
-    if table.excludes is None:
-        return "false"
     column, prefix = table.excludes
-    return f"coalesce(startswith({column}, '{prefix}'), false)"
+    return f"startswith({column}, '{prefix}') IS TRUE"
 
 
 def unpacked_rows(events: DataFrame, table: StagingTable) -> DataFrame:
@@ -82,28 +95,47 @@ def unpacked_rows(events: DataFrame, table: StagingTable) -> DataFrame:
     These are its sound events, less later events for the same key, excluded rows and payments
     whose invoice is not among the events.
     """
+    if table is STG_PAYMENTS:
+        return match_payments(events).where("has_invoice").drop("has_invoice")
     rows = sound_rows(events, table)
     if table.excludes:
-        rows = rows.where(f"NOT {is_excluded(table)}")
-    if table is STG_PAYMENTS:
-        rows = payments_with_invoice(rows, sound_rows(events, STG_INVOICES))
+        rows = rows.where(f"NOT ({is_excluded(table)})")
     return first_per_key(rows, table.key, SOURCE_EVENT_ID) if table.own_key else rows
 
 
-def payments_with_invoice(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The payments whose invoice is known; the others have to wait for it."""
-    return lookup(payments, invoices.select("invoice_id").distinct(), "invoice_id", "left_semi")
+def match_payments(events: DataFrame) -> DataFrame:
+    """The sound payments, with ``has_invoice`` false for those that still have to wait for it."""
+    invoices = sound_rows(events, STG_INVOICES).selectExpr("invoice_id", "true AS has_invoice")
+    payments = lookup(sound_rows(events, STG_PAYMENTS), invoices.distinct(), "invoice_id")
+    return payments.fillna(False, "has_invoice")
 
 
-def staged_event_ids(stored: Tables, tables: Sequence[StagingTable] = STAGING) -> DataFrame:
+def staged_event_ids(stored: Tables) -> DataFrame:
     """The ``event_id`` behind every row of the staging tables."""
-    held = [table for table in tables if table.name in stored] or tables[:1]
-    return union_all(stored[t.name].selectExpr(f"{SOURCE_EVENT_ID} AS event_id") for t in held)
+    return union_all(stored[t.name].selectExpr(f"{SOURCE_EVENT_ID} AS event_id") for t in STAGING)
 
 
-def pending_events(
-    events: DataFrame, stored: Tables, tables: Sequence[StagingTable] = STAGING
-) -> DataFrame:
+def pending_events(events: DataFrame, stored: Tables) -> DataFrame:
     """The events of a staged type that no staging table holds."""
-    staged = staged_event_ids(stored, tables)
-    return events_for(events, tables).join(staged, "event_id", "left_anti")
+    return events_for(events).join(staged_event_ids(stored), "event_id", "left_anti")
+
+
+def _shape_fault(tables: Sequence[StagingTable]) -> str:
+    allowed = " ".join(f"WHEN '{t.name}' THEN array({quoted(t.allowed_keys)})" for t in tables)
+    unknown_key = f"get(array_except({KEYS}, CASE table_name {allowed} END), 0)"
+    return f"IF({IS_OBJECT}, {unknown_key} || ': unknown_key', 'payload: not_object')"
+
+
+def _typed(name: str, uses: _Uses) -> str:
+    readings = {table: field.kind.read(f"_{name}") for table, field in uses.items()}
+    if len(distinct := set(readings.values())) == 1:
+        return distinct.pop()
+    branches = " ".join(f"WHEN '{table.name}' THEN {sql}" for table, sql in readings.items())
+    return f"CASE table_name {branches} END"
+
+
+def _value_faults(name: str, uses: _Uses) -> list[str]:
+    faults = [f"WHEN {name} IS NULL AND _{name} IS NOT NULL THEN '{name}: unfit'"]
+    if demanding := [table for table, field in uses.items() if table.requires(field)]:
+        faults.append(f"WHEN {name} IS NULL AND {is_for(demanding)} THEN '{name}: missing'")
+    return faults

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.model import Tables
-from quayside.functions.json_objects import STRICT_JSON, evaluate_once, open_object, value_of
+from quayside.functions.json_objects import STRICT_JSON, open_object, value_of
 from quayside.functions.kinds import INT
 from quayside.functions.measures import hours_between, or_zero, period_start, ratio, total
+from quayside.functions.sql_text import evaluate_once
 from quayside.operators.joins import lookup
 from quayside.operators.ordered import as_of_join, running_totals
 from quayside.plans import common

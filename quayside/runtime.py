@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources.files import Files, literal_path
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Results depend on these, so they are always set.
@@ -81,38 +80,28 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_shared_path(spark, "scratch")
-        self._cached: list[DataFrame] = []
 
-    def table(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def table(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to the shared folder and read them back.
 
         This cuts their lineage and tells the planner their true size.
         """
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal_path(path))
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` on the executors. Their lineage stays, so lost blocks are recomputed."""
-        self._cached.append(rows.persist())
-        return rows
-
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
         Files(self._spark, self._folder).remove(self._folder)
 
 
-def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs side by side, so that small ones fill the gaps in large ones.
 
     An error is raised only once every job has ended.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,11 +34,17 @@ class Files:
         """How many names lie between the root and the path, its own included."""
         return self._system.makeQualified(self._path(path)).depth()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names of the files and folders directly inside ``folder``."""
-        entries = self._system.listStatus(self._path(folder))
+    def names(self, folder: str, pattern: str | None = None) -> list[str]:
+        """The sorted names directly inside ``folder``: all, or those that match a glob."""
+        if pattern is None:
+            entries = self._system.listStatus(self._path(folder))
+        else:
+            entries = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -53,10 +60,15 @@ class Files:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        """Rename in one step. Fails, and changes nothing, if ``target`` exists."""
+        """Rename in one step. Raises ``FileExistsError``, changing nothing, if the target exists."""
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._conf)
         no_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
-        context.rename(self._path(source), self._path(target), no_overwrite)
+        try:
+            context.rename(self._path(source), self._path(target), no_overwrite)
+        except Py4JJavaError as error:
+            if self.exists(source) and self.exists(target):
+                raise FileExistsError(target) from error
+            raise
 
     def remove(self, path: str) -> None:
         """Remove a folder that the caller has made itself."""

@@ -39,11 +39,8 @@ _BOM_SCHEMA = "bom array<struct<components array<struct<component_id string, qty
 
 
 def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One row per element of a top-level array.
-
-    ``record_no`` sorts the records: by a ``record_no`` key if they carry one, else by position.
-    """
-    documents = _read_documents(spark, path, f"array<struct<record_no bigint, {schema}>>")
+    """One row per element of a top-level array. ``record_no`` sorts them as they were written."""
+    documents = _read_documents(spark, path, f"array<struct<{schema}>>")
     return _numbered(documents.select("file", F.posexplode("document").alias("place", "record")))
 
 
@@ -54,7 +51,7 @@ def read_json_sections(
 
     A missing array is empty and other arrays are not read.
     """
-    arrays = ", ".join(f"{name} array<struct<record_no bigint, {schema}>>" for name in sections)
+    arrays = ", ".join(f"{name} array<struct<{schema}>>" for name in sections)
     lists = [
         F.struct(F.lit(name).alias("list_name"), F.col("document")[name].alias("records"))
         for name in sections
@@ -108,14 +105,13 @@ class MasterFiles:
 
 def _read_documents(spark: SparkSession, path: str, shape: str) -> DataFrame:
     file = F.col("_metadata.file_path")
-    parsed = F.from_json(F.ltrim("value", F.lit("﻿")), shape, STRICT_JSON | {"mode": "FAILFAST"})
+    parsed = F.from_json(F.ltrim("value", F.lit("\ufeff")), shape, STRICT_JSON | {"mode": "FAILFAST"})
     not_json = F.raise_error(F.concat(F.lit("No JSON document in "), file))
-    return spark.read.text(literal_path(path), wholetext=True).select(
-        file.alias("file"), F.coalesce(parsed, not_json).alias("document")
+    texts = spark.read.schema("value string").text(
+        literal_path(path), wholetext=True, recursiveFileLookup=True
     )
+    return texts.select(file.alias("file"), F.coalesce(parsed, not_json).alias("document"))
 
 
 def _numbered(records: DataFrame, *kept: str) -> DataFrame:
-    order = F.struct(F.col("record.record_no").alias("stated"), "file", "place")
-    numbered = F.col("record").withField("record_no", order)
-    return records.select(*kept, numbered.alias("record")).select(*kept, "record.*")
+    return records.selectExpr("struct(file, place) AS record_no", *kept, "record.*")

@@ -1,13 +1,13 @@
-"""The warehouse: Parquet tables that a job changes all together or not at all.
+"""The warehouse: plain Parquet tables that a job changes all together or not at all.
 
-A job writes its Parquet files into a private folder and publishes them by renaming that folder::
+A job has Spark write into a private folder and publishes its work by renaming that folder::
 
     <location>/version=00000007/table=stg_orders/part-....parquet
     <location>/version=00000007/_tables.json
 
 ``_tables.json`` lists the folders, new and old, that make up each table. Published files are never
 changed or removed, so a reader keeps a consistent view however many jobs finish meanwhile, and a
-job that stops early leaves no trace in any table.
+job that stops early leaves no trace in any table. The file system must rename folders atomically.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -23,11 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.catalog import TABLES
-from quayside.catalog.model import Table
+from quayside.catalog.model import Layout, Table
 from quayside.operators.conform import apply_defaults
-from quayside.runtime import configure
+from quayside.runtime import configure, new_shared_path
 from quayside.sources.files import Files, literal_path
 
+# The column, and folder name, that says which table a row goes to.
+TARGET = "table"
+
 _CONTENTS = "_tables.json"
 _PUBLISHING = threading.Lock()
 
@@ -37,20 +40,28 @@ class ConcurrentUpdate(RuntimeError):
 
 
 class Warehouse:
-    """The tables stored at ``location``. ``warehouse[name]`` reads the latest rows of one."""
+    """The tables stored at ``location``. ``warehouse[name]`` reads the latest rows of one.
+
+    Without a location it is a new, empty warehouse in the session's shared folder.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        location = new_shared_path(spark, "warehouse") if location is None else location
         self.spark = configure(spark)
         self.files = Files(spark, location)
         self.location = self.files.absolute(location)
-        self._latest_seen = 0
+        self._latest = Snapshot(self, 0, {}, {})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.snapshot()[name]
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """All tables as of a version, by default the latest. Version 0 is the empty warehouse."""
-        version = self._latest_version() if version is None else version
+        if version is None:
+            self._latest = latest = self.snapshot(self._latest_version())
+            return latest
+        if version == (known := self._latest).version:
+            return known
         if version == 0:
             return Snapshot(self, 0, {}, {})
         contents = self.files.read_text(f"{self.location}/{_folder(version)}/{_CONTENTS}")
@@ -69,17 +80,16 @@ class Warehouse:
 
     def published_files(self, table: Table) -> str:
         """A glob for all files ever published for a table. A stream can follow its appends."""
-        return f"{literal_path(self.location)}/version=*/table={table.name}"
+        return f"{literal_path(self.location)}/version=*/{TARGET}={table.name}"
 
     def _latest_version(self) -> int:
         # Versions have no gaps, so doubling strides find the last without listing them all.
-        version, stride = self._latest_seen, 1
+        version, stride = self._latest.version, 1
         while stride:
             if self.files.exists(f"{self.location}/{_folder(version + stride)}"):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        self._latest_seen = version
         return version
 
 
@@ -91,18 +101,30 @@ class Snapshot:
         self.version = version
         self.tables = tables
         self.notes = notes
+        self._frames: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table's rows. A declared table that was never written is empty."""
-        return self._read(name, self.folders(name))
+        if name not in self._frames:
+            self._frames[name] = self._read(name, self.folders(name))
+        return self._frames[name]
 
     def folders(self, name: str) -> list[str]:
         """A table's folders: relative to the warehouse, or full URIs if they were attached."""
         return self.tables[name]["folders"] if name in self else []
 
+    def holds_any(self, tables: Iterable[Table]) -> bool:
+        """Whether anything has been written to one of the tables."""
+        return any(self.folders(table.name) for table in tables)
+
+    def changed_since(self, tables: Iterable[Table], version: int) -> bool:
+        """Whether one of the tables was written after ``version``."""
+        earlier = self.warehouse.snapshot(version)
+        return any(self.folders(table.name) != earlier.folders(table.name) for table in tables)
+
     def added_since(self, name: str, version: int) -> DataFrame:
         """The rows of a table that were written after ``version``. Older files are not opened."""
         earlier = set(self.warehouse.snapshot(version).folders(name))
@@ -114,16 +136,8 @@ class Snapshot:
         return self._read(name, folders)
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
-        spark, location = self.warehouse.spark, self.warehouse.location
-        stored = self.tables.get(name) or _describe(TABLES[name])
-        if not folders:
-            return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{stored['schema']}>>)) LIMIT 0")
-        paths = [folder if ":/" in folder else f"{location}/{folder}" for folder in folders]
-        reader = spark.read.schema(stored["schema"])
-        if stored["partitioned_by"] is None:
-            return reader.parquet(*map(literal_path, paths))
-        rows = reader.option("basePath", location).parquet(*map(literal_path, paths))
-        return rows.selectExpr(*stored["columns"])
+        description = self.tables.get(name) or _describe(TABLES[name])
+        return _read_folders(self.warehouse.spark, description, self.warehouse.location, folders)
 
 
 class Update:
@@ -151,20 +165,44 @@ class Update:
         if table.layout:
             raise ValueError(f"{table.name} is partitioned; append to it instead.")
         uri = Files(self.spark, path).absolute(path)
-        self._record(table, kept=[*self._stored_folders(table), uri], written=[])
+        if uri not in (kept := self._stored_folders(table)):
+            self._record(table, kept=[*kept, uri], written=[])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns meet by name; an absent one gets its default or null."""
-        self._record(table, self._stored_folders(table), self._write(table, rows))
+        self._write(table, rows, kept=self._stored_folders(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all of a table's rows."""
-        self._record(table, kept=[], written=self._write(table, rows))
+        self._write(table, rows, kept=[])
 
     def replace_partitions(self, table: Table, values: Collection[str], rows: DataFrame) -> None:
         """Take out the folders of the given layout values and add ``rows`` in their place."""
         kept = [name for name in self._stored_folders(table) if _layout_value(name) not in values]
-        self._record(table, kept, self._write(table, rows))
+        self._write(table, rows, kept)
+
+    def distribute(
+        self, rows: DataFrame, tables: Sequence[Table], appending: Collection[Table] = ()
+    ) -> None:
+        """Fill several tables in one pass over ``rows``, whose column ``table`` names the target.
+
+        The rows must have the columns of all the tables, with their declared types. A table is
+        replaced unless it is among ``appending``. Only the first may have a layout.
+        """
+        path = f"{self._private_folder}/_{uuid.uuid4().hex}"
+        _write_files(rows, path, tables[0].layout, split_by=[TARGET])
+        for name in self._files.names(path):
+            if name.startswith(TARGET):
+                self._files.rename(f"{path}/{name}", f"{self._private_folder}/{name}")
+        self._files.remove(path)
+        for table in tables:
+            kept = self._stored_folders(table) if table in appending else []
+            self._record(table, kept, self._written_folders(table))
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this update has written to a table, for checks before publishing."""
+        _, _, folders = self._changes[table.name]
+        return _read_folders(self.spark, _describe(table), self._private_folder, folders)
 
     def note(self, name: str, value: Any) -> None:
         """Record a small JSON value that is published together with the rows."""
@@ -175,50 +213,76 @@ class Update:
         if not self._changes and not self._notes:
             return
         with _PUBLISHING:
-            latest = self.base.warehouse.snapshot()
-            self._refuse_if_overtaken(latest)
-            folder = _folder(latest.version + 1)
-            changed = {
-                name: _describe(table, kept + [f"{folder}/{path}" for path in written])
-                for name, (table, kept, written) in self._changes.items()
-            }
-            contents = {"tables": latest.tables | changed, "notes": latest.notes | self._notes}
-            self._files.write_text(f"{self._private_folder}/{_CONTENTS}", json.dumps(contents))
-            self._files.rename(self._private_folder, f"{latest.warehouse.location}/{folder}")
+            while not self._publish_after(self.base.warehouse.snapshot()):
+                continue
 
-    def _refuse_if_overtaken(self, latest: Snapshot) -> None:
-        base = self.base
+    def _publish_after(self, latest: Snapshot) -> bool:
+        """Try to become the version after ``latest``; false if another process was faster."""
+        base, folder = self.base, _folder(latest.version + 1)
         clashes = [name for name in self._changes if latest.folders(name) != base.folders(name)]
         clashes += [name for name in self._notes if latest.notes.get(name) != base.notes.get(name)]
         if clashes:
             raise ConcurrentUpdate(f"Another job changed {', '.join(clashes)} in the meantime.")
+        changed = {
+            name: _describe(table, kept + [f"{folder}/{path}" for path in written])
+            for name, (table, kept, written) in self._changes.items()
+        }
+        contents = {"tables": latest.tables | changed, "notes": latest.notes | self._notes}
+        self._files.write_text(f"{self._private_folder}/{_CONTENTS}", json.dumps(contents))
+        try:
+            self._files.rename(self._private_folder, f"{latest.warehouse.location}/{folder}")
+        except FileExistsError:
+            return False
+        return True
 
     def _stored_folders(self, table: Table) -> list[str]:
         folders = self.base.folders(table.name)
-        if folders and self.base.tables[table.name] != _describe(table, folders):
+        if folders and not _extends(_describe(table), self.base.tables[table.name]):
             raise ValueError(f"{table.name} is stored with other columns; replace it first.")
         return folders
 
+    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> None:
+        path = f"{self._private_folder}/{TARGET}={table.name}"
+        _write_files(apply_defaults(rows, table), path, table.layout)
+        self._record(table, kept, self._written_folders(table))
+
+    def _written_folders(self, table: Table) -> list[str]:
+        folder = f"{TARGET}={table.name}"
+        path = f"{self._private_folder}/{folder}"
+        if partitions := self._files.names(path, "*=*"):
+            return [f"{folder}/{name}" for name in partitions]
+        return [folder] if table.layout is None and self._files.exists(path) else []
+
     def _record(self, table: Table, kept: list[str], written: list[str]) -> None:
         if table.name in self._changes:
             raise ValueError(f"{table.name} was already written in this update.")
         self._changes[table.name] = (table, kept, written)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"table={table.name}"
-        path = f"{self._private_folder}/{folder}"
-        rows, layout = apply_defaults(rows, table), table.layout
-        if layout is None:
-            rows.write.parquet(path)
-            return [folder]
+
+def _read_folders(spark: SparkSession, description: dict, root: str, folders: list[str]) -> DataFrame:
+    columns = description["columns"]
+    if not folders:
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+        return spark.sql(f"SELECT {nulls} WHERE false")
+    paths = [literal_path(folder if ":/" in folder else f"{root}/{folder}") for folder in folders]
+    reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    if description["partitioned_by"] not in columns:
+        return reader.parquet(*paths)
+    return reader.option("basePath", root).parquet(*paths).selectExpr(*columns)
+
+
+def _write_files(
+    rows: DataFrame, path: str, layout: Layout | None, split_by: Sequence[str] = ()
+) -> None:
+    if layout:
+        split_by = [*split_by, layout.column]
         # Rebalancing gathers each folder's rows into few files, and splits a large folder.
-        (
+        rows = (
             rows.withColumn(layout.column, F.expr(layout.value))
             .hint("rebalance", layout.column, *layout.sort_by)
-            .sortWithinPartitions(layout.column, *layout.sort_by)
-            .write.parquet(path, partitionBy=layout.column)
+            .sortWithinPartitions(*split_by, *layout.sort_by)
         )
-        return [f"{folder}/{name}" for name in self._files.names(path) if "=" in name]
+    rows.write.partitionBy(*split_by).parquet(path)
 
 
 def _folder(version: int) -> str:
@@ -231,8 +295,13 @@ def _layout_value(folder: str) -> str:
 
 def _describe(table: Table, folders: Collection[str] = ()) -> dict:
     return {
-        "schema": table.ddl,
-        "columns": table.columns,
+        "columns": {field.name: field.kind.sql_type for field in table.fields},
         "partitioned_by": table.layout and table.layout.column,
         "folders": list(folders),
     }
+
+
+def _extends(declared: dict, stored: dict) -> bool:
+    """Whether stored files can be read as the declared table. A new column is null in them."""
+    same_layout = declared["partitioned_by"] == stored["partitioned_by"]
+    return same_layout and stored["columns"].items() <= declared["columns"].items()

@@ -7,6 +7,8 @@ that it touches, with the same definition as the full refresh.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,14 +42,14 @@ def _apply_batch(update: Update, events: DataFrame) -> None:
     stored = update.base
     seen = {name: stored[table.name] for name, table in LIVE_REVENUE_INPUTS.items()}
     with Scratch(update.spark) as scratch:
-        batch = scratch.table(events, partition_by="event_type")
+        batch = scratch.table(staging.unpack(events, _INPUTS))
 
         def remember(table: StagingTable) -> tuple[str, DataFrame]:
             rows = scratch.table(_unseen_rows(batch, table, seen[table.name]))
             update.append(LIVE_REVENUE_INPUTS[table.name], rows)
             return table.name, rows
 
-        new = dict(concurrently(update.spark, remember, _INPUTS))
+        new = dict(concurrently(update.spark, [partial(remember, table) for table in _INPUTS]))
         known = {name: seen[name].unionByName(new[name]) for name in new}
         invoices = scratch.table(_touched_invoices(new, seen["stg_invoices"]))
         inputs = {
@@ -64,7 +66,7 @@ def _apply_batch(update: Update, events: DataFrame) -> None:
 
 
 def _unseen_rows(batch: DataFrame, table: StagingTable, seen: DataFrame) -> DataFrame:
-    rows, key = staging.sound_rows(batch, table), table.own_key
+    rows, key = staging.rows_of(batch, table), table.own_key
     if key is None:
         return rows
     return first_per_key(rows, [key], SOURCE_EVENT_ID).join(seen, key, "left_anti")

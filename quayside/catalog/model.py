@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -62,7 +64,7 @@ def by_month_of(time: str) -> Layout:
     return Layout("stored_month", f"coalesce(date_format({time}, 'yyyy-MM'), 'undated')")
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class Table:
     """A table's name, columns and primary key."""
 
@@ -88,7 +90,7 @@ class Table:
         return field.required or field.name in self.key
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class StagingTable(Table):
     """The typed form of one event type.
 
@@ -112,14 +114,29 @@ class StagingTable(Table):
     def ignored_keys(self) -> list[str]:
         return [name for name in (SOURCE_EVENT_ID, self.time_column, *self.discards) if name]
 
-    @property
+    @cached_property
     def payload_fields(self) -> list[Field]:
         return [field for field in self.fields if field.name not in self.ignored_keys]
 
-    @property
+    @cached_property
     def required_fields(self) -> list[Field]:
         return [field for field in self.payload_fields if self.requires(field)]
 
     @property
     def allowed_keys(self) -> list[str]:
         return [field.name for field in self.payload_fields] + self.ignored_keys
+
+    @cached_property
+    def slots(self) -> dict[str, Field]:
+        """The payload fields by slot: ``uuid_1`` is the first UUID, ``int_2`` the second integer.
+
+        While events of all types share a frame, their fields share these few columns.
+        """
+        slots, used = {}, Counter()
+        for field in self.payload_fields:
+            used[field.kind] += 1
+            slots[f"{field.kind.name}_{used[field.kind]}"] = field
+        return slots
+
+    def slot_of(self, name: str) -> str:
+        return next(slot for slot, field in self.slots.items() if field.name == name)

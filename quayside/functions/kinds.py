@@ -68,13 +68,13 @@ _NUMBER_FAULT = f"IF({_ANY_NUMBER}, 'out_of_range', 'bad_value')"
 def text(limit: int) -> Kind:
     """Text of at most ``limit`` code points, kept as written."""
     rule = f"IF(char_length({_TEXT}) <= {limit}, {_TEXT}, NULL)"
-    return Kind(f"text({limit})", "string", rule, "'too_long'", limit)
+    return Kind(f"text{limit}", "string", rule, "'too_long'", limit)
 
 
 def decimal(precision: int) -> Kind:
     """A number with two decimal places, rounded half away from zero."""
     sql_type = f"decimal({precision},2)"
-    return Kind(sql_type, sql_type, _rounded(sql_type), _NUMBER_FAULT)
+    return Kind(f"decimal{precision}", sql_type, _rounded(sql_type), _NUMBER_FAULT)
 
 
 def coded(name: str, **codes: str) -> Kind:

@@ -6,6 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+# Each generator becomes one Java method, and the JVM never compiles one of more than 8000 bytes.
+_EXPRESSIONS_PER_METHOD = 14
+
 
 def quoted(words: Iterable[str]) -> str:
     """SQL for a comma-separated list of the catalog's own names. Never pass it data."""
@@ -18,5 +21,8 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     Catalyst pushes a filter through a projection by pasting the projected expressions into it,
     once per mention. It leaves the output of a generator alone, so a one-row generator is used.
     """
-    members = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({members})))")
+    members = [f"{sql} AS {name}" for name, sql in expressions.items()]
+    for start in range(0, len(members), _EXPRESSIONS_PER_METHOD):
+        some = ", ".join(members[start : start + _EXPRESSIONS_PER_METHOD])
+        rows = rows.selectExpr("*", f"inline(array(struct({some})))")
+    return rows

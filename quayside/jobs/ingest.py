@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
@@ -22,6 +23,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _LOG_END_NOTE = "log_end"
 _HISTORY_NOTE = "history_loaded"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LogEnd:
@@ -140,6 +143,7 @@ def append_lines(update: Update, lines: DataFrame, end: LogEnd, cutoff: LogEnd)
                 writes.append((SKIPPED_LINES, _newly_skipped(classified, update.base)))
             concurrently(update.spark, [partial(update.append, *write) for write in writes])
             update.note(_LOG_END_NOTE, {"version": update.base.version, **asdict(end)})
+    logger.info("%d lines appended, %d late, %d skipped", report.appended, report.late, skipped)
     return report
 
 

@@ -3,16 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quayside.catalog import CORE_TABLES
-from quayside.catalog.facts import FACT_EVENTS, ROUTED_EVENTS
+from quayside.catalog import CORE_TABLES, STAGING
+from quayside.catalog.audit import EVENT_ORIGINS, QUARANTINE_FINAL, SKIPPED_LINES
+from quayside.catalog.facts import FACT_EVENTS, LIVE_REVENUE_INPUTS, ROUTED_EVENTS
 from quayside.catalog.model import Table
 from quayside.operators.summaries import literal_rows, row_counts
 from quayside.plans.staging import destination
+from quayside.runtime import concurrently
 from quayside.sources.warehouse import Warehouse
 
+# The tables that gain a folder with every run. The log does too, but its readers tell new events
+# by their folders, so it is never rewritten.
+GROWING_TABLES = (
+    *STAGING,
+    *LIVE_REVENUE_INPUTS.values(),
+    QUARANTINE_FINAL,
+    EVENT_ORIGINS,
+    SKIPPED_LINES,
+)
+SMALL_FOLDER_BYTES = 128 << 20
+
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create the tables of the data model that are missing. Existing ones stay as they are."""
@@ -43,3 +57,10 @@ def route_events(warehouse: Warehouse) -> None:
     with warehouse.update() as update:
         events = update.base[FACT_EVENTS.name]
         update.replace(ROUTED_EVENTS, events.withColumn("destination", destination()))
+
+
+def compact_tables(warehouse: Warehouse, below_bytes: int = SMALL_FOLDER_BYTES) -> None:
+    """Merge the small folders that many short runs leave behind. Large ones are not rewritten."""
+    with warehouse.update() as update:
+        jobs = [partial(update.compact, table, below_bytes) for table in GROWING_TABLES]
+        concurrently(update.spark, jobs)

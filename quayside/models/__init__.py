@@ -1 +1,12 @@
 """Models that are trained and applied on Spark. None learns from events after its cutoff day."""
+
+from quayside.models.demand import forecast_monthly_demand
+from quayside.models.late_delivery import predict_late_delivery
+from quayside.models.payment_delay import predict_payment_delay
+
+# Each is a function of the tables and a cutoff day.
+PREDICTORS = {
+    "late_delivery": predict_late_delivery,
+    "payment_delay": predict_payment_delay,
+    "monthly_demand": forecast_monthly_demand,
+}

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import kinds
-from quayside.functions.json_objects import IS_OBJECT, open_object, value_of
+from quayside.functions.json_objects import IS_OBJECT, KEYS, open_object, value_of
 from quayside.functions.sql_text import evaluate_once
 from quayside.operators.ordered import number_across_runs
 
 GOOD, LATE = "good", "late"
 SKIPPED_CLASSES = ("blank", "malformed", "bad_time", "bad_type")
 
+# An envelope of plain text values that ends with a payload object, which the group captures.
+_USUAL_LINE = r'(?s)\A\s*\{(?:\s*"\w+"\s*:\s*"[^"\\]*"\s*,)*+\s*"payload"\s*:\s*(\{.*\})\s*\}\s*\z'
+
 
 def classify_lines(lines: DataFrame, mark_micros: int | None = None) -> DataFrame:
     """Parse lines that come straight from a file reader and give each its ``line_class``.
@@ -45,7 +48,7 @@ def classify_lines(lines: DataFrame, mark_micros: int | None = None) -> DataFram
             "line_class",
             "event_time",
             "event_type",
-            f"IF(line_class = '{GOOD}', {value_of('payload')}, NULL) AS payload",
+            f"IF(line_class = '{GOOD}', {_payload_text()}, NULL) AS payload",
             f"IF(line_class IN ('{GOOD}', '{LATE}'), NULL, line_text) AS line_text",
         )
         .sortWithinPartitions("line_class", "line_no")
@@ -79,3 +82,10 @@ def line_accounts(classified: DataFrame) -> DataFrame:
         F.min(good_time).alias("first_time"),
         F.max(good_time).alias("last_time"),
     )
+
+
+def _payload_text() -> str:
+    """SQL for a line's payload. The JSON reader respells numbers, so it is cut out if possible."""
+    ends_the_line = f"array_position(reverse({KEYS}), 'payload') = size({KEYS})"
+    as_written = f"IF({ends_the_line}, regexp_extract_all(line_text, r'{_USUAL_LINE}'), NULL)"
+    return f"coalesce(get({as_written}, 0), {value_of('payload')})"

@@ -20,7 +20,7 @@ class Derived:
     """Staging tables and marts as lazy plans over ``events`` and the tables in ``master_data``.
 
     Staging tables hold their unpacked rows. References are not checked, so an analysis sees every
-    sound event, also one whose customer or parent is unknown.
+    sound event, also one whose customer, order or invoice is unknown.
     """
 
     def __init__(self, events: DataFrame, master_data: Tables):
@@ -61,12 +61,15 @@ class ParquetFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._frames: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return Files(self._spark, self._folder).exists(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(literal_path(self.path(name)))
+        if name not in self._frames:
+            self._frames[name] = self._spark.read.parquet(literal_path(self.path(name)))
+        return self._frames[name]
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.catalog.model import SOURCE_EVENT_ID, Field, StagingTable, Tables
+from quayside.catalog.facts import FACT_EVENTS
+from quayside.catalog.model import SOURCE_EVENT_ID, StagingTable, Tables
 from quayside.catalog.staging import STAGING, STG_INVOICES, STG_PAYMENTS
-from quayside.functions.json_objects import IS_OBJECT, KEYS, open_object, value_of
+from quayside.functions.json_objects import IS_OBJECT, KEYS, open_object, value_at
 from quayside.functions.sql_text import evaluate_once, quoted
-from quayside.operators.conform import REASON, apply_defaults
+from quayside.operators.conform import REASON, conformed
 from quayside.operators.joins import lookup, union_all
 from quayside.operators.keys import first_per_key
 
 UNROUTED = "unrouted"
 
-# The tables that have a payload field of one name, each with its own declaration of the field.
-_Uses = dict[StagingTable, Field]
+_TABLE_NO = "_table_no"
 
 
-def destination(tables: Sequence[StagingTable] = STAGING) -> Column:
+def destination() -> Column:
     """The name of the staging table for an event's type, which must match exactly."""
-    branches = " ".join(f"WHEN '{table.event_type}' THEN '{table.name}'" for table in tables)
+    branches = " ".join(f"WHEN '{table.event_type}' THEN '{table.name}'" for table in STAGING)
     return F.expr(f"CASE event_type {branches} ELSE '{UNROUTED}' END")
 
 
@@ -41,41 +41,38 @@ def is_for(tables: Iterable[StagingTable]) -> str:
 def unpack(events: DataFrame, tables: Sequence[StagingTable] = STAGING) -> DataFrame:
     """Parse the events of the tables in one pass, each payload once.
 
-    Beside ``source_event_id``, ``event_time`` and ``table_name`` there is a typed column for every
-    payload field of any of the tables, and a reason if the event is not sound. It is sound if its
-    payload is a JSON object without unknown keys, every value fits its column and no required one
-    is missing. A row never depends on the other events of its batch.
+    Beside ``source_event_id``, ``event_time`` and ``table_name`` there is a typed column for each
+    slot of the tables, and a reason if the event is not sound. It is sound if its payload is a JSON
+    object without unknown keys, every value fits its column and no required one is missing. A row
+    never depends on the other events of its batch.
     """
-    fields: dict[str, _Uses] = defaultdict(dict)
-    for table in tables:
-        for field in table.payload_fields:
-            fields[field.name][table] = field
-
-    routed = events_for(events, tables).withColumn("table_name", destination(tables))
-    texts = open_object(routed, "payload").selectExpr(
-        f"event_id AS {SOURCE_EVENT_ID}",
-        "event_time",
-        "table_name",
-        f"{_shape_fault(tables)} AS _shape_fault",
-        *(f"{value_of(name)} AS _{name}" for name in fields),
+    kinds = {slot: field.kind for table in tables for slot, field in table.slots.items()}
+    types = quoted(table.event_type for table in tables)
+    numbered = events_for(events, tables).selectExpr(
+        *FACT_EVENTS.columns, f"int(array_position(array({types}), event_type)) - 1 AS {_TABLE_NO}"
     )
-    typed = evaluate_once(texts, **{name: _typed(name, uses) for name, uses in fields.items()})
-    faults = [fault for name, uses in fields.items() for fault in _value_faults(name, uses)]
-    return typed.selectExpr(
-        SOURCE_EVENT_ID,
+    texts = {f"_{slot}": value_at(_per_table(tables, partial(_key_in, slot))) for slot in kinds}
+    rows = evaluate_once(open_object(numbered, "payload"), **texts)
+    rows = evaluate_once(rows, **{slot: kind.read(f"_{slot}") for slot, kind in kinds.items()})
+    return _with_reason(rows, tables, list(kinds)).selectExpr(
+        f"event_id AS {SOURCE_EVENT_ID}",
         "event_time",
-        "table_name",
-        *fields,
-        f"coalesce(_shape_fault, CASE {' '.join(faults)} END) AS {REASON}",
+        f"{_per_table(tables, lambda table: quoted([table.name]))} AS table_name",
+        *kinds,
+        REASON,
     )
 
 
 def rows_of(unpacked: DataFrame, table: StagingTable) -> DataFrame:
     """The sound ones among the unpacked events of a table, in the shape of that table."""
-    sound = unpacked.where(f"{is_for([table])} AND {REASON} IS NULL")
-    if table.time_column:
-        sound = sound.withColumnRenamed("event_time", table.time_column)
-    return apply_defaults(sound, table)
+    envelope = {SOURCE_EVENT_ID: SOURCE_EVENT_ID, table.time_column: "event_time"}
+    return unpacked.where(f"{is_for([table])} AND {REASON} IS NULL").selectExpr(
+        *(
+            f"{conformed(field, envelope.get(field.name) or table.slot_of(field.name))}"
+            f" AS {field.name}"
+            for field in table.fields
+        )
+    )
 
 
 def sound_rows(events: DataFrame, table: StagingTable) -> DataFrame:
@@ -84,22 +81,20 @@ def sound_rows(events: DataFrame, table: StagingTable) -> DataFrame:
 
 
 def is_excluded(table: StagingTable) -> str:
-    """SQL that is true for a sound row which does not belong in the table."""
+    """SQL that is true for an unpacked event which does not belong in the table."""
     column, prefix = table.excludes
-    return f"startswith({column}, '{prefix}') IS TRUE"
+    return f"startswith({table.slot_of(column)}, '{prefix}') IS TRUE"
 
 
 def unpacked_rows(events: DataFrame, table: StagingTable) -> DataFrame:
     """A staging table before references are checked.
 
-    These are its sound events, less later events for the same key, excluded rows and payments
-    whose invoice is not among the events.
+    These are its sound events, less excluded rows and later events for the same key.
     """
-    if table is STG_PAYMENTS:
-        return match_payments(events).where("has_invoice").drop("has_invoice")
-    rows = sound_rows(events, table)
+    unpacked = unpack(events, [table])
     if table.excludes:
-        rows = rows.where(f"NOT ({is_excluded(table)})")
+        unpacked = unpacked.where(f"NOT ({is_excluded(table)})")
+    rows = rows_of(unpacked, table)
     return first_per_key(rows, table.key, SOURCE_EVENT_ID) if table.own_key else rows
 
 
@@ -120,22 +115,33 @@ def pending_events(events: DataFrame, stored: Tables) -> DataFrame:
     return events_for(events).join(staged_event_ids(stored), "event_id", "left_anti")
 
 
-def _shape_fault(tables: Sequence[StagingTable]) -> str:
-    allowed = " ".join(f"WHEN '{t.name}' THEN array({quoted(t.allowed_keys)})" for t in tables)
-    unknown_key = f"get(array_except({KEYS}, CASE table_name {allowed} END), 0)"
-    return f"IF({IS_OBJECT}, {unknown_key} || ': unknown_key', 'payload: not_object')"
+def _with_reason(typed: DataFrame, tables: Sequence[StagingTable], slots: list[str]) -> DataFrame:
+    """Name the first fault of each event. Beside every slot, ``_<slot>`` is the text as written."""
+    checks = []
+    for place, slot in enumerate(slots):
+        demanding = [str(no) for no, t in enumerate(tables) if t.slots.get(slot) in t.required_fields]
+        required = f"{_TABLE_NO} IN ({', '.join(demanding)})" if demanding else "false"
+        checks.append(f"WHEN {slot} IS NULL AND (_{slot} IS NOT NULL OR {required}) THEN {place}")
+    keys = _per_table(tables, lambda t: f"array({', '.join(_key_in(slot, t) for slot in slots)})")
+    allowed_keys = _per_table(tables, lambda table: f"array({quoted(table.allowed_keys)})")
+    checked = evaluate_once(
+        typed,
+        _unknown_key=f"get(array_except({KEYS}, {allowed_keys}), 0)",
+        _faulty_key=f"get({keys}, CASE {' '.join(checks)} END)",
+    )
+    reason = f"""coalesce(
+        IF({IS_OBJECT}, _unknown_key || ': unknown_key', 'payload: not_object'),
+        _faulty_key || IF({value_at("_faulty_key")} IS NULL, ': missing', ': unfit')
+    )"""
+    return checked.withColumn(REASON, F.expr(reason))
 
 
-def _typed(name: str, uses: _Uses) -> str:
-    readings = {table: field.kind.read(f"_{name}") for table, field in uses.items()}
-    if len(distinct := set(readings.values())) == 1:
-        return distinct.pop()
-    branches = " ".join(f"WHEN '{table.name}' THEN {sql}" for table, sql in readings.items())
-    return f"CASE table_name {branches} END"
+def _per_table(tables: Sequence[StagingTable], constant: Callable[[StagingTable], str]) -> str:
+    """SQL for a constant that depends on which of the tables an event belongs to."""
+    if len(tables) == 1:
+        return constant(tables[0])
+    return f"get(array({', '.join(map(constant, tables))}), {_TABLE_NO})"
 
 
-def _value_faults(name: str, uses: _Uses) -> list[str]:
-    faults = [f"WHEN {name} IS NULL AND _{name} IS NOT NULL THEN '{name}: unfit'"]
-    if demanding := [table for table, field in uses.items() if table.requires(field)]:
-        faults.append(f"WHEN {name} IS NULL AND {is_for(demanding)} THEN '{name}: missing'")
-    return faults
+def _key_in(slot: str, table: StagingTable) -> str:
+    return f"'{table.slots[slot].name}'" if slot in table.slots else "NULL"

@@ -1 +1,39 @@
-"""Business reports. Each takes tables by name and returns one DataFrame."""
+"""Reports. Each is a function of the tables, be they a warehouse snapshot or an extract."""
+
+from quayside.models.segments import segment_customers
+from quayside.plans import quality
+from quayside.reports import fulfillment, logistics, planning, procurement, production, sales
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        sales.receivables_aging,
+        sales.revenue_rollup,
+        sales.customer_abc_classes,
+        sales.approx_active_customers,
+        segment_customers,
+        fulfillment.order_to_cash,
+        fulfillment.on_time_in_full,
+        fulfillment.reconcile_order_quantities,
+        fulfillment.backorder_backlog_daily,
+        procurement.supplier_scorecard,
+        procurement.approx_lead_time_percentiles,
+        procurement.reorder_follow_up,
+        procurement.flag_unusual_purchases,
+        logistics.route_performance,
+        logistics.freight_cost_by_order,
+        logistics.fastest_transit_paths,
+        logistics.order_consolidation_groups,
+        production.production_adherence,
+        production.production_job_trace,
+        production.material_shortages,
+        production.part_demand_from_orders,
+        planning.forecast_accuracy_by_horizon,
+        planning.plan_vs_actual,
+        quality.check_references,
+        quality.check_required,
+        quality.check_types,
+        quality.find_resent_events,
+        quality.payload_key_drift,
+    )
+}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -22,17 +22,35 @@ REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 PREFERRED_SETTINGS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Size the partitions of cached results like those of any other.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Generated methods beyond this size would never be compiled by the JVM.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default encoding, this one has the statistics that let filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A megabyte of compressed JSON is already worth a task of its own.
     "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Checkpoints are removed once no frame needs them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles several hundred classes, and each batch of a stream needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 CONCURRENT_JOBS = 10
 
 
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session that suits the library's jobs. ``settings`` override the defaults."""
+    builder = SparkSession.builder.appName("quayside")
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session and return it."""
     for name, value in REQUIRED_SETTINGS.items():
@@ -41,7 +59,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def prefer(spark: SparkSession, settings: dict[str, str]) -> None:
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of the settings on which the session has made no choice."""
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:

@@ -42,6 +42,10 @@ class Files:
             entries = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, folder: str) -> int:
+        """The number of bytes in all files below ``folder``."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -41,7 +41,8 @@ _BOM_SCHEMA = "bom array<struct<components array<struct<component_id string, qty
 def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """One row per element of a top-level array. ``record_no`` sorts them as they were written."""
     documents = _read_documents(spark, path, f"array<struct<{schema}>>")
-    return _numbered(documents.select("file", F.posexplode("document").alias("place", "record")))
+    records = documents.selectExpr("file", "posexplode(document) AS (place, record)")
+    return records.selectExpr("struct(file, place) AS record_no", "record.*")
 
 
 def read_json_sections(
@@ -49,20 +50,23 @@ def read_json_sections(
 ) -> DataFrame:
     """One row per element of the named arrays of an object, with the array's ``list_name``.
 
-    A missing array is empty and other arrays are not read.
+    A missing array is empty and other arrays are not read. ``record_no`` sorts the records as they
+    were written, unless they state a ``record_no`` to rank themselves across the arrays.
     """
-    arrays = ", ".join(f"{name} array<struct<{schema}>>" for name in sections)
-    lists = [
-        F.struct(F.lit(name).alias("list_name"), F.col("document")[name].alias("records"))
+    arrays = ", ".join(f"{name} array<struct<record_no bigint, {schema}>>" for name in sections)
+    lists = ", ".join(
+        f"struct('{name}' AS list_name, array_position(keys, '{name}') AS list_no,"
+        f" document.{name} AS records)"
         for name in sections
-    ]
-    records = (
+    )
+    return (
         _read_documents(spark, path, f"struct<{arrays}>")
-        .select("file", F.inline(F.array(*lists)))
-        .select("file", "list_name", F.posexplode("records").alias("index", "record"))
-        .withColumn("place", F.struct("list_name", "index"))
+        .selectExpr("file", f"inline(array({lists}))")
+        .selectExpr("file", "list_name", "list_no", "posexplode(records) AS (place, record)")
+        .selectExpr("list_name", "record.*", "struct(file, list_no, place) AS position")
+        .withColumn("record_no", F.struct("record_no", "position"))
+        .drop("position")
     )
-    return _numbered(records, "list_name")
 
 
 def read_keyed_json(
@@ -110,8 +114,8 @@ def _read_documents(spark: SparkSession, path: str, shape: str) -> DataFrame:
     texts = spark.read.schema("value string").text(
         literal_path(path), wholetext=True, recursiveFileLookup=True
     )
-    return texts.select(file.alias("file"), F.coalesce(parsed, not_json).alias("document"))
-
-
-def _numbered(records: DataFrame, *kept: str) -> DataFrame:
-    return records.selectExpr("struct(file, place) AS record_no", *kept, "record.*")
+    return texts.select(
+        file.alias("file"),
+        F.coalesce(parsed, not_json).alias("document"),
+        F.json_object_keys("value").alias("keys"),
+    )

@@ -82,6 +82,19 @@ class Warehouse:
         """A glob for all files ever published for a table. A stream can follow its appends."""
         return f"{literal_path(self.location)}/version=*/{TARGET}={table.name}"
 
+    def superseded_folders(self, before_version: int) -> list[str]:
+        """The folders that only versions before ``before_version`` read.
+
+        Nothing here deletes published data; a retention policy may delete these.
+        """
+
+        def folders_of(version: int) -> set[str]:
+            stored = self.snapshot(version)
+            return {folder for name in stored.tables for folder in stored.folders(name)}
+
+        unused = set().union(*map(folders_of, range(before_version))) - folders_of(before_version)
+        return sorted(f"{self.location}/{folder}" for folder in unused if not _is_attached(folder))
+
     def _latest_version(self) -> int:
         # Versions have no gaps, so doubling strides find the last without listing them all.
         version, stride = self._latest.version, 1
@@ -181,6 +194,14 @@ class Update:
         kept = [name for name in self._stored_folders(table) if _layout_value(name) not in values]
         self._write(table, rows, kept)
 
+    def compact(self, table: Table, below_bytes: int) -> None:
+        """Rewrite an unpartitioned table's folders of less than this size as one."""
+        root, folders = self.base.warehouse.location, self._stored_folders(table)
+        small = [name for name in folders if self._files.size(_path(root, name)) < below_bytes]
+        if len(small) > 1:
+            rows = _read_folders(self.spark, _describe(table), root, small).hint("rebalance")
+            self._write(table, rows, kept=[name for name in folders if name not in small])
+
     def distribute(
         self, rows: DataFrame, tables: Sequence[Table], appending: Collection[Table] = ()
     ) -> None:
@@ -264,7 +285,7 @@ def _read_folders(spark: SparkSession, description: dict, root: str, folders: li
     if not folders:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
-    paths = [literal_path(folder if ":/" in folder else f"{root}/{folder}") for folder in folders]
+    paths = [literal_path(_path(root, folder)) for folder in folders]
     reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
     if description["partitioned_by"] not in columns:
         return reader.parquet(*paths)
@@ -289,6 +310,14 @@ def _folder(version: int) -> str:
     return f"version={version:08d}"
 
 
+def _path(root: str, folder: str) -> str:
+    return folder if _is_attached(folder) else f"{root}/{folder}"
+
+
+def _is_attached(folder: str) -> bool:
+    return ":/" in folder
+
+
 def _layout_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 

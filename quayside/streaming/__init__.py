@@ -1 +1,12 @@
 """Structured Streaming jobs that keep warehouse tables current, exactly once across restarts."""
+
+from quayside.streaming import loading, monitors, revenue
+
+# The streams that follow the event log. Each is a function of a warehouse and a stream of events.
+LOG_STREAMS = {
+    "staging": loading.stream_staging,
+    "sales_revenue": revenue.stream_sales_revenue,
+    "daily_demand": monitors.stream_daily_demand,
+    "stock_levels": monitors.stream_stock_levels,
+    "load_transit": monitors.stream_load_transit,
+}

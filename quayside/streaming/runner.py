@@ -84,10 +84,9 @@ def first_arrivals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
         .groupBy(key)
         .agg(
             F.min_by(F.struct(*others), SOURCE_EVENT_ID).alias("first"),
-            F.min("batch_time").alias("batch_time"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             *aggregates,
         )
         .select("*", "first.*")
-        .withColumn("is_new", F.col("batch_time") == F.current_timestamp())
-        .drop("first", "batch_time")
+        .drop("first")
     )

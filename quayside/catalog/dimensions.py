@@ -107,3 +107,20 @@ PRODUCT_COMPONENTS = Table(
 )
 
 MASTER_TABLES = (*DIMENSIONS, APPROVED_SUPPLIERS, PRODUCT_COMPONENTS)
+
+# The fields of a record in each master-data file.
+RECORD_SCHEMAS = {
+    "raw_suppliers": "id string, name string, country string, reliability_score double,"
+    " risk_factor string, price_multiplier double",
+    "raw_customers": DIM_CUSTOMERS.ddl,
+    "raw_parts": "part_id string, name string, category string, standard_cost double,"
+    " unit_of_measure string, valid_supplier_ids array<string>",
+    "raw_facilities": DIM_FACILITIES.ddl,
+    "raw_products": DIM_PRODUCTS.ddl,
+    "raw_routes": DIM_ROUTES.ddl.replace("decimal(10,2)", "double"),
+    "raw_inventory": "qty_on_hand int, reorder_point int, safety_stock int",
+    "raw_bom": "bom array<struct<components array<struct<component_id string, qty int>>>>",
+}
+
+# The arrays of the routes file that are loaded. The name of its array is a route's direction.
+ROUTE_LISTS = ("inbound", "outbound")

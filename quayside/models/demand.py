@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.catalog.model import Tables
 from quayside.functions.measures import or_zero, period_start, total
+from quayside.plans.extract import as_known_before
 from quayside.runtime import cut_lineage
 
 HORIZON_MONTHS = 3
@@ -27,15 +28,8 @@ def forecast_monthly_demand(tables: Tables, cutoff: date) -> DataFrame:
     would have made on the last months before the cutoff.
     """
     first_month = cutoff.replace(day=1)
-    month = period_start("order_date", "month").alias("month_start")
-    demand = cut_lineage(
-        tables["stg_orders"]
-        .where("product_id IS NOT NULL")
-        .groupBy("product_id", month)
-        .agg(total("qty").alias("qty"), F.count("qty").alias("orders"))
-    )
     age = F.months_between(F.lit(first_month), "month_start").cast("int")
-    history = demand.withColumn("age", age).where("age >= 1")
+    history = cut_lineage(_monthly_demand(as_known_before(tables, first_month)).withColumn("age", age))
     months = history.agg(F.max("age")).first()[0] or 1
 
     settings = _best_settings(history, months)
@@ -45,7 +39,7 @@ def forecast_monthly_demand(tables: Tables, cutoff: date) -> DataFrame:
         tables["dim_products"]
         .join(levels, "product_id", "left")
         .select("product_id", "level", F.explode(ahead).alias("month_start"))
-        .join(demand, ["product_id", "month_start"], "left")
+        .join(_monthly_demand(tables), ["product_id", "month_start"], "left")
         .select(
             "product_id",
             "month_start",
@@ -55,6 +49,15 @@ def forecast_monthly_demand(tables: Tables, cutoff: date) -> DataFrame:
     )
 
 
+def _monthly_demand(tables: Tables) -> DataFrame:
+    return (
+        tables["stg_orders"]
+        .where("product_id IS NOT NULL")
+        .groupBy("product_id", period_start("order_date", "month").alias("month_start"))
+        .agg(total("qty").alias("qty"), F.count("qty").alias("orders"))
+    )
+
+
 def _best_settings(history: DataFrame, months: int) -> tuple[float, float]:
     """Try all settings in one pass, holding back the latest months. Ties go to the first."""
     candidates = list(itertools.product(DECAYS, ORDER_SIZE_CUTS))

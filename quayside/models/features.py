@@ -18,16 +18,17 @@ def log_size(value: Column | str) -> Column:
     return F.log1p(F.when(value < 0, 0.0).otherwise(value))
 
 
-def standard_scores(sample: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Expressions that scale the columns to mean 0 and variance 1 over ``sample``.
+def standard_scores(sample: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Per column, an expression that scales it to mean 0 and variance 1 over ``sample``.
 
-    A missing value scores 0, and so does every value of a constant column.
+    A missing value scores 0. A column that is constant tells nothing and is left out.
     """
-    moments = [F.struct(F.avg(c), F.stddev_pop(c), F.min(c) < F.max(c)) for c in columns]
-    return [
-        F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0)) if varies else F.lit(0.0)
+    moments = [F.expr(f"struct(avg({c}), stddev_pop({c}), min({c}) < max({c}))") for c in columns]
+    return {
+        name: F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0))
         for name, (mean, deviation, varies) in zip(columns, sample.agg(*moments).first())
-    ]
+        if varies
+    }
 
 
 def fit_encoder(
@@ -40,7 +41,7 @@ def fit_encoder(
     """
     scores = {
         f"{name}_score": F.greatest(F.least(score, F.lit(SCORE_LIMIT)), F.lit(-SCORE_LIMIT))
-        for name, score in zip(numeric, standard_scores(training, numeric))
+        for name, score in standard_scores(training, numeric).items()
     }
     hasher = FeatureHasher(
         inputCols=list(categorical),

@@ -37,10 +37,10 @@ def segment_customers(tables: Tables, segments: int = 5) -> DataFrame:
         .withColumn("recency_days", F.datediff(log_mark(tables), "last_order"))
         .select("customer_id", *MEASURES, *(log_size(m).alias(f"log_{m}") for m in MEASURES))
     )
-    if customers.isEmpty():
-        return customers.selectExpr("customer_id", *MEASURES, "0 AS cluster_id")
     scores = standard_scores(customers, [f"log_{name}" for name in MEASURES])
-    points = customers.withColumn("features", array_to_vector(F.array(*scores)))
+    if not scores:
+        return customers.selectExpr("customer_id", *MEASURES, "0 AS cluster_id")
+    points = customers.withColumn("features", array_to_vector(F.array(*scores.values())))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)

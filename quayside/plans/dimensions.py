@@ -17,13 +17,13 @@ from quayside.catalog.dimensions import (
     DIM_SUPPLIERS,
     MASTER_TABLES,
     PRODUCT_COMPONENTS,
+    ROUTE_LISTS,
 )
 from quayside.catalog.model import Table, Tables
 from quayside.functions.kinds import INT
 from quayside.operators.conform import REASON, apply_defaults
 from quayside.operators.joins import lookup
 from quayside.operators.keys import first_per_key, repeated_keys
-from quayside.sources.master_files import ROUTE_LISTS
 
 _STOCK_THRESHOLDS = ("reorder_point", "safety_stock")
 

@@ -13,7 +13,7 @@ from quayside.catalog.facts import FACT_EVENTS
 from quayside.catalog.model import StagingTable, Tables
 from quayside.plans import dimensions, marts, staging
 from quayside.runtime import configure
-from quayside.sources.files import Files, literal_path
+from quayside.sources.extract_files import ExtractFiles
 
 
 class Derived:
@@ -49,30 +49,9 @@ class Extract(Derived):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
-        self.raw = ParquetFolder(spark, folder)
+        self.raw = ExtractFiles(spark, folder)
         self.log_path = self.raw.path("event_log")
-        events = spark.read.schema(FACT_EVENTS.ddl).parquet(literal_path(self.log_path))
-        super().__init__(events, dimensions.MasterData(self.raw))
-
-
-class ParquetFolder:
-    """The ``<name>.parquet`` files or folders inside ``folder``, by name."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._frames: dict[str, DataFrame] = {}
-
-    def __contains__(self, name: str) -> bool:
-        return Files(self._spark, self._folder).exists(self.path(name))
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self._spark.read.parquet(literal_path(self.path(name)))
-        return self._frames[name]
-
-    def path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        super().__init__(self.raw["event_log"], dimensions.MasterData(self.raw))
 
 
 def as_known_before(tables: Tables, day: date) -> Derived:

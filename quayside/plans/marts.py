@@ -22,7 +22,7 @@ PAYMENT_COLUMNS = ("amount_paid", "paid_at", "on_time_payment")
 
 def flagged_rows(tables: Tables, table: Table) -> DataFrame:
     """The candidate rows of a mart or fact table, with a reason where one cannot be kept."""
-    return flag_misfits(_DEFINITIONS[table.name](tables), table)
+    return flag_misfits(DEFINITIONS[table.name](tables), table)
 
 
 def mart_rows(tables: Tables, table: Table) -> DataFrame:
@@ -226,7 +226,7 @@ def _with_product(rows: DataFrame, tables: Tables) -> DataFrame:
     return lookup(rows, products, "product_id")
 
 
-_DEFINITIONS = {
+DEFINITIONS = {
     definition.__name__: definition
     for definition in (
         mart_sales_revenue,

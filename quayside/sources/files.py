@@ -26,6 +26,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def absolute(self, path: str) -> str:
         """The path as a full URI."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -42,9 +45,9 @@ class Files:
             entries = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, folder: str) -> int:
-        """The number of bytes in all files below ``folder``."""
-        return self._system.getContentSummary(self._path(folder)).getLength()
+    def size(self, path: str) -> int:
+        """The number of bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

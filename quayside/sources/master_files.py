@@ -9,33 +9,17 @@ as a folder of the file's name that holds many documents of the same shape.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.catalog import dimensions
+from quayside.catalog.dimensions import RECORD_SCHEMAS, ROUTE_LISTS
 from quayside.functions.json_objects import STRICT_JSON
 from quayside.sources.files import Files, literal_path
 
-ROUTE_LISTS = ("inbound", "outbound")
-
-
-def _as_text(columns: Iterable[str]) -> str:
-    return ", ".join(f"{name} string" for name in columns)
-
-
-_ARRAY_SCHEMAS = {
-    "raw_suppliers": _as_text(["id", *dimensions.DIM_SUPPLIERS.columns[1:]]),
-    "raw_customers": _as_text(dimensions.DIM_CUSTOMERS.columns),
-    "raw_facilities": _as_text(dimensions.DIM_FACILITIES.columns),
-    "raw_products": _as_text(dimensions.DIM_PRODUCTS.columns),
-    "raw_parts": _as_text(["part_id", "name", "category", "standard_cost", "unit_of_measure"])
-    + ", valid_supplier_ids array<string>",
-}
-_ROUTE_SCHEMA = _as_text(dimensions.DIM_ROUTES.columns)
-_INVENTORY_SCHEMA = _as_text(["qty_on_hand", "reorder_point", "safety_stock"])
-_BOM_SCHEMA = "bom array<struct<components array<struct<component_id string, qty string>>>>"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -95,27 +79,30 @@ class MasterFiles:
 
     def __getitem__(self, name: str) -> DataFrame:
         spark, path = self._spark, self._path(name)
+        schema = re.sub(r"\b(int|double)\b", "string", RECORD_SCHEMAS[name])
         if name == "raw_routes":
-            return read_json_sections(spark, path, ROUTE_LISTS, _ROUTE_SCHEMA)
+            return read_json_sections(spark, path, ROUTE_LISTS, schema)
         if name == "raw_inventory":
-            return read_keyed_json(spark, path, "item_id", _INVENTORY_SCHEMA)
+            return read_keyed_json(spark, path, "item_id", schema)
         if name == "raw_bom":
-            return read_keyed_json(spark, path, "product_id", _BOM_SCHEMA, section="products")
-        return read_json_array(spark, path, _ARRAY_SCHEMAS[name])
+            return read_keyed_json(spark, path, "product_id", schema, section="products")
+        return read_json_array(spark, path, schema)
 
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name.removeprefix('raw_')}.json"
 
 
 def _read_documents(spark: SparkSession, path: str, shape: str) -> DataFrame:
-    file = F.col("_metadata.file_path")
-    parsed = F.from_json(F.ltrim("value", F.lit("\ufeff")), shape, STRICT_JSON | {"mode": "FAILFAST"})
+    # Spark passes over an empty file, which would silently empty the dimension.
+    files = Files(spark, path)
+    if files.is_file(path) and files.size(path) == 0:
+        raise ValueError(f"No JSON document in {path}")
+    file, text = F.col("_metadata.file_path"), F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    parsed = F.from_json(text, shape, STRICT_JSON | {"mode": "FAILFAST"})
     not_json = F.raise_error(F.concat(F.lit("No JSON document in "), file))
-    texts = spark.read.schema("value string").text(
-        literal_path(path), wholetext=True, recursiveFileLookup=True
-    )
-    return texts.select(
+    reader = spark.read.schema("value string")
+    return reader.text(literal_path(path), wholetext=True, recursiveFileLookup=True).select(
         file.alias("file"),
         F.coalesce(parsed, not_json).alias("document"),
-        F.json_object_keys("value").alias("keys"),
+        F.json_object_keys(text).alias("keys"),
     )

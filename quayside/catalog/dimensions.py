@@ -103,7 +103,11 @@ APPROVED_SUPPLIERS = Table(
 PRODUCT_COMPONENTS = Table(
     name="product_components",
     key=("product_id", "part_id"),
-    fields=(Field("product_id", ANY_TEXT), Field("part_id", ANY_TEXT), Field("qty_per_unit", BIGINT)),
+    fields=(
+        Field("product_id", ANY_TEXT),
+        Field("part_id", ANY_TEXT),
+        Field("qty_per_unit", BIGINT),
+    ),
 )
 
 MASTER_TABLES = (*DIMENSIONS, APPROVED_SUPPLIERS, PRODUCT_COMPONENTS)

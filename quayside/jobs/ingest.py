@@ -35,7 +35,9 @@ class LogEnd:
 
     @property
     def mark(self) -> datetime | None:
-        return None if self.mark_micros is None else _EPOCH + timedelta(microseconds=self.mark_micros)
+        if self.mark_micros is None:
+            return None
+        return _EPOCH + timedelta(microseconds=self.mark_micros)
 
     @property
     def day(self) -> date | None:

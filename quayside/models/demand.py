@@ -29,7 +29,8 @@ def forecast_monthly_demand(tables: Tables, cutoff: date) -> DataFrame:
     """
     first_month = cutoff.replace(day=1)
     age = F.months_between(F.lit(first_month), "month_start").cast("int")
-    history = cut_lineage(_monthly_demand(as_known_before(tables, first_month)).withColumn("age", age))
+    known = as_known_before(tables, first_month)
+    history = cut_lineage(_monthly_demand(known).withColumn("age", age))
     months = history.agg(F.max("age")).first()[0] or 1
 
     settings = _best_settings(history, months)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard scores are held within this range, so that one absurd value cannot decide a prediction.
 SCORE_LIMIT = 4.0
+CATEGORY_SLOTS = 256
 
 
 def log_size(value: Column | str) -> Column:
@@ -32,22 +34,24 @@ def standard_scores(sample: DataFrame, columns: Sequence[str]) -> dict[str, Colu
 
 
 def fit_encoder(
-    training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], category_slots: int
-) -> Callable[[DataFrame], DataFrame]:
+    training: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()
+) -> Callable[[DataFrame], DataFrame] | None:
     """A function that adds a ``features`` vector to any frame with these columns.
 
     Categories are hashed, so that unseen ones need no special care and the size of the model does
-    not grow with the data.
+    not grow with the data. If there is no feature to learn from, there is no encoder.
     """
     scores = {
         f"{name}_score": F.greatest(F.least(score, F.lit(SCORE_LIMIT)), F.lit(-SCORE_LIMIT))
         for name, score in standard_scores(training, numeric).items()
     }
-    hasher = FeatureHasher(
-        inputCols=list(categorical),
-        categoricalCols=list(categorical),
-        numFeatures=category_slots,
-        outputCol="categories",
-    )
-    assembler = VectorAssembler(inputCols=[*scores, "categories"], outputCol="features")
-    return lambda rows: assembler.transform(hasher.transform(rows.withColumns(scores)))
+    inputs, stages = list(scores), []
+    if categorical:
+        names = list(categorical)
+        hasher = FeatureHasher(inputCols=names, categoricalCols=names, numFeatures=CATEGORY_SLOTS)
+        inputs.append(hasher.getOutputCol())
+        stages.append(hasher)
+    if not inputs:
+        return None
+    encoder = PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol="features")])
+    return lambda rows: encoder.transform(rows.withColumns(scores))

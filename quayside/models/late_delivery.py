@@ -2,48 +2,69 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.model import Tables
-from quayside.functions.measures import hours_between
+from quayside.functions.measures import hours_between, or_zero
 from quayside.models.features import fit_encoder, log_size
 from quayside.operators.joins import lookup
 from quayside.plans import common
 from quayside.plans.extract import as_known_before
 from quayside.runtime import cut_lineage
 
-NUMERIC = ("miles", "log_miles", "log_weight", "log_qty", "log_orders", "log_window", "log_typical")
-CATEGORICAL = ("pickup_weekday", "route_id", "origin_facility_id", "destination_country")
-CATEGORY_SLOTS = 4096
+_NOT_FEATURES = ("load_id", "route_id", "created_at", "late")
 # The weight of the pull towards 0 on each coefficient, counted in loads.
-PRIOR_STRENGTH = 10.0
+PRIOR_LOADS = 10.0
+# How far routes are expected to differ beyond what their loads explain, as a variance of log-odds.
+ROUTE_VARIANCE = 0.1
 
 
 def predict_late_delivery(tables: Tables, cutoff: date) -> DataFrame:
     """Score the loads created from ``cutoff`` on with a model of the events timed before it.
 
-    The model is a logistic regression on the load's size, distance, schedule and route. Returns
-    ``late_probability`` beside the real outcome ``late``, which is null while it is unknown.
+    A logistic regression on the load's size, distance and schedule gives its odds. These are then
+    corrected by how its route has done against the regression, the more so the more loads it had.
+    Returns ``late_probability`` beside the real outcome ``late``, which is null while unknown.
     """
     training = cut_lineage(_described_loads(as_known_before(tables, cutoff)).dropna(subset="late"))
+    with_odds = _fit_odds(training)
+
+    expected = _probability(F.col("log_odds"))
+    surprise = F.sum(F.col("late").cast("double") - expected)
+    evidence = F.sum(expected * (1 - expected)) + 1 / ROUTE_VARIANCE
+    routes = with_odds(training).groupBy("route_id").agg((surprise / evidence).alias("correction"))
+
     new_loads = _described_loads(tables).where(F.col("created_at") >= F.lit(cutoff))
+    probability = F.round(_probability(F.col("log_odds") + or_zero("correction")), 6)
+    scored = lookup(with_odds(new_loads), routes, "route_id")
+    return scored.select("load_id", "late", probability.alias("late_probability"))
 
-    loads, late_loads = training.agg(F.count("*"), F.count_if("late")).first()
-    if late_loads in (0, loads):
-        # With one outcome only there is nothing to tell apart; use the smoothed base rate.
-        base_rate = F.lit((late_loads + 1) / (loads + 2))
-        return new_loads.select("load_id", "late", base_rate.alias("late_probability"))
 
-    encode = fit_encoder(training, NUMERIC, CATEGORICAL, CATEGORY_SLOTS)
-    learner = LogisticRegression(regParam=PRIOR_STRENGTH / loads, standardization=False, tol=1e-5)
+def _fit_odds(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the ``log_odds`` of being late to described loads."""
+    loads, late = training.agg(F.count("*"), F.count_if("late")).first()
+    encode = fit_encoder(training, [name for name in training.columns if name not in _NOT_FEATURES])
+    if encode is None or late in (0, loads):
+        # Nothing tells the loads apart, so all get the smoothed base rate.
+        base_odds = (late + 1) / (loads - late + 1)
+        return lambda rows: rows.withColumn("log_odds", F.lit(math.log(base_odds)))
+
+    # Newton's method needs a handful of passes over the loads, where gradient steps need dozens.
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=PRIOR_LOADS / loads, tol=1e-3, linkPredictionCol="log_odds"
+    )
     model = learner.fit(encode(training).withColumn("label", F.col("late").cast("double")))
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("late_probability")
-    return model.transform(encode(new_loads)).select("load_id", "late", probability)
+    return lambda rows: model.transform(encode(rows))
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _described_loads(tables: Tables) -> DataFrame:
@@ -51,6 +72,7 @@ def _described_loads(tables: Tables) -> DataFrame:
     miles = F.coalesce("distance_miles", "typical_distance_miles").cast("double")
     return lookup(loads, tables["dim_routes"], "route_id").select(
         "load_id",
+        "route_id",
         "created_at",
         (~F.col("on_time_flag")).alias("late"),
         miles.alias("miles"),
@@ -60,8 +82,5 @@ def _described_loads(tables: Tables) -> DataFrame:
         log_size(F.size(common.carried_orders())).alias("log_orders"),
         log_size(hours_between("scheduled_pickup", "scheduled_delivery")).alias("log_window"),
         log_size("typical_transit_days").alias("log_typical"),
-        F.weekday("scheduled_pickup").alias("pickup_weekday"),
-        "route_id",
-        "origin_facility_id",
-        "destination_country",
+        *(F.expr(f"int(weekday(scheduled_pickup) = {day}) AS weekday_{day}") for day in range(7)),
     )

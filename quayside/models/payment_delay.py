@@ -17,7 +17,6 @@ from quayside.runtime import cut_lineage
 
 NUMERIC = ("log_amount", "term_days")
 CATEGORICAL = ("customer_segment", "customer_region", "contract_priority", "currency")
-CATEGORY_SLOTS = 256
 # A customer's own habit counts half after this many invoices, and ever more from there.
 HABIT_INVOICES = 2.0
 # Of the invoices due this shortly before the cutoff or later, only the prompt ones are settled yet.
@@ -44,11 +43,13 @@ def predict_payment_delay(tables: Tables, cutoff: date) -> DataFrame:
 
     # Weighted so that a customer with a third of all invoices does not define its whole segment.
     evidence = (F.sum("trust") + HABIT_INVOICES).alias("evidence")
-    weighted = lookup(settled, settled.groupBy("customer_id").agg(evidence), "customer_id").withColumn(
-        "weight", F.col("trust") / F.coalesce("evidence", F.lit(1 + HABIT_INVOICES))
+    weight = F.col("trust") / F.coalesce("evidence", F.lit(1 + HABIT_INVOICES))
+    customers = settled.groupBy("customer_id").agg(evidence)
+    weighted = lookup(settled, customers, "customer_id").withColumn("weight", weight)
+    encode = fit_encoder(settled, NUMERIC, CATEGORICAL)
+    learner = LinearRegression(
+        labelCol="delay_days", weightCol="weight", regParam=0.1, solver="normal"
     )
-    encode = fit_encoder(settled, NUMERIC, CATEGORICAL, CATEGORY_SLOTS)
-    learner = LinearRegression(labelCol="delay_days", weightCol="weight", regParam=0.1, solver="normal")
     baseline = learner.fit(encode(cut_lineage(weighted)))
 
     deviation = F.col("trust") * (F.col("delay_days") - F.col("prediction"))

@@ -6,21 +6,24 @@ and otherwise shuffles both, splitting the partitions of hot keys at run time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, details: DataFrame, key: str | Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join many ``rows`` to ``details`` on a key that may be very hot among the rows.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
     ``details`` that were just grouped by the key do not, so the key is passed through an
     expression that changes no value but hides how it is partitioned.
     """
-    unpartitioned = F.when(F.col(key).isNotNull(), F.col(key))
-    return rows.join(details.withColumn(key, unpartitioned), key, how)
+    names = [key] if isinstance(key, str) else list(key)
+    unpartitioned = F.expr(f"IF({names[0]} IS NULL, NULL, {names[0]})")
+    return rows.join(details.withColumn(names[0], unpartitioned), names, how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing and counting rows by key. All of it is aggregated before the shuffle."""
+"""Choosing and counting rows by key. Rows are reduced before they are shuffled."""
 
 from __future__ import annotations
 
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the least value in the column ``order``, which has no ties.
 
-    Each column is its own aggregate, so that Catalyst drops those that nobody reads.
+    Spark applies a limit on a row number within each task before it shuffles, so even a key with a
+    third of all rows sends just one row from every task.
     """
-    others = [name for name in rows.columns if name not in key]
-    firsts = [F.expr(f"min_by({name}, {order}) AS {name}") for name in others]
-    return rows.groupBy(*key).agg(*firsts).selectExpr(*rows.columns)
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], holder: str | None = None) -> DataFrame:

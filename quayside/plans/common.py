@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quayside.catalog.model import SOURCE_EVENT_ID, Tables
 from quayside.catalog.staging import DELIVERY
-from quayside.operators.keys import first_per_key
 
 
 def log_mark(tables: Tables) -> Column:
@@ -23,7 +22,7 @@ def dispatches(tables: Tables) -> DataFrame:
 
 
 def dispatched_by_order(tables: Tables) -> DataFrame:
-    """Per order with any dispatch, its ``dispatched_qty`` and the time of its ``first_dispatch``."""
+    """Per order with any dispatch, its ``dispatched_qty`` and the time of ``first_dispatch``."""
     return (
         dispatches(tables)
         .groupBy("order_id")
@@ -34,8 +33,8 @@ def dispatched_by_order(tables: Tables) -> DataFrame:
 def deliveries(tables: Tables) -> DataFrame:
     """Per delivered load, the delivery stop that was logged first. Pickups never count."""
     stops = tables["stg_delivery_events"].where(F.col("event_type") == DELIVERY)
-    stops = stops.select("load_id", "on_time_flag", "actual_datetime", SOURCE_EVENT_ID)
-    return first_per_key(stops, ["load_id"], SOURCE_EVENT_ID).drop(SOURCE_EVENT_ID)
+    firsts = [F.min_by(c, SOURCE_EVENT_ID).alias(c) for c in ("on_time_flag", "actual_datetime")]
+    return stops.groupBy("load_id").agg(*firsts)
 
 
 def carried_orders() -> Column:

@@ -68,7 +68,7 @@ def checked_records(sources: Tables, table: Table) -> DataFrame:
     written = [name for name in records.columns if name != "record_no"]
     fields = [field for field in table.fields if field.name in written]
     faults = [f"IF({name} IS NULL, '{name}: missing', NULL)" for name in table.key]
-    faults += [f"'{field.name}: ' || {field.kind.fault(f'string({field.name})')}" for field in fields]
+    faults += [f"'{f.name}: ' || {f.kind.fault(f'string({f.name})')}" for f in fields]
     checked = records.selectExpr(
         *(name for name in records.columns if name not in table.columns),
         *(f"{field.kind.read(f'string({field.name})')} AS {field.name}" for field in fields),
@@ -77,9 +77,9 @@ def checked_records(sources: Tables, table: Table) -> DataFrame:
     )
     for field in table.references:
         parent = TABLES[field.parent]
-        known = dimension(sources, parent).selectExpr(f"{parent.key[0]} AS {field.name}", "1 AS _ok")
+        keys = dimension(sources, parent).selectExpr(f"{parent.key[0]} AS {field.name}", "1 AS _ok")
         fault = f"IF({field.name} IS NOT NULL AND _ok IS NULL, '{field.name}: unknown', NULL)"
-        checked = lookup(checked, known, field.name)
+        checked = lookup(checked, keys, field.name)
         checked = checked.withColumn(REASON, F.coalesce(REASON, F.expr(fault))).drop("_ok")
     return checked
 

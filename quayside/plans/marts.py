@@ -69,7 +69,8 @@ def mart_orders_fulfillment(tables: Tables) -> DataFrame:
 def mart_logistics(tables: Tables) -> DataFrame:
     """Each load as it was created, with the ends of its route and whether it arrived on time."""
     outcomes = common.deliveries(tables).selectExpr("load_id", "on_time_flag AS delivery_on_time")
-    routes = tables["dim_routes"].select("route_id", "origin_facility_id", "destination_facility_id")
+    ends = ("origin_facility_id", "destination_facility_id")
+    routes = tables["dim_routes"].select("route_id", *ends)
     rows = lookup(tables["stg_loads"].join(outcomes, "load_id", "left"), routes, "route_id")
     return _with_product(rows, tables)
 
@@ -86,7 +87,7 @@ def mart_procurement(tables: Tables) -> DataFrame:
         )
     )
     parts = tables["dim_parts"].selectExpr("part_id", "name AS part_name")
-    suppliers = tables["dim_suppliers"].selectExpr("supplier_id", "name AS supplier_name", "country")
+    suppliers = tables["dim_suppliers"].withColumnRenamed("name", "supplier_name")
     orders = tables["stg_purchase_orders"].withColumnRenamed("event_timestamp", "order_date")
     rows = orders.join(receipts, "purchase_order_id", "left")
     rows = lookup(lookup(rows, parts, "part_id"), suppliers, "supplier_id")

@@ -119,7 +119,11 @@ def _with_reason(typed: DataFrame, tables: Sequence[StagingTable], slots: list[s
     """Name the first fault of each event. Beside every slot, ``_<slot>`` is the text as written."""
     checks = []
     for place, slot in enumerate(slots):
-        demanding = [str(no) for no, t in enumerate(tables) if t.slots.get(slot) in t.required_fields]
+        demanding = [
+            str(number)
+            for number, table in enumerate(tables)
+            if table.slots.get(slot) in table.required_fields
+        ]
         required = f"{_TABLE_NO} IN ({', '.join(demanding)})" if demanding else "false"
         checks.append(f"WHEN {slot} IS NULL AND (_{slot} IS NOT NULL OR {required}) THEN {place}")
     keys = _per_table(tables, lambda t: f"array({', '.join(_key_in(slot, t) for slot in slots)})")

@@ -15,7 +15,7 @@ from quayside.runtime import cut_lineage
 
 
 def order_to_cash(tables: Tables) -> DataFrame:
-    """When each order was first dispatched, delivered and invoiced, and when it was paid in full."""
+    """When each order was first dispatched, delivered and invoiced, and when it was fully paid."""
     invoices = cut_lineage(
         tables["stg_invoices"].select("invoice_id", "order_id", "amount", "invoice_timestamp")
     )
@@ -106,12 +106,13 @@ def backorder_backlog_daily(tables: Tables) -> DataFrame:
     backorders = (
         tables["stg_backorders"]
         .where("product_id IS NOT NULL")
-        .selectExpr("order_id", "product_id", "to_date(backorder_timestamp) AS day", "qty_backordered")
+        .withColumn("day", F.to_date("backorder_timestamp"))
     )
     fulfillments = tables["stg_backorder_fulfillments"].selectExpr(
         "order_id", "to_date(event_timestamp) AS day", "qty_shipped"
     )
-    clearings = lookup(fulfillments, backorders.select("order_id", "product_id"), "order_id", "inner")
+    products = backorders.select("order_id", "product_id")
+    clearings = lookup(fulfillments, products, "order_id", "inner")
     # With one row per product and day, the calendar bounds the size of a window.
     days = Window.partitionBy("product_id").orderBy("day")
     movements = (
@@ -121,7 +122,8 @@ def backorder_backlog_daily(tables: Tables) -> DataFrame:
         .withColumn("backlog", F.sum(F.col("added") - F.col("cleared")).over(days))
         .withColumn("holds_until", F.coalesce(F.date_sub(F.lead("day").over(days), 1), "day"))
     )
-    return movements.withColumn("backlog_day", F.explode(F.sequence("day", "holds_until"))).selectExpr(
+    every_day = F.explode(F.sequence("day", "holds_until"))
+    return movements.withColumn("backlog_day", every_day).selectExpr(
         "product_id",
         "backlog_day",
         "IF(backlog_day = day, added, 0) AS added",

@@ -50,7 +50,8 @@ def route_performance(tables: Tables) -> DataFrame:
         ratio(F.count_if("on_time"), F.count("on_time")).alias("on_time_rate"),
         total("detention").alias("detention_minutes"),
     )
-    return totals.join(exact_median(loads, ["route_month"], "delay"), "route_month", "left").selectExpr(
+    medians = exact_median(loads, ["route_month"], "delay")
+    return totals.join(medians, "route_month", "left").selectExpr(
         "route_month.*",
         "loads",
         "delivered",

@@ -10,6 +10,8 @@ from quayside.functions.measures import or_zero, period_start, ratio
 from quayside.operators.joins import lookup, union_all
 from quayside.plans.common import log_mark
 
+_PRODUCT_MONTH = ["product_id", "month_start"]
+
 
 def forecast_accuracy_by_horizon(tables: Tables) -> DataFrame:
     """The error and bias of each product's forecasts per horizon, over the months that have ended.
@@ -20,14 +22,18 @@ def forecast_accuracy_by_horizon(tables: Tables) -> DataFrame:
         tables["stg_demand_forecasts"]
         .dropna(subset=["product_id", "horizon_days", "forecast_qty"])
         .where(F.col("forecast_date") < period_start(log_mark(tables), "month"))
-        .groupBy(_product_month("forecast_date"), "horizon_days")
+        .groupBy("product_id", _month("forecast_date"), "horizon_days")
         .agg(F.sum("forecast_qty").alias("forecast"))
     )
-    orders = tables["stg_orders"].groupBy(_product_month("order_date")).agg(F.sum("qty").alias("qty"))
+    orders = (
+        tables["stg_orders"]
+        .groupBy("product_id", _month("order_date"))
+        .agg(F.sum("qty").alias("qty"))
+    )
     forecast, actual = F.col("forecast"), or_zero("qty")
     return (
-        lookup(forecasts, orders, "product_month")
-        .groupBy("product_month.product_id", "horizon_days")
+        lookup(forecasts, orders, _PRODUCT_MONTH)
+        .groupBy("product_id", "horizon_days")
         .agg(
             F.count("*").cast("int").alias("months"),
             F.sum(forecast).cast("decimal(22,2)").alias("forecast_qty"),
@@ -44,25 +50,25 @@ def plan_vs_actual(tables: Tables) -> DataFrame:
     plans = (
         tables["stg_sop_snapshots"]
         .where("product_id IS NOT NULL")
-        .groupBy(_product_month("plan_date"), "scenario")
+        .groupBy("product_id", _month("plan_date"), "scenario")
         .agg(F.count("*").alias("versions"), F.max(version).alias("latest"))
     )
-    ordered = tables["stg_orders"].select(_product_month("order_date"), "qty")
+    ordered = tables["stg_orders"].select("product_id", _month("order_date"), "qty")
     produced = tables["stg_production_completions"].select(
-        _product_month("event_timestamp"), "qty_produced"
+        "product_id", _month("event_timestamp"), "qty_produced"
     )
     actuals = (
         union_all([ordered, produced])
-        .groupBy("product_month")
+        .groupBy(_PRODUCT_MONTH)
         .agg(F.sum("qty").alias("ordered_qty"), F.sum("qty_produced").alias("produced_qty"))
     )
     return (
-        lookup(plans, actuals, "product_month")
+        lookup(plans, actuals, _PRODUCT_MONTH)
         .fillna(0, ["ordered_qty", "produced_qty"])
         .selectExpr(
-            "product_month.product_id",
+            "product_id",
             "scenario",
-            "product_month.month_start",
+            "month_start",
             "versions",
             "latest.demand_forecast_qty",
             "latest.supply_plan_qty",
@@ -74,6 +80,5 @@ def plan_vs_actual(tables: Tables) -> DataFrame:
     )
 
 
-def _product_month(time: str) -> Column:
-    month = period_start(time, "month").alias("month_start")
-    return F.struct("product_id", month).alias("product_month")
+def _month(time: str) -> Column:
+    return period_start(time, "month").alias("month_start")

@@ -49,7 +49,7 @@ def supplier_scorecard(tables: Tables) -> DataFrame:
 
 def approx_lead_time_percentiles(tables: Tables) -> DataFrame:
     """Estimated median and tail of the hours from purchase order to receipt, per supplier."""
-    orders = tables["stg_purchase_orders"].select("purchase_order_id", "supplier_id", "event_timestamp")
+    orders = tables["stg_purchase_orders"]
     receipts = tables["stg_po_receipts"].select("purchase_order_id", "received_timestamp")
     lead_time = hours_between("event_timestamp", "received_timestamp")
     return (
@@ -70,7 +70,7 @@ def approx_lead_time_percentiles(tables: Tables) -> DataFrame:
 
 
 def reorder_follow_up(tables: Tables) -> DataFrame:
-    """Each reorder trigger with the first reorder of its part within a week, and its first receipt."""
+    """Each reorder trigger with its part's first reorder within a week, and the first receipt."""
     first_receipts = (
         tables["stg_po_receipts"]
         .groupBy("purchase_order_id")
@@ -80,7 +80,10 @@ def reorder_follow_up(tables: Tables) -> DataFrame:
         tables["stg_purchase_orders"]
         .where("is_reorder")
         .selectExpr(
-            "purchase_order_id", "part_id", "event_timestamp AS ordered_at", f"{SOURCE_EVENT_ID} AS seq"
+            "purchase_order_id",
+            "part_id",
+            "event_timestamp AS ordered_at",
+            f"{SOURCE_EVENT_ID} AS seq",
         )
         .join(first_receipts, "purchase_order_id", "left")
     )
@@ -109,12 +112,11 @@ def flag_unusual_purchases(tables: Tables) -> DataFrame:
         .where("part_id IS NOT NULL")
         .select("purchase_order_id", "part_id", "supplier_id", "unit_cost")
     )
-    sourcing = F.struct("part_id", "supplier_id").alias("sourcing")
-    approvals = tables["approved_suppliers"]
+    approvals = tables["approved_suppliers"].withColumn("approved", F.lit(True))
     restricted = approvals.select("part_id", F.lit(True).alias("restricted")).distinct()
 
-    rows = lookup(orders.select("*", sourcing), exact_median(orders, ["part_id"], "unit_cost"), "part_id")
-    rows = lookup(rows, approvals.select(sourcing, F.lit(True).alias("approved")), "sourcing")
+    rows = lookup(orders, exact_median(orders, ["part_id"], "unit_cost"), "part_id")
+    rows = lookup(rows, approvals, ["part_id", "supplier_id"])
     rows = lookup(rows, restricted, "part_id")
     far_off = f"unit_cost > median * {PRICE_TOLERANCE} OR unit_cost * {PRICE_TOLERANCE} < median"
     return rows.selectExpr(

@@ -43,7 +43,7 @@ def production_adherence(tables: Tables) -> DataFrame:
     )
     changes = (
         jobs.where(is_run)
-        .selectExpr("product", "stack(2, start_timestamp, 1, completion_timestamp, -1) AS (at, step)")
+        .selectExpr("product", "stack(2, start_timestamp, 1, completion_timestamp, -1) (at, step)")
         .groupBy("product", "at")
         .agg(F.sum("step").alias("runs"))
     )

@@ -81,7 +81,8 @@ def customer_abc_classes(tables: Tables) -> DataFrame:
         .agg(F.sum("line_total").alias("revenue"), F.lit(1).alias("customers"))
         .where("revenue > 0")
     )
-    ranked = running_totals(customers, [], [F.desc("revenue"), "customer_id"], ["revenue", "customers"])
+    best_first = [F.desc("revenue"), "customer_id"]
+    ranked = running_totals(customers, [], best_first, ["revenue", "customers"])
     held_before, everything = F.col("running_revenue") - F.col("revenue"), F.col("total_revenue")
     abc_class = (
         F.when(held_before * 100 < everything * CLASS_A_PERCENT, "A")

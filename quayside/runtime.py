@@ -22,6 +22,8 @@ REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 PREFERRED_SETTINGS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition of one side has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Generated methods beyond this size would never be compiled by the JVM.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default encoding, this one has the statistics that let filters skip row groups.
@@ -91,6 +93,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_aside(
+    rows: DataFrame, spark: SparkSession | None = None, path: str | None = None
+) -> DataFrame:
+    """Like :func:`cut_lineage`, but as Parquet: readers skip columns and know the true size."""
+    spark = spark or rows.sparkSession
+    path = path or new_shared_path(spark, "aside")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
 class Scratch:
     """Intermediate results that are needed only until the end of a ``with`` block."""
 
@@ -99,13 +111,8 @@ class Scratch:
         self._folder = new_shared_path(spark, "scratch")
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` to the shared folder and read them back.
-
-        This cuts their lineage and tells the planner their true size.
-        """
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(literal_path(path))
+        """Write ``rows`` to the shared folder and read them back."""
+        return write_aside(rows, self._spark, f"{self._folder}/{uuid.uuid4().hex}")
 
     def __enter__(self) -> Scratch:
         return self

@@ -67,7 +67,7 @@ class Files:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        """Rename in one step. Raises ``FileExistsError``, changing nothing, if the target exists."""
+        """Rename in one step. If the target exists, raise ``FileExistsError`` instead."""
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._conf)
         no_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
         try:

@@ -280,7 +280,9 @@ class Update:
         self._changes[table.name] = (table, kept, written)
 
 
-def _read_folders(spark: SparkSession, description: dict, root: str, folders: list[str]) -> DataFrame:
+def _read_folders(
+    spark: SparkSession, description: dict, root: str, folders: list[str]
+) -> DataFrame:
     columns = description["columns"]
     if not folders:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())

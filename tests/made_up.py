@@ -109,7 +109,7 @@ def write_extract(folder: Path, **tables: Sequence[dict]) -> str:
 def write_messy_extract(folder: Path, seed: int = 1, events: int = 5000) -> str:
     """A random extract that is dense in what is rare in practice.
 
-    Keys collide, times tie, sums overflow, parents are missing and every field is null now and then.
+    Keys collide, times tie, sums overflow, parents are missing and any field may be null.
     """
     mess = _Mess(seed)
     return write_extract(
@@ -151,7 +151,8 @@ class _Mess(random.Random):
         for field in table.payload_fields:
             if self.random() > 0.02:
                 value = self.mostly(self.value(field, at), None, odds=0.05)
-                payload[field.name] = self.mostly(value, "", " 1", "x" * 101, [1], 10**15, odds=0.01)
+                unfit = ("", " 1", "x" * 101, [1], 10**15)
+                payload[field.name] = self.mostly(value, *unfit, odds=0.01)
         if self.random() < 0.04:
             payload[self.choice(["note", "", *table.ignored_keys])] = self.choice([None, {"a": 1}])
         return payload
@@ -165,8 +166,8 @@ class _Mess(random.Random):
         if field.parent or field.name == "supplier_id":
             return self.master_id((field.parent or "suppliers").removeprefix("dim_"))
         if field.name == "requirements":
-            need = {"part_id": self.master_id("parts"), "qty": self.choice([4, "2.5", None, "some"])}
-            return self.choice([[need, need], need, [7, None, need], json.dumps([need]), "none", []])
+            need = {"part_id": self.master_id("parts"), "qty": self.choice([4, "2.5", None, "few"])}
+            return self.choice([[need, need], need, [7, None, need], json.dumps([need]), "no", []])
         if kind == "int":
             return self.mostly(self.randrange(9), -3, 2.5, "-2.5", "7", 1e3, 2**31 - 1)
         if kind.startswith("decimal"):
@@ -184,25 +185,28 @@ class _Mess(random.Random):
     def master_records(self, name: str) -> list[dict]:
         key = _COLUMNS[f"raw_{name}"][1]
         return [
-            self.record(f"raw_{name}") | {"record_no": n, key: self.mostly(self.master_id(name), None)}
+            self.record(f"raw_{name}")
+            | {"record_no": n, key: self.mostly(self.master_id(name), None)}
             for n in self.sample(range(-100, 9000), 40)
         ]
 
     def record(self, table: str) -> dict:
-        return {column: self.mostly(self.master_value(column), None) for column in _COLUMNS[table]} | {
-            "list_name": self.choice(["inbound", "outbound", "outbound", "Inbound"])
-        }
+        record = {name: self.mostly(self.master_value(name), None) for name in _COLUMNS[table]}
+        return record | {"list_name": self.choice(["inbound", "outbound", "outbound", "Inbound"])}
 
     def master_value(self, column: str) -> object:
         if column == "valid_supplier_ids":
-            return [self.mostly(self.master_id("suppliers"), None) for _ in range(self.randrange(4))]
+            count = self.randrange(4)
+            return [self.mostly(self.master_id("suppliers"), None) for _ in range(count)]
         if column.endswith("facility_id"):
             return self.master_id("facilities")
         if _TYPES.get(column) == pa.float64():
-            return self.mostly(self.choice([0.625, 1.005, 3.0]), -1.0, 9.995, 1e-7, 99999999.99, 1e9)
+            extremes = (-1.0, 9.995, 1e-7, 99999999.99, 1e9)
+            return self.mostly(self.choice([0.625, 1.005, 3.0]), *extremes)
         if column in _TYPES:
             return self.mostly(self.randrange(6), -1, 2**31 - 1)
-        return self.mostly(self.choice(["NA", "00000", "", 'é "\n', "😀" * 50]), "x" * 256, odds=0.02)
+        text = self.choice(["NA", "00000", "", 'é "\n', "😀" * 50])
+        return self.mostly(text, "x" * 256, odds=0.02)
 
     def bill(self) -> list | None:
         def component() -> dict:

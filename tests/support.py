@@ -70,7 +70,8 @@ def assert_agrees(result: DataFrame, folder: str, sql: str, json_column: str | N
     inexact = [kind == "double" for _, kind in result.dtypes]
 
     def split(row: tuple) -> tuple[tuple, tuple]:
-        row = [_respelled(v) if c == json_column else _plain(v) for c, v in zip(result.columns, row)]
+        named = zip(result.columns, row)
+        row = [_respelled(value) if name == json_column else _plain(value) for name, value in named]
         exact = tuple(value for value, is_double in zip(row, inexact) if not is_double)
         return exact, tuple(value for value, is_double in zip(row, inexact) if is_double)
 

@@ -34,7 +34,8 @@ def test_payments_are_summarised_per_invoice(build):
     events = [order(1), invoice(1, 1), invoice(2, 1), invoice(3, 1), invoice(4, 404)]
     events += [payment(1, 40, on_time=True), payment(1, 60, on_time=False)]
     events += [payment(2, 10, on_time=True), payment(2, 5)]
-    assert rows(build("mart_sales_revenue", events), "invoice_id", "amount_paid", "on_time_payment") == [
+    mart = build("mart_sales_revenue", events)
+    assert rows(mart, "invoice_id", "amount_paid", "on_time_payment") == [
         (uid(1), 100, False),
         (uid(2), 15, True),
         (uid(3), 0, None),
@@ -49,7 +50,9 @@ def test_backorder_fulfilments_do_not_count_as_shipped(build):
         event("BackorderFulfilled", order_id=uid(1), qty_shipped=3),
     ]
     mart = build("mart_orders_fulfillment", events)
-    assert rows(mart, "shipped_qty", "ship_date", "backorder_qty") == [(7, datetime(2024, 1, 3), None)]
+    assert rows(mart, "shipped_qty", "ship_date", "backorder_qty") == [
+        (7, datetime(2024, 1, 3), None)
+    ]
 
 
 def test_the_first_logged_delivery_decides_punctuality(build):
@@ -76,11 +79,13 @@ def test_a_job_with_two_starts_is_left_out_and_reported(build, warehouse):
     events += [event("ProductionStarted", job_id=uid(n), status="running") for n in (1, 1, 2)]
     events += [event("ProductionCompleted", job_id=uid(2))]
     assert rows(build("mart_production", events), "job_id", "status") == [(uid(2), "running")]
-    assert values(warehouse["mart_production_rejects"], "reject_reason") == ["job_id: several starts"]
+    rejects = warehouse["mart_production_rejects"]
+    assert values(rejects, "reject_reason") == ["job_id: several starts"]
 
 
 def test_variance_is_rounded_exactly_and_overflow_is_reported(build, warehouse):
-    events = [forecast("tie", 100), forecast("tie", 60), forecast("unsold", 10), forecast("tiny", 0.01)]
+    events = [forecast("tie", 100), forecast("tie", 60)]
+    events += [forecast("unsold", 10), forecast("tiny", 0.01)]
     sold = {"tie": 183, "unplanned": 5, "tiny": 200, None: 1}
     events += [order(n, product_id=name, qty=qty) for n, (name, qty) in enumerate(sold.items())]
     monthly = build("mart_forecast_vs_actual", events).where("period_type = 'month'")

@@ -4,8 +4,8 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from quayside.catalog import TABLES
 from quayside.jobs.bootstrap import load_master_data
@@ -44,14 +44,16 @@ def test_the_first_sound_record_counts_and_the_others_are_kept_with_a_reason(loa
 
 def test_text_stays_as_written(load):
     customer = {"customer_id": "C ", "postal_code": "00000", "region": "NA", "state": ""}
-    assert rows(load("dim_customers", customers=[customer]), *customer) == [("C ", "00000", "NA", "")]
+    loaded = load("dim_customers", customers=[customer])
+    assert rows(loaded, *customer) == [("C ", "00000", "NA", "")]
 
 
 def test_parts_take_their_thresholds_from_the_inventory(load):
     parts = [{"part_id": "P-1", "valid_supplier_ids": ["S", "S"]}, {"part_id": "P-2"}]
     inventory = {"P-1": {"reorder_point": 7, "safety_stock": None}, "D-1": {"reorder_point": 1}}
     loaded = load("dim_parts", parts=parts, inventory=inventory)
-    assert rows(loaded, "part_id", "reorder_point", "safety_stock") == [("P-1", 7, 0), ("P-2", 0, 0)]
+    thresholds = rows(loaded, "part_id", "reorder_point", "safety_stock")
+    assert thresholds == [("P-1", 7, 0), ("P-2", 0, 0)]
     assert rows(load("approved_suppliers")) == [("P-1", "S")]
 
 

@@ -64,7 +64,8 @@ def test_five_segments_explain_most_of_the_variance(spark, sample):
 )
 def test_later_outcomes_change_no_prediction(spark, messy_extract, name, outcome_type, prediction):
     extract = Extract(spark, messy_extract)
-    earlier = extract["fact_events"].where(f"event_type <> '{outcome_type}' OR event_time < '{CUTOFF}'")
+    is_later_outcome = f"event_type = '{outcome_type}' AND event_time >= '{CUTOFF}'"
+    earlier = extract["fact_events"].where(f"NOT ({is_later_outcome})")
     informed, blind = (
         dict(rows(PREDICTORS[name](tables, CUTOFF), *prediction))
         for tables in (extract, Derived(earlier, extract))

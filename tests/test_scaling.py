@@ -42,6 +42,11 @@ def test_the_event_type_reaches_the_scan_and_a_payload_is_parsed_once(spark, mes
     assert plan.count("from_json") == 1
 
 
+def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, messy_extract, capsys):
+    plan = explained(Extract(spark, messy_extract)["stg_orders"], capsys, "simple")
+    assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_the_jvm_can_compile_every_method_of_the_unpacking(spark, messy_extract, capsys):
     unpacked = staging.unpack(Extract(spark, messy_extract)["fact_events"], STAGING)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(unpacked, capsys, "codegen"))

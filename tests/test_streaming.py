@@ -113,7 +113,8 @@ def test_daily_files_may_land_in_any_order(warehouse, tmp_path):
             (landing / name).write_text("\n".join(line(event("Note", at)) for at in times))
         stream_ingest(warehouse, str(landing)).awaitTermination()
 
-    strays = dict.fromkeys(["history.jsonl", "2024-01-01.jsonl", "2024-02-30.jsonl"], ["2025-01-01"])
+    stray_names = ["history.jsonl", "2024-01-01.jsonl", "2024-02-30.jsonl"]
+    strays = dict.fromkeys(stray_names, ["2025-01-01"])
     land({"2024-01-05.jsonl": ["2024-01-05"], **strays})
     forget_last_commit(tmp_path, "ingest")
     land({"2024-01-02.jsonl": ["2024-01-02 10:00", "2024-01-02 11:00"]})

@@ -80,7 +80,8 @@ def test_defaults_replace_null_but_not_an_unfit_value(spark):
 def test_plans_for_parts_are_left_out(spark):
     ids = ["P-1", "p-1", "D-1", None]
     events = [event("SOPSnapshotCreated", plan_date="2024-01-01", product_id=each) for each in ids]
-    assert values(unpacked(spark, "stg_sop_snapshots", events), "product_id") == [None, "D-1", "p-1"]
+    plans = unpacked(spark, "stg_sop_snapshots", events)
+    assert values(plans, "product_id") == [None, "D-1", "p-1"]
 
 
 def test_a_payment_matches_its_invoice_once_wherever_that_stands(spark):

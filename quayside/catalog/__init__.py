@@ -17,7 +17,8 @@ TABLES = {
         APPROVED_SUPPLIERS,
         PRODUCT_COMPONENTS,
         facts.ROUTED_EVENTS,
-        *facts.LIVE_REVENUE_INPUTS.values(),
+        facts.LIVE_ORDERS,
+        facts.LIVE_WAITING_INVOICES,
         facts.LIVE_DAILY_DEMAND,
         facts.LIVE_STOCK_LEVELS,
         facts.LIVE_LOAD_TRANSIT,

@@ -1,10 +1,11 @@
 """The event log, the two derived fact tables and the tables that streams keep current."""
 
 from quayside.catalog.model import Field, Layout, Table, by_month_of
-from quayside.catalog.staging import STG_INVOICES, STG_ORDERS, STG_PAYMENTS
+from quayside.catalog.staging import STG_INVOICES
 from quayside.functions.kinds import (
     ANY_TEXT,
     BIGINT,
+    BOOLEAN,
     DATE,
     DOUBLE,
     INT,
@@ -14,6 +15,9 @@ from quayside.functions.kinds import (
     text,
 )
 
+# The keys of a landed line and what they must hold. Other keys are ignored.
+ENVELOPE = {"timestamp": TIMESTAMP, "event_type": text(100), "payload": ANY_TEXT}
+
 FACT_EVENTS = Table(
     name="fact_events",
     key=("event_id",),
@@ -53,15 +57,32 @@ FACTS = (FACT_EVENTS, FACT_ORDERS, FACT_INVENTORY_SNAPSHOTS)
 ROUTED_EVENTS = Table(
     name="routed_events",
     key=("event_id",),
-    layout=Layout("destination"),
+    layout=Layout("destination", gather=False),
     fields=(*FACT_EVENTS.fields, Field("destination", text(100), required=True)),
 )
 
-# What the revenue stream has seen so far, by the name of the staging table that it stands in for.
-LIVE_REVENUE_INPUTS = {
-    table.name: Table(name=table.name.replace("stg_", "live_"), key=table.key, fields=table.fields)
-    for table in (STG_ORDERS, STG_INVOICES, STG_PAYMENTS)
-}
+# What the revenue stream needs to know of every order that it has seen.
+LIVE_ORDERS = Table(
+    name="live_orders",
+    key=("order_id",),
+    fields=(
+        Field("order_id", UUID),
+        Field("order_date", TIMESTAMP),
+        Field("unit_price", decimal(10)),
+    ),
+)
+
+# The invoices that the revenue stream has seen without their order, with their payments so far.
+LIVE_WAITING_INVOICES = Table(
+    name="live_waiting_invoices",
+    key=("invoice_id",),
+    fields=(
+        *STG_INVOICES.fields,
+        Field("amount_paid", decimal(22)),
+        Field("paid_at", TIMESTAMP),
+        Field("on_time", BOOLEAN),
+    ),
+)
 
 LIVE_DAILY_DEMAND = Table(
     name="live_daily_demand",

@@ -46,12 +46,14 @@ def required(field: Field) -> Field:
 class Layout:
     """How a table is split into folders, so that filters and merges touch few of them.
 
-    ``derived_from`` is SQL for a text column that exists only as a folder name.
+    ``derived_from`` is SQL for a text column that exists only as a folder name. ``gather`` spends
+    a shuffle on writing each folder as few files; without it, every task writes to every folder.
     """
 
     column: str
     derived_from: str | None = None
     sort_by: tuple[str, ...] = ()
+    gather: bool = True
 
     @property
     def value(self) -> str:

@@ -80,6 +80,11 @@ def _ingest(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
     return None
 
 
+def _recover_late(warehouse: Warehouse, args: Arguments) -> None:
+    """Append the lines that ingest dropped as late although they were new."""
+    ingest.recover_late_lines(warehouse, args.landing, args.since)
+
+
 def _stage(warehouse: Warehouse, args: Arguments) -> None:
     """Unpack pending events into the staging tables."""
     staging.load_staging(warehouse, strict=args.strict, retry_all=args.retry_all)
@@ -156,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "stage nothing if any event is faulty"},
         "--retry-all": {"action": "store_true", "help": "judge all quarantined events anew"},
         "--dry-run": {"action": "store_true", "help": "only list the files that would be read"},
+        "--since": {"type": date.fromisoformat, "help": "the day of the first file to read"},
         "--staging": {"action": "store_true", "help": "count events by outcome"},
         "--table": {"action": "append", "default": [], "choices": DEFINITIONS},
         "--url": {"required": True, "help": "the JDBC URL"},
@@ -185,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_load_master_data, "--master-data")
     command(_check_landing, "--landing", *result)
     command(_ingest, "--landing", "--dry-run", *result)
+    command(_recover_late, "--landing", "--since")
     command(_stage, "--strict", "--retry-all")
     command(_refresh, "--table")
     command(_daily, "--landing", "--strict")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.catalog.audit import EVENT_ORIGINS, SKIPPED_LINES
 from quayside.catalog.facts import FACT_EVENTS
+from quayside.operators.ordered import running_totals
 from quayside.operators.summaries import literal_rows
 from quayside.plans import event_lines
 from quayside.plans.event_lines import GOOD, LATE, SKIPPED_CLASSES
@@ -64,7 +66,8 @@ def ingest_incremental(warehouse: Warehouse, landing_folder: str) -> IngestRepor
     """Append the events of the daily files that are timed after the log's high-water mark.
 
     The file of the mark's own day is read again, as it may have grown; older files stay unread.
-    A line at or before the mark is dropped and counted as late, even if it is new.
+    A line at or before the mark is dropped and counted as late, even if it is new;
+    :func:`recover_late_lines` fetches those.
     """
     with warehouse.update() as update:
         end = log_end(update.base)
@@ -72,6 +75,26 @@ def ingest_incremental(warehouse: Warehouse, landing_folder: str) -> IngestRepor
         return append_lines(update, lines, end, cutoff=end)
 
 
+def recover_late_lines(warehouse: Warehouse, landing_folder: str, since: date | None = None) -> int:
+    """Append the lines that came too late for the mark and are not in the log; give their number.
+
+    It reads the daily files dated ``since`` or later, by default all. A second run finds nothing.
+    """
+    with warehouse.update() as update, Scratch(warehouse.spark) as scratch:
+        end = log_end(update.base)
+        lines = landing.scan_daily_files(update.spark, landing_folder, since)
+        classified = event_lines.classify_lines(lines, end.mark_micros)
+        late = scratch.table(classified.where(F.col("line_class") == LATE))
+        lost = scratch.table(event_lines.not_logged(late, update.base[FACT_EVENTS.name]))
+        if count := lost.count():
+            file_order = ["file_name", "file_split", "line_no"]
+            ranked = running_totals(lost.withColumn("lines", F.lit(1)), [], file_order, ["lines"])
+            events = ranked.withColumn("event_id", F.col("running_lines") + end.last_id)
+            _append_events(update, events, end)
+    logger.info("%d late lines recovered", count)
+    return count
+
+
 def read_event_lines(warehouse: Warehouse, landing_folder: str) -> DataFrame:
     """Account for every line of every landed file, strays included, without ingesting any.
 
@@ -81,7 +104,7 @@ def read_event_lines(warehouse: Warehouse, landing_folder: str) -> DataFrame:
     lines = landing.read_lines(spark, landing_folder, landing.list_files(spark, landing_folder))
     with warehouse.update() as update, Scratch(spark) as scratch:
         classified = scratch.table(event_lines.classify_lines(lines).drop("payload"))
-        update.append(SKIPPED_LINES, _newly_skipped(classified, update.base))
+        _keep_skipped(update, classified)
         return cut_lineage(event_lines.line_accounts(classified))
 
 
@@ -130,26 +153,39 @@ def append_lines(update: Update, lines: DataFrame, end: LogEnd, cutoff: LogEnd)
     Nothing is written unless there is such a line.
     """
     with Scratch(update.spark) as scratch:
-        classified = scratch.table(event_lines.classify_lines(lines, cutoff.mark_micros))
-        counts = dict(classified.groupBy("line_class").count().collect())
-        skipped = sum(counts.get(name, 0) for name in SKIPPED_CLASSES)
-        report = IngestReport(cutoff.mark, counts.get(GOOD, 0), counts.get(LATE, 0), skipped)
-        if report.appended:
-            last_id = end.last_id or 0
-            located = event_lines.assign_line_numbers(classified)
+        classified = event_lines.classify_lines(lines, cutoff.mark_micros)
+        counted = scratch.table(event_lines.count_off_events(classified))
+        totals, good_lines = Counter(), {}
+        for name, line_class, count in counted.groupBy("file_name", "line_class").count().collect():
+            totals[line_class] += count
+            if line_class == GOOD:
+                good_lines[name] = count
+        skipped = sum(totals[name] for name in SKIPPED_CLASSES)
+
+        if good_lines:
+            with_ids = partial(
+                event_lines.assign_event_ids, good_lines=good_lines, last_id=end.last_id or 0
+            )
+            located = event_lines.number_through_files(counted, "line_no")
             writes = [
-                (FACT_EVENTS, event_lines.assign_event_ids(classified, last_id)),
-                (EVENT_ORIGINS, event_lines.assign_event_ids(located, last_id)),
+                partial(_append_events, update, with_ids(counted), end),
+                partial(update.append, EVENT_ORIGINS, with_ids(located)),
             ]
             if skipped:
-                writes.append((SKIPPED_LINES, _newly_skipped(classified, update.base)))
-            concurrently(update.spark, [partial(update.append, *write) for write in writes])
-            update.note(_LOG_END_NOTE, {"version": update.base.version, **asdict(end)})
-    logger.info("%d lines appended, %d late, %d skipped", report.appended, report.late, skipped)
-    return report
+                writes.append(partial(_keep_skipped, update, counted))
+            concurrently(update.spark, writes)
+    logger.info("%d lines appended, %d late, %d skipped", totals[GOOD], totals[LATE], skipped)
+    return IngestReport(cutoff.mark, totals[GOOD], totals[LATE], skipped)
+
+
+def _append_events(update: Update, events: DataFrame, end: LogEnd) -> None:
+    # Sorted by type, so that a reader of one type skips the Parquet pages of the others.
+    update.append(FACT_EVENTS, events.sortWithinPartitions("event_type", "event_id"))
+    update.note(_LOG_END_NOTE, {"version": update.base.version, **asdict(end)})
 
 
-def _newly_skipped(classified: DataFrame, stored: Snapshot) -> DataFrame:
-    located = event_lines.assign_line_numbers(classified)
+def _keep_skipped(update: Update, classified: DataFrame) -> None:
+    located = event_lines.number_through_files(classified, "line_no")
     skipped = located.where(F.col("line_class").isin(*SKIPPED_CLASSES))
-    return skipped.join(stored[SKIPPED_LINES.name], list(SKIPPED_LINES.key), "left_anti")
+    known = update.base[SKIPPED_LINES.name]
+    update.append(SKIPPED_LINES, skipped.join(known, list(SKIPPED_LINES.key), "left_anti"))

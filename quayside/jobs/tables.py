@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from quayside.catalog import CORE_TABLES, STAGING
 from quayside.catalog.audit import EVENT_ORIGINS, QUARANTINE_FINAL, SKIPPED_LINES
-from quayside.catalog.facts import FACT_EVENTS, LIVE_REVENUE_INPUTS, ROUTED_EVENTS
+from quayside.catalog.facts import FACT_EVENTS, LIVE_ORDERS, ROUTED_EVENTS
 from quayside.catalog.model import Table
 from quayside.operators.summaries import literal_rows, row_counts
 from quayside.plans.staging import destination
@@ -18,13 +18,7 @@ from quayside.sources.warehouse import Warehouse
 
 # The tables that gain a folder with every run. The log does too, but its readers tell new events
 # by their folders, so it is never rewritten.
-GROWING_TABLES = (
-    *STAGING,
-    *LIVE_REVENUE_INPUTS.values(),
-    QUARANTINE_FINAL,
-    EVENT_ORIGINS,
-    SKIPPED_LINES,
-)
+GROWING_TABLES = (*STAGING, LIVE_ORDERS, QUARANTINE_FINAL, EVENT_ORIGINS, SKIPPED_LINES)
 SMALL_FOLDER_BYTES = 128 << 20
 
 

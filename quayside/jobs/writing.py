@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from quayside.operators.conform import REASON, conformed, record_of
 from quayside.operators.keys import repeated_keys
 from quayside.sources.warehouse import TARGET, Update
 
+logger = logging.getLogger(__name__)
+
 
 class DuplicateKey(ValueError):
     """Rows for a table repeat its key, so their inputs are damaged. Nothing was changed."""
@@ -36,6 +39,8 @@ def replace_keeping_rejects(update: Update, table: Table, flagged: DataFrame) ->
         f"IF({fits}, NULL, {record_of(flagged)}) AS record",
     )
     update.distribute(rows, [table, rejects])
+    if left_out := update.written(rejects).count():
+        logger.warning("%d rows were left out of %s; see %s", left_out, table.name, rejects.name)
 
 
 def merge_into(

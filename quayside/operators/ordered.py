@@ -1,4 +1,4 @@
-"""Running totals, medians, as-of joins and numbering over groups of any size.
+"""Running totals, medians and as-of joins over groups of any size.
 
 A plain window sends a whole group to one task. Here the rows are first cut into slices of about
 equal size along ``(key, order)``, so a hot group spreads over many. Windows run inside a slice,
@@ -69,22 +69,6 @@ def as_of_join(
     return answered.where(asks).select(*rows.columns, "running__offer.*")
 
 
-def number_across_runs(
-    rows: DataFrame, counter: str, run: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Renumber ``counter`` 1, 2, 3 and so on through all runs, restarting for each ``within``.
-
-    The counter must already rise in steps of 1 inside each run, and the ``run`` columns must sort
-    the runs. Only one summary row per run goes through a window; the rows are not sorted.
-    """
-    earlier = Window.partitionBy(*within).orderBy(*run).rowsBetween(Window.unboundedPreceding, -1)
-    runs = rows.groupBy(*within, *run).agg(F.count("*").alias("n"), F.min(counter).alias("first"))
-    shift = or_zero(F.sum("n").over(earlier)) + 1 - F.col("first")
-    shifts = runs.select(*within, *run, shift.alias("_shift"))
-    shifted = rows.join(shifts, [*within, *run])
-    return shifted.withColumn(counter, F.col(counter) + F.col("_shift")).drop("_shift")
-
-
 def _accumulate(
     rows: DataFrame,
     key: Sequence[str],

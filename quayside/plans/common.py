@@ -14,6 +14,12 @@ def log_mark(tables: Tables) -> Column:
     return tables["fact_events"].select(F.max("event_time")).scalar()
 
 
+def content_digest(payload: str = "payload") -> str:
+    """SQL for a SHA-256 of an event's time, type and payload, so that payloads are not shuffled."""
+    content = f"concat_ws(':', unix_micros(event_time), length(event_type), event_type, {payload})"
+    return f"unhex(sha2({content}, 256))"
+
+
 def dispatches(tables: Tables) -> DataFrame:
     """Everything that left for an order: shipments and later fulfilments of its backorder."""
     shared = ("order_id", "allocated_from_production_job_id AS job_id", "event_timestamp")

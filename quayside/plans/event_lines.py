@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions import kinds
+from quayside.catalog.facts import ENVELOPE
 from quayside.functions.json_objects import IS_OBJECT, KEYS, open_object, value_of
 from quayside.functions.sql_text import evaluate_once
-from quayside.operators.ordered import number_across_runs
+from quayside.operators.joins import lookup
+from quayside.operators.summaries import literal_rows
+from quayside.plans.common import content_digest
 
 GOOD, LATE = "good", "late"
 SKIPPED_CLASSES = ("blank", "malformed", "bad_time", "bad_type")
@@ -22,14 +27,13 @@ def classify_lines(lines: DataFrame, mark_micros: int | None = None) -> DataFram
 
     The class is the first that applies: ``blank``; ``malformed``, if the line is not exactly one
     strict JSON object; ``bad_time``; ``bad_type``; ``late``, if it is not timed after the mark;
-    else ``good``. Two counters rise by 1 within each file split: ``line_no`` over all of its
-    lines, and ``event_id`` over its good ones.
+    else ``good``. ``line_no`` rises in steps of 1 within each file split.
     """
     opened = open_object(lines.withColumn("line_no", F.monotonically_increasing_id()), "line_text")
     envelopes = evaluate_once(
         opened,
-        event_time=kinds.TIMESTAMP.read(value_of("timestamp")),
-        event_type=kinds.text(100).read(value_of("event_type")),
+        event_time=ENVELOPE["timestamp"].read(value_of("timestamp")),
+        event_type=ENVELOPE["event_type"].read(value_of("event_type")),
     )
     is_late = "false" if mark_micros is None else f"unix_micros(event_time) <= {mark_micros:d}"
     line_class = rf"""CASE
@@ -39,48 +43,78 @@ def classify_lines(lines: DataFrame, mark_micros: int | None = None) -> DataFram
         WHEN {is_late} THEN '{LATE}'
         ELSE '{GOOD}'
     END"""
-    return (
-        envelopes.withColumn("line_class", F.expr(line_class))
-        .selectExpr(
-            "file_name",
-            "file_split",
-            "line_no",
-            "line_class",
-            "event_time",
-            "event_type",
-            f"IF(line_class = '{GOOD}', {_payload_text()}, NULL) AS payload",
-            f"IF(line_class IN ('{GOOD}', '{LATE}'), NULL, line_text) AS line_text",
-        )
-        .sortWithinPartitions("line_class", "line_no")
-        .withColumn("event_id", F.monotonically_increasing_id())
+    is_event = f"line_class IN ('{GOOD}', '{LATE}')"
+    return envelopes.withColumn("line_class", F.expr(line_class)).selectExpr(
+        "file_name",
+        "file_split",
+        "line_no",
+        "line_class",
+        "event_time",
+        "event_type",
+        f"IF({is_event}, {ENVELOPE['payload'].read(_payload_text())}, NULL) AS payload",
+        f"IF({is_event}, NULL, line_text) AS line_text",
     )
 
 
-def assign_event_ids(classified: DataFrame, last_id: int) -> DataFrame:
-    """The good lines, with ``event_id`` counting on from ``last_id`` by file name, then line.
+def not_logged(lines: DataFrame, events: DataFrame) -> DataFrame:
+    """The lines for which no event has the same time, type and payload, however that is spelled."""
+    content = f"{content_digest('coalesce(to_json(try_parse_json(payload)), payload)')} AS content"
+    # Only the few events that share a time with one of the lines have their payload parsed.
+    candidates = events.join(lines.select("event_time").distinct(), "event_time", "left_semi")
+    logged = candidates.selectExpr(content).distinct()
+    return lookup(lines.selectExpr("*", content), logged, "content", "left_anti").drop("content")
+
+
+def count_off_events(classified: DataFrame) -> DataFrame:
+    """Add ``event_no``, which rises in steps of 1 over the good lines of each file split.
 
-    ``classified`` is read twice and must have been stored. The ids do not depend on how the
-    files were split among tasks.
+    The lines must still be in the tasks that read them; each task sorts only its own.
     """
-    good = classified.where(F.col("line_class") == GOOD)
-    numbered = number_across_runs(good, "event_id", run=["file_name", "file_split"])
-    return numbered.withColumn("event_id", F.col("event_id") + last_id)
+    ordered = classified.sortWithinPartitions("line_class", "line_no")
+    return ordered.withColumn("event_no", F.monotonically_increasing_id())
 
 
-def assign_line_numbers(classified: DataFrame) -> DataFrame:
-    """The stored ``classified`` lines, with ``line_no`` counting from 1 in each file."""
-    return number_across_runs(classified, "line_no", run=["file_split"], within=["file_name"])
+def number_through_files(counted: DataFrame, counter: str) -> DataFrame:
+    """Make a counter that rises by 1 within each file split count from 1 through its whole file.
+
+    ``counted`` is read twice and must have been stored. Only one summary row per split goes through
+    a window; the lines themselves are not sorted, however large their file.
+    """
+    split = ["file_name", "file_split"]
+    through_split = "sum(n) OVER (PARTITION BY file_name ORDER BY file_split)"
+    shifts = (
+        counted.groupBy(split)
+        .agg(F.count("*").alias("n"), F.max(counter).alias("last"))
+        .selectExpr(*split, f"{through_split} - last AS shift")
+    )
+    shifted = counted.join(shifts, split)
+    return shifted.withColumn(counter, F.col(counter) + F.col("shift")).drop("shift")
+
+
+def assign_event_ids(counted: DataFrame, good_lines: Mapping[str, int], last_id: int) -> DataFrame:
+    """The good lines, with ``event_id`` counting on from ``last_id`` by file name, then line.
+
+    ``good_lines`` gives their number per file. The ids do not depend on how the files were split.
+    """
+    names = sorted(good_lines)
+    taken = accumulate((good_lines[name] for name in names), initial=last_id)
+    offsets = literal_rows(
+        counted.sparkSession,
+        [{"file_name": name, "ids_taken": count} for name, count in zip(names, taken)],
+        "file_name string, ids_taken bigint",
+    )
+    good = number_through_files(counted.where(F.col("line_class") == GOOD), "event_no")
+    return good.join(offsets, "file_name").selectExpr("*", "ids_taken + event_no AS event_id")
 
 
 def line_accounts(classified: DataFrame) -> DataFrame:
     """Per file, how many lines fall in each class and the time span of the good ones."""
-    line_class = F.col("line_class")
-    good_time = F.when(line_class == GOOD, F.col("event_time"))
+    good_times = f"(event_time) FILTER (WHERE line_class = '{GOOD}')"
     return classified.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
-        *(F.count_if(line_class == name).alias(name) for name in (GOOD, *SKIPPED_CLASSES)),
-        F.min(good_time).alias("first_time"),
-        F.max(good_time).alias("last_time"),
+        *(F.expr(f"count_if(line_class = '{c}') AS {c}") for c in (GOOD, *SKIPPED_CLASSES)),
+        F.expr(f"min{good_times} AS first_time"),
+        F.expr(f"max{good_times} AS last_time"),
     )
 
 

@@ -112,6 +112,11 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_references(Extract(spark, folder))
 
 
+def missing_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown master ids and lost parents, with the number of events that point at each."""
+    return quality.missing_parents(Extract(spark, folder))
+
+
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
     """Events that lack a required field."""
     return quality.check_required(Extract(spark, folder))

@@ -31,6 +31,7 @@ REPORTS = {
         planning.forecast_accuracy_by_horizon,
         planning.plan_vs_actual,
         quality.check_references,
+        quality.missing_parents,
         quality.check_required,
         quality.check_types,
         quality.find_resent_events,

@@ -7,6 +7,9 @@ import re
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Files may arrive with old modification times, which a stream would by default pass over.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would otherwise take it for a glob."""

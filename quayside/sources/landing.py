@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.kinds import DATE, DATE_PATTERN
-from quayside.sources.files import Files, literal_path
+from quayside.sources.files import ANY_FILE_AGE, Files, literal_path
 
 HISTORY_FILE = "history.jsonl"
 
@@ -59,11 +59,9 @@ def stream_daily_files(
     spark: SparkSession, folder: str, first_day: date | None, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`scan_daily_files` as a stream. A file is read once, so it must land complete."""
-    reader = spark.readStream.schema("value string")
+    reader = spark.readStream.schema("value string").options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Files may land in any order and keep their old modification times; none is too old.
-    reader = reader.option("maxFileAge", "36500d")
     lines = _located(reader.text(f"{literal_path(folder)}/{_DAILY_GLOB}", lineSep="\n"), folder)
     day = F.expr(DATE.read("left(file_name, 10)"))
     return lines.where(day >= F.lit(first_day) if first_day else day.isNotNull())

@@ -299,12 +299,11 @@ def _write_files(
 ) -> None:
     if layout:
         split_by = [*split_by, layout.column]
-        # Rebalancing gathers each folder's rows into few files, and splits a large folder.
-        rows = (
-            rows.withColumn(layout.column, F.expr(layout.value))
-            .hint("rebalance", layout.column, *layout.sort_by)
-            .sortWithinPartitions(*split_by, *layout.sort_by)
-        )
+        rows = rows.withColumn(layout.column, F.expr(layout.value))
+        if layout.gather:
+            # Unlike repartitioning, rebalancing splits a folder that is too large for one task.
+            rows = rows.hint("rebalance", layout.column, *layout.sort_by)
+        rows = rows.sortWithinPartitions(*split_by, *layout.sort_by)
     rows.write.partitionBy(*split_by).parquet(path)
 
 

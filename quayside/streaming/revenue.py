@@ -1,8 +1,8 @@
 """Keeping the revenue mart current from the event stream.
 
 Orders, invoices and payments may arrive any time apart and in any order, so a watermarked join
-would lose matches. They are kept in tables instead, and each batch recomputes just the invoices
-that it touches, with the same definition as the full refresh.
+would lose matches. Instead the state store holds each invoice with the running summary of its
+payments. A batch rebuilds just the mart rows that it touches, as the full refresh defines them.
 """
 
 from __future__ import annotations
@@ -10,76 +10,80 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.catalog.audit import rejects_of
-from quayside.catalog.facts import LIVE_REVENUE_INPUTS
+from quayside.catalog.facts import LIVE_ORDERS, LIVE_WAITING_INVOICES
 from quayside.catalog.marts import MART_SALES_REVENUE
-from quayside.catalog.model import SOURCE_EVENT_ID, StagingTable, Tables
+from quayside.catalog.model import SOURCE_EVENT_ID, Tables
 from quayside.catalog.staging import STG_INVOICES, STG_ORDERS, STG_PAYMENTS
-from quayside.jobs.marts import merge_into
-from quayside.operators.conform import REASON, accepted, rejected
-from quayside.operators.joins import lookup
-from quayside.operators.keys import first_per_key
+from quayside.jobs.writing import merge_into
+from quayside.operators.conform import REASON, accepted, apply_defaults, rejected
+from quayside.operators.joins import lookup, union_all
 from quayside.operators.merge import upsert
-from quayside.plans import marts, staging
+from quayside.plans import marts
+from quayside.plans.staging import sound_rows
 from quayside.runtime import Scratch, concurrently
 from quayside.sources.warehouse import Update, Warehouse
-from quayside.streaming.runner import start_stream
-
-_INPUTS = (STG_ORDERS, STG_INVOICES, STG_PAYMENTS)
+from quayside.streaming.runner import first_arrivals, start_stream
 
 
 def stream_sales_revenue(
     warehouse: Warehouse, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Insert an invoice once it and its order have arrived, and update it with each payment."""
-    relevant = staging.events_for(events, _INPUTS)
-    return start_stream(warehouse, "sales_revenue", relevant, _apply_batch, every)
-
-
-def _apply_batch(update: Update, events: DataFrame) -> None:
+    # A query may hold one aggregation only, so orders and invoices share it under distinct keys.
+    orders = sound_rows(events, STG_ORDERS).selectExpr(
+        "order_id || ' order' AS subject", SOURCE_EVENT_ID, *LIVE_ORDERS.columns
+    )
+    invoices = sound_rows(events, STG_INVOICES).selectExpr("invoice_id AS subject", "*")
+    payments = sound_rows(events, STG_PAYMENTS).selectExpr(
+        "invoice_id AS subject", "struct(amount, paid_at, on_time) AS payment"
+    )
+    states = first_arrivals(
+        union_all([orders, invoices, payments]),
+        "subject",
+        F.sum("payment.amount").alias("amount_paid"),
+        F.max("payment.paid_at").alias("paid_at"),
+        F.bool_and("payment.on_time").alias("on_time"),
+    )
+    return start_stream(warehouse, "sales_revenue", states, _apply_batch, every, "update")
+
+
+def _apply_batch(update: Update, states: DataFrame) -> None:
     stored = update.base
-    seen = {name: stored[table.name] for name, table in LIVE_REVENUE_INPUTS.items()}
     with Scratch(update.spark) as scratch:
-        batch = scratch.table(staging.unpack(events, _INPUTS))
-
-        def remember(table: StagingTable) -> tuple[str, DataFrame]:
-            rows = scratch.table(_unseen_rows(batch, table, seen[table.name]))
-            update.append(LIVE_REVENUE_INPUTS[table.name], rows)
-            return table.name, rows
-
-        new = dict(concurrently(update.spark, [partial(remember, table) for table in _INPUTS]))
-        known = {name: seen[name].unionByName(new[name]) for name in new}
-        invoices = scratch.table(_touched_invoices(new, seen["stg_invoices"]))
-        inputs = {
-            "stg_invoices": invoices,
-            "stg_orders": _matching(known["stg_orders"], invoices, "order_id"),
-            "stg_payments": _matching(known["stg_payments"], invoices, "invoice_id"),
-            "dim_customers": stored["dim_customers"],
-            "dim_products": stored["dim_products"],
-        }
-        fresh = scratch.table(marts.flagged_rows(inputs, MART_SALES_REVENUE))
-        merge_into(update, MART_SALES_REVENUE, fresh, _merged)
-        if not (left_out := rejected(fresh)).isEmpty():
-            update.append(rejects_of(MART_SALES_REVENUE), left_out)
-
-
-def _unseen_rows(batch: DataFrame, table: StagingTable, seen: DataFrame) -> DataFrame:
-    rows, key = staging.rows_of(batch, table), table.own_key
-    if key is None:
-        return rows
-    return first_per_key(rows, [key], SOURCE_EVENT_ID).join(seen, key, "left_anti")
-
-
-def _touched_invoices(new: Tables, earlier: DataFrame) -> DataFrame:
-    paid = _matching(earlier, new["stg_payments"], "invoice_id")
-    now_with_order = _matching(earlier, new["stg_orders"], "order_id")
-    return new["stg_invoices"].unionByName(paid.unionByName(now_with_order).distinct())
-
-
-def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, others.select(key).distinct(), key, "left_semi")
+        states = scratch.table(states)
+        new_orders = apply_defaults(states.where("order_date IS NOT NULL AND is_new"), LIVE_ORDERS)
+        touched = apply_defaults(states.where("invoice_id IS NOT NULL"), LIVE_WAITING_INVOICES)
+        invoices = upsert(stored[LIVE_WAITING_INVOICES.name], touched, ["invoice_id"])
+        all_orders = stored[LIVE_ORDERS.name].union(new_orders)
+        orders = scratch.table(
+            all_orders.join(invoices.select("order_id").distinct(), "order_id", "left_semi")
+        )
+        fresh = scratch.table(_mart_rows(invoices, orders, stored))
+        still_waiting = lookup(invoices, orders, "order_id", "left_anti")
+        writes = [
+            partial(merge_into, update, MART_SALES_REVENUE, fresh, _merged),
+            partial(_keep_rejects, update, fresh),
+            partial(update.append, LIVE_ORDERS, new_orders),
+            partial(update.replace, LIVE_WAITING_INVOICES, still_waiting),
+        ]
+        concurrently(update.spark, writes)
+
+
+def _mart_rows(invoices: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFrame:
+    # An invoice's summary counts as its only payment.
+    payments = invoices.selectExpr("invoice_id", "amount_paid AS amount", "paid_at", "on_time")
+    inputs = {
+        "stg_invoices": invoices.selectExpr(*STG_INVOICES.columns),
+        "stg_payments": payments,
+        "stg_orders": orders,
+        "dim_customers": dimensions["dim_customers"],
+        "dim_products": dimensions["dim_products"],
+    }
+    return marts.flagged_rows(inputs, MART_SALES_REVENUE)
 
 
 def _merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -87,3 +91,8 @@ def _merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     # An invoice whose payments outgrow their column leaves the mart, as in a full refresh.
     still_fit = stored.join(fresh.where(f"{REASON} IS NOT NULL"), "invoice_id", "left_anti")
     return upsert(still_fit, accepted(fresh, mart), mart.key, marts.PAYMENT_COLUMNS)
+
+
+def _keep_rejects(update: Update, fresh: DataFrame) -> None:
+    if not (left_out := rejected(fresh)).isEmpty():
+        update.append(rejects_of(MART_SALES_REVENUE), left_out)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.catalog.facts import FACT_EVENTS
 from quayside.catalog.model import SOURCE_EVENT_ID
 from quayside.runtime import configure, prefer
+from quayside.sources.files import ANY_FILE_AGE
 from quayside.sources.warehouse import Update, Warehouse
 
 # No event is too late for these streams, so their state never expires and must live off the heap.
@@ -28,7 +29,7 @@ def read_log_stream(spark: SparkSession, path: str) -> DataFrame:
     To follow a warehouse's own log, pass ``warehouse.published_files(FACT_EVENTS)``. A batch takes
     all files that are new, so batches keep the order of event ids if the files appear in it.
     """
-    reader = configure(spark).readStream.schema(FACT_EVENTS.ddl)
+    reader = configure(spark).readStream.schema(FACT_EVENTS.ddl).options(**ANY_FILE_AGE)
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 

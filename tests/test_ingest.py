@@ -96,6 +96,15 @@ def test_only_events_after_the_mark_are_appended(warehouse, landing):
     assert rows(warehouse["event_origins"], "event_id", "line_no") == [(101, 3), (102, 4), (103, 5)]
 
 
+def test_late_lines_that_the_log_lacks_are_recovered_once(warehouse, landing):
+    append_events(warehouse, [event("Note", "2024-01-02", a=1.5, b=2)], first_id=7)
+    respelled = ("Note", '{"b":2,  "a":1.50}', datetime(2024, 1, 2))
+    lines = [line(respelled), note("2024-01-01", "lost"), note("2024-01-03", "not late"), "junk"]
+    land(landing, "2024-01-03.jsonl", *lines)
+    assert [ingest.recover_late_lines(warehouse, str(landing)) for _ in range(2)] == [1, 0]
+    assert rows(warehouse["fact_events"], "event_id", "payload")[1:] == [(8, '{"text": "lost"}')]
+
+
 @pytest.mark.parametrize("split_bytes", ["2k", "128m"])
 def test_ids_follow_file_and_line_order_however_files_are_split(
     spark, warehouse, landing, split_bytes

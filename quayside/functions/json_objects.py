@@ -52,3 +52,13 @@ def value_at(key: str) -> str:
 def value_of(name: str) -> str:
     """SQL for the text under the key ``name``; null if it is absent or JSON null."""
     return value_at(f"'{name}'")
+
+
+def as_written(value: str, key: str, column: str) -> str:
+    """SQL that restores the spelling of a ``value`` which the object held as a fraction.
+
+    The JSON reader turns 1.50 into 1.5, which matters only where the value is kept as text.
+    """
+    number = rf"""'"' || {key} || r'"\s*:\s*(-?[0-9][-+.0-9eE]*)'"""
+    written = f"try_element_at(regexp_extract_all({column}, {number}), -1)"
+    return f"coalesce(IF(contains({value}, '.'), {written}, NULL), {value})"

@@ -32,6 +32,7 @@ class Kind:
     read_rule: str
     fault_rule: str = "'bad_value'"
     max_length: int | None = None
+    verbatim: bool = False
 
     def read(self, text: str) -> str:
         """SQL for the typed value of the expression ``text``; null if it does not fit."""
@@ -68,7 +69,7 @@ _NUMBER_FAULT = f"IF({_ANY_NUMBER}, 'out_of_range', 'bad_value')"
 def text(limit: int) -> Kind:
     """Text of at most ``limit`` code points, kept as written."""
     rule = f"IF(char_length({_TEXT}) <= {limit}, {_TEXT}, NULL)"
-    return Kind(f"text{limit}", "string", rule, "'too_long'", limit)
+    return Kind(f"text{limit}", "string", rule, "'too_long'", limit, verbatim=True)
 
 
 def decimal(precision: int) -> Kind:

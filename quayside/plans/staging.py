@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from quayside.catalog.facts import FACT_EVENTS
 from quayside.catalog.model import SOURCE_EVENT_ID, StagingTable, Tables
 from quayside.catalog.staging import STAGING, STG_INVOICES, STG_PAYMENTS
-from quayside.functions.json_objects import IS_OBJECT, KEYS, open_object, value_at
+from quayside.functions.json_objects import IS_OBJECT, KEYS, as_written, open_object, value_at
+from quayside.functions.kinds import Kind
 from quayside.functions.sql_text import evaluate_once, quoted
 from quayside.operators.conform import REASON, conformed
 from quayside.operators.joins import lookup, union_all
@@ -51,10 +52,8 @@ def unpack(events: DataFrame, tables: Sequence[StagingTable] = STAGING) -> DataF
     numbered = events_for(events, tables).selectExpr(
         *FACT_EVENTS.columns, f"int(array_position(array({types}), event_type)) - 1 AS {_TABLE_NO}"
     )
-    texts = {f"_{slot}": value_at(_per_table(tables, partial(_key_in, slot))) for slot in kinds}
-    rows = evaluate_once(open_object(numbered, "payload"), **texts)
-    rows = evaluate_once(rows, **{slot: kind.read(f"_{slot}") for slot, kind in kinds.items()})
-    return _with_reason(rows, tables, list(kinds)).selectExpr(
+    typed = _with_slots(open_object(numbered, "payload"), tables, kinds)
+    return _with_reason(typed, tables, list(kinds)).selectExpr(
         f"event_id AS {SOURCE_EVENT_ID}",
         "event_time",
         f"{_per_table(tables, lambda table: quoted([table.name]))} AS table_name",
@@ -115,8 +114,22 @@ def pending_events(events: DataFrame, stored: Tables) -> DataFrame:
     return events_for(events).join(staged_event_ids(stored), "event_id", "left_anti")
 
 
+def _with_slots(
+    opened: DataFrame, tables: Sequence[StagingTable], kinds: dict[str, Kind]
+) -> DataFrame:
+    """Add each slot's typed value, null if it does not fit, and its text as ``_<slot>``."""
+    keys = {slot: _per_table(tables, partial(_key_in, slot)) for slot in kinds}
+    texts = {f"_{slot}": value_at(key) for slot, key in keys.items()}
+    spellings, values = {}, {}
+    for slot, kind in kinds.items():
+        if kind.verbatim:
+            spellings[f"_written_{slot}"] = as_written(f"_{slot}", keys[slot], "payload")
+        values[slot] = kind.read(f"_written_{slot}" if kind.verbatim else f"_{slot}")
+    return evaluate_once(evaluate_once(evaluate_once(opened, **texts), **spellings), **values)
+
+
 def _with_reason(typed: DataFrame, tables: Sequence[StagingTable], slots: list[str]) -> DataFrame:
-    """Name the first fault of each event. Beside every slot, ``_<slot>`` is the text as written."""
+    """Name the first fault of each event."""
     checks = []
     for place, slot in enumerate(slots):
         demanding = [

@@ -151,7 +151,7 @@ class _Mess(random.Random):
         for field in table.payload_fields:
             if self.random() > 0.02:
                 value = self.mostly(self.value(field, at), None, odds=0.05)
-                unfit = ("", " 1", "x" * 101, [1], 10**15)
+                unfit = ("", " 1", "x" * 101, [1], 1e15)
                 payload[field.name] = self.mostly(value, *unfit, odds=0.01)
         if self.random() < 0.04:
             payload[self.choice(["note", "", *table.ignored_keys])] = self.choice([None, {"a": 1}])

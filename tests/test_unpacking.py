@@ -31,6 +31,13 @@ def test_an_order_is_typed_and_the_envelope_time_wins(spark):
     ]
 
 
+def test_any_json_value_in_a_text_field_is_kept_as_written(spark):
+    written = ["1.50", "1e7", "12", "true", '"1.50"', '"Co. Ltd."', '"1.0, 2"']
+    events = [("ShipmentCreated", f'{{"customer_id" : {text} }}', NOON) for text in written]
+    found = rows(unpacked(spark, "stg_shipments", events), "source_event_id", "customer_id")
+    assert found == list(enumerate((text.strip('"') for text in written), start=1))
+
+
 def test_the_first_sound_event_of_a_key_counts(spark):
     events = [
         order(10, qty="many"),

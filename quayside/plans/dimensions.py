@@ -6,6 +6,8 @@ sound record of each id; later ones never update it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from quayside.operators.keys import first_per_key, repeated_keys
 
 _STOCK_THRESHOLDS = ("reorder_point", "safety_stock")
 
+logger = logging.getLogger(__name__)
+
 
 class MasterData:
     """The master tables as lazy plans over the ``raw_`` tables in ``sources``."""
@@ -123,9 +127,12 @@ def _offered_records(sources: Tables, table: Table) -> DataFrame:
 
 def _completed(records: DataFrame, sources: Tables, table: Table) -> DataFrame:
     """Parts take their stock thresholds from the inventory; other records are complete."""
-    if table is DIM_PARTS:
-        return lookup(records, _stock_thresholds(sources["raw_inventory"]), "part_id")
-    return records
+    if table is not DIM_PARTS:
+        return records
+    if "raw_inventory" not in sources:
+        logger.warning("There is no inventory, so all parts get the default stock thresholds")
+        return records.withColumns(dict.fromkeys(_STOCK_THRESHOLDS, F.lit(None)))
+    return lookup(records, _stock_thresholds(sources["raw_inventory"]), "part_id")
 
 
 def _stock_thresholds(inventory: DataFrame) -> DataFrame:

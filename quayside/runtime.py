@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -78,7 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if named is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="quayside-"))
+        context.setCheckpointDir(named or _temporary_folder())
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
@@ -129,3 +131,9 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="quayside-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -97,7 +97,8 @@ def _read_documents(spark: SparkSession, path: str, shape: str) -> DataFrame:
     files = Files(spark, path)
     if files.is_file(path) and files.size(path) == 0:
         raise ValueError(f"No JSON document in {path}")
-    file, text = F.col("_metadata.file_path"), F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    file = F.col("_metadata.file_path")
+    text = F.expr(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM value)")
     parsed = F.from_json(text, shape, STRICT_JSON | {"mode": "FAILFAST"})
     not_json = F.raise_error(F.concat(F.lit("No JSON document in "), file))
     reader = spark.read.schema("value string")

@@ -14,20 +14,25 @@ MASTER_DATA = {
     "parts": [],
     "inventory": {},
     "facilities": [],
-    "products": [],
+    "products": [{"product_id": "D"}],
     "routes": {},
 }
 
 
-def test_from_files_to_reports(spark, warehouse, tmp_path, capsys):
-    def run(command, *arguments):
-        return main([command, warehouse.location, *map(str, arguments)], spark)
+@pytest.fixture
+def run(spark, warehouse):
+    return lambda command, *rest: main([command, warehouse.location, *map(str, rest)], spark)
 
-    def land(name, *events):
-        (tmp_path / name).write_text("\n".join(map(line, events)))
 
+@pytest.fixture
+def land(tmp_path):
+    """Put the master data into the test's folder, and give a function that lands events there."""
     for name, content in MASTER_DATA.items():
         (tmp_path / f"{name}.json").write_text(json.dumps(content))
+    return lambda name, *events: (tmp_path / name).write_text("\n".join(map(line, events)))
+
+
+def test_from_files_to_reports(spark, warehouse, run, land, tmp_path, capsys):
     land("history.jsonl", order(1), payment(1, 30))
     for attempt in ("first", "second"):
         folders = ("--master-data", tmp_path, "--landing", tmp_path)
@@ -55,6 +60,27 @@ def test_from_files_to_reports(spark, warehouse, tmp_path, capsys):
     assert run("status") == run("compact") == 0
 
 
+def test_the_steps_one_by_one(warehouse, run, land, tmp_path, capsys):
+    landing = ("--landing", tmp_path)
+    land("2024-01-02.jsonl", order(1, "2024-01-02", customer_id="C", product_id="D", qty=4))
+    run("create-tables")
+    run("load-master-data", "--master-data", tmp_path)
+    run("ingest", *landing, "--dry-run")
+    assert warehouse["fact_events"].count() == 0
+
+    run("ingest", *landing)
+    land("2024-01-03.jsonl", order(2, "2024-01-01"), order(3, "2024-01-03"))
+    run("watch", *landing)
+    run("recover-late", *landing, "--since", "2024-01-03")
+    run("stage")
+    run("refresh", "--table", "fact_orders")
+    run("stream", "daily_demand")
+    assert warehouse["fact_orders"].count() == warehouse["live_daily_demand"].count() == 3
+
+    run("predict", "monthly_demand", "--cutoff", "2024-02-01")
+    assert "2024-04-01" in capsys.readouterr().out
+
+
 def test_a_malformed_option_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["query", "somewhere", "SELECT 1", "--param", "nameless"])

@@ -57,6 +57,11 @@ def test_parts_take_their_thresholds_from_the_inventory(load):
     assert rows(load("approved_suppliers")) == [("P-1", "S")]
 
 
+def test_a_missing_inventory_is_reported(load, caplog):
+    assert values(load("dim_parts", parts=[{"part_id": "P-1"}]), "reorder_point") == [0]
+    assert "no inventory" in caplog.text
+
+
 def test_the_list_of_a_route_is_its_direction_and_its_facilities_must_exist(load):
     routes = {
         "outbound": [{"route_id": "R-1", "direction": "sideways", "origin_facility_id": "F"}],

@@ -25,7 +25,7 @@ _ALLOCATED_JOB = Field("allocated_from_production_job_id", UUID, parent="stg_pro
 _CUSTOMER = Field("customer_id", text(100), parent="dim_customers")
 _PRODUCT = Field("product_id", text(100), parent="dim_products")
 _PART = Field("part_id", text(50), parent="dim_parts")
-_SOURCE_EVENT = Field(SOURCE_EVENT_ID, BIGINT)
+SOURCE_EVENT = Field(SOURCE_EVENT_ID, BIGINT)
 _EVENT_TIME = Field("event_timestamp", TIMESTAMP)
 
 STG_ORDERS = StagingTable(
@@ -42,7 +42,7 @@ STG_ORDERS = StagingTable(
         Field("unit_price", decimal(10)),
         Field("line_total", decimal(12)),
         Field("promo_id", UUID),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
     ),
 )
 
@@ -59,7 +59,7 @@ STG_BACKORDERS = StagingTable(
         Field("qty_backordered", INT),
         Field("original_order_qty", INT),
         Field("reason", text(100)),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
     ),
 )
 
@@ -84,7 +84,7 @@ STG_LOADS = StagingTable(
         Field("actual_delivery", TIMESTAMP),
         Field("created_at", TIMESTAMP),
         Field("distance_miles", INT),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
     ),
 )
 
@@ -102,7 +102,7 @@ STG_DELIVERY_EVENTS = StagingTable(
         Field("actual_datetime", TIMESTAMP),
         Field("detention_minutes", INT),
         Field("on_time_flag", BOOLEAN),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
     ),
 )
 
@@ -122,7 +122,7 @@ STG_INVOICES = StagingTable(
         Field("currency", text(10)),
         Field("due_date", TIMESTAMP),
         Field("invoice_timestamp", TIMESTAMP),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
     ),
 )
 
@@ -135,7 +135,7 @@ STG_DEMAND_FORECASTS = StagingTable(
         Field("forecast_qty", decimal(12)),
         Field("horizon_days", INT),
         Field("forecast_date", DATE, required=True),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
         _EVENT_TIME,
     ),
 )
@@ -150,7 +150,7 @@ STG_PRODUCTION_JOBS = StagingTable(
         Field("status", text(50)),
         Field("production_duration_hours", INT),
         Field("qty_per_job", INT),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
         _EVENT_TIME,
     ),
 )
@@ -179,7 +179,7 @@ STG_PURCHASE_ORDERS = StagingTable(
         Field("unit_cost", decimal(12)),
         Field("total_cost", decimal(14)),
         Field("base_cost", decimal(12)),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
         _EVENT_TIME,
     ),
 )
@@ -200,7 +200,7 @@ STG_PO_RECEIPTS = StagingTable(
         Field("projected_eta", TIMESTAMP),
         Field("actual_receipt_time", TIMESTAMP),
         Field("received_timestamp", TIMESTAMP),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
     ),
 )
 
@@ -219,7 +219,7 @@ STG_BACKORDER_FULFILLMENTS = StagingTable(
         Field("unit_price", decimal(12)),
         Field("amount", decimal(12)),
         _ALLOCATED_JOB,
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
         _EVENT_TIME,
     ),
 )
@@ -239,7 +239,7 @@ STG_SHIPMENTS = StagingTable(
         Field("unit_price", decimal(12)),
         Field("amount", decimal(12)),
         _ALLOCATED_JOB,
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
         _EVENT_TIME,
     ),
 )
@@ -253,7 +253,7 @@ STG_MATERIAL_REQUIREMENTS = StagingTable(
         Field("source", text(100)),
         Field("required_by_date", DATE),
         Field("requirements", ANY_TEXT),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
         _EVENT_TIME,
     ),
 )
@@ -267,7 +267,7 @@ STG_PRODUCTION_STARTS = StagingTable(
         Field("status", text(50)),
         Field("expected_completion", TIMESTAMP),
         _EVENT_TIME,
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
     ),
 )
 
@@ -281,7 +281,7 @@ STG_PRODUCTION_COMPLETIONS = StagingTable(
         Field("qty_produced", INT),
         Field("new_qty_on_hand", INT),
         _EVENT_TIME,
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
     ),
 )
 
@@ -297,7 +297,7 @@ STG_SOP_SNAPSHOTS = StagingTable(
         Field("supply_plan_qty", decimal(12)),
         Field("inventory_plan_qty", decimal(12)),
         _EVENT_TIME,
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
     ),
 )
 
@@ -310,7 +310,7 @@ STG_PAYMENTS = StagingTable(
         Field("amount", decimal(12)),
         Field("paid_at", TIMESTAMP),
         Field("on_time", BOOLEAN),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
         _EVENT_TIME,
     ),
 )
@@ -324,7 +324,7 @@ STG_REORDERS = StagingTable(
         Field("reorder_point", INT, required=True),
         Field("net_position", INT, required=True),
         Field("order_qty", INT, required=True),
-        _SOURCE_EVENT,
+        SOURCE_EVENT,
         _EVENT_TIME,
     ),
 )

@@ -83,14 +83,16 @@ def recover_late_lines(warehouse: Warehouse, landing_folder: str, since: date |
     with warehouse.update() as update, Scratch(warehouse.spark) as scratch:
         end = log_end(update.base)
         lines = landing.scan_daily_files(update.spark, landing_folder, since)
-        classified = event_lines.classify_lines(lines, end.mark_micros)
-        late = scratch.table(classified.where(F.col("line_class") == LATE))
+        classified = scratch.table(event_lines.classify_lines(lines, end.mark_micros))
+        located = event_lines.number_through_files(classified, "line_no")
+        late = located.where(F.col("line_class") == LATE)
         lost = scratch.table(event_lines.not_logged(late, update.base[FACT_EVENTS.name]))
         if count := lost.count():
-            file_order = ["file_name", "file_split", "line_no"]
-            ranked = running_totals(lost.withColumn("lines", F.lit(1)), [], file_order, ["lines"])
+            each = lost.withColumn("lines", F.lit(1))
+            ranked = running_totals(each, [], ["file_name", "line_no"], ["lines"])
             events = ranked.withColumn("event_id", F.col("running_lines") + end.last_id)
             _append_events(update, events, end)
+            update.append(EVENT_ORIGINS, events)
     logger.info("%d late lines recovered", count)
     return count
 

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.facts import FACT_EVENTS
-from quayside.catalog.model import SOURCE_EVENT_ID, StagingTable, Tables
+from quayside.catalog.model import SOURCE_EVENT_ID, StagingTable
 from quayside.catalog.staging import STAGING, STG_INVOICES, STG_PAYMENTS
 from quayside.functions.json_objects import IS_OBJECT, KEYS, as_written, open_object, value_at
 from quayside.functions.kinds import Kind
 from quayside.functions.sql_text import evaluate_once, quoted
 from quayside.operators.conform import REASON, conformed
-from quayside.operators.joins import lookup, union_all
+from quayside.operators.joins import lookup
 from quayside.operators.keys import first_per_key
 
 UNROUTED = "unrouted"
@@ -104,16 +104,6 @@ def match_payments(events: DataFrame) -> DataFrame:
     return payments.fillna(False, "has_invoice")
 
 
-def staged_event_ids(stored: Tables) -> DataFrame:
-    """The ``event_id`` behind every row of the staging tables."""
-    return union_all(stored[t.name].selectExpr(f"{SOURCE_EVENT_ID} AS event_id") for t in STAGING)
-
-
-def pending_events(events: DataFrame, stored: Tables) -> DataFrame:
-    """The events of a staged type that no staging table holds."""
-    return events_for(events).join(staged_event_ids(stored), "event_id", "left_anti")
-
-
 def _with_slots(
     opened: DataFrame, tables: Sequence[StagingTable], kinds: dict[str, Kind]
 ) -> DataFrame:

@@ -95,14 +95,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_aside(
-    rows: DataFrame, spark: SparkSession | None = None, path: str | None = None
-) -> DataFrame:
+def write_aside(rows: DataFrame) -> DataFrame:
     """Like :func:`cut_lineage`, but as Parquet: readers skip columns and know the true size."""
-    spark = spark or rows.sparkSession
-    path = path or new_shared_path(spark, "aside")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    spark = rows.sparkSession
+    return _write_and_read(spark, rows, new_shared_path(spark, "aside"))
 
 
 class Scratch:
@@ -113,8 +109,8 @@ class Scratch:
         self._folder = new_shared_path(spark, "scratch")
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` to the shared folder and read them back."""
-        return write_aside(rows, self._spark, f"{self._folder}/{uuid.uuid4().hex}")
+        """:func:`write_aside`, for as long as the block lasts."""
+        return _write_and_read(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
 
     def __enter__(self) -> Scratch:
         return self
@@ -133,6 +129,11 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     return [future.result() for future in futures]
 
 
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="quayside-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.catalog import TABLES
-from quayside.catalog.model import Layout, Table
+from quayside.catalog.model import Field, Layout, Table
 from quayside.operators.conform import apply_defaults
 from quayside.runtime import configure, new_shared_path
 from quayside.sources.files import Files, literal_path
@@ -148,8 +148,17 @@ class Snapshot:
         folders = [folder for folder in self.folders(name) if _layout_value(folder) in values]
         return self._read(name, folders)
 
+    def stacked(self, tables: Iterable[Table], field: Field) -> DataFrame:
+        """A column that unpartitioned tables share, beside ``table_name``, as one scan of them."""
+        columns = {field.name: field.kind.sql_type, TARGET: "string"}
+        folders = [folder for table in tables for folder in self.folders(table.name)]
+        rows = self._scan({"columns": columns, "partitioned_by": TARGET}, folders)
+        return rows.withColumnRenamed(TARGET, "table_name")
+
     def _read(self, name: str, folders: list[str]) -> DataFrame:
-        description = self.tables.get(name) or _describe(TABLES[name])
+        return self._scan(self.tables.get(name) or _describe(TABLES[name]), folders)
+
+    def _scan(self, description: dict, folders: list[str]) -> DataFrame:
         return _read_folders(self.warehouse.spark, description, self.warehouse.location, folders)
 
 
@@ -207,8 +216,8 @@ class Update:
     ) -> None:
         """Fill several tables in one pass over ``rows``, whose column ``table`` names the target.
 
-        The rows must have the columns of all the tables, with their declared types. A table is
-        replaced unless it is among ``appending``. Only the first may have a layout.
+        The rows must have the columns of all the tables, with their declared types, and so will the
+        files. Those not in ``appending`` are replaced. Only the first table may have a layout.
         """
         path = f"{self._private_folder}/_{uuid.uuid4().hex}"
         _write_files(rows, path, tables[0].layout, split_by=[TARGET])

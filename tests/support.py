@@ -81,7 +81,7 @@ def assert_agrees(result: DataFrame, folder: str, sql: str, json_column: str | N
     )
     assert Counter(exact for exact, _ in found) == Counter(exact for exact, _ in expected)
     for (key, doubles), (_, expected_doubles) in zip(found, expected):
-        assert doubles == pytest.approx(expected_doubles, rel=1e-9, abs=1e-9), key
+        assert doubles == tuple(map(_about, expected_doubles)), key
 
 
 def final_plan(result: DataFrame) -> str:
@@ -105,6 +105,10 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def _about(number: float | None) -> object:
+    return None if number is None else pytest.approx(number, rel=1e-9, abs=1e-9)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)

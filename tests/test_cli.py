@@ -38,7 +38,11 @@ def test_from_files_to_reports(spark, warehouse, run, land, tmp_path, capsys):
         folders = ("--master-data", tmp_path, "--landing", tmp_path)
         assert run("bootstrap", *folders, "--output", tmp_path / attempt) == 0
         loaded = spark.read.parquet(str(tmp_path / attempt)).where("records_read > 0")
-        assert rows(loaded) == [("dim_customers", 1, 1, 0), ("fact_events", 2, 2, 0)]
+        assert rows(loaded) == [
+            ("dim_customers", 1, 1, 0),
+            ("dim_products", 1, 1, 0),
+            ("fact_events", 2, 2, 0),
+        ]
 
     land("2024-01-02.jsonl", invoice(1, 1, "2024-01-02", customer_id="C", amount=100))
     land("2024-01-03.jsonl", order(2, "2024-01-03", colour="red"))

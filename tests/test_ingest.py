@@ -103,6 +103,7 @@ def test_late_lines_that_the_log_lacks_are_recovered_once(warehouse, landing):
     land(landing, "2024-01-03.jsonl", *lines)
     assert [ingest.recover_late_lines(warehouse, str(landing)) for _ in range(2)] == [1, 0]
     assert rows(warehouse["fact_events"], "event_id", "payload")[1:] == [(8, '{"text": "lost"}')]
+    assert rows(warehouse["event_origins"]) == [(8, "2024-01-03.jsonl", 2)]
 
 
 @pytest.mark.parametrize("split_bytes", ["2k", "128m"])

@@ -58,11 +58,13 @@ def classify_lines(lines: DataFrame, mark_micros: int | None = None) -> DataFram
 
 def not_logged(lines: DataFrame, events: DataFrame) -> DataFrame:
     """The lines for which no event has the same time, type and payload, however that is spelled."""
-    content = f"{content_digest('coalesce(to_json(try_parse_json(payload)), payload)')} AS content"
-    # Only the few events that share a time with one of the lines have their payload parsed.
-    candidates = events.join(lines.select("event_time").distinct(), "event_time", "left_semi")
-    logged = candidates.selectExpr(content).distinct()
-    return lookup(lines.selectExpr("*", content), logged, "content", "left_anti").drop("content")
+    digest = content_digest("coalesce(to_json(try_parse_json(payload)), payload)")
+    # The older log is skipped, and only events that share their time with a line are parsed.
+    recent = events.where(F.col("event_time") >= lines.select(F.min("event_time")).scalar())
+    candidates = lookup(recent, lines.select("event_time").distinct(), "event_time", "left_semi")
+    logged = evaluate_once(candidates, content=digest).select("content").distinct()
+    unmatched = lookup(evaluate_once(lines, content=digest), logged, "content", "left_anti")
+    return unmatched.drop("content")
 
 
 def count_off_events(classified: DataFrame) -> DataFrame:

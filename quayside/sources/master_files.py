@@ -104,6 +104,7 @@ def _read_documents(spark: SparkSession, path: str, shape: str) -> DataFrame:
     reader = spark.read.schema("value string")
     return reader.text(literal_path(path), wholetext=True, recursiveFileLookup=True).select(
         file.alias("file"),
-        F.coalesce(parsed, not_json).alias("document"),
         F.json_object_keys(text).alias("keys"),
+        # Out of a generator, so that no inferred filter makes Spark parse the document again.
+        F.explode(F.array(F.coalesce(parsed, not_json))).alias("document"),
     )

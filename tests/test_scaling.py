@@ -12,6 +12,7 @@ from quayside.plans.extract import Extract
 from quayside.plans.marts import DEFINITIONS
 from quayside.runtime import Scratch, new_shared_path, shared_folder
 from quayside.sources.files import Files
+from quayside.sources.master_files import MasterFiles
 from tests.support import final_plan, settings
 
 # Thresholds at which a few thousand rows behave like terabytes.
@@ -42,6 +43,12 @@ def test_the_event_type_reaches_the_scan_and_a_payload_is_parsed_once(spark, mes
     assert plan.count("from_json") == 1
 
 
+def test_a_master_document_is_parsed_once(spark, tmp_path, capsys):
+    (tmp_path / "products.json").write_text("[]")
+    records = MasterFiles(spark, str(tmp_path))["raw_products"].where("product_id = 'D'")
+    assert explained(records, capsys).count("from_json") == 1
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, messy_extract, capsys):
     plan = explained(Extract(spark, messy_extract)["stg_orders"], capsys, "simple")
     assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*WindowGroupLimit.*Partial", plan)

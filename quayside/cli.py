@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         "--master-data": {"required": True, "help": "the folder of master-data JSON files"},
         "--log": {"help": "an event log that exists as Parquet outside the warehouse"},
         "--strict": {"action": "store_true", "help": "stage nothing if any event is faulty"},
-        "--retry-all": {"action": "store_true", "help": "judge every unstaged event anew"},
+        "--retry-all": {"action": "store_true", "help": "check every unstaged event anew"},
         "--dry-run": {"action": "store_true", "help": "only list the files that would be read"},
         "--since": {"type": date.fromisoformat, "help": "the day of the first file to read"},
         "--staging": {"action": "store_true", "help": "count events by outcome"},

@@ -51,7 +51,7 @@ def load_master_data(
 
 def _replace(update: Update, sources: Tables, table: Table) -> None:
     if table in DIMENSIONS:
-        replace_keeping_rejects(update, table, dimensions.judged_records(sources, table))
+        replace_keeping_rejects(update, table, dimensions.flagged_records(sources, table))
     elif table.name in (master_data := dimensions.MasterData(sources)):
         update.replace(table, master_data[table.name])
 

@@ -1,7 +1,8 @@
 WITH totals(mart_name, row_count, total) AS (
     SELECT 'mart_sales_revenue', count(*), sum(amount_paid) FROM mart_sales_revenue
     UNION ALL
-    SELECT 'mart_orders_fulfillment', count(*), sum(shipped_qty)::BIGINT FROM mart_orders_fulfillment
+    SELECT 'mart_orders_fulfillment', count(*), sum(shipped_qty)::BIGINT
+    FROM mart_orders_fulfillment
     UNION ALL
     SELECT 'mart_logistics', count(*), sum(qty)::BIGINT FROM mart_logistics
     UNION ALL

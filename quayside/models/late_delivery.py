@@ -1,4 +1,4 @@
-"""The risk that a freight load is delivered late, as it can be judged when the load is created."""
+"""The risk that a freight load is delivered late, as it can be told when the load is created."""
 
 from __future__ import annotations
 

@@ -57,7 +57,7 @@ def dimension(sources: Tables, table: Table) -> DataFrame:
     return apply_defaults(_completed(kept, sources, table), table)
 
 
-def judged_records(sources: Tables, table: Table) -> DataFrame:
+def flagged_records(sources: Tables, table: Table) -> DataFrame:
     """Every record offered to a dimension, with a reason unless the dimension keeps it."""
     (key,) = table.key
     checked = checked_records(sources, table)

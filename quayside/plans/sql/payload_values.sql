@@ -33,7 +33,7 @@ SELECT * EXCLUDE (size, uuid_pattern, zone),
                THEN try_cast(written AS DATE)::VARCHAR
            WHEN kind = 'ts' AND regexp_full_match(written,
                    '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
-               THEN (try_cast(rtrim(left(written, length(written) - length(zone)), 'Z') AS TIMESTAMP)
+               THEN (try_cast(rtrim(written[:length(written) - length(zone)], 'Z') AS TIMESTAMP)
                      - try_cast(if(zone = '', '00:00', ltrim(zone, '+')) || ':00' AS INTERVAL)
                     )::VARCHAR
        END AS value,

@@ -18,5 +18,6 @@ daily AS (
     FROM calendar LEFT JOIN movements USING (product_id, backlog_day)
     GROUP BY ALL
 )
-SELECT *, sum(added - cleared) OVER (PARTITION BY product_id ORDER BY backlog_day)::BIGINT AS backlog
+SELECT *,
+       sum(added - cleared) OVER (PARTITION BY product_id ORDER BY backlog_day)::BIGINT AS backlog
 FROM daily

@@ -63,9 +63,12 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, content: str) -> None:
+        self.write_bytes(path, content.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._system.create(self._path(path))
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
 

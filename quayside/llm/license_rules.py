@@ -105,7 +105,8 @@ mit           mit licen[sc]e[ds]?
 mit           (licen[sc]es?|licencia|lizenz|identifier) mit
 mit           (licen[sc]ed|released|distributed) under (the)? mit
 mit           expat licen[sc]e
-mit-0         (identifier|under_the)? mit (0|no_attribution) (licen[sc]e)?
+mit-0         (licen[sc]es?|identifier|under|under_the) mit 0
+mit-0         mit no attribution
 x11           x11 licen[sc]e
 apache-2      apache license version 2
 apache-2      apache (software)? (licen[sc]e|lizenz)? (version|v)? v?2 (0)?

@@ -1,16 +1,19 @@
 """Joins and unions in the forms that the plans need.
 
-No side is ever forced into a broadcast. Spark broadcasts one whose size is under its threshold
-and otherwise shuffles both, splitting the partitions of hot keys at run time.
+No side that grows with the data is forced into a broadcast. Spark broadcasts one whose size is under
+its threshold and otherwise shuffles both, splitting the partitions of hot keys at run time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most this many words of 64 bits, however many keys it is made from.
+SIEVE_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, key: str | Sequence[str], how: str = "left"
@@ -26,6 +29,20 @@ def lookup(
     return rows.join(details.withColumn(names[0], unpartitioned), names, how)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, number: Column) -> DataFrame:
+    """Drop most of the rows whose ``number`` is not among the ``wanted``, without a shuffle.
+
+    Ahead of an exact join, this keeps rows without a partner from being moved. It is a Bloom filter
+    with one hash: ``number`` is the hash of a key or, better still, an id that counts up.
+    """
+    word = F.pmod(F.shiftright(number, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    # Catalyst would repeat a semi join, and all that feeds it, for each part of stacked rows.
+    return rows.join(F.broadcast(words), is_set).drop("_word", "_bits")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     frames = list(frames)

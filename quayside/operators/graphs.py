@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Two nodes get the same ``component`` exactly if a chain of edges joins them; the label is one
     of the component's nodes. A node whose only edges lead to itself is left out.
 
-    Each step merges every node into a neighbour chosen by a fresh hash, which shrinks the graph
+    Each step merges every node into one nearby that a fresh hash chooses, which shrinks the graph
     by a constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). No node's neighbours are ever gathered in one place.
     """
@@ -64,14 +64,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS component"
-    nearest = (
-        edges.selectExpr("explode(array(a, b)) AS node", lower_end)
+    chosen = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, near)")
         .groupBy("node")
-        .agg(F.expr(f"min_by(component, xxhash64({seed}, component)) AS component"))
+        .agg(F.expr(f"min_by(near, xxhash64({seed}, near)) AS near"))
     )
-    # Following the neighbour's own choice as well saves about half of the steps.
-    return _relabel(nearest, "component", nearest)
+    # Looking at the neighbour's own choice as well lets a star of any size collapse in one step.
+    lower = f"IF(xxhash64({seed}, near) <= xxhash64({seed}, far), near, far) AS component"
+    return lookup(chosen, chosen.toDF("near", "far"), "near").selectExpr("node", lower)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -178,21 +178,18 @@ class Encoder:
         is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex
         if self._tokenizer.normalizer or not is_byte_level or splitter.add_prefix_space:
             raise ValueError("Packing needs a byte-level tokenizer that keeps the text as it is.")
+        self._word_ids: Memo[bytes, bytes] = Memo()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each text."""
         words = split_words(texts)
-        encoded = self._word_ids(words.distinct)
+        encoded = self._word_ids.get(words.distinct, self._encode_words)
         ids = np.frombuffer(b"".join(encoded), TOKEN)
         starts = offsets_of([len(word) for word in encoded]) // TOKEN.itemsize
         in_order = pa.LargeListArray.from_arrays(starts, ids).take(words.index)
         flat, bounds = in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.bounds]
         return [flat[start:end] for start, end in pairwise(bounds.tolist())]
 
-    @cached_property
-    def _word_ids(self) -> Memo[bytes, bytes]:
-        return Memo(self._encode_words)
-
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         vocabulary = self._tokenizer.get_vocab()
@@ -206,11 +203,10 @@ class Encoder:
         # Words can share a call wherever a text would have been cut between them.
         calls: list[list[str]] = []
         for word in words:
-            if calls and len(calls[-1]) < _WORDS_PER_CALL and word[:1].isspace():
-                if not calls[-1][-1][-1].isspace():
-                    calls[-1].append(word.decode())
-                    continue
-            calls.append([word.decode()])
+            may_join = calls and word[:1].isspace() and not calls[-1][-1][-1].isspace()
+            if not may_join or len(calls[-1]) == _WORDS_PER_CALL:
+                calls.append([])
+            calls[-1].append(word.decode())
         encode, flat = self._tokenizer.encode, []
         for call in calls:
             flat += encode("".join(call), add_special_tokens=False).ids

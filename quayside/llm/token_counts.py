@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping
-from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import islice, pairwise
 from pathlib import Path
@@ -89,30 +88,17 @@ class TokenCounter:
         self._word_end = model.get("end_of_word_suffix") or ""
         strings = sorted((special["content"] for special in specials), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, strings)) or "(?!)")
-        self._splitter_spec = {
-            **spec,
-            "added_tokens": [],
-            "model": {**model, "vocab": {}, "merges": []},
-        }
+        without_model = {**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
+        self._splitter = Tokenizer.from_str(json.dumps(without_model))
+        self._word_counts: Memo[bytes, int] = Memo()
+        self._unit_counts: Memo[str, int] = Memo()
 
     def count(self, texts: list[bytes]) -> np.ndarray:
         """The number of tokens in each text."""
         words = split_words(texts)
-        counts = np.array(self._word_counts(words.distinct), np.int64)
+        counts = np.array(self._word_counts.get(words.distinct, self._count_words), np.int64)
         return np.diff(offsets_of(counts[words.index])[words.bounds])
 
-    @cached_property
-    def _splitter(self) -> Tokenizer:
-        return Tokenizer.from_str(json.dumps(self._splitter_spec))
-
-    @cached_property
-    def _word_counts(self) -> Memo[bytes, int]:
-        return Memo(self._count_words)
-
-    @cached_property
-    def _unit_counts(self) -> Memo[str, int]:
-        return Memo(self._count_units)
-
     def _count_words(self, words: list[bytes]) -> list[int]:
         normalizer, split = self._splitter.normalizer, self._splitter.pre_tokenizer.pre_tokenize_str
         normalize = normalizer.normalize_str if normalizer else str
@@ -122,7 +108,7 @@ class TokenCounter:
             own = [unit for part in parts for unit, _ in split(normalize(part))]
             units += own
             sizes.append((len(parts) - 1, len(own)))
-        counts = iter(self._unit_counts(units))
+        counts = iter(self._unit_counts.get(units, self._count_units))
         return [n_special + sum(islice(counts, n_units)) for n_special, n_units in sizes]
 
     def _count_units(self, units: list[str]) -> list[int]:

@@ -75,13 +75,13 @@ class Memo(Generic[Word, Value]):
     A word is forgotten once a whole generation of others has gone by without it.
     """
 
-    def __init__(self, compute: Callable[[list[Word]], list[Value]], generation: int = 300_000):
-        self._compute = compute
+    def __init__(self, generation: int = 300_000):
         self._generation = generation
         self._recent: dict[Word, Value] = {}
         self._older: dict[Word, Value] = {}
 
-    def __call__(self, words: Sequence[Word]) -> list[Value]:
+    def get(self, words: list[Word], compute: Callable[[list[Word]], list[Value]]) -> list[Value]:
+        """The result for each word; ``compute`` is asked about those that are not remembered."""
         if len(self._recent) > self._generation:
             self._recent, self._older = {}, self._recent
         recent, older, unknown = self._recent, self._older, []
@@ -90,7 +90,7 @@ class Memo(Generic[Word, Value]):
                 recent[word] = older.pop(word)
             else:
                 unknown.append(word)
-        recent.update(zip(unknown, self._compute(unknown)))
+        recent.update(zip(unknown, compute(unknown)))
         return [recent[word] for word in words]
 
 

@@ -7,8 +7,11 @@ has, which of them are null and what they hold.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from quayside.functions.kinds import EXPONENT_PATTERN, PLAIN_NUMBER_PATTERN
 from quayside.functions.sql_text import evaluate_once, quoted
 
 KEYS = "_json_keys"
@@ -17,28 +20,27 @@ IS_OBJECT = f"{KEYS} IS NOT NULL"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRICT = f"map({quoted(word for option in STRICT_JSON.items() for word in option)})"
 _END_MARK = "end of text"
+# Drawn anew by every process, so that no text can be made to hold it.
+_TAG = f"~{uuid.uuid4().hex[-12:]}"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def open_object(rows: DataFrame, column: str) -> DataFrame:
     """Parse ``column``; both arrays are null unless it is exactly one strict JSON object.
 
-    A string value gives its content and any other value its JSON text.
+    A string value gives its content and any other value its JSON text, in which every number is
+    spelled exactly as it was written.
     """
     # from_json stops after the first value and ignores what follows. Inside an array that ends
     # with a mark, trailing junk and glued objects break the parse or displace the mark.
-    options = quoted(word for option in STRICT_JSON.items() for word in option)
-    framed = f"""from_json(concat('[', {column}, ',{{"{_END_MARK}":null}}]'),
-                           'array<map<string,string>>', map({options}))"""
+    text = f"""concat('[', {_hide_numbers(column)}, ',{{"{_END_MARK}":null}}]')"""
+    framed = f"from_json({text}, 'array<map<string,string>>', {_STRICT})"
     is_whole = f"size(_framed) = 2 AND map_contains_key(get(_framed, 1), '{_END_MARK}')"
 
-    # from_json passes fractions through a double, which can lift 1.00499999999999999999 onto a
-    # rounding tie. The slower variant parser keeps all digits, so it rereads just those texts.
-    near_tie = f"contains({column}, '4999') AND {column} RLIKE r'\\.[0-9]{{0,2}}4999'"
-    exact = f"IF({near_tie}, try_cast(try_parse_json({column}) AS map<string,string>), NULL)"
-
     parsed = evaluate_once(rows, _framed=framed)
-    parsed = evaluate_once(parsed, _object=f"IF({is_whole}, coalesce({exact}, _framed[0]), NULL)")
+    parsed = evaluate_once(parsed, _object=f"IF({is_whole}, _framed[0], NULL)")
     # Reversed, so that a search finds the last value of a repeated key.
     arrays = {KEYS: "reverse(map_keys(_object))", VALUES: "reverse(map_values(_object))"}
     return evaluate_once(parsed, **arrays).drop("_framed", "_object")
@@ -46,7 +48,7 @@ def open_object(rows: DataFrame, column: str) -> DataFrame:
 
 def value_at(key: str) -> str:
     """SQL for the text under the key that the SQL expression ``key`` gives; null if absent."""
-    return f"get({VALUES}, int(array_position({KEYS}, {key})) - 1)"
+    return _show_numbers(f"get({VALUES}, int(array_position({KEYS}, {key})) - 1)")
 
 
 def value_of(name: str) -> str:
@@ -54,11 +56,27 @@ def value_of(name: str) -> str:
     return value_at(f"'{name}'")
 
 
-def as_written(value: str, key: str, column: str) -> str:
-    """SQL that restores the spelling of a ``value`` which the object held as a fraction.
+def object_elements(array: str) -> str:
+    """SQL for the JSON texts of those elements of a JSON array that are objects with any key."""
+    # The parser would give an object and a string that spells one alike, so objects get a tag.
+    tagged_start = f'{{"{_TAG}!":null,'
+    opening = rf'\G((?:[^"{{]++|{_STRING}|\{{\s*+\}})*+)\{{'
+    tagged = f"regexp_replace({_hide_numbers(array)}, r'{opening}', '$1{tagged_start}')"
+    elements = f"from_json({tagged}, 'array<string>', {_STRICT})"
+    restored = _show_numbers(f"replace(element, '{tagged_start}', '{{')")
+    objects = f"filter({elements}, element -> startswith(element, '{tagged_start}'))"
+    return f"transform({objects}, element -> {restored})"
+
 
-    The JSON reader turns 1.50 into 1.5, which matters only where the value is kept as text.
+def _hide_numbers(text: str) -> str:
+    """SQL that turns each number into a tagged string; the parser would pass it through a double.
+
+    The pattern steps over whole strings from the start of the text, so it never matches inside one.
     """
-    number = rf"""'"' || {key} || r'"\s*:\s*(-?[0-9][-+.0-9eE]*)'"""
-    written = f"try_element_at(regexp_extract_all({column}, {number}), -1)"
-    return f"coalesce(IF(contains({value}, '.'), {written}, NULL), {value})"
+    number = rf"{PLAIN_NUMBER_PATTERN}(?:{EXPONENT_PATTERN})?(?=\s*+[,}}\]])"
+    pattern = rf'\G((?:[^"0-9-]++|{_STRING})*+)({number})'
+    return f"""regexp_replace({text}, r'{pattern}', '$1"{_TAG}$2{_TAG}"')"""
+
+
+def _show_numbers(value: str) -> str:
+    return f"""replace(replace(replace({value}, '"{_TAG}'), '{_TAG}"'), '{_TAG}')"""

@@ -17,7 +17,7 @@ DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?"
 PLAIN_NUMBER_PATTERN = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
 EXPONENT_PATTERN = "[eE][+-]?[0-9]+"
-# How Spark's JSON reader spells a number that is too large for a double.
+# How the reader of master files spells a number that is too large for a double.
 OVERFLOW_PATTERN = '"-?Infinity"'
 
 _TEXT = "$text"
@@ -32,7 +32,6 @@ class Kind:
     read_rule: str
     fault_rule: str = "'bad_value'"
     max_length: int | None = None
-    verbatim: bool = False
 
     def read(self, text: str) -> str:
         """SQL for the typed value of the expression ``text``; null if it does not fit."""
@@ -69,7 +68,7 @@ _NUMBER_FAULT = f"IF({_ANY_NUMBER}, 'out_of_range', 'bad_value')"
 def text(limit: int) -> Kind:
     """Text of at most ``limit`` code points, kept as written."""
     rule = f"IF(char_length({_TEXT}) <= {limit}, {_TEXT}, NULL)"
-    return Kind(f"text{limit}", "string", rule, "'too_long'", limit, verbatim=True)
+    return Kind(f"text{limit}", "string", rule, "'too_long'", limit)
 
 
 def decimal(precision: int) -> Kind:
@@ -102,3 +101,4 @@ UUID_LIST = Kind(
     f"""IF({_spelled(UUID_LIST_PATTERN)},
         regexp_extract_all(lower({_TEXT}), '{UUID_PATTERN}', 0), NULL)""",
 )
+TEXT_LIST = Kind("text_list", "array<string>", f"from_json({_TEXT}, 'array<string>')")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.catalog.facts import FACT_EVENTS
 from quayside.catalog.model import SOURCE_EVENT_ID, StagingTable
 from quayside.catalog.staging import STAGING, STG_INVOICES, STG_PAYMENTS
-from quayside.functions.json_objects import IS_OBJECT, KEYS, as_written, open_object, value_at
+from quayside.functions.json_objects import IS_OBJECT, KEYS, open_object, value_at
 from quayside.functions.kinds import Kind
 from quayside.functions.sql_text import evaluate_once, quoted
 from quayside.operators.conform import REASON, conformed
@@ -86,36 +86,42 @@ def is_excluded(table: StagingTable) -> str:
 
 
 def unpacked_rows(events: DataFrame, table: StagingTable) -> DataFrame:
-    """A staging table before references are checked.
+    """A staging table before references are checked; see :func:`table_rows`."""
+    return table_rows(lambda each: unpack(events, [each]), table)
 
-    These are its sound events, less excluded rows and later events for the same key.
+
+def table_rows(unpacked_for: Callable[[StagingTable], DataFrame], table: StagingTable) -> DataFrame:
+    """A table's sound events, less repeats of a key, excluded rows and payments without invoice.
+
+    ``unpacked_for`` gives unpacked events among which are all those of a table.
     """
-    unpacked = unpack(events, [table])
+    unpacked = unpacked_for(table)
     if table.excludes:
         unpacked = unpacked.where(f"NOT ({is_excluded(table)})")
     rows = rows_of(unpacked, table)
+    if table is STG_PAYMENTS:
+        matched = _with_invoice(rows, rows_of(unpacked_for(STG_INVOICES), STG_INVOICES))
+        return matched.where("has_invoice").drop("has_invoice")
     return first_per_key(rows, table.key, SOURCE_EVENT_ID) if table.own_key else rows
 
 
 def match_payments(events: DataFrame) -> DataFrame:
     """The sound payments, with ``has_invoice`` false for those that still have to wait for it."""
-    invoices = sound_rows(events, STG_INVOICES).selectExpr("invoice_id", "true AS has_invoice")
-    payments = lookup(sound_rows(events, STG_PAYMENTS), invoices.distinct(), "invoice_id")
-    return payments.fillna(False, "has_invoice")
+    return _with_invoice(sound_rows(events, STG_PAYMENTS), sound_rows(events, STG_INVOICES))
+
+
+def _with_invoice(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    known = invoices.selectExpr("invoice_id", "true AS has_invoice").distinct()
+    return lookup(payments, known, "invoice_id").fillna(False, "has_invoice")
 
 
 def _with_slots(
     opened: DataFrame, tables: Sequence[StagingTable], kinds: dict[str, Kind]
 ) -> DataFrame:
     """Add each slot's typed value, null if it does not fit, and its text as ``_<slot>``."""
-    keys = {slot: _per_table(tables, partial(_key_in, slot)) for slot in kinds}
-    texts = {f"_{slot}": value_at(key) for slot, key in keys.items()}
-    spellings, values = {}, {}
-    for slot, kind in kinds.items():
-        if kind.verbatim:
-            spellings[f"_written_{slot}"] = as_written(f"_{slot}", keys[slot], "payload")
-        values[slot] = kind.read(f"_written_{slot}" if kind.verbatim else f"_{slot}")
-    return evaluate_once(evaluate_once(evaluate_once(opened, **texts), **spellings), **values)
+    texts = {f"_{slot}": value_at(_per_table(tables, partial(_key_in, slot))) for slot in kinds}
+    values = {slot: kind.read(f"_{slot}") for slot, kind in kinds.items()}
+    return evaluate_once(evaluate_once(opened, **texts), **values)
 
 
 def _with_reason(typed: DataFrame, tables: Sequence[StagingTable], slots: list[str]) -> DataFrame:

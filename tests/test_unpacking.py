@@ -3,13 +3,16 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from quayside.catalog import STAGING, TABLES
 from quayside.operators.conform import REASON
-from quayside.plans import staging
+from quayside.plans import quality, staging
 from quayside.plans.extract import Extract
 from tests.made_up import NOON, event, invoice, order, payment, uid
 from tests.support import log, rows, values
 
+SOURCE = "source_event_id"
 RECEIPT = {
     "purchase_order_id": uid(1),
     "part_id": "P-1",
@@ -102,3 +105,34 @@ def test_unpacking_all_types_at_once_equals_unpacking_each(spark, messy_extract)
     together = staging.unpack(events).checkpoint()
     for table in STAGING:
         assert rows(staging.rows_of(together, table)) == rows(staging.sound_rows(events, table))
+
+
+@pytest.mark.parametrize(
+    ("fields", "customer"),
+    [
+        ('"customer_id":"A.B","timestamp":{"customer_id":7}', "A.B"),
+        ('"customer_id":7,"customer_id":"A.B"', "A.B"),
+        ('"customer_id":"A.B","customer_id":7.50,"timestamp":{"customer_id":0.93}', "7.50"),
+        ('"customer_id":[1.10, {"a": -0, "b": "2.0,"}]', '[1.10,{"a":-0,"b":"2.0,"}]'),
+        (r'"customer_id":"\\\": 1.50,"', '\\": 1.50,'),
+    ],
+)
+def test_a_field_holds_its_own_last_value_and_nothing_else(spark, fields, customer):
+    events = [("InvoiceCreated", f'{{"invoice_id":"{uid(1)}",{fields}}}', NOON)]
+    assert values(unpacked(spark, "stg_invoices", events), "customer_id") == [customer]
+
+
+def test_equal_numbers_round_alike_however_they_are_spelled(spark):
+    spellings = ["2.49999999999999999999", "249999999999999999999e-20", f"2.4{'9' * 1200}"]
+    spellings += ['1,"qty":2.49999999999999999999', '"2.49999999999999999999"']
+    events = [("ShipmentCreated", f'{{"qty":{text}}}', NOON) for text in spellings]
+    assert values(unpacked(spark, "stg_shipments", events), "qty") == [2] * len(spellings)
+
+
+def test_an_event_is_invalid_exactly_if_a_check_reports_it(spark, messy_extract):
+    overlong = ("InvoiceCreated", f'{{"invoice_id":"{uid(1)}","currency":1.50000000000}}', NOON)
+    events = Extract(spark, messy_extract)["fact_events"].union(log(spark, [overlong], 10**6))
+    checks = (quality.check_types, quality.check_required)
+    reported = {n for check in checks for n in values(check({"fact_events": events}), SOURCE)}
+    assert 10**6 in reported
+    assert reported == set(values(staging.unpack(events).where(f"{REASON} IS NOT NULL"), SOURCE))

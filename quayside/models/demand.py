@@ -25,7 +25,8 @@ def forecast_monthly_demand(tables: Tables, cutoff: date) -> DataFrame:
 
     The forecast is an exponentially weighted mean of the earlier months, lowered towards their
     median. Its two settings are chosen for all products together, by the absolute error that they
-    would have made on the last months before the cutoff.
+    would have made on the last three months before the cutoff, or on the later half of a shorter
+    history.
     """
     first_month = cutoff.replace(day=1)
     age = F.months_between(F.lit(first_month), "month_start").cast("int")
@@ -62,10 +63,9 @@ def _monthly_demand(tables: Tables) -> DataFrame:
 def _best_settings(history: DataFrame, months: int) -> tuple[float, float]:
     """Try all settings in one pass, holding back the latest months. Ties go to the first."""
     candidates = list(itertools.product(DECAYS, ORDER_SIZE_CUTS))
-    if months < 2 * HORIZON_MONTHS:
-        return candidates[0]
-    levels = [_level(*settings, HORIZON_MONTHS + 1, months) for settings in candidates]
-    held_back = [f"sum(IF(age = {age}, qty, 0))" for age in range(1, HORIZON_MONTHS + 1)]
+    held = min(HORIZON_MONTHS, months // 2)
+    levels = [_level(*settings, held + 1, months) for settings in candidates]
+    held_back = [f"sum(IF(age = {age}, qty, 0))" for age in range(1, held + 1)]
     errors = (
         history.groupBy("product_id")
         .agg(
@@ -74,6 +74,7 @@ def _best_settings(history: DataFrame, months: int) -> tuple[float, float]:
         )
         .selectExpr("levels", "explode(actuals) AS actual")
         .selectExpr(*(f"round(sum(abs(levels[{i}] - actual)), 3)" for i in range(len(levels))))
+        .fillna(0)
         .first()
     )
     return candidates[errors.index(min(errors))]

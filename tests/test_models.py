@@ -90,3 +90,11 @@ def test_without_any_history_every_row_still_gets_an_answer(spark, tmp_path):
     assert values(PREDICTORS["payment_delay"](tables, CUTOFF), "predicted_delay_days") == [0]
     assert values(PREDICTORS["monthly_demand"](tables, CUTOFF), "predicted_qty") == [0, 0, 0]
     assert values(segment_customers(tables), "cluster_id") == [0]
+
+
+@pytest.mark.parametrize(("months", "level"), [(1, 6), (2, 8), (5, 8), (10, 8)])
+def test_a_short_history_is_tuned_like_a_long_one(spark, tmp_path, months, level):
+    # Steady demand is best forecast without the cut that an untuned model would make.
+    events = [order(n, f"2024-{10 - n:02}-15", product_id="D", qty=8) for n in range(months)]
+    tables = extract_of(spark, tmp_path, events, raw_products=[{"record_no": 1, "product_id": "D"}])
+    assert values(PREDICTORS["monthly_demand"](tables, CUTOFF), "predicted_qty") == [level] * 3

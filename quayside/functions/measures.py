@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,5 +40,11 @@ def period_start(time: Column | str, period: str) -> Column:
     return F.trunc(F.to_date(time), period)
 
 
+def as_instant(value: date | str) -> datetime:
+    """A time, or its ISO 8601 text, in UTC. No zone means UTC and a bare date its midnight."""
+    time = datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+    return time.replace(tzinfo=time.tzinfo or timezone.utc).astimezone(timezone.utc)
+
+
 def _as_double(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("double")

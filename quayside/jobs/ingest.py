@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from quayside.catalog.audit import EVENT_ORIGINS, SKIPPED_LINES
 from quayside.catalog.facts import FACT_EVENTS
+from quayside.functions.measures import as_instant, total
+from quayside.operators.joins import union_all
 from quayside.operators.ordered import running_totals
 from quayside.operators.summaries import literal_rows
 from quayside.plans import event_lines
-from quayside.plans.event_lines import GOOD, LATE, SKIPPED_CLASSES
+from quayside.plans.event_lines import GOOD, LATE, LINE_CLASSES, SKIPPED_CLASSES
 from quayside.runtime import Scratch, concurrently, cut_lineage
 from quayside.sources import landing
 from quayside.sources.warehouse import Snapshot, Update, Warehouse
@@ -24,6 +26,8 @@ from quayside.sources.warehouse import Snapshot, Update, Warehouse
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _LOG_END_NOTE = "log_end"
 _HISTORY_NOTE = "history_loaded"
+# The offsets of so many file splits, some 25 TB of lines, take under 100 MB and are broadcast.
+_MAX_BROADCAST_SPLITS = 200_000
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +61,10 @@ class IngestReport:
 
 
 def ingest_history(warehouse: Warehouse, landing_folder: str) -> IngestReport:
-    """Backfill the log with every good line of ``history.jsonl``. A second run does nothing."""
+    """Backfill the log with every good line of ``history.jsonl``.
+
+    Once a run has appended any, later ones do nothing. Skipped lines are kept in any case.
+    """
     with warehouse.update() as update:
         return append_history(update, landing_folder)
 
@@ -75,6 +82,22 @@ def ingest_incremental(warehouse: Warehouse, landing_folder: str) -> IngestRepor
         return append_lines(update, lines, end, cutoff=end)
 
 
+def ingest_files(
+    warehouse: Warehouse, paths: Sequence[str], mark: datetime | str | None = None
+) -> IngestReport:
+    """Append the good lines of exactly these files, in their order, that are timed after ``mark``.
+
+    Without a mark all are appended, also those that the log holds already. The log's own mark and
+    the dates in file names play no part. A missing file fails the call before anything is written.
+    """
+    cutoff = LogEnd(None if mark is None else (as_instant(mark) - _EPOCH) // timedelta.resolution)
+    if not paths:
+        return IngestReport(cutoff.mark)
+    with warehouse.update() as update:
+        lines = landing.read_named_files(update.spark, paths)
+        return append_lines(update, lines, log_end(update.base), cutoff)
+
+
 def recover_late_lines(warehouse: Warehouse, landing_folder: str, since: date | None = None) -> int:
     """Append the lines that came too late for the mark and are not in the log; give their number.
 
@@ -84,8 +107,8 @@ def recover_late_lines(warehouse: Warehouse, landing_folder: str, since: date |
         end = log_end(update.base)
         lines = landing.scan_daily_files(update.spark, landing_folder, since)
         classified = scratch.table(event_lines.classify_lines(lines, end.mark_micros))
-        located = event_lines.number_through_files(classified, "line_no")
-        late = located.where(F.col("line_class") == LATE)
+        numbered, _ = _numbered(classified, scratch)
+        late = numbered.where(F.col("line_class") == LATE)
         lost = scratch.table(event_lines.not_logged(late, update.base[FACT_EVENTS.name]))
         if count := lost.count():
             each = lost.withColumn("lines", F.lit(1))
@@ -103,11 +126,14 @@ def read_event_lines(warehouse: Warehouse, landing_folder: str) -> DataFrame:
     Lines that cannot become an event are kept in ``skipped_lines``.
     """
     spark = warehouse.spark
-    lines = landing.read_lines(spark, landing_folder, landing.list_files(spark, landing_folder))
+    names = landing.list_files(spark, landing_folder)
+    lines = landing.read_lines(spark, landing_folder, names)
+    listing = literal_rows(spark, [{"file_name": name} for name in names], "file_name string")
     with warehouse.update() as update, Scratch(spark) as scratch:
         classified = scratch.table(event_lines.classify_lines(lines).drop("payload"))
-        _keep_skipped(update, classified)
-        return cut_lineage(event_lines.line_accounts(classified))
+        numbered, _ = _numbered(classified, scratch)
+        _keep_skipped(update, numbered)
+        return cut_lineage(event_lines.line_accounts(union_all([classified, listing])))
 
 
 def files_to_ingest(warehouse: Warehouse, landing_folder: str) -> DataFrame:
@@ -130,6 +156,22 @@ def files_to_ingest(warehouse: Warehouse, landing_folder: str) -> DataFrame:
     )
 
 
+def log_by_day(stored: Snapshot) -> DataFrame:
+    """Per day of the log, how many events were ``adopted`` and how many ``appended`` from files."""
+    return (
+        stored[FACT_EVENTS.name]
+        .join(stored[EVENT_ORIGINS.name], "event_id", "left")
+        .groupBy(F.to_date("event_time").alias("event_day"))
+        .agg(
+            F.count_if(F.isnull("line_no")).alias("adopted"),
+            F.count("line_no").alias("appended"),
+            F.min("event_id").alias("first_event_id"),
+            F.max("event_id").alias("last_event_id"),
+            F.max("event_time").alias("last_time"),
+        )
+    )
+
+
 def log_end(stored: Snapshot) -> LogEnd:
     """Where the stored log ends. Only what was added since the last ingest began is scanned."""
     known = stored.notes.get(_LOG_END_NOTE, {"version": 0, **asdict(LogEnd())})
@@ -144,40 +186,58 @@ def append_history(update: Update, landing_folder: str) -> IngestReport:
     """Add the history file to an update, unless an earlier one has loaded it."""
     if update.base.notes.get(_HISTORY_NOTE):
         return IngestReport()
-    update.note(_HISTORY_NOTE, True)
     lines = landing.read_lines(update.spark, landing_folder, [landing.HISTORY_FILE])
-    return append_lines(update, lines, log_end(update.base), cutoff=LogEnd())
-
-
-def append_lines(update: Update, lines: DataFrame, end: LogEnd, cutoff: LogEnd) -> IngestReport:
+    with Scratch(update.spark) as scratch:
+        numbered, report = _numbered(scratch.table(event_lines.classify_lines(lines)), scratch)
+        if report.appended:
+            concurrently(update.spark, _event_writes(update, numbered, log_end(update.base)))
+            update.note(_HISTORY_NOTE, True)
+        # What an earlier attempt skipped may have been corrected since.
+        others = update.base[SKIPPED_LINES.name].where(F.col("file_name") != landing.HISTORY_FILE)
+        update.replace(SKIPPED_LINES, union_all([others, _skipped(numbered)]))
+    return report
+
+
+def append_lines(
+    update: Update, lines: DataFrame, end: LogEnd, cutoff: LogEnd, *, only_once: bool = False
+) -> IngestReport:
     """Add the good lines after the mark of ``cutoff`` to a log that now stops at ``end``.
 
-    Nothing is written unless there is such a line.
+    Nothing is written unless there is such a line. With ``only_once``, a line from which an event
+    has been logged before counts as late, and its id stays unused.
     """
     with Scratch(update.spark) as scratch:
-        classified = event_lines.classify_lines(lines, cutoff.mark_micros)
-        counted = scratch.table(event_lines.count_off_events(classified))
-        totals, good_lines = Counter(), {}
-        for name, line_class, count in counted.groupBy("file_name", "line_class").count().collect():
-            totals[line_class] += count
-            if line_class == GOOD:
-                good_lines[name] = count
-        skipped = sum(totals[name] for name in SKIPPED_CLASSES)
-
-        if good_lines:
-            with_ids = partial(
-                event_lines.assign_event_ids, good_lines=good_lines, last_id=end.last_id or 0
-            )
-            located = event_lines.number_through_files(counted, "line_no")
-            writes = [
-                partial(_append_events, update, with_ids(counted), end),
-                partial(update.append, EVENT_ORIGINS, with_ids(located)),
-            ]
-            if skipped:
-                writes.append(partial(_keep_skipped, update, counted))
+        classified = scratch.table(event_lines.classify_lines(lines, cutoff.mark_micros))
+        numbered, report = _numbered(classified, scratch)
+        if only_once and report.appended:
+            origins = update.base[EVENT_ORIGINS.name].select(*SKIPPED_LINES.key)
+            names = [row.file_name for row in classified.select("file_name").distinct().collect()]
+            if not (logged := origins.where(F.col("file_name").isin(names))).isEmpty():
+                numbered = scratch.table(numbered.join(logged, logged.columns, "left_anti"))
+                fresh = numbered.where(F.col("line_class") == GOOD).count()
+                report = replace(report, appended=fresh, late=report.late + report.appended - fresh)
+        if report.appended:
+            writes = _event_writes(update, numbered, end)
+            if report.skipped:
+                writes.append(partial(_keep_skipped, update, numbered))
             concurrently(update.spark, writes)
-    logger.info("%d lines appended, %d late, %d skipped", totals[GOOD], totals[LATE], skipped)
-    return IngestReport(cutoff.mark, totals[GOOD], totals[LATE], skipped)
+    logger.info("%(appended)d lines appended, %(late)d late, %(skipped)d skipped", asdict(report))
+    return replace(report, mark=cutoff.mark)
+
+
+def _numbered(classified: DataFrame, scratch: Scratch) -> tuple[DataFrame, IngestReport]:
+    """Number stored lines without moving them, and count them by class."""
+    offsets = scratch.table(event_lines.split_offsets(classified))
+    splits, good, late, *skipped = offsets.agg(F.count("*"), *map(total, LINE_CLASSES)).first()
+    if splits <= _MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    report = IngestReport(appended=good, late=late, skipped=sum(skipped))
+    return event_lines.number_lines(classified, offsets), report
+
+
+def _event_writes(update: Update, numbered: DataFrame, end: LogEnd) -> list[Callable[[], None]]:
+    events = event_lines.assign_event_ids(numbered, end.last_id or 0)
+    return [partial(_append_events, update, events, end), partial(update.append, EVENT_ORIGINS, events)]
 
 
 def _append_events(update: Update, events: DataFrame, end: LogEnd) -> None:
@@ -186,8 +246,10 @@ def _append_events(update: Update, events: DataFrame, end: LogEnd) -> None:
     update.note(_LOG_END_NOTE, {"version": update.base.version, **asdict(end)})
 
 
-def _keep_skipped(update: Update, classified: DataFrame) -> None:
-    located = event_lines.number_through_files(classified, "line_no")
-    skipped = located.where(F.col("line_class").isin(*SKIPPED_CLASSES))
+def _keep_skipped(update: Update, numbered: DataFrame) -> None:
     known = update.base[SKIPPED_LINES.name]
-    update.append(SKIPPED_LINES, skipped.join(known, list(SKIPPED_LINES.key), "left_anti"))
+    update.append(SKIPPED_LINES, _skipped(numbered).join(known, [*SKIPPED_LINES.key], "left_anti"))
+
+
+def _skipped(numbered: DataFrame) -> DataFrame:
+    return numbered.where(F.col("line_class").isin(*SKIPPED_CLASSES))

@@ -14,6 +14,7 @@ from quayside.catalog.model import Table
 from quayside.operators.summaries import literal_rows, row_counts
 from quayside.plans.staging import destination
 from quayside.runtime import concurrently
+from quayside.sources.files import Files, literal_path
 from quayside.sources.warehouse import Warehouse
 
 # The tables that gain a folder with every run. The log does too, but its readers tell new events
@@ -30,9 +31,26 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def attach_log(warehouse: Warehouse, path: str) -> None:
-    """Adopt an event log that already exists as Parquet, without copying it."""
+    """Adopt an event log that already exists as Parquet. Adopting it again changes nothing.
+
+    A log with the columns of ``fact_events`` is read where it lies. One whose time column is called
+    ``timestamp``, or whose types differ, is copied. One that lacks a column is refused.
+    """
+    log = warehouse.spark.read.parquet(literal_path(path))
+    declared = {(field.name, field.kind.sql_type) for field in FACT_EVENTS.fields}
+    fits_as_it_is = declared <= set(log.dtypes)
+    if "event_time" not in log.columns:
+        log = log.withColumnRenamed("timestamp", "event_time")
+    if missing := [name for name in FACT_EVENTS.columns if name not in log.columns]:
+        listed = ", ".join(missing).replace("event_time", "event_time (or timestamp)")
+        raise ValueError(f"The log at {path} lacks {listed}.")
+    note = f"adopted:{Files(warehouse.spark, path).absolute(path)}"
     with warehouse.update() as update:
-        update.attach(FACT_EVENTS, path)
+        if fits_as_it_is:
+            update.attach(FACT_EVENTS, path)
+        elif note not in update.base.notes:
+            update.append(FACT_EVENTS, log.sortWithinPartitions("event_type", "event_id"))
+            update.note(note, True)
 
 
 def describe_tables(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +9,13 @@ from quayside.catalog.facts import ENVELOPE
 from quayside.functions.json_objects import IS_OBJECT, KEYS, open_object, value_of
 from quayside.functions.sql_text import evaluate_once
 from quayside.operators.joins import lookup
-from quayside.operators.summaries import literal_rows
 from quayside.plans.common import content_digest
 
 GOOD, LATE = "good", "late"
 SKIPPED_CLASSES = ("blank", "malformed", "bad_time", "bad_type")
+LINE_CLASSES = (GOOD, LATE, *SKIPPED_CLASSES)
+
+_SPLIT = ["file_no", "file_name", "file_split"]
 
 # An envelope of plain text values that ends with a payload object, which the group captures.
 _USUAL_LINE = r'(?s)\A\s*\{(?:\s*"\w+"\s*:\s*"[^"\\]*"\s*,)*+\s*"payload"\s*:\s*(\{.*\})\s*\}\s*\z'
@@ -27,7 +26,8 @@ def classify_lines(lines: DataFrame, mark_micros: int | None = None) -> DataFram
 
     The class is the first that applies: ``blank``; ``malformed``, if the line is not exactly one
     strict JSON object; ``bad_time``; ``bad_type``; ``late``, if it is not timed after the mark;
-    else ``good``. ``line_no`` rises in steps of 1 within each file split.
+    else ``good``. Within each file split, ``line_no`` rises in steps of 1 over all lines and
+    ``event_no`` over the good ones. For that, each task sorts its own lines.
     """
     opened = open_object(lines.withColumn("line_no", F.monotonically_increasing_id()), "line_text")
     envelopes = evaluate_once(
@@ -44,9 +44,8 @@ def classify_lines(lines: DataFrame, mark_micros: int | None = None) -> DataFram
         ELSE '{GOOD}'
     END"""
     is_event = f"line_class IN ('{GOOD}', '{LATE}')"
-    return envelopes.withColumn("line_class", F.expr(line_class)).selectExpr(
-        "file_name",
-        "file_split",
+    classified = envelopes.withColumn("line_class", F.expr(line_class)).selectExpr(
+        *_SPLIT,
         "line_no",
         "line_class",
         "event_time",
@@ -54,6 +53,8 @@ def classify_lines(lines: DataFrame, mark_micros: int | None = None) -> DataFram
         f"IF({is_event}, {ENVELOPE['payload'].read(_payload_text())}, NULL) AS payload",
         f"IF({is_event}, NULL, line_text) AS line_text",
     )
+    ordered = classified.sortWithinPartitions("line_class", "line_no")
+    return ordered.withColumn("event_no", F.monotonically_increasing_id())
 
 
 def not_logged(lines: DataFrame, events: DataFrame) -> DataFrame:
@@ -67,53 +68,50 @@ def not_logged(lines: DataFrame, events: DataFrame) -> DataFrame:
     return unmatched.drop("content")
 
 
-def count_off_events(classified: DataFrame) -> DataFrame:
-    """Add ``event_no``, which rises in steps of 1 over the good lines of each file split.
+def split_offsets(classified: DataFrame) -> DataFrame:
+    """One row per file split: its lines by class, and what makes its counters run on from the last.
 
-    The lines must still be in the tasks that read them; each task sorts only its own.
+    Only these rows go through a window; the lines are not sorted, however large their file.
     """
-    ordered = classified.sortWithinPartitions("line_class", "line_no")
-    return ordered.withColumn("event_no", F.monotonically_increasing_id())
+    splits = classified.groupBy(_SPLIT).agg(
+        *(F.count_if(F.col("line_class") == name).alias(name) for name in LINE_CLASSES),
+        F.count("*").alias("lines"),
+        F.max("line_no").alias("last_line"),
+        F.max(F.when(F.col("line_class") == GOOD, F.col("event_no"))).alias("last_event"),
+    )
+    return splits.selectExpr(
+        *_SPLIT,
+        *LINE_CLASSES,
+        "sum(lines) OVER (PARTITION BY file_no, file_name ORDER BY file_split) - last_line line_shift",
+        f"sum({GOOD}) OVER (ORDER BY {', '.join(_SPLIT)}) - last_event AS event_shift",
+    )
 
 
-def number_through_files(counted: DataFrame, counter: str) -> DataFrame:
-    """Make a counter that rises by 1 within each file split count from 1 through its whole file.
+def number_lines(classified: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Let ``line_no`` count from 1 through each file and ``event_no`` from 1 through all files.
 
-    ``counted`` is read twice and must have been stored. Only one summary row per split goes through
-    a window; the lines themselves are not sorted, however large their file.
+    ``classified`` must be the stored frame that the :func:`split_offsets` were taken from.
     """
-    split = ["file_name", "file_split"]
-    through_split = "sum(n) OVER (PARTITION BY file_name ORDER BY file_split)"
-    shifts = (
-        counted.groupBy(split)
-        .agg(F.count("*").alias("n"), F.max(counter).alias("last"))
-        .selectExpr(*split, f"{through_split} - last AS shift")
+    shifted = classified.join(offsets, _SPLIT).withColumns(
+        {"line_no": F.expr("line_no + line_shift"), "event_no": F.expr("event_no + event_shift")}
     )
-    shifted = counted.join(shifts, split)
-    return shifted.withColumn(counter, F.col(counter) + F.col("shift")).drop("shift")
+    return shifted.select(classified.columns)
 
 
-def assign_event_ids(counted: DataFrame, good_lines: Mapping[str, int], last_id: int) -> DataFrame:
-    """The good lines, with ``event_id`` counting on from ``last_id`` by file name, then line.
+def assign_event_ids(numbered: DataFrame, last_id: int) -> DataFrame:
+    """The good lines, with ``event_id`` counting on from ``last_id`` by file, then line.
 
-    ``good_lines`` gives their number per file. The ids do not depend on how the files were split.
+    The ids do not depend on how the files were split.
     """
-    names = sorted(good_lines)
-    taken = accumulate((good_lines[name] for name in names), initial=last_id)
-    offsets = literal_rows(
-        counted.sparkSession,
-        [{"file_name": name, "ids_taken": count} for name, count in zip(names, taken)],
-        "file_name string, ids_taken bigint",
-    )
-    good = number_through_files(counted.where(F.col("line_class") == GOOD), "event_no")
-    return good.join(offsets, "file_name").selectExpr("*", "ids_taken + event_no AS event_id")
+    good = numbered.where(F.col("line_class") == GOOD)
+    return good.withColumn("event_id", F.col("event_no") + last_id)
 
 
 def line_accounts(classified: DataFrame) -> DataFrame:
     """Per file, how many lines fall in each class and the time span of the good ones."""
     good_times = f"(event_time) FILTER (WHERE line_class = '{GOOD}')"
     return classified.groupBy("file_name").agg(
-        F.count("*").alias("line_count"),
+        F.count("line_class").alias("line_count"),
         *(F.expr(f"count_if(line_class = '{c}') AS {c}") for c in (GOOD, *SKIPPED_CLASSES)),
         F.expr(f"min{good_times} AS first_time"),
         F.expr(f"max{good_times} AS last_time"),

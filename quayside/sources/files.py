@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name, even if they are given its path."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would otherwise take it for a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -48,6 +53,12 @@ class Files:
             entries = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The paths below ``folder``, relative to it, that match a glob of several levels."""
+        entries = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        levels = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in entries]
+
     def size(self, path: str) -> int:
         """The number of bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -72,6 +83,12 @@ class Files:
         finally:
             stream.close()
 
+    def copy_to(self, source: str, target: str) -> None:
+        """Copy a file to a new path on any file system."""
+        source, target = self._path(source), self._path(target)
+        other = target.getFileSystem(self._conf)
+        self._hadoop.FileUtil.copy(self._system, source, other, target, False, self._conf)
+
     def rename(self, source: str, target: str) -> None:
         """Rename in one step. If the target exists, raise ``FileExistsError`` instead."""
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._conf)

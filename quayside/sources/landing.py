@@ -6,7 +6,9 @@ file may also land as a folder of that name whose parts, in the order of their n
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.kinds import DATE, DATE_PATTERN
-from quayside.sources.files import ANY_FILE_AGE, Files, literal_path
+from quayside.operators.joins import union_all
+from quayside.runtime import new_shared_path
+from quayside.sources.files import ANY_FILE_AGE, Files, is_hidden, literal_path
 
 HISTORY_FILE = "history.jsonl"
 
@@ -45,9 +49,35 @@ def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
     """The lines of the named files: ``file_name``, ``file_split`` and ``line_text``.
 
     ``file_split`` identifies the stretch of a file that one task reads, and sorts in file order.
+    Files rank by ``file_no``, which is 0 here, and then by name. A file whose name Spark takes for
+    that of a hidden one is read from a copy in the shared folder.
     """
-    paths = [literal_path(f"{folder}/{name}") for name in names]
-    return _located(spark.read.schema("value string").text(paths, lineSep="\n"), folder)
+    files = Files(spark, folder)
+    hidden = {name for name in names if is_hidden(name) and files.is_file(f"{folder}/{name}")}
+    lines = _read_visible(spark, folder, [name for name in names if name not in hidden])
+    if not hidden:
+        return lines
+    copies = new_shared_path(spark, "unhidden")
+    for name in hidden:
+        files.copy_to(f"{folder}/{name}", f"{copies}/{name}/part")
+    return lines.union(_read_visible(spark, copies, sorted(hidden)))
+
+
+def read_named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """:func:`read_lines` for files anywhere, ranked as they are listed. Each is read once."""
+    ranks: dict[str, dict[str, int]] = defaultdict(dict)
+    for number, path in enumerate(paths):
+        files = Files(spark, path)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
+        folder, name = posixpath.split(files.absolute(path))
+        ranks[folder].setdefault(name, number)
+    return union_all(
+        read_lines(spark, folder, list(rank)).withColumn(
+            "file_no", F.map_from_arrays(F.lit([*rank]), F.lit([*rank.values()]))[F.col("file_name")]
+        )
+        for folder, rank in ranks.items()
+    )
 
 
 def scan_daily_files(spark: SparkSession, folder: str, first_day: date | None = None) -> DataFrame:
@@ -67,11 +97,17 @@ def stream_daily_files(
     return lines.where(day >= F.lit(first_day) if first_day else day.isNotNull())
 
 
+def _read_visible(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    paths = [literal_path(f"{folder}/{name}") for name in names]
+    return _located(spark.read.schema("value string").text(paths, lineSep="\n"), folder)
+
+
 def _located(lines: DataFrame, folder: str) -> DataFrame:
     depth = Files(lines.sparkSession, folder).depth(folder)
     uri = F.col("_metadata.file_path")
     names = F.split(F.regexp_replace(uri, "^[^/]*(//[^/]*)?/", ""), "/")
     return lines.select(
+        F.lit(0).alias("file_no"),
         F.url_decode(F.replace(names[depth], F.lit("+"), F.lit("%2B"))).alias("file_name"),
         # The length comes first so that part-100000 follows part-99999.
         F.struct(

@@ -5,9 +5,12 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from quayside.jobs import ingest
+from quayside.jobs.tables import attach_log
 from quayside.sources.landing import prune_daily_files
+from quayside.sources.warehouse import Update
+from quayside.streaming.loading import stream_ingest
 from tests.made_up import NOON, event, line
-from tests.support import append_events, rows, settings, values
+from tests.support import append_events, final_plan, log, rows, settings, values
 
 
 @pytest.fixture
@@ -121,3 +124,77 @@ def test_ids_follow_file_and_line_order_however_files_are_split(
         ingest.ingest_incremental(warehouse, str(landing))
     found = rows(warehouse["fact_events"], "event_id", "int(get_json_object(payload, '$.text'))")
     assert found == list(enumerate((n for n in range(400) if n % 7), start=1))
+
+
+def test_no_listed_file_goes_unreported(warehouse, landing):
+    names = [".c.jsonl", "2025-01-01.jsonl._COPYING_", "_b.jsonl", "a.jsonl"]
+    for name in names:
+        land(landing, name, note(NOON), "junk")
+    land(landing, "empty.jsonl")
+    found = rows(ingest.read_event_lines(warehouse, str(landing)), "file_name", "line_count", "good")
+    assert found == [*((name, 2, 1) for name in names), ("empty.jsonl", 0, 0)]
+
+
+def test_a_history_without_a_good_line_is_counted_and_can_be_corrected(warehouse, landing):
+    # Made-up lines with a date format that is not accepted.
+    land(landing, "history.jsonl", *[note(NOON).replace("2024-01-01", "01/01/2024")] * 3)
+    assert ingest.ingest_history(warehouse, str(landing)).skipped == 3
+    assert values(warehouse["skipped_lines"], "line_class") == ["bad_time"] * 3
+    land(landing, "history.jsonl", note(NOON), "", note(NOON))
+    assert ingest.ingest_history(warehouse, str(landing)).appended == 2
+    assert rows(warehouse["skipped_lines"], "line_no", "line_class") == [(2, "blank")]
+
+
+def test_the_stream_and_the_batch_job_log_each_line_once(warehouse, landing):
+    land(landing, "2024-01-01.jsonl", note("2024-01-01", 1))
+    stream_ingest(warehouse, str(landing)).awaitTermination()
+    land(landing, "2024-01-02.jsonl", note("2024-01-02", 2), note("2023-12-31", 3))
+    ingest.ingest_incremental(warehouse, str(landing))
+    land(landing, "2024-01-03.jsonl", note("2024-01-03", 4))
+    stream_ingest(warehouse, str(landing)).awaitTermination()
+    logged = rows(warehouse["fact_events"], "event_id", "int(get_json_object(payload, '$.text'))")
+    assert [text for _, text in logged] == [1, 2, 3, 4] and len(dict(logged)) == 4
+
+
+def test_no_payload_is_shuffled_on_its_way_to_the_log(spark, warehouse, landing, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(Update, "append", lambda _, to, new: plans.update({to.name: final_plan(new)}))
+    land(landing, "2024-01-01.jsonl", note(NOON))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ingest.ingest_incremental(warehouse, str(landing))
+    assert "Shuffle" not in plans["fact_events"] + plans["event_origins"]
+
+
+def test_named_files_load_in_the_given_order_against_the_given_mark(warehouse, landing, tmp_path):
+    append_events(warehouse, [event("Note", "2030-01-01", text=0)], first_id=10)
+    land(landing, "a.jsonl", note("2024-01-01 12:00:00", "at the mark"), note("2024-01-02", 3))
+    land(landing, "b.jsonl", note("2024-01-02", 1))
+    land(landing, "unnamed.jsonl", note("2024-01-02"))
+    land(tmp_path, "a.jsonl", "junk", note("2024-01-02", 2))
+    paths = [str(path) for path in (landing / "b.jsonl", tmp_path / "a.jsonl", landing / "a.jsonl")]
+    report = ingest.ingest_files(warehouse, paths, "2024-01-01T14:00:00+02:00")
+    assert (report.appended, report.late, report.skipped) == (3, 1, 1)
+
+    version = warehouse.snapshot().version
+    assert ingest.ingest_files(warehouse, paths, "2025-01-01").appended == 0
+    assert ingest.ingest_files(warehouse, []).appended == 0
+    with pytest.raises(FileNotFoundError, match="lost.jsonl"):
+        ingest.ingest_files(warehouse, [*paths, str(landing / "lost.jsonl")])
+    assert warehouse.snapshot().version == version
+
+    assert ingest.ingest_files(warehouse, paths[:1]).appended == 1
+    logged = rows(warehouse["fact_events"], "event_id", "int(get_json_object(payload, '$.text'))")
+    assert logged == [(10, 0), (11, 1), (12, 2), (13, 3), (14, 1)]
+
+
+def test_a_log_is_adopted_with_its_times_or_refused(spark, warehouse, tmp_path):
+    old = log(spark, [event("Note", NOON)], first_id=7).withColumnRenamed("event_time", "timestamp")
+    old.write.parquet(str(tmp_path / "whole"))
+    old.drop("timestamp").write.parquet(str(tmp_path / "timeless"))
+    with pytest.raises(ValueError, match="lacks event_time"):
+        attach_log(warehouse, str(tmp_path / "timeless"))
+    assert warehouse.snapshot().version == 0
+    for _ in range(2):
+        attach_log(warehouse, str(tmp_path / "whole"))
+    assert rows(warehouse["fact_events"]) == [(7, NOON, "Note", "{}")]
+    assert ingest.log_end(warehouse.snapshot()).mark.replace(tzinfo=None) == NOON

@@ -26,6 +26,7 @@ TABLES = {
         audit.SKIPPED_LINES,
         audit.QUARANTINE_FINAL,
         audit.QUARANTINE_WAITING,
+        audit.MART_CHANGES,
         *map(audit.rejects_of, _REBUILT_TABLES),
     )
 }

@@ -1,8 +1,8 @@
-"""Tables that say where events came from and why a line, record, event or row was not loaded."""
+"""Tables that say where events came from, why something was not loaded, and what has changed."""
 
 from quayside.catalog.facts import FACT_EVENTS
-from quayside.catalog.model import Field, Table
-from quayside.functions.kinds import ANY_TEXT, BIGINT, text
+from quayside.catalog.model import Field, Table, by_month_of
+from quayside.functions.kinds import ANY_TEXT, BIGINT, TEXT_LIST, text
 
 _LINE = (Field("file_name", ANY_TEXT), Field("line_no", BIGINT))
 
@@ -29,8 +29,33 @@ _QUARANTINED_EVENT = (
 # Invalid, duplicate and filtered events: no later event can change their outcome.
 QUARANTINE_FINAL = Table(name="quarantine_final", key=("event_id",), fields=_QUARANTINED_EVENT)
 
-# Deferred payments and orphans: every staging run offers them again.
-QUARANTINE_WAITING = Table(name="quarantine_waiting", key=("event_id",), fields=_QUARANTINED_EVENT)
+# Deferred payments and orphans. Each names the first parent that it lacks and the key that it claims
+# itself, so a staging run can tell without its payload whether anything concerns it.
+QUARANTINE_WAITING = Table(
+    name="quarantine_waiting",
+    key=("event_id",),
+    layout=by_month_of("event_time"),
+    fields=(
+        *_QUARANTINED_EVENT,
+        Field("missing_key", text(100)),
+        Field("missing_from", text(100)),
+        Field("own_key", text(100)),
+    ),
+)
+
+# What each refresh did to the marts. ``as_of_version`` is the warehouse version that it read.
+MART_CHANGES = Table(
+    name="mart_changes",
+    key=("as_of_version", "mart_name", "row_key"),
+    fields=(
+        Field("as_of_version", BIGINT),
+        Field("mart_name", text(100)),
+        Field("row_key", ANY_TEXT),
+        Field("change_type", text(10)),
+        Field("changed_columns", TEXT_LIST),
+        Field("new_row", ANY_TEXT),
+    ),
+)
 
 
 def rejects_of(table: Table) -> Table:

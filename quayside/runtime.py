@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -95,10 +95,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_aside(rows: DataFrame) -> DataFrame:
-    """Like :func:`cut_lineage`, but as Parquet: readers skip columns and know the true size."""
+def write_aside(rows: DataFrame, *split_by: str) -> DataFrame:
+    """Like :func:`cut_lineage`, but as Parquet: readers skip columns and know the true size.
+
+    A filter on a column in ``split_by`` opens only the files of the values that it asks for.
+    """
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, new_shared_path(spark, "aside"))
+    return _write_and_read(spark, rows, new_shared_path(spark, "aside"), split_by)
 
 
 class Scratch:
@@ -108,9 +111,9 @@ class Scratch:
         self._spark = spark
         self._folder = new_shared_path(spark, "scratch")
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, *split_by: str) -> DataFrame:
         """:func:`write_aside`, for as long as the block lasts."""
-        return _write_and_read(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}", split_by)
 
     def __enter__(self) -> Scratch:
         return self
@@ -129,9 +132,12 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     return [future.result() for future in futures]
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, path: str, split_by: Sequence[str]
+) -> DataFrame:
+    rows.write.partitionBy(*split_by).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(literal_path(path))
+    return written.selectExpr(*rows.columns) if split_by else written
 
 
 def _temporary_folder() -> str:

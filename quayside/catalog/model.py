@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from quayside.functions.kinds import Kind
 
 SOURCE_EVENT_ID = "source_event_id"
+MONTH_FOLDER = "stored_month"
 
 
 class Tables(Protocol):
@@ -63,7 +64,7 @@ class Layout:
 
 def by_month_of(time: str) -> Layout:
     """One folder per calendar month of the SQL expression ``time``."""
-    return Layout("stored_month", f"coalesce(date_format({time}, 'yyyy-MM'), 'undated')")
+    return Layout(MONTH_FOLDER, f"coalesce(date_format({time}, 'yyyy-MM'), 'undated')")
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)

@@ -1,6 +1,6 @@
 """The seventeen business events and the typed table that each is unpacked into."""
 
-from quayside.catalog.model import SOURCE_EVENT_ID, Field, StagingTable, required
+from quayside.catalog.model import SOURCE_EVENT_ID, Field, StagingTable, by_month_of, required
 from quayside.functions.kinds import (
     ANY_TEXT,
     BIGINT,
@@ -33,6 +33,7 @@ STG_ORDERS = StagingTable(
     event_type="SalesOrderCreated",
     key=("order_id",),
     time_column="order_date",
+    layout=by_month_of("order_date"),
     fields=(
         Field("order_id", UUID),
         _CUSTOMER,

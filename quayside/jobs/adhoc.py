@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from quayside.catalog import TABLES
-from quayside.sources.warehouse import Warehouse
+from quayside.catalog.model import MONTH_FOLDER
+from quayside.functions.measures import as_instant
+from quayside.sources.warehouse import Snapshot, Warehouse
 
 
 def run_query(warehouse: Warehouse, sql: str, params: Mapping[str, Any] | None = None) -> DataFrame:
@@ -19,11 +21,7 @@ def run_query(warehouse: Warehouse, sql: str, params: Mapping[str, Any] | None =
     ``:name`` markers are bound from ``params`` as values; their content is never read as SQL.
     The tables that the text mentions become temporary views of the session.
     """
-    stored = warehouse.snapshot()
-    for name in set(re.findall(r"\w+", sql.lower())):
-        if name in TABLES or name in stored:
-            stored[name].createOrReplaceTempView(name)
-    return warehouse.spark.sql(sql, args=dict(params or {}))
+    return _answer(warehouse.snapshot(), sql, params or {}, {})
 
 
 def query_date_range(
@@ -32,12 +30,25 @@ def query_date_range(
     start: date | str,
     end: date | str | None = None,
     params: Mapping[str, Any] | None = None,
+    bounded: Collection[str] = (),
 ) -> DataFrame:
-    """:func:`run_query` with the days ``:start`` and ``:end`` bound.
+    """:func:`run_query` with ``:start`` and ``:end`` bound, each as a day or as an instant.
 
-    To include all of the last day, compare ``to_date(column)`` with them, not a timestamp.
+    A bound with a time of day is an instant, in UTC unless it names a zone. To include all of a
+    last day, compare ``to_date(column)`` with it, not a timestamp.
+
+    ``bounded`` names tables that are stored by month and of which the SQL needs only the range.
+    Their other months are not opened.
     """
-    return run_query(warehouse, sql, {**(params or {}), **date_range(start, end)})
+    stored, bounds = warehouse.snapshot(), date_range(start, end)
+    first, last = (bound.isoformat()[:7] for bound in bounds.values())
+    narrowed = {}
+    for name in bounded:
+        if getattr(TABLES[name].layout, "column", None) != MONTH_FOLDER:
+            raise ValueError(f"{name} is not stored by month.")
+        months = [month for month in stored.layout_values(name) if first <= month <= last]
+        narrowed[name] = stored.partitions(name, months)
+    return _answer(stored, sql, {**(params or {}), **bounds}, narrowed)
 
 
 def date_range(start: date | str, end: date | str | None = None) -> dict[str, date]:
@@ -46,8 +57,18 @@ def date_range(start: date | str, end: date | str | None = None) -> dict[str, da
     return {"start": _as_date("start", start), "end": _as_date("end", last_day)}
 
 
+def _answer(
+    stored: Snapshot, sql: str, params: Mapping[str, Any], narrowed: Mapping[str, DataFrame]
+) -> DataFrame:
+    for name in set(re.findall(r"\w+", sql.lower())):
+        if name in TABLES or name in stored:
+            (narrowed if name in narrowed else stored)[name].createOrReplaceTempView(name)
+    return stored.warehouse.spark.sql(sql, args=dict(params))
+
+
 def _as_date(name: str, value: date | str) -> date:
     try:
-        return value if isinstance(value, date) else date.fromisoformat(value)
-    except (TypeError, ValueError):
+        instant = as_instant(value)
+    except ValueError:
         raise ValueError(f"The {name} of a date range must be a date, not {value!r}.") from None
+    return instant if ":" in str(value) else instant.date()

@@ -184,12 +184,14 @@ def run_query(spark: SparkSession, folder: str, location: str | None = None) ->
 
 def query_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """Daily order totals in each of the ranges, from one SQL text with the days as parameters."""
-    warehouse = Warehouse(spark)
+    warehouse, name = Warehouse(spark), STG_ORDERS.name
+    first_day = F.lit(min(start for start, _ in ORDER_RANGES.values()))
     with warehouse.update() as update:
-        update.replace(STG_ORDERS, Extract(spark, folder)[STG_ORDERS.name])
+        orders = Extract(spark, folder)[name].where(F.col("order_date") >= first_day)
+        update.replace(STG_ORDERS, orders)
     return union_all(
-        adhoc.query_date_range(warehouse, DAILY_ORDERS, start, end, {"range_name": name})
-        for name, (start, end) in ORDER_RANGES.items()
+        adhoc.query_date_range(warehouse, DAILY_ORDERS, *days, {"range_name": label}, bounded=[name])
+        for label, days in ORDER_RANGES.items()
     )
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from quayside.catalog import TABLES
 from quayside.catalog.model import Field, Layout, Table
 from quayside.operators.conform import apply_defaults
+from quayside.operators.joins import union_all
 from quayside.runtime import configure, new_shared_path
 from quayside.sources.files import Files, literal_path
 
@@ -87,13 +89,12 @@ class Warehouse:
 
         Nothing here deletes published data; a retention policy may delete these.
         """
-
-        def folders_of(version: int) -> set[str]:
-            stored = self.snapshot(version)
-            return {folder for name in stored.tables for folder in stored.folders(name)}
-
-        unused = set().union(*map(folders_of, range(before_version))) - folders_of(before_version)
-        return sorted(f"{self.location}/{folder}" for folder in unused if not _is_attached(folder))
+        stored, unused = self.snapshot(before_version), []
+        for name, description in stored.tables.items():
+            pattern = f"version=*/{TARGET}={name}" + ("/*=*" if description["partitioned_by"] else "")
+            unused += set(self.files.matches(self.location, pattern)) - set(stored.folders(name))
+        older = (folder for folder in unused if folder < _folder(before_version))
+        return sorted(f"{self.location}/{folder}" for folder in older)
 
     def _latest_version(self) -> int:
         # Versions have no gaps, so doubling strides find the last without listing them all.
@@ -143,17 +144,23 @@ class Snapshot:
         earlier = set(self.warehouse.snapshot(version).folders(name))
         return self._read(name, [folder for folder in self.folders(name) if folder not in earlier])
 
+    def layout_values(self, name: str) -> set[str]:
+        """The values that name a table's folders."""
+        return set(map(_layout_value, self.folders(name)))
+
     def partitions(self, name: str, values: Collection[str]) -> DataFrame:
         """The rows of a table that lie in the folders of the given layout values."""
         folders = [folder for folder in self.folders(name) if _layout_value(folder) in values]
         return self._read(name, folders)
 
     def stacked(self, tables: Iterable[Table], field: Field) -> DataFrame:
-        """A column that unpartitioned tables share, beside ``table_name``, as one scan of them."""
-        columns = {field.name: field.kind.sql_type, TARGET: "string"}
-        folders = [folder for table in tables for folder in self.folders(table.name)]
-        rows = self._scan({"columns": columns, "partitioned_by": TARGET}, folders)
-        return rows.withColumnRenamed(TARGET, "table_name")
+        """A column that tables share, beside ``table_name``, with one scan for all of a layout."""
+        shape = {"columns": {field.name: field.kind.sql_type, TARGET: "string"}}
+        by_layout: dict[Layout | None, list[str]] = defaultdict(list)
+        for table in tables:
+            by_layout[table.layout] += self.folders(table.name)
+        scans = (self._scan(shape | {"partitioned_by": TARGET}, own) for own in by_layout.values())
+        return union_all(scans).withColumnRenamed(TARGET, "table_name")
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         return self._scan(self.tables.get(name) or _describe(TABLES[name]), folders)
@@ -204,10 +211,10 @@ class Update:
         self._write(table, rows, kept)
 
     def compact(self, table: Table, below_bytes: int) -> None:
-        """Rewrite an unpartitioned table's folders of less than this size as one."""
+        """Rewrite a table's folders of less than this size as one, or as one per layout value."""
         root, folders = self.base.warehouse.location, self._stored_folders(table)
         small = [name for name in folders if self._files.size(_path(root, name)) < below_bytes]
-        if len(small) > 1:
+        if len(small) > len(set(map(_layout_value, small))):
             rows = _read_folders(self.spark, _describe(table), root, small).hint("rebalance")
             self._write(table, rows, kept=[name for name in folders if name not in small])
 

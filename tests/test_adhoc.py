@@ -33,3 +33,23 @@ def test_no_end_means_today():
 def test_an_empty_or_unreadable_end_is_refused(end):
     with pytest.raises(ValueError, match="end of a date range"):
         date_range("2024-01-01", end)
+
+
+def test_a_bound_may_have_a_time_of_day(warehouse):
+    times = [f"2024-01-01 {time}" for time in ("11:59:59", "12:00:00", "16:30:00", "16:30:01")]
+    store(warehouse, STG_ORDERS, [{"order_date": time} for time in times])
+    sql = "SELECT string(order_date) FROM stg_orders WHERE order_date BETWEEN :start AND :end"
+    found = query_date_range(warehouse, sql, "2024-01-01 12:00:00", "2024-01-01T18:30:00+02:00")
+    assert rows(found) == [(times[1],), (times[2],)]
+
+
+def test_a_range_opens_no_month_outside_it(warehouse, tmp_path):
+    store(warehouse, STG_ORDERS, [{"order_date": f"2024-{month:02}-15"} for month in (1, 2, 3)])
+    outside = list(tmp_path.rglob("stored_month=2024-0[13]/*.parquet"))
+    for file in outside:
+        file.write_text("deliberately corrupted for this test")
+    bounds, name = ("2024-02-01", "2024-02-29"), {"range_name": ""}
+    days = query_date_range(warehouse, DAILY_ORDERS, *bounds, name, bounded=["stg_orders"])
+    assert len(outside) == 2 and rows(days, "order_day") == [(date(2024, 2, 15),)]
+    with pytest.raises(ValueError, match="not stored by month"):
+        query_date_range(warehouse, DAILY_ORDERS, *bounds, name, bounded=["stg_loads"])

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from quayside.catalog.model import SOURCE_EVENT_ID, Tables
 from quayside.catalog.staging import DELIVERY
 
+# Where tables are derived on the fly: all sound payments, also those that stg_payments holds back.
+RECEIVED_PAYMENTS = "received_payments"
+
 
 def log_mark(tables: Tables) -> Column:
     """The greatest event time in the log, which reports take for "now", as a scalar subquery."""
@@ -20,6 +23,11 @@ def content_digest(payload: str = "payload") -> str:
     return f"unhex(sha2({content}, 256))"
 
 
+def payments_to_match(tables: Tables) -> DataFrame:
+    """Payments for a plan that joins them to their invoices itself, so that none does it twice."""
+    return tables[RECEIVED_PAYMENTS if RECEIVED_PAYMENTS in tables else "stg_payments"]
+
+
 def dispatches(tables: Tables) -> DataFrame:
     """Everything that left for an order: shipments and later fulfilments of its backorder."""
     shared = ("order_id", "allocated_from_production_job_id AS job_id", "event_timestamp")
@@ -54,6 +62,25 @@ def load_orders(tables: Tables) -> DataFrame:
     return tables["stg_loads"].select("load_id", F.explode(carried_orders()).alias("order_id"))
 
 
+def part_demand(tables: Tables, period: Column, name: str) -> DataFrame:
+    """Per part and period, the ``orders`` that call for it and their ``required_qty``."""
+    # Orders shrink to one row per product and period before the bill of materials multiplies them.
+    ordered = (
+        tables["stg_orders"]
+        .where("qty IS NOT NULL")
+        .groupBy("product_id", period.alias(name))
+        .agg(F.count("*").alias("orders"), F.sum("qty").alias("qty"))
+    )
+    return (
+        ordered.join(tables["product_components"], "product_id")
+        .groupBy("part_id", name)
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum(F.col("qty") * F.col("qty_per_unit")).alias("required_qty"),
+        )
+    )
+
+
 def stock_readings(tables: Tables) -> DataFrame:
     """Every reported stock level of a part, from goods receipts and reorder triggers."""
     reorders = tables["stg_reorders"].selectExpr(

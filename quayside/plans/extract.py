@@ -11,8 +11,10 @@ from quayside.catalog import TABLES
 from quayside.catalog.dimensions import MASTER_TABLES
 from quayside.catalog.facts import FACT_EVENTS
 from quayside.catalog.model import StagingTable, Tables
+from quayside.catalog.staging import STG_PAYMENTS
 from quayside.plans import dimensions, marts, staging
-from quayside.runtime import configure
+from quayside.plans.common import RECEIVED_PAYMENTS
+from quayside.runtime import configure, write_aside
 from quayside.sources.extract_files import ExtractFiles
 
 
@@ -20,15 +22,27 @@ class Derived:
     """Staging tables and marts as lazy plans over ``events`` and the tables in ``master_data``.
 
     Staging tables hold their unpacked rows. References are not checked, so an analysis sees every
-    sound event, also one whose customer, order or invoice is unknown.
+    sound event, also one whose customer or order is unknown. Only a payment needs its invoice.
     """
 
     def __init__(self, events: DataFrame, master_data: Tables):
         self._master_data = master_data
         self._plans = {FACT_EVENTS.name: events}
+        self._unpacked: dict[StagingTable, DataFrame] = {}
+
+    def in_one_pass(self, *names: str) -> Derived:
+        """The same tables, with the named staging tables unpacked together now and stored.
+
+        Otherwise each use of a staging table scans the log and parses its events anew.
+        """
+        events, tables = self[FACT_EVENTS.name], [TABLES[name] for name in names]
+        unpacked = write_aside(staging.unpack(events, tables), "table_name")
+        derived = Derived(events, self._master_data)
+        derived._unpacked = self._unpacked | dict.fromkeys(tables, unpacked)
+        return derived
 
     def __contains__(self, name: str) -> bool:
-        return name in TABLES
+        return name in TABLES or name == RECEIVED_PAYMENTS
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._plans:
@@ -36,13 +50,20 @@ class Derived:
         return self._plans[name]
 
     def _plan(self, name: str) -> DataFrame:
+        if name == RECEIVED_PAYMENTS:
+            return staging.rows_of(self._unpacked_for(STG_PAYMENTS), STG_PAYMENTS)
         table = TABLES[name]
         if table in MASTER_TABLES:
             return self._master_data[name]
         if isinstance(table, StagingTable):
-            return staging.unpacked_rows(self[FACT_EVENTS.name], table)
+            return staging.table_rows(self._unpacked_for, table)
         return marts.mart_rows(self, table)
 
+    def _unpacked_for(self, table: StagingTable) -> DataFrame:
+        if table not in self._unpacked:
+            self._unpacked[table] = staging.unpack(self[FACT_EVENTS.name], [table])
+        return self._unpacked[table]
+
 
 class Extract(Derived):
     """All tables of a folder with ``event_log.parquet`` and a ``raw_*.parquet`` per master file."""

@@ -33,7 +33,7 @@ def mart_rows(tables: Tables, table: Table) -> DataFrame:
 def mart_sales_revenue(tables: Tables) -> DataFrame:
     """Each invoice that has an order, with its customer, product and a summary of its payments."""
     payments = (
-        tables["stg_payments"]
+        common.payments_to_match(tables)
         .groupBy("invoice_id")
         .agg(
             F.sum("amount").alias("amount_paid"),

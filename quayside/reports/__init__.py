@@ -11,6 +11,8 @@ REPORTS = {
         sales.revenue_rollup,
         sales.customer_abc_classes,
         sales.approx_active_customers,
+        sales.customer_statements,
+        sales.product_margin,
         segment_customers,
         fulfillment.order_to_cash,
         fulfillment.on_time_in_full,
@@ -19,6 +21,7 @@ REPORTS = {
         procurement.supplier_scorecard,
         procurement.approx_lead_time_percentiles,
         procurement.reorder_follow_up,
+        procurement.review_reorder_points,
         procurement.flag_unusual_purchases,
         logistics.route_performance,
         logistics.freight_cost_by_order,

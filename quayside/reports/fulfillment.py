@@ -22,12 +22,13 @@ def order_to_cash(tables: Tables) -> DataFrame:
     billing = invoices.groupBy("order_id").agg(
         F.min("invoice_timestamp").alias("first_invoice"), F.sum("amount").alias("invoiced")
     )
+    settlements = _settlements(common.payments_to_match(tables), invoices, billing)
     return (
         tables["stg_orders"]
         .join(common.dispatched_by_order(tables), "order_id", "left")
         .join(_first_deliveries(tables), "order_id", "left")
         .join(billing, "order_id", "left")
-        .join(_settlements(tables["stg_payments"], invoices, billing), "order_id", "left")
+        .join(settlements, "order_id", "left")
         .select(
             "order_id",
             "order_date",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.catalog.model import SOURCE_EVENT_ID, Tables
-from quayside.functions.measures import hours_between, period_start, ratio, total
+from quayside.functions.measures import MICROS_PER_HOUR, hours_between, period_start, ratio, total
 from quayside.operators.joins import lookup
 from quayside.operators.ordered import as_of_join, exact_median
+from quayside.plans.common import part_demand
 from quayside.runtime import cut_lineage
 
 # A purchase order answers a reorder trigger if it follows within a week.
@@ -17,6 +18,8 @@ FOLLOW_UP_HOURS = 168
 PRICE_TOLERANCE = 2
 # Quantile estimates are off by at most 1/1000 of a group's rows.
 QUANTILE_ACCURACY = 1000
+# A suggested reorder point covers the demand of this share of all lead times.
+SERVICE_PERCENT = 95
 
 
 def supplier_scorecard(tables: Tables) -> DataFrame:
@@ -71,11 +74,6 @@ def approx_lead_time_percentiles(tables: Tables) -> DataFrame:
 
 def reorder_follow_up(tables: Tables) -> DataFrame:
     """Each reorder trigger with its part's first reorder within a week, and the first receipt."""
-    first_receipts = (
-        tables["stg_po_receipts"]
-        .groupBy("purchase_order_id")
-        .agg(F.min("received_timestamp").alias("first_receipt"))
-    )
     reorders = (
         tables["stg_purchase_orders"]
         .where("is_reorder")
@@ -85,7 +83,7 @@ def reorder_follow_up(tables: Tables) -> DataFrame:
             "event_timestamp AS ordered_at",
             f"{SOURCE_EVENT_ID} AS seq",
         )
-        .join(first_receipts, "purchase_order_id", "left")
+        .join(_first_receipts(tables), "purchase_order_id", "left")
     )
     triggers = tables["stg_reorders"].selectExpr(
         SOURCE_EVENT_ID, "part_id", "event_timestamp AS triggered_at"
@@ -125,3 +123,65 @@ def flag_unusual_purchases(tables: Tables) -> DataFrame:
         f"({far_off}) IS TRUE AS price_outlier",
         "supplier_id IS NOT NULL AND restricted IS TRUE AND approved IS NULL AS unapproved",
     ).where("price_outlier OR unapproved")
+
+
+def review_reorder_points(tables: Tables) -> DataFrame:
+    """Each part's reorder point against the demand that really fell within one lead time.
+
+    ``lead_days`` is the mean positive time from purchase order to first receipt, rounded up. Every
+    stretch of so many days within the log is a window. ``service_level`` is the share of windows
+    whose demand the reorder point covers; ``suggested_reorder_point`` would cover 95% of them.
+    """
+    first_day, last_day = tables["fact_events"].agg(
+        F.to_date(F.min("event_time")), F.to_date(F.max("event_time"))
+    ).first()
+    last = (last_day - first_day).days if first_day else 0
+    points = tables["dim_parts"].select("part_id", "reorder_point")
+    parts = cut_lineage(points.join(_lead_days(tables), "part_id"))
+    demand = part_demand(tables, F.datediff("order_date", F.lit(first_day)), "day")
+
+    # With one row per part and day, the calendar bounds the size of a partition.
+    part = Window.partitionBy("part_id")
+    every_day = parts.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    steps = demand.join(parts, "part_id").selectExpr(
+        "part_id", "stack(2, day, required_qty, day + lead_days, -required_qty) AS (day, step)"
+    )
+    daily_steps = steps.groupBy("part_id", "day").agg(F.sum("step").alias("step"))
+    is_enough = 100 * F.row_number().over(part.orderBy("demand")) >= (
+        SERVICE_PERCENT * F.count("*").over(part)
+    )
+    reviewed = (
+        every_day.join(daily_steps, ["part_id", "day"], "left")
+        .withColumn("demand", F.coalesce(F.sum("step").over(part.orderBy("day")), F.lit(0)))
+        .where("day + 1 >= lead_days")
+        .withColumn("is_enough", is_enough)
+        .groupBy("part_id")
+        .agg(
+            F.count("*").cast("int").alias("windows"),
+            F.expr("avg(IF(demand <= reorder_point, 1, 0)) AS service_level"),
+            F.expr("min(demand) FILTER (WHERE is_enough) AS suggested_reorder_point"),
+        )
+    )
+    return parts.join(reviewed, "part_id", "left").fillna(0, "windows")
+
+
+def _first_receipts(tables: Tables) -> DataFrame:
+    return (
+        tables["stg_po_receipts"]
+        .groupBy("purchase_order_id")
+        .agg(F.min("received_timestamp").alias("first_receipt"))
+    )
+
+
+def _lead_days(tables: Tables) -> DataFrame:
+    micros = "CAST(unix_micros(first_receipt) - unix_micros(event_timestamp) AS decimal(20))"
+    # In whole numbers, so that a mean of exactly n days is not rounded up.
+    rounded_up = f"int((sum(micros) - 1) DIV count(*) DIV {24 * MICROS_PER_HOUR} + 1)"
+    return (
+        tables["stg_purchase_orders"]
+        .join(_first_receipts(tables), "purchase_order_id")
+        .selectExpr("part_id", f"{micros} AS micros")
+        .where("micros > 0")
+        .groupBy("part_id")
+        .agg(F.expr(f"{rounded_up} AS lead_days"))
+    )

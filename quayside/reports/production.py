@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.model import Tables
-from quayside.functions.json_objects import STRICT_JSON, open_object, value_of
+from quayside.functions.json_objects import object_elements, open_object, value_of
 from quayside.functions.kinds import INT
 from quayside.functions.measures import hours_between, or_zero, period_start, ratio, total
 from quayside.functions.sql_text import evaluate_once
@@ -102,21 +102,7 @@ def material_shortages(tables: Tables) -> DataFrame:
 
 def part_demand_from_orders(tables: Tables) -> DataFrame:
     """The weekly quantity and cost of the parts that sales orders call for."""
-    # Orders shrink to one row per product and week before the bill of materials multiplies them.
-    ordered = (
-        tables["stg_orders"]
-        .where("qty IS NOT NULL")
-        .groupBy("product_id", period_start("order_date", "week").alias("week_start"))
-        .agg(F.count("*").alias("orders"), F.sum("qty").alias("qty"))
-    )
-    demand = (
-        ordered.join(tables["product_components"], "product_id")
-        .groupBy("part_id", "week_start")
-        .agg(
-            F.sum("orders").alias("orders"),
-            F.sum(F.col("qty") * F.col("qty_per_unit")).alias("required_qty"),
-        )
-    )
+    demand = common.part_demand(tables, period_start("order_date", "week"), "week_start")
     costs = tables["dim_parts"].select("part_id", "standard_cost")
     return lookup(demand, costs, "part_id").selectExpr(
         *demand.columns, "CAST(required_qty * standard_cost AS decimal(30,2)) AS required_cost"
@@ -124,16 +110,12 @@ def part_demand_from_orders(tables: Tables) -> DataFrame:
 
 
 def _material_needs(tables: Tables) -> DataFrame:
-    """One row per element of a dated requirement list that names a part and a whole quantity."""
-    as_list = F.expr(r"IF(requirements RLIKE r'\A\s*\{', '[' || requirements || ']', requirements)")
+    """One row per object in a dated requirement list that names a part and a whole quantity."""
+    as_list = r"IF(requirements RLIKE r'\A\s*\{', '[' || requirements || ']', requirements)"
     elements = (
         tables["stg_material_requirements"]
         .where("required_by_date IS NOT NULL")
-        .select(
-            "order_id",
-            "required_by_date",
-            F.explode(F.from_json(as_list, "array<string>", STRICT_JSON)).alias("element"),
-        )
+        .selectExpr("order_id", "required_by_date", f"explode({object_elements(as_list)}) element")
     )
     needs = evaluate_once(
         open_object(elements, "element"), part_id=value_of("part_id"), qty=INT.read(value_of("qty"))

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.plans.extract import Extract
 from quayside.reports import fulfillment, logistics, planning, procurement, production, sales
 
+_DISPATCHES = ("stg_shipments", "stg_backorder_fulfillments")
+_FREIGHT = ("stg_loads", "stg_delivery_events")
+_BILLING = ("stg_invoices", "stg_payments")
+_PURCHASES = ("stg_purchase_orders", "stg_po_receipts")
+
 
 def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Unpaid balances per customer and currency, by days overdue."""
@@ -28,24 +33,44 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return sales.approx_active_customers(Extract(spark, folder))
 
 
+def customer_statements(
+    spark: SparkSession,
+    folder: str,
+    start: str = "2024-10-01 12:00:00",
+    end: str = "2025-01-15T18:30:00+02:00",
+) -> DataFrame:
+    """Each account's invoices and payments between two instants, with its running balance."""
+    return sales.customer_statements(Extract(spark, folder).in_one_pass(*_BILLING), start, end)
+
+
+def product_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly margin per product, at the purchase prices in force when each order came in."""
+    tables = Extract(spark, folder).in_one_pass("stg_orders", "stg_purchase_orders")
+    return sales.product_margin(tables)
+
+
 def order_to_cash(spark: SparkSession, folder: str) -> DataFrame:
     """The milestones of each order from intake to full payment."""
-    return fulfillment.order_to_cash(Extract(spark, folder))
+    tables = Extract(spark, folder).in_one_pass("stg_orders", *_DISPATCHES, *_FREIGHT, *_BILLING)
+    return fulfillment.order_to_cash(tables)
 
 
 def on_time_in_full(spark: SparkSession, folder: str) -> DataFrame:
     """The share of orders delivered on time and in full, per customer and month."""
-    return fulfillment.on_time_in_full(Extract(spark, folder))
+    tables = Extract(spark, folder).in_one_pass("stg_orders", *_DISPATCHES, *_FREIGHT)
+    return fulfillment.on_time_in_full(tables)
 
 
 def reconcile_order_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose ordered, dispatched and invoiced quantities disagree."""
-    return fulfillment.reconcile_order_quantities(Extract(spark, folder))
+    tables = Extract(spark, folder).in_one_pass("stg_orders", "stg_invoices", *_DISPATCHES)
+    return fulfillment.reconcile_order_quantities(tables)
 
 
 def backorder_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The open backordered quantity of each product, day by day."""
-    return fulfillment.backorder_backlog_daily(Extract(spark, folder))
+    tables = Extract(spark, folder).in_one_pass("stg_backorders", "stg_backorder_fulfillments")
+    return fulfillment.backorder_backlog_daily(tables)
 
 
 def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +85,14 @@ def approx_lead_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def reorder_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     """Each reorder trigger with the purchase order and receipt that followed."""
-    return procurement.reorder_follow_up(Extract(spark, folder))
+    tables = Extract(spark, folder).in_one_pass("stg_reorders", *_PURCHASES)
+    return procurement.reorder_follow_up(tables)
+
+
+def review_reorder_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Each part's reorder point against the demand that fell within one supplier lead time."""
+    tables = Extract(spark, folder).in_one_pass("stg_orders", *_PURCHASES)
+    return procurement.review_reorder_points(tables)
 
 
 def flag_unusual_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +127,8 @@ def production_adherence(spark: SparkSession, folder: str) -> DataFrame:
 
 def production_job_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The orders, customers and loads that received the output of each job."""
-    return production.production_job_trace(Extract(spark, folder))
+    tables = Extract(spark, folder).in_one_pass("stg_orders", "stg_loads", *_DISPATCHES)
+    return production.production_job_trace(tables)
 
 
 def material_shortages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.catalog.model import Tables
-from quayside.functions.measures import or_zero, period_start, ratio, total
-from quayside.operators.ordered import running_totals
-from quayside.plans.common import log_mark
+from quayside.catalog.model import SOURCE_EVENT_ID, Tables
+from quayside.functions.measures import as_instant, or_zero, period_start, ratio, total
+from quayside.operators.joins import lookup, union_all
+from quayside.operators.ordered import as_of_join, running_totals
+from quayside.plans.common import log_mark, payments_to_match
 
-MONEY = "decimal(22,2)"
+MONEY, COST = "decimal(22,2)", "decimal(36,2)"
 # A customer is in a class while those ranked before it hold less than this percentage of revenue.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 # Sketches of 2**14 hashes count exactly up to that size, and with about 0.8% error beyond.
@@ -129,6 +132,72 @@ def approx_active_customers(tables: Tables) -> DataFrame:
     )
 
 
+def customer_statements(
+    tables: Tables, start: datetime | str | None = None, end: datetime | str | None = None
+) -> DataFrame:
+    """The invoices and payments from ``start`` through ``end``, each with its account's balance.
+
+    An account is a customer and a currency. A payment counts negatively, at ``paid_at`` or else when
+    it was reported. Balances include all entries before the range; a missing bound sets no limit.
+    """
+    account = ["customer_id", "currency"]
+    invoices = tables["stg_invoices"].where("customer_id IS NOT NULL")
+    holders = invoices.select("invoice_id", *account)
+    payments = lookup(payments_to_match(tables), holders, "invoice_id", "inner")
+    shared = [SOURCE_EVENT_ID, *account, "invoice_id"]
+    entries = (
+        invoices.selectExpr(*shared, "'invoice' entry_type", "invoice_timestamp entry_time", "amount")
+        .union(
+            payments.selectExpr(*shared, "'payment'", "ifnull(paid_at, event_timestamp)", "-amount")
+        )
+        .where("amount IS NOT NULL")
+    )
+    if end is not None:
+        entries = entries.where(F.col("entry_time") <= as_instant(end))
+    balanced = running_totals(entries, account, ["entry_time", SOURCE_EVENT_ID], ["amount"])
+    if start is not None:
+        balanced = balanced.where(F.col("entry_time") >= as_instant(start))
+    return balanced.select(*entries.columns, F.col("running_amount").cast(MONEY).alias("balance"))
+
+
+def product_margin(tables: Tables) -> DataFrame:
+    """Revenue less the cost of parts, per product and month of order.
+
+    A part costs what its latest purchase order up to the sales order did, or else its standard
+    cost. Only orders with a quantity, a value and a price for every part are costed.
+    """
+    orders = tables["stg_orders"].where("product_id IS NOT NULL")
+    cost = F.col("qty") * F.col("unit_cost")
+    is_costed = cost.isNotNull() & F.col("line_total").isNotNull()
+    return (
+        lookup(orders, _unit_costs(tables, orders), ["product_id", "order_date"])
+        .groupBy("product_id", period_start("order_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(is_costed).alias("costed_orders"),
+            _money(F.when(is_costed, F.col("line_total"))).alias("revenue"),
+            total(F.when(is_costed, cost)).cast(COST).alias("material_cost"),
+        )
+        .withColumn("margin", (F.col("revenue") - F.col("material_cost")).cast(COST))
+        .withColumn("margin_rate", ratio("margin", "revenue"))
+    )
+
+
+def _unit_costs(tables: Tables, orders: DataFrame) -> DataFrame:
+    """What one unit of a product cost at each instant when it was ordered; null if unknown."""
+    prices = tables["stg_purchase_orders"].where("unit_cost IS NOT NULL")
+    rank = ["event_timestamp", SOURCE_EVENT_ID]
+    standard = tables["dim_parts"].select("part_id", "standard_cost")
+    components = lookup(tables["product_components"], standard, "part_id")
+    needs = orders.select("product_id", "order_date").distinct().join(components, "product_id")
+    priced = as_of_join(
+        needs, F.col("order_date"), prices.select("part_id", "unit_cost", *rank), rank, "part_id"
+    )
+    price = F.coalesce("unit_cost", "standard_cost")
+    cost = F.when(F.count(price) == F.count("*"), F.sum(F.col("qty_per_unit") * price))
+    return priced.groupBy("product_id", "order_date").agg(cost.alias("unit_cost"))
+
+
 def _money(amount: Column | str) -> Column:
     return total(amount).cast(MONEY)
 

@@ -38,6 +38,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,8 +49,10 @@ def messy_extract(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session", params=["sample", "messy"])
-def extract_folder(request, data_dir, messy_extract) -> str:
-    return messy_extract if request.param == "messy" else str(data_dir / "sf0.01")
+def extract_folder(request) -> str:
+    if request.param == "messy":
+        return request.getfixturevalue("messy_extract")
+    return str(request.getfixturevalue("data_dir") / "sf0.01")
 
 
 @pytest.fixture

@@ -73,6 +73,50 @@ def payment(of_invoice: int, amount: float, at: datetime | str = NOON, **payload
     return event("PaymentReceived", at, invoice_id=uid(of_invoice), amount=amount, **payload)
 
 
+def shipment(of_order: int, qty: int | None, at: datetime = NOON, **payload) -> Event:
+    return event("ShipmentCreated", at, order_id=uid(of_order), qty=qty, **payload)
+
+
+def backorder(of_order: int, at: datetime = NOON, **payload) -> Event:
+    return event("BackorderCreated", at, order_id=uid(of_order), **payload)
+
+
+def fulfilment(of_order: int, qty: int | None, at: datetime = NOON, **payload) -> Event:
+    return event("BackorderFulfilled", at, order_id=uid(of_order), qty_shipped=qty, **payload)
+
+
+def load(number: int, *orders: int, **payload) -> Event:
+    """A load that names its first order in ``order_id`` and the others in ``order_ids``."""
+    first, *others = [uid(own) for own in orders] or [None]
+    return event("LoadCreated", load_id=uid(number), order_id=first, order_ids=others, **payload)
+
+
+def stop(number: int, of_load: int, kind: str, at: datetime | str = NOON, **payload) -> Event:
+    ids = {"event_id": uid(number), "load_id": uid(of_load)}
+    return event("DeliveryEvent", at, **ids, event_type=kind, actual_datetime=str(at), **payload)
+
+
+def purchase(number: int, at: datetime = NOON, part_id: str = "P", **payload) -> Event:
+    return event("PurchaseOrderCreated", at, purchase_order_id=uid(number), part_id=part_id, **payload)
+
+
+def receipt(of_purchase: int, at: datetime = NOON, **payload) -> Event:
+    required = {"purchase_order_id": uid(of_purchase), "part_id": "P", "supplier_id": "S"}
+    required |= {"qty_ordered": 0, "qty_received": 0, "new_qty_on_hand": 0}
+    return event("PurchaseOrderReceived", at, **required | payload)
+
+
+def trigger(at: datetime | str, level: int = 0, part: str = "P") -> Event:
+    position = {"qty_on_hand": level, "reorder_point": 0, "net_position": 0, "order_qty": 0}
+    return event("ReorderTriggered", at, part_id=part, **position)
+
+
+def records(**columns: Sequence) -> list[dict]:
+    """Master records numbered from 1, given column by column. A string gives one letter each."""
+    rows = enumerate(zip(*columns.values(), strict=True), start=1)
+    return [{"record_no": number, **dict(zip(columns, row))} for number, row in rows]
+
+
 def log_rows(events: Iterable[Event], first_id: int = 1) -> list[dict]:
     """Events as rows of the log, numbered in the given order."""
     return [

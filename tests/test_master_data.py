@@ -96,3 +96,18 @@ def test_a_broken_file_leaves_the_dimension_as_it_was(load, warehouse, tmp_path,
     with pytest.raises((PySparkException, Py4JJavaError, ValueError)):
         load("dim_products")
     assert values(warehouse["dim_products"], "product_id") == ["D-1"]
+
+
+def test_facilities_differ_by_case_and_space_and_have_a_longer_name(load):
+    facilities = [
+        {"facility_id": "F", "city": "x" * 101},
+        {"facility_id": "F", "facility_name": "x" * 255, "city": ""},
+        {"facility_id": "F", "city": "later"},
+        {"facility_id": "f"},
+        {"facility_id": "F ", "facility_name": "x" * 256},
+    ]
+    loaded = load("dim_facilities", facilities=facilities)
+    assert rows(loaded, "facility_id", "length(facility_name)", "city") == [
+        ("F", 255, ""),
+        ("f", None, None),
+    ]

@@ -4,16 +4,19 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.catalog import STAGING
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, sieve
 from quayside.plans import staging
 from quayside.plans.extract import Extract
 from quayside.plans.marts import DEFINITIONS
+from quayside.reports import queries as reports
 from quayside.runtime import Scratch, new_shared_path, shared_folder
 from quayside.sources.files import Files
 from quayside.sources.master_files import MasterFiles
-from tests.support import final_plan, settings
+from tests.made_up import log_rows, order, write_extract
+from tests.support import final_plan, settings, values
 
 # Thresholds at which a few thousand rows behave like terabytes.
 AS_IF_LARGE = {
@@ -68,6 +71,24 @@ def test_a_key_with_a_third_of_all_rows_is_split_among_tasks(spark, how):
         assert "skew=true" in final_plan(lookup(facts, details, "key", how))
 
 
+@pytest.mark.parametrize("number", ["id", "xxhash64(id)"])
+def test_a_sieve_lets_hardly_more_than_the_wanted_rows_through(spark, number):
+    events, wanted = spark.range(-50_000, 50_000), spark.range(-50_000, 50_000, 11)
+    with settings(spark, AS_IF_LARGE):
+        passed = sieve(events, wanted, F.expr(number))
+        assert "BroadcastHashJoin" in final_plan(passed)
+    assert set(values(wanted, "id")) <= set(values(passed, "id"))
+    assert passed.count() < 1.01 * wanted.count()
+
+
+def test_a_report_over_seven_tables_reads_the_log_in_one_pass(spark, tmp_path, monkeypatch):
+    unpack, passes = staging.unpack, []
+    monkeypatch.setattr(staging, "unpack", lambda *given: passes.append(given) or unpack(*given))
+    report = reports.order_to_cash(spark, write_extract(tmp_path, event_log=log_rows([order(1)])))
+    assert len(passes) == report.count() == 1
+    assert not any("event_log" in file for file in report.inputFiles())
+
+
 def test_scratch_space_lies_in_the_named_folder_and_is_cleared(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert new_shared_path(spark, "test").startswith(named)

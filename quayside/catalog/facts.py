@@ -61,12 +61,14 @@ ROUTED_EVENTS = Table(
     fields=(*FACT_EVENTS.fields, Field("destination", text(100), required=True)),
 )
 
-# What the revenue stream needs to know of every order that it has seen.
+# What the revenue stream needs to know of each invoiced order, filed under its invoices' months.
 LIVE_ORDERS = Table(
     name="live_orders",
-    key=("order_id",),
+    key=("order_id", "invoice_month"),
+    layout=by_month_of("invoice_month"),
     fields=(
         Field("order_id", UUID),
+        Field("invoice_month", DATE),
         Field("order_date", TIMESTAMP),
         Field("unit_price", decimal(10)),
     ),
@@ -97,22 +99,26 @@ LIVE_DAILY_DEMAND = Table(
     ),
 )
 
+# The levels of all parts, known or not. They are rated against the dimension when they are read.
 LIVE_STOCK_LEVELS = Table(
     name="live_stock_levels",
     key=("part_id",),
+    layout=Layout("stored_bucket", "string(pmod(hash(part_id), 32))"),
     fields=(
         Field("part_id", text(50)),
         Field("qty_on_hand", INT),
         Field("reported_at", TIMESTAMP),
         Field("readings", BIGINT),
-        Field("status", text(50)),
     ),
 )
 
+# Loads in transit have a folder of their own, since every batch must see whether they are overdue.
+IN_TRANSIT = "in_transit"
+_FIRST_STOP_MONTH = by_month_of("least(picked_up_at, delivered_at)").value
 LIVE_LOAD_TRANSIT = Table(
     name="live_load_transit",
     key=("load_id",),
-    layout=by_month_of("least(picked_up_at, delivered_at)"),
+    layout=Layout("stored_under", f"IF(status = '{IN_TRANSIT}', status, {_FIRST_STOP_MONTH})"),
     fields=(
         Field("load_id", UUID),
         Field("picked_up_at", TIMESTAMP),

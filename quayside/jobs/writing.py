@@ -48,20 +48,25 @@ def merge_into(
     table: Table,
     changes: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
+    folders: DataFrame | None = None,
 ) -> None:
     """Replace stored rows by ``combine(stored, changes)``, in the partitions concerned only.
 
-    These are the partitions that hold a changed key or that a changed row belongs in. Of the
-    others, only the key is read. ``changes`` are read several times and should have been stored.
+    These are the partitions that hold a changed key or that a changed row belongs in. A caller
+    that knows their layout values gives them as the one column of ``folders``, and then no other
+    partition is opened. Otherwise the keys of all are read to find them. ``changes`` are read
+    several times and should have been stored.
     """
     stored = update.base
     if not stored.holds_any([table]):
         update.replace(table, combine(stored[table.name], changes))
         return
-    located = (f"struct({', '.join(table.key)}) AS key", f"string({table.layout.value}) AS folder")
-    wanted = changes.selectExpr(*located).distinct()
-    held = stored[table.name].selectExpr(*located).join(wanted, "key", "left_semi")
-    touched = [row.folder for row in held.union(wanted).select("folder").distinct().collect()]
+    if folders is None:
+        located = (f"struct({', '.join(table.key)}) AS key", f"string({table.layout.value}) folder")
+        wanted = changes.selectExpr(*located).distinct()
+        held = stored[table.name].selectExpr(*located).join(wanted, "key", "left_semi")
+        folders = held.union(wanted).select("folder")
+    touched = [value for (value,) in folders.distinct().collect()]
     if touched:
         merged = combine(stored.partitions(table.name, touched), changes)
         update.replace_partitions(table, touched, merged)

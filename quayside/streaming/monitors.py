@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.catalog.facts import LIVE_DAILY_DEMAND, LIVE_LOAD_TRANSIT, LIVE_STOCK_LEVELS
-from quayside.catalog.model import SOURCE_EVENT_ID
+from quayside.catalog.facts import (
+    IN_TRANSIT,
+    LIVE_DAILY_DEMAND,
+    LIVE_LOAD_TRANSIT,
+    LIVE_STOCK_LEVELS,
+)
+from quayside.catalog.model import SOURCE_EVENT_ID, Table, Tables, by_month_of
 from quayside.catalog.staging import (
     DELIVERY,
     PICKUP,
@@ -17,7 +25,7 @@ from quayside.catalog.staging import (
     STG_REORDERS,
 )
 from quayside.functions.measures import hours_between, total
-from quayside.jobs.marts import merge_into
+from quayside.jobs.writing import merge_into
 from quayside.operators.joins import union_all
 from quayside.operators.merge import upsert
 from quayside.plans import common
@@ -52,8 +60,7 @@ def stream_daily_demand(
         return union_all(parts).groupBy(*LIVE_DAILY_DEMAND.key).agg(*sums)
 
     def add(update: Update, batch: DataFrame) -> None:
-        with Scratch(update.spark) as scratch:
-            merge_into(update, LIVE_DAILY_DEMAND, scratch.table(summed(batch)), summed)
+        _merge_in_place(update, summed(batch), LIVE_DAILY_DEMAND, summed)
 
     return start_stream(warehouse, "daily_demand", new_orders, add, every, "update")
 
@@ -61,7 +68,7 @@ def stream_daily_demand(
 def stream_stock_levels(
     warehouse: Warehouse, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``live_stock_levels``: each known part's latest level, and whether it is running low.
+    """Keep ``live_stock_levels``: each part's latest level, for :func:`rated_stock_levels`.
 
     Events may come in any order; a late reading never replaces a newer one.
     """
@@ -72,20 +79,20 @@ def stream_stock_levels(
         .agg(common.latest_reading().alias("latest"), F.count("*").alias("readings"))
         .select("part_id", "latest.*", "readings")
     )
+    table = LIVE_STOCK_LEVELS
+    store = partial(_merge_in_place, table=table, combine=partial(upsert, key=table.key))
+    return start_stream(warehouse, "stock_levels", levels, store, every, "update")
+
+
+def rated_stock_levels(tables: Tables) -> DataFrame:
+    """The live level of each known part, with its ``status`` by the thresholds it has now."""
     status = (
         F.when(F.col("qty_on_hand") < F.col("safety_stock"), "critical")
         .when(F.col("qty_on_hand") <= F.col("reorder_point"), "reorder")
         .otherwise("ok")
     )
-
-    def store(update: Update, changed: DataFrame) -> None:
-        table, stored = LIVE_STOCK_LEVELS, update.base
-        with Scratch(update.spark) as scratch:
-            rated = scratch.table(changed).join(stored["dim_parts"], "part_id")
-            merged = upsert(stored[table.name], rated.withColumn("status", status), table.key)
-            update.replace(table, merged)
-
-    return start_stream(warehouse, "stock_levels", levels, store, every, "update")
+    known = tables[LIVE_STOCK_LEVELS.name].join(tables["dim_parts"], "part_id")
+    return known.select(*LIVE_STOCK_LEVELS.columns, status.alias("status"))
 
 
 def stream_load_transit(
@@ -102,26 +109,46 @@ def stream_load_transit(
         f"IF(event_type = '{PICKUP}', actual_datetime, NULL) AS picked_up_at",
         f"IF(event_type = '{DELIVERY}', actual_datetime, NULL) AS delivered_at",
     )
-    # A query may hold one aggregation only, so the clock shares it, as the row without a stop id.
+    # A query may hold one aggregation only. The clock shares it, as the row without a stop id, and
+    # so do the months of each load's stops, which are the folders where the load may be stored.
     ticks = events.selectExpr("event_time AS tick")
-    states = first_arrivals(union_all([stops, ticks]), "stop_id", F.max("tick").alias("clock"))
+    month = by_month_of("coalesce(picked_up_at, delivered_at)").value
+    visits = stops.selectExpr("load_id || ' load' AS stop_id", f"{month} AS month").dropna()
+    states = first_arrivals(
+        union_all([stops, ticks, visits]),
+        "stop_id",
+        F.max("tick").alias("clock"),
+        F.collect_set("month").alias("months"),
+    )
     return start_stream(warehouse, "load_transit", states, _advance_loads, every, "update")
 
 
+def _merge_in_place(
+    update: Update,
+    changes: DataFrame,
+    table: Table,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Merge into a table whose key decides a row's folder, opening only the folders that change."""
+    with Scratch(update.spark) as scratch:
+        changes = scratch.table(changes)
+        merge_into(update, table, changes, combine, changes.selectExpr(table.layout.value))
+
+
 def _advance_loads(update: Update, batch: DataFrame) -> None:
     times = ("picked_up_at", "delivered_at")
     with Scratch(update.spark) as scratch:
         batch = scratch.table(batch)
         now = F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.max("clock"))).first()[0]))
         stops = batch.where("is_new AND load_id IS NOT NULL").dropna(how="all", subset=times)
-        under_way = update.base[LIVE_LOAD_TRANSIT.name].where("status = 'in_transit'")
+        under_way = update.base.partitions(LIVE_LOAD_TRANSIT.name, [IN_TRANSIT])
         fallen_due = under_way.where(_is_overdue(now))
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
             status = (
                 F.when(F.col("delivered_at").isNotNull(), "delivered")
                 .when(_is_overdue(now), "overdue")
-                .otherwise("in_transit")
+                .otherwise(IN_TRANSIT)
             )
             return (
                 union_all([stored, changes])
@@ -131,7 +158,8 @@ def _advance_loads(update: Update, batch: DataFrame) -> None:
             )
 
         changes = union_all([stops, fallen_due]).select("load_id", *times)
-        merge_into(update, LIVE_LOAD_TRANSIT, changes, combine)
+        folders = batch.select(F.explode(F.array_append("months", IN_TRANSIT)))
+        merge_into(update, LIVE_LOAD_TRANSIT, changes, combine, folders)
 
 
 def _is_overdue(now: Column) -> Column:

@@ -1,8 +1,9 @@
 """Keeping the revenue mart current from the event stream.
 
 Orders, invoices and payments may arrive any time apart and in any order, so a watermarked join
-would lose matches. Instead the state store holds each invoice with the running summary of its
-payments. A batch rebuilds just the mart rows that it touches, as the full refresh defines them.
+would lose matches. Instead the state store holds each order, and each invoice with the running
+summary of its payments. A batch rebuilds just the mart rows that it touches, as the full refresh
+defines them, and opens only the months of those invoices.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from quayside.catalog.facts import LIVE_ORDERS, LIVE_WAITING_INVOICES
 from quayside.catalog.marts import MART_SALES_REVENUE
 from quayside.catalog.model import SOURCE_EVENT_ID, Tables
 from quayside.catalog.staging import STG_INVOICES, STG_ORDERS, STG_PAYMENTS
+from quayside.functions.measures import period_start
 from quayside.jobs.writing import merge_into
 from quayside.operators.conform import REASON, accepted, apply_defaults, rejected
-from quayside.operators.joins import lookup, union_all
+from quayside.operators.joins import lookup, sieve, union_all
 from quayside.operators.merge import upsert
 from quayside.plans import marts
 from quayside.plans.staging import sound_rows
@@ -28,6 +30,8 @@ from quayside.runtime import Scratch, concurrently
 from quayside.sources.warehouse import Update, Warehouse
 from quayside.streaming.runner import first_arrivals, start_stream
 
+_ORDER = ("order_id", "order_date", "unit_price")
+
 
 def stream_sales_revenue(
     warehouse: Warehouse, events: DataFrame, every: str | None = None
@@ -35,14 +39,16 @@ def stream_sales_revenue(
     """Insert an invoice once it and its order have arrived, and update it with each payment."""
     # A query may hold one aggregation only, so orders and invoices share it under distinct keys.
     orders = sound_rows(events, STG_ORDERS).selectExpr(
-        "order_id || ' order' AS subject", SOURCE_EVENT_ID, *LIVE_ORDERS.columns
+        "order_id || ' order' AS subject", SOURCE_EVENT_ID, *_ORDER
     )
     invoices = sound_rows(events, STG_INVOICES).selectExpr("invoice_id AS subject", "*")
     payments = sound_rows(events, STG_PAYMENTS).selectExpr(
         "invoice_id AS subject", "struct(amount, paid_at, on_time) AS payment"
     )
+    # An invoice calls its order up from the state, however long ago that came.
+    calls = invoices.selectExpr("order_id || ' order' AS subject").dropna()
     states = first_arrivals(
-        union_all([orders, invoices, payments]),
+        union_all([orders, invoices, payments, calls]),
         "subject",
         F.sum("payment.amount").alias("amount_paid"),
         F.max("payment.paid_at").alias("paid_at"),
@@ -55,19 +61,25 @@ def _apply_batch(update: Update, states: DataFrame) -> None:
     stored = update.base
     with Scratch(update.spark) as scratch:
         states = scratch.table(states)
-        new_orders = apply_defaults(states.where("order_date IS NOT NULL AND is_new"), LIVE_ORDERS)
         touched = apply_defaults(states.where("invoice_id IS NOT NULL"), LIVE_WAITING_INVOICES)
         invoices = upsert(stored[LIVE_WAITING_INVOICES.name], touched, ["invoice_id"])
-        all_orders = stored[LIVE_ORDERS.name].union(new_orders)
-        orders = scratch.table(
-            all_orders.join(invoices.select("order_id").distinct(), "order_id", "left_semi")
-        )
+        month = period_start("invoice_timestamp", "month").alias("invoice_month")
+        months = touched.select(month).selectExpr(LIVE_ORDERS.layout.value).distinct().collect()
+        filed = stored.partitions(LIVE_ORDERS.name, [value for (value,) in months])
+        at_hand = union_all([states.where("order_date IS NOT NULL"), filed]).select(*_ORDER)
+        wanted = invoices.select("order_id").distinct()
+        likely = sieve(at_hand, wanted, F.xxhash64("order_id"))
+        orders = scratch.table(likely.join(wanted, "order_id").distinct())
+
         fresh = scratch.table(_mart_rows(invoices, orders, stored))
+        folders = fresh.selectExpr(MART_SALES_REVENUE.layout.value)
+        invoiced = invoices.select("order_id", month).distinct().join(orders, "order_id")
+        to_file = invoiced.join(filed, list(LIVE_ORDERS.key), "left_anti")
         still_waiting = lookup(invoices, orders, "order_id", "left_anti")
         writes = [
-            partial(merge_into, update, MART_SALES_REVENUE, fresh, _merged),
+            partial(merge_into, update, MART_SALES_REVENUE, fresh, _merged, folders),
             partial(_keep_rejects, update, fresh),
-            partial(update.append, LIVE_ORDERS, new_orders),
+            partial(update.append, LIVE_ORDERS, to_file),
             partial(update.replace, LIVE_WAITING_INVOICES, still_waiting),
         ]
         concurrently(update.spark, writes)

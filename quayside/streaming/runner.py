@@ -23,13 +23,19 @@ STATE_SETTINGS = {
 }
 
 
-def read_log_stream(spark: SparkSession, path: str) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The events of Parquet files as they appear under ``path``.
 
     To follow a warehouse's own log, pass ``warehouse.published_files(FACT_EVENTS)``. A batch takes
     all files that are new, so batches keep the order of event ids if the files appear in it.
+
+    ``bytes_per_batch`` works off a backlog in several batches, oldest files first and all in the
+    end. Files that one job wrote at once have no order among them, so of two differing copies of an
+    event within such a delivery, either may then count as the first.
     """
     reader = configure(spark).readStream.schema(FACT_EVENTS.ddl).options(**ANY_FILE_AGE)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
@@ -76,7 +82,8 @@ def start_stream(
 def first_arrivals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """In update mode, each key's row of the lowest event id, with ``is_new`` in its first batch.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies that share a batch.
+    ``dropDuplicates`` would keep an arbitrary one of the copies that share a batch. A row without
+    an event id changes no first row, but makes its key's state appear in the batch.
     """
     others = [name for name in rows.columns if name != key]
     return (

@@ -9,8 +9,9 @@ from quayside.catalog.dimensions import DIM_PARTS
 from quayside.catalog.facts import FACT_EVENTS
 from quayside.streaming import LOG_STREAMS
 from quayside.streaming.loading import stream_ingest
+from quayside.streaming.monitors import rated_stock_levels
 from quayside.streaming.runner import read_log_stream
-from tests.made_up import event, invoice, line, order, payment, uid
+from tests.made_up import event, invoice, line, order, payment, stop, trigger, uid
 from tests.support import append_events, rows, store, values
 
 
@@ -37,13 +38,7 @@ def forget_last_commit(tmp_path, name):
 
 
 def reading(at, level, part="P-1"):
-    position = {"qty_on_hand": level, "reorder_point": 0, "net_position": 0, "order_qty": 0}
-    return event("ReorderTriggered", at, part_id=part, **position)
-
-
-def stop(number, load, kind, at):
-    ids = {"event_id": uid(number), "load_id": uid(load)}
-    return event("DeliveryEvent", at, **ids, event_type=kind, actual_datetime=at)
+    return trigger(at, level, part)
 
 
 def test_each_order_counts_once_on_its_own_day(feed, warehouse, tmp_path):
@@ -70,9 +65,13 @@ def test_a_late_reading_never_replaces_a_newer_one(feed, warehouse):
     feed("stock_levels", reading("2024-02-01", 10), reading("2024-02-01", 1, "unknown"))
     feed("stock_levels", reading("2024-01-01", 1))
     columns = ("qty_on_hand", "readings", "status")
-    assert rows(warehouse["live_stock_levels"], *columns) == [(10, 2, "reorder")]
+    assert rows(rated_stock_levels(warehouse.snapshot()), *columns) == [(10, 2, "reorder")]
     feed("stock_levels", reading("2024-02-01", 4))
-    assert rows(warehouse["live_stock_levels"], *columns) == [(4, 3, "critical")]
+    assert rows(rated_stock_levels(warehouse.snapshot()), *columns) == [(4, 3, "critical")]
+
+    store(warehouse, DIM_PARTS, [{"part_id": "P-1"}, {"part_id": "unknown", "safety_stock": 10}])
+    rated = rated_stock_levels(warehouse.snapshot())
+    assert rows(rated, "part_id", "status") == [("P-1", "ok"), ("unknown", "critical")]
 
 
 def test_a_load_falls_overdue_as_the_log_moves_on(feed, warehouse):
@@ -123,3 +122,32 @@ def test_daily_files_may_land_in_any_order(warehouse, tmp_path):
         (51, "5 0"),
         (52, "2 11"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("daily_demand", "live_daily_demand"),
+        ("sales_revenue", "mart_sales_revenue"),
+        ("load_transit", "live_load_transit"),
+    ],
+)
+def test_a_batch_for_one_month_opens_no_other(feed, warehouse, tmp_path, name, table):
+    def month(number, day):
+        return order(number, day), invoice(number, 1, day), stop(number, number, "Delivery", day)
+
+    feed(name, *month(1, "2024-01-15"))
+    january = list(tmp_path.rglob("*=2024-01/*.parquet"))
+    for file in january:
+        file.write_text("deliberately corrupted for this test")
+    feed(name, *month(2, "2024-02-15"))
+    assert january and warehouse.snapshot().partitions(table, ["2024-02"]).count() == 1
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, warehouse):
+    for number in range(3):
+        append_events(warehouse, [order(number % 2, qty=10**number)], first_id=number)
+    events = read_log_stream(spark, warehouse.published_files(FACT_EVENTS), bytes_per_batch=1)
+    LOG_STREAMS["daily_demand"](warehouse, events).awaitTermination()
+    assert warehouse.snapshot().notes["stream:daily_demand"]["batch"] >= 2
+    assert rows(warehouse["live_daily_demand"], "orders", "total_qty") == [(2, 11)]

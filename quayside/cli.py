@@ -16,12 +16,14 @@ from quayside.jobs import adhoc, bootstrap, daily, ingest, marts, publish, stagi
 from quayside.models import PREDICTORS
 from quayside.plans.marts import DEFINITIONS
 from quayside.reports import REPORTS
+from quayside.reports.sales import customer_statements
 from quayside.runtime import start_session
 from quayside.sources.database import Database
 from quayside.sources.master_files import MasterFiles
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import LOG_STREAMS
 from quayside.streaming.loading import stream_ingest
+from quayside.streaming.monitors import rated_stock_levels
 from quayside.streaming.runner import read_log_stream
 
 PASSWORD_VARIABLE = "QUAYSIDE_DATABASE_PASSWORD"
@@ -67,6 +69,11 @@ def _load_master_data(warehouse: Warehouse, args: Arguments) -> None:
     bootstrap.load_master_data(warehouse, MasterFiles(warehouse.spark, args.master_data))
 
 
+def _add_master_data(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Add new master records, and stage the events that were waiting for them."""
+    return bootstrap.load_late_master_data(warehouse, args.master_data)
+
+
 def _check_landing(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Account for every landed line without ingesting any."""
     return ingest.read_event_lines(warehouse, args.landing)
@@ -80,6 +87,11 @@ def _ingest(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
     return None
 
 
+def _backfill(warehouse: Warehouse, args: Arguments) -> None:
+    """Append the events of exactly the given files to the log."""
+    ingest.ingest_files(warehouse, args.files, args.after)
+
+
 def _recover_late(warehouse: Warehouse, args: Arguments) -> None:
     """Append the lines that ingest dropped as late although they were new."""
     ingest.recover_late_lines(warehouse, args.landing, args.since)
@@ -92,12 +104,13 @@ def _stage(warehouse: Warehouse, args: Arguments) -> None:
 
 def _refresh(warehouse: Warehouse, args: Arguments) -> None:
     """Rebuild the nine marts, or the given marts and fact tables."""
-    marts.refresh_marts(warehouse, [TABLES[name] for name in args.table] or MARTS)
+    chosen = [TABLES[name] for name in args.table] or MARTS
+    marts.refresh_marts(warehouse, chosen, record_changes=args.record_changes)
 
 
 def _daily(warehouse: Warehouse, args: Arguments) -> None:
     """Ingest, stage and refresh."""
-    daily.daily_run(warehouse, args.landing, args.strict)
+    daily.daily_run(warehouse, args.landing, args.strict, args.record_changes)
 
 
 def _publish(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -119,6 +132,16 @@ def _report(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return REPORTS[args.name](warehouse.snapshot())
 
 
+def _statements(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """List the customers' invoices and payments between two instants, with their balances."""
+    return customer_statements(warehouse.snapshot(), args.start, args.end)
+
+
+def _stock(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Rate the live stock levels against the parts' current thresholds."""
+    return rated_stock_levels(warehouse.snapshot())
+
+
 def _predict(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Train a model on the events before a day and apply it to the later ones."""
     return PREDICTORS[args.name](warehouse.snapshot(), args.cutoff)
@@ -131,7 +154,8 @@ def _watch(warehouse: Warehouse, args: Arguments) -> None:
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Keep tables current by following the log."""
-    events = read_log_stream(warehouse.spark, args.log or warehouse.published_files(FACT_EVENTS))
+    path = args.log or warehouse.published_files(FACT_EVENTS)
+    events = read_log_stream(warehouse.spark, path, args.batch_bytes)
     LOG_STREAMS[args.name](warehouse, events, args.every).awaitTermination()
 
 
@@ -167,8 +191,11 @@ def _parser() -> argparse.ArgumentParser:
         "--url": {"required": True, "help": "the JDBC URL"},
         "--user": {"help": f"the database user; the password is read from {PASSWORD_VARIABLE}"},
         "--param": {**pairs, "help": "the value of a :NAME marker"},
-        "--start": {"help": "the day that :start stands for"},
-        "--end": {"help": "the day that :end stands for; today if not given"},
+        "--start": {"help": "the first day or instant; :start in SQL"},
+        "--end": {"help": "the last day or instant; :end in SQL, where it defaults to today"},
+        "--after": {"help": "take only events timed after this instant"},
+        "--record-changes": {"action": "store_true", "help": "append changed rows to mart_changes"},
+        "--batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
         "--cutoff": {"required": True, "type": date.fromisoformat, "help": "the first unseen day"},
         "--every": {"help": "keep running at an interval such as '5 minutes'"},
         "--keep": {"type": int, "default": 30, "help": "how many earlier versions stay readable"},
@@ -189,18 +216,22 @@ def _parser() -> argparse.ArgumentParser:
     command(_create_tables, "--log")
     command(_bootstrap, "--master-data", "--landing", *result)
     command(_load_master_data, "--master-data")
+    command(_add_master_data, "--master-data", *result)
     command(_check_landing, "--landing", *result)
     command(_ingest, "--landing", "--dry-run", *result)
+    command(_backfill, "--after").add_argument("files", nargs="+")
     command(_recover_late, "--landing", "--since")
     command(_stage, "--strict", "--retry-all")
-    command(_refresh, "--table")
-    command(_daily, "--landing", "--strict")
+    command(_refresh, "--table", "--record-changes")
+    command(_daily, "--landing", "--strict", "--record-changes")
     command(_publish, "--url", "--user", *result)
     command(_query, "--param", "--start", "--end", *result).add_argument("sql")
     command(_report, *result).add_argument("name", choices=REPORTS)
+    command(_statements, "--start", "--end", *result)
+    command(_stock, *result)
     command(_predict, "--cutoff", *result).add_argument("name", choices=PREDICTORS)
     command(_watch, "--landing", "--every")
-    command(_stream, "--log", "--every").add_argument("name", choices=LOG_STREAMS)
+    command(_stream, "--log", "--every", "--batch-bytes").add_argument("name", choices=LOG_STREAMS)
     command(_status, "--staging", *result)
     command(_compact, "--keep")
     return parser

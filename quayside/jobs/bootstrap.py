@@ -8,17 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.catalog.audit import EVENT_ORIGINS, SKIPPED_LINES, rejects_of
-from quayside.catalog.dimensions import DIMENSIONS, MASTER_TABLES
+from quayside.catalog.audit import EVENT_ORIGINS, QUARANTINE_WAITING, SKIPPED_LINES, rejects_of
+from quayside.catalog.dimensions import APPROVED_SUPPLIERS, DIM_PARTS, DIMENSIONS, MASTER_TABLES
 from quayside.catalog.facts import FACT_EVENTS
-from quayside.catalog.model import Table, Tables
+from quayside.catalog.model import SOURCE_EVENT_ID, Table, Tables
+from quayside.catalog.staging import STAGING
 from quayside.jobs.ingest import append_history
+from quayside.jobs.staging import load_staging
 from quayside.jobs.tables import create_tables
 from quayside.jobs.writing import replace_keeping_rejects
 from quayside.operators.joins import union_all
 from quayside.operators.summaries import named_rows
 from quayside.plans import dimensions
-from quayside.runtime import concurrently
+from quayside.runtime import Scratch, concurrently
 from quayside.sources.landing import HISTORY_FILE
 from quayside.sources.master_files import MasterFiles
 from quayside.sources.warehouse import Update, Warehouse
@@ -49,6 +51,37 @@ def load_master_data(
         concurrently(update.spark, [partial(_replace, update, sources, table) for table in tables])
 
 
+def load_late_master_data(warehouse: Warehouse, master_folder: str) -> DataFrame:
+    """Add the master records whose id is not stored yet, and stage what was waiting for them.
+
+    Stored rows never change. Returns the staging rows that had been waiting: ``source_event_id``,
+    ``table_name`` and the ``earlier_outcome``.
+    """
+    master_data = dimensions.MasterData(MasterFiles(warehouse.spark, master_folder))
+    with warehouse.update() as update:
+        given = [table for table in MASTER_TABLES if table.name in master_data]
+        concurrently(update.spark, [partial(_add_new, update, master_data, own) for own in given])
+    before = warehouse.snapshot()
+    load_staging(warehouse)
+    after = warehouse.snapshot()
+    added = union_all(
+        after.added_since(table.name, before.version).select(SOURCE_EVENT_ID) for table in STAGING
+    )
+    waited = before[QUARANTINE_WAITING.name].selectExpr(
+        f"event_id AS {SOURCE_EVENT_ID}", "table_name", "outcome AS earlier_outcome"
+    )
+    return added.join(waited, SOURCE_EVENT_ID)
+
+
+def _add_new(update: Update, master_data: Tables, table: Table) -> None:
+    # A stored part keeps its list of suppliers, even an empty one.
+    known = update.base[(DIM_PARTS if table is APPROVED_SUPPLIERS else table).name]
+    with Scratch(update.spark) as scratch:
+        new = scratch.table(master_data[table.name].join(known, table.key[0], "left_anti"))
+        if not new.isEmpty():
+            update.append(table, new)
+
+
 def _replace(update: Update, sources: Tables, table: Table) -> None:
     if table in DIMENSIONS:
         replace_keeping_rejects(update, table, dimensions.flagged_records(sources, table))

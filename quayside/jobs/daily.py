@@ -19,15 +19,18 @@ class DailyReport:
     marts_refreshed: bool
 
 
-def daily_run(warehouse: Warehouse, landing_folder: str, strict: bool = False) -> DailyReport:
+def daily_run(
+    warehouse: Warehouse, landing_folder: str, strict: bool = False, record_changes: bool = False
+) -> DailyReport:
     """Ingest new daily files, stage pending events and bring the marts up to date.
 
     Each stage publishes on its own and finds its work from what is stored. After a stop in any of
     them, running the job again gives the same tables; with nothing new, it changes nothing.
+    ``record_changes`` also appends what changed in the marts to ``mart_changes``.
     """
     ingested = ingest_incremental(warehouse, landing_folder)
     staged = load_staging(warehouse, strict=strict)
     stale = marts_are_stale(warehouse)
     if stale:
-        refresh_marts(warehouse)
+        refresh_marts(warehouse, record_changes=record_changes)
     return DailyReport(ingested, staged, stale)

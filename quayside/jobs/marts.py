@@ -9,32 +9,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog import DIMENSIONS, STAGING
+from quayside.catalog.audit import MART_CHANGES
 from quayside.catalog.marts import CONTROL_COLUMNS, MART_SALES_REVENUE, MARTS
 from quayside.catalog.model import Table, Tables
 from quayside.functions.measures import total
 from quayside.jobs.writing import merge_into, replace_keeping_rejects, require_unique_key
 from quayside.operators.joins import union_all
-from quayside.operators.merge import upsert
+from quayside.operators.merge import differences, upsert
 from quayside.operators.summaries import named_rows
 from quayside.plans import marts
 from quayside.runtime import Scratch, concurrently
 from quayside.sources.warehouse import Update, Warehouse
 
 _INPUT_VERSION_NOTE = "mart_input_version"
+_WHOLE_ROW = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def refresh_marts(
-    warehouse: Warehouse, tables: Sequence[Table] = MARTS, source: Tables | None = None
+    warehouse: Warehouse,
+    tables: Sequence[Table] = MARTS,
+    source: Tables | None = None,
+    record_changes: bool = False,
 ) -> None:
     """Rebuild marts or derived fact tables from the stored staging tables and dimensions.
 
     All are published together; if one fails, readers keep seeing all the old ones. Rows that break
     a rule of their table are left out and kept in ``<table>_rejects``. ``source`` supplies the
     input tables in place of the warehouse.
+
+    With ``record_changes``, each inserted, updated or deleted row is appended to ``mart_changes``
+    with its new values as JSON. That is published with the marts, so no change is lost or repeated.
     """
     with warehouse.update() as update:
         inputs = update.base if source is None else source
         concurrently(update.spark, [partial(_rebuild, update, inputs, table) for table in tables])
+        if record_changes:
+            update.append(MART_CHANGES, union_all(_changes(update, table) for table in tables))
         if source is None and set(MARTS) <= set(tables):
             update.note(_INPUT_VERSION_NOTE, update.base.version)
 
@@ -70,6 +80,17 @@ def control_totals(stored: Tables) -> DataFrame:
     )
 
 
+def _changes(update: Update, table: Table) -> DataFrame:
+    return differences(update.base[table.name], update.written(table), table.key).select(
+        F.lit(update.base.version).alias("as_of_version"),
+        F.lit(table.name).alias("mart_name"),
+        F.concat_ws("|", *table.key).alias("row_key"),
+        "change_type",
+        "changed_columns",
+        F.to_json("new", _WHOLE_ROW).alias("new_row"),
+    )
+
+
 def _rebuild(update: Update, source: Tables, table: Table) -> None:
     replace_keeping_rejects(update, table, marts.flagged_rows(source, table))
     require_unique_key(update.written(table), table)

@@ -1,4 +1,4 @@
-"""Inserting and updating rows by key."""
+"""Inserting and updating rows by key, and finding out what that changed."""
 
 from __future__ import annotations
 
@@ -29,3 +29,21 @@ def upsert(
         return f"IF({first} IS NULL, {second}.{name}, {first}.{name}) AS {name}"
 
     return both.selectExpr(*map(merged, stored.columns))
+
+
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key whose row differs between two frames that each hold it at most once.
+
+    It has the key, the ``change_type`` (``insert``, ``update`` or ``delete``), an update's sorted
+    ``changed_columns``, and the ``new`` row unless it is deleted. Null equals null.
+    """
+    both = old.selectExpr(*key, "struct(*) AS old").join(
+        new.selectExpr(*key, "struct(*) AS new"), list(key), "full"
+    )
+    names = ", ".join(f"IF(old.{n} <=> new.{n}, NULL, '{n}')" for n in sorted(new.columns))
+    return both.where("NOT old <=> new").selectExpr(
+        *key,
+        "IF(old IS NULL, 'insert', IF(new IS NULL, 'delete', 'update')) AS change_type",
+        f"IF(old IS NULL OR new IS NULL, array(), array_compact(array({names}))) AS changed_columns",
+        "new",
+    )

@@ -89,3 +89,52 @@ def test_a_malformed_option_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["query", "somewhere", "SELECT 1", "--param", "nameless"])
     assert "expected NAME=VALUE" in capsys.readouterr().err
+
+
+def test_late_master_data_releases_events_and_their_changes_are_recorded(
+    spark, warehouse, run, land, tmp_path, capsys
+):
+    def changes():
+        return rows(warehouse["mart_changes"], "mart_name", "change_type", "changed_columns")
+
+    master_data = ("--master-data", tmp_path)
+    events = [order(1, customer_id="late"), invoice(1, 1, customer_id="C", amount=9), payment(1, 4)]
+    land("a.jsonl", *events)
+    run("backfill", tmp_path / "a.jsonl")
+    run("add-master-data", *master_data)
+    customers = [{"customer_id": "C", "company_name": "Renamed"}, {"customer_id": "late"}]
+    (tmp_path / "customers.json").write_text(json.dumps(customers))
+    run("add-master-data", *master_data, "--output", tmp_path / "released")
+    assert rows(spark.read.parquet(str(tmp_path / "released"))) == [
+        (1, "stg_orders", "orphan"),
+        (2, "stg_invoices", "orphan"),
+        (3, "stg_payments", "deferred"),
+    ]
+    assert rows(warehouse["dim_customers"], "company_name") == [(None,), ("Made-up Mills",)]
+    version = warehouse.snapshot().version
+    run("add-master-data", *master_data)
+    assert warehouse.snapshot().version == version
+
+    refresh = ("refresh", "--table", "mart_sales_revenue", "--record-changes")
+    run(*refresh)
+    land("b.jsonl", payment(1, 2, "2024-01-02", on_time=True))
+    run("backfill", tmp_path / "b.jsonl", "--after", "2024-01-01 12:00:00")
+    run("stage")
+    run(*refresh)
+    run(*refresh)
+    assert changes() == [
+        ("mart_sales_revenue", "insert", ()),
+        ("mart_sales_revenue", "update", ("amount_paid", "on_time_payment")),
+    ]
+    (_, latest) = max(rows(warehouse["mart_changes"], "as_of_version", "new_row"))
+    assert json.loads(latest)["amount_paid"] == 6
+
+    capsys.readouterr()
+    run("statements", "--start", "2024-01-02")
+    assert "3.00" in capsys.readouterr().out and run("stock") == 0
+
+
+def test_bootstrap_counts_a_history_without_any_good_line(spark, run, land, tmp_path):
+    (tmp_path / "history.jsonl").write_text("deliberately\n\ncorrupted")
+    run("bootstrap", "--master-data", tmp_path, "--landing", tmp_path, "--output", tmp_path / "out")
+    assert ("fact_events", 3, 0, 3) in rows(spark.read.parquet(str(tmp_path / "out")))

@@ -50,12 +50,12 @@ def nearest_codes(
     shard_rows: int = 500_000,
     block_rows: int = 50_000,
 ) -> DataFrame:
-    """The ``k`` codes nearest to each query: ``query_id``, ``rank``, ``neighbour_id``, ``distance``.
+    """Each query's ``k`` nearest codes: ``query_id``, ``rank``, ``neighbour_id``, ``distance``.
 
     Both inputs have an integer ``id`` and a binary ``code``; other columns are ignored. The result
     is exact in Hamming distance, and ties go to the lower id. Codes of different lengths are never
-    neighbours, so a query may get fewer than k. Rows with a null id or a null or empty code are left
-    out, repeated rows count once, and an empty table on either side gives no rows.
+    neighbours, so a query may get fewer than k. Rows with a null id or a null or empty code are
+    left out, repeated rows count once, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

@@ -25,13 +25,13 @@ _RULE_FIELDS = (
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``n_words``, all ``detections``, the sorted distinct ``licenses`` and a ``license_score``.
+    """Add ``n_words``, all ``detections``, the sorted distinct ``licenses`` and ``license_score``.
 
     A detection has the ``start`` and ``end`` of its words (from 0, end exclusive), its rule's
-    ``label``, ``signature``, ``priority`` and ``confidence``, and whether it is ``suppressed``: by a
-    detection of higher priority that overlaps it, or by one of equal priority that contains it. In
-    a tie, the earlier rule stays. Licenses and score, the greatest confidence or else 0, come from
-    the detections that stay.
+    ``label``, ``signature``, ``priority`` and ``confidence``, and whether it is ``suppressed``: by
+    a detection of higher priority that overlaps it, or by one of equal priority that contains it.
+    In a tie, the earlier rule stays. Licenses and score, the greatest confidence or else 0, come
+    from the detections that stay.
 
     Rows are treated one by one, so repeated rows get the same result and an empty table stays
     empty. A null or empty text has no words and no detections. Long texts are read whole.

@@ -41,7 +41,7 @@ class Vocabulary:
         self.unknown_id = unknown_id
 
     def pieces_ending(self, characters: np.ndarray) -> np.ndarray:
-        """Row ``n`` has, for each character, the piece of ``n + 1`` characters that ends with it."""
+        """Row ``n`` has, for each character, the piece of length ``n + 1`` that ends with it."""
         rows = []
         ends = np.flatnonzero(characters != _NO_CHARACTER)
         states = np.zeros(len(ends), np.int64)

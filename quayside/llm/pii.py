@@ -186,8 +186,8 @@ def find_personal_data(
     """Add the spans of personal data as ``pii``, and the text without them as ``redacted``.
 
     A span has its ``kind``, ``score`` (0 to 1), ``value``, ``start`` and ``end`` in code points and
-    ``byte_start`` and ``byte_end``. Spans are ordered by recognizer, then by start. A match that its
-    validator refuses is dropped and no part of it is tried again. Spans of different kinds may
+    ``byte_start`` and ``byte_end``. Spans are ordered by recognizer, then by start. A match that
+    its validator refuses is dropped and no part of it is tried again. Spans of different kinds may
     overlap; ``redacted`` then has one marker such as ``[EMAIL]`` for all, named after the first.
 
     Rows are treated one by one, so repeated rows get the same result and an empty table stays

@@ -74,7 +74,7 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per piece of a document: its place in a sequence of 2048 tokens, and a checksum of its ids."""
+    """Per piece of a document: its place in a sequence of 2048 tokens, and its ids' checksum."""
     return training_pieces(read_table(spark, sf_dir)).drop("token_ids")
 
 
@@ -158,7 +158,9 @@ def _span_columns(spans: str, kinds: list[str]) -> list[Column]:
         return F.filter(spans, lambda span: span["kind"].isin(*some))
 
     def spelled(some: Column) -> Column:
-        each = F.transform(some, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"]))
+        each = F.transform(
+            some, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])
+        )
         return F.array_join(each, ",")
 
     return [

@@ -76,8 +76,8 @@ def remove_repeated_passages(
     exactly what remains; and ``kept_text``, which also lacks the characters that a range cuts.
 
     Needs a ``doc_id``, which may be null or repeated. A null or empty text, like any shorter than
-    the window, loses nothing. Long texts are searched whole. Repeated rows are copies of each other,
-    and neither is preferred. An empty table stays empty.
+    the window, loses nothing. Long texts are searched whole. Repeated rows are copies of each
+    other, and neither is preferred. An empty table stays empty.
     """
     found = with_findings(docs, find_repeats(docs, window, settings))
     found = found.withColumn("removed", F.coalesce("removed", F.array()))

@@ -22,7 +22,7 @@ _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> SparkContext:
-    """Keep Arrow batches small, and let executors import the library without having it installed."""
+    """Keep Arrow batches small, and let executors import the library even if they lack it."""
     prefer(spark, WORKER_SETTINGS)
     context = spark.sparkContext
     # A library that runs from an archive was submitted with the job, so executors have it.

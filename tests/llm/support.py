@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-# Made up to be awkward: no text, only white space, controls, marks, wide spaces and wide characters.
+# Made up to be awkward: no text, only white space, controls, marks, wide spaces and wide
+# characters.
 ODD_TEXTS = [
     None,
     "",

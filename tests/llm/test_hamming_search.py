@@ -22,7 +22,9 @@ def nearest_of_all(codes, asked, k, skip_own_id):
     return sorted(found)
 
 
-@pytest.mark.parametrize(("size", "width", "k"), [(1, 1, 3), (900, 1, 7), (3000, 8, 10), (200, 21, 1)])
+@pytest.mark.parametrize(
+    ("size", "width", "k"), [(1, 1, 3), (900, 1, 7), (3000, 8, 10), (200, 21, 1)]
+)
 def test_an_index_is_exact_however_little_it_may_hold_at_once(monkeypatch, size, width, k):
     monkeypatch.setattr(hamming_search, "_AT_ONCE", 1000)
     chance = np.random.default_rng(size)
@@ -46,7 +48,9 @@ def test_recall_against_brute_force_is_complete(spark, data_dir):
 def test_odd_rows_and_many_shards(spark):
     usable = [(n, bytes([n % 7, n % 3])) for n in range(90)] + [(100, b"a"), (101, b"b" * 500)]
     given = [*usable, *usable[:9], (None, b"ab"), (200, None), (201, b"")]
-    codes = spark.createDataFrame(given, SCHEMA).withColumns({"shard": F.lit(1), "rank": F.lit("x")})
+    codes = spark.createDataFrame(given, SCHEMA).withColumns(
+        {"shard": F.lit(1), "rank": F.lit("x")}
+    )
     found = nearest_codes(codes, codes, 6, shard_rows=20, block_rows=25)
     assert rows(found) == nearest_of_all(usable, usable, 6, False)
 
@@ -60,4 +64,6 @@ def test_an_empty_side_gives_no_rows(spark):
 def test_only_positive_elements_set_a_bit(spark):
     vectors = [[1.0, -1.0, 0.0, None, float("nan"), 2.0, 0.0, 0.0, 3.0], [], None]
     frame = spark.createDataFrame(list(enumerate(vectors)), "id long, v array<float>")
-    assert rows(frame.select("id", sign_code(F.col("v")))) == [(0, b"\x84\x80"), (1, None), (2, None)]
+    assert rows(frame.select("id", sign_code(F.col("v")))) == [
+        (0, b"\x84\x80"), (1, None), (2, None)
+    ]

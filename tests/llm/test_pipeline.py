@@ -55,7 +55,9 @@ def test_a_stage_takes_an_empty_table(spark, name):
 )
 def test_a_stage_keeps_the_columns_whatever_they_are_called(spark, name, kept_ids):
     texts = [prose(1, 80), prose(1, 80), None, "", f"{prose(2, 80)} ann@example.com"]
-    docs = corpus(spark, texts, [1, 1, 2, 3, None]).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+    docs = corpus(spark, texts, [1, 1, 2, 3, None]).withColumns(
+        dict.fromkeys(CLASHING, F.lit("mine"))
+    )
     result = STAGES[name](spark, docs, "")
     found = records(result)
     assert result.dtypes == docs.dtypes and [row["doc_id"] for row in found] == kept_ids
@@ -65,7 +67,9 @@ def test_a_stage_keeps_the_columns_whatever_they_are_called(spark, name, kept_id
 
 
 def test_packing_gives_every_odd_row_its_end_token(spark):
-    docs = corpus(spark, [None, "", ""], [None, 1, 1]).withColumns(dict.fromkeys(CLASHING, F.lit(7)))
+    docs = corpus(spark, [None, "", ""], [None, 1, 1]).withColumns(
+        dict.fromkeys(CLASHING, F.lit(7))
+    )
     found = records(STAGES["packing"](spark, docs, ""))
     assert [(row["doc_id"], row["token_ids"]) for row in found] == [
         (own, b"\x01\0\0\0") for own in (1, 1, None)

@@ -69,7 +69,9 @@ def test_one_vote_does_not_discard_a_document_but_several_do(spark):
     refrain = "\n".join(line for n in range(6) for line in (prose(900 + n, 60), "Oh no."))
     junk = [prose(n, 80).upper().replace(" ", "!! ") for n in range(10)]
     junk += [prose(n, 80).replace(" ", "### ") for n in range(10)]
-    found = records(score_quality(corpus(spark, [refrain, *junk, *(prose(n, 90) for n in range(200))])))
+    found = records(
+        score_quality(corpus(spark, [refrain, *junk, *(prose(n, 90) for n in range(200))]))
+    )
     assert "repeated_lines" in found[0]["votes"]
     assert [row["p_good"] > 0.5 for row in found] == [True] + [False] * 20 + [True] * 200
 
@@ -78,7 +80,9 @@ def test_a_corpus_without_junk_is_left_alone(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     good = queries.read_table(spark, folder, "labels").where("quality = 1")
     scored = score_quality(queries.read_table(spark, folder).join(good, "doc_id", "semi"))
-    verdicts = [row.p_good >= 0.5 for row in scored.where("n_words >= 10").select("p_good").collect()]
+    verdicts = [
+        row.p_good >= 0.5 for row in scored.where("n_words >= 10").select("p_good").collect()
+    ]
     assert sum(verdicts) >= 0.99 * len(verdicts)
 
 

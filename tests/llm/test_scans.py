@@ -79,7 +79,10 @@ def test_overlapping_license_detections_are_resolved(spark):
             ["bsd-3-clause", "proprietary"],
             0.9,
         ),
-        "Permission is hereby granted, free of\ncharge, to any person obtaining a copy": (["mit"], 1),
+        "Permission is hereby granted, free of\ncharge, to any person obtaining a copy": (
+            ["mit"],
+            1.0,
+        ),
         "Er kam mit dem Apache und ging mit 0 Punkten.": ([], 0.0),
     }
     found = records(scan_licenses(corpus(spark, list(cases))))
@@ -87,7 +90,9 @@ def test_overlapping_license_detections_are_resolved(spark):
 
 
 def test_of_tied_license_rules_the_earlier_stays(spark):
-    rules = [Rule("first", "open terms"), Rule("second", "open terms?"), Rule("low", "open", FAMILY)]
+    rules = [
+        Rule("first", "open terms"), Rule("second", "open terms?"), Rule("low", "open", FAMILY)
+    ]
     assert column(scan_licenses(corpus(spark, ["open terms"]), rules), "licenses") == [["first"]]
 
 
@@ -99,7 +104,7 @@ def test_the_prefilter_and_the_sweep_agree_with_trying_everything(spark):
     for text, found in zip(texts, column(scan_licenses(corpus(spark, texts)), "detections")):
         line = f" {' '.join(WORD.findall(text))} "
         every = sorted(
-            (line.count(" ", 0, match.start()), line.count(" ", 0, match.end()), rank, rule.priority)
+            (*(line.count(" ", 0, edge) for edge in match.span()), rank, rule.priority)
             for rank, rule in enumerate(RULES)
             for match in re.finditer(rule.pattern.replace("++", "+"), line)
         )
@@ -117,13 +122,17 @@ def test_the_prefilter_and_the_sweep_agree_with_trying_everything(spark):
 
 def test_the_secret_report_finds_every_known_shape(spark, tmp_path, data_dir):
     shapes = {
-        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+        "assign": (
+            r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8
+        ),
         "access": ("()(AKIA[A-Z0-9]+)", 16),
         "hex": ("()([0-9a-f]+)", 32),
     }
     parts = ["token", "API_KEY", "passwd", "ſecret", " = ", ":", '"', "'", "AKIA", "Z9Z9Z9", " "]
     parts += ["0a1b2c3d4e5f6a7b", "f", "🙂", "\n", "x.y"]
-    texts = [*ODD_TEXTS, *(shuffled_text(n, parts, 150) for n in range(80)), *sample_texts(data_dir)]
+    texts = [
+        *ODD_TEXTS, *(shuffled_text(n, parts, 150) for n in range(80)), *sample_texts(data_dir)
+    ]
     texts += ["token=madeupvalue é " * 20_000, "a" * 300_000]
     found = records(queries.secret_report(spark, folder_of(tmp_path, texts)))
     for text, row in zip(texts, found, strict=True):
@@ -142,7 +151,8 @@ def made_up_tokens():
     alphabets = ["".join(classes) for classes in ENCODINGS.values()]
     keys = ["".join(chance.choices(own, k=n)) for own in alphabets for n in (32, 40, 64) * 8]
     words = "get set user account manager factory request handler build config value index".split()
-    words += "server client buffer stream result option table query window local utf8 v2 2024".split()
+    words += "server client buffer stream result option table query window local".split()
+    words += ["utf8", "v2", "2024"]
     styles = ("_".join, "/".join, "-".join, lambda some: "".join(map(str.title, some)))
     names = {chance.choice(styles)(chance.sample(words, chance.randint(4, 8))) for _ in range(1000)}
     return keys, [*sorted(names), string.ascii_letters, "0123456789abcdef" * 4, "a1" * 20]
@@ -150,7 +160,9 @@ def made_up_tokens():
 
 def test_random_keys_are_told_from_identifiers(spark):
     keys, names = made_up_tokens()
-    found = column(scan_secrets(corpus(spark, [f"see {own} here" for own in keys + names])), "secrets")
+    found = column(
+        scan_secrets(corpus(spark, [f"see {own} here" for own in keys + names])), "secrets"
+    )
     flagged = [any(span["kind"] == "random" for span in spans) for spans in found]
     assert sum(flagged[: len(keys)]) >= 0.85 * len(keys)
     assert sum(flagged[len(keys) :]) <= 0.05 * sum(flagged)
@@ -195,7 +207,9 @@ def test_the_personal_data_report_finds_every_core_span(spark, tmp_path, data_di
     }
     parts = ["a", "@", "b.c", ".", "_", "+", "+1 (20", ") ", "555-01", "255.", "256", "0007.", "1."]
     parts += ["4111 1111 1111 1111", " ", "-", "é", "🙂", "\n", "x@y.z"]
-    texts = [*ODD_TEXTS, *(shuffled_text(n, parts, 200) for n in range(80)), *sample_texts(data_dir)]
+    texts = [
+        *ODD_TEXTS, *(shuffled_text(n, parts, 200) for n in range(80)), *sample_texts(data_dir)
+    ]
     found = records(queries.personal_data_report(spark, folder_of(tmp_path, texts)))
     for text, row in zip(texts, found, strict=True):
         spans = [
@@ -241,4 +255,6 @@ def test_redaction_merges_overlaps_and_survives_very_long_texts(spark):
         "1 " * 200_000: "1 " * 200_000,
         "a@b" + ".c" * 200_000: "[EMAIL]",
     }
-    assert column(find_personal_data(corpus(spark, list(cases))), "redacted") == list(cases.values())
+    assert column(find_personal_data(corpus(spark, list(cases))), "redacted") == list(
+        cases.values()
+    )

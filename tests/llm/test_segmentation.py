@@ -1,7 +1,6 @@
 import struct
 from itertools import islice
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -92,5 +91,7 @@ def test_decoding_takes_ids_from_anywhere(spark):
 
 def test_the_report_ranks_the_segmentations_of_each_document(spark, tmp_path):
     found = queries.segmentation_report(spark, folder_of(tmp_path, [None, prose(1, 50)])).collect()
-    assert sorted((row.doc_id, row.rank) for row in found) == [(0, 1), *((1, n) for n in (1, 2, 3, 4))]
+    assert sorted((row.doc_id, row.rank) for row in found) == [
+        (0, 1), *((1, n) for n in (1, 2, 3, 4))
+    ]
     assert all(row.round_trip for row in found)

@@ -67,7 +67,9 @@ def test_the_count_report_equals_the_library(spark, tmp_path, data_dir):
     found = records(queries.token_count_report(spark, folder_of(tmp_path, texts)))
     expected = library_ids(load(queries.COUNTING_TOKENIZER)[1], texts)
     assert [[*row.values()][1:] for row in found] == [
-        [len((text or "").encode()), len(ids), len(ids) > 2048] for text, ids in zip(texts, expected)
+        [len((text or "").encode()), len(ids), len(ids) > 2048] for text, ids in zip(
+            texts, expected
+        )
     ]
 
 

@@ -29,8 +29,8 @@ _QUARANTINED_EVENT = (
 # Invalid, duplicate and filtered events: no later event can change their outcome.
 QUARANTINE_FINAL = Table(name="quarantine_final", key=("event_id",), fields=_QUARANTINED_EVENT)
 
-# Deferred payments and orphans. Each names the first parent that it lacks and the key that it claims
-# itself, so a staging run can tell without its payload whether anything concerns it.
+# Deferred payments and orphans. Each names the first parent that it lacks and the key that it
+# claims itself, so a staging run can tell without its payload whether anything concerns it.
 QUARANTINE_WAITING = Table(
     name="quarantine_waiting",
     key=("event_id",),

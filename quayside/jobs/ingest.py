@@ -237,7 +237,9 @@ def _numbered(classified: DataFrame, scratch: Scratch) -> tuple[DataFrame, Inges
 
 def _event_writes(update: Update, numbered: DataFrame, end: LogEnd) -> list[Callable[[], None]]:
     events = event_lines.assign_event_ids(numbered, end.last_id or 0)
-    return [partial(_append_events, update, events, end), partial(update.append, EVENT_ORIGINS, events)]
+    return [
+        partial(_append_events, update, events, end), partial(update.append, EVENT_ORIGINS, events)
+    ]
 
 
 def _append_events(update: Update, events: DataFrame, end: LogEnd) -> None:

@@ -190,7 +190,9 @@ def query_date_range(spark: SparkSession, folder: str) -> DataFrame:
         orders = Extract(spark, folder)[name].where(F.col("order_date") >= first_day)
         update.replace(STG_ORDERS, orders)
     return union_all(
-        adhoc.query_date_range(warehouse, DAILY_ORDERS, *days, {"range_name": label}, bounded=[name])
+        adhoc.query_date_range(
+            warehouse, DAILY_ORDERS, *days, {"range_name": label}, bounded=[name]
+        )
         for label, days in ORDER_RANGES.items()
     )
 

@@ -1,7 +1,7 @@
 """Joins and unions in the forms that the plans need.
 
-No side that grows with the data is forced into a broadcast. Spark broadcasts one whose size is under
-its threshold and otherwise shuffles both, splitting the partitions of hot keys at run time.
+No side that grows with the data is forced into a broadcast. Spark broadcasts one whose size is
+under its threshold and otherwise shuffles both, splitting the partitions of hot keys at run time.
 """
 
 from __future__ import annotations

@@ -41,9 +41,10 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
         new.selectExpr(*key, "struct(*) AS new"), list(key), "full"
     )
     names = ", ".join(f"IF(old.{n} <=> new.{n}, NULL, '{n}')" for n in sorted(new.columns))
+    changed = f"IF(old IS NULL OR new IS NULL, array(), array_compact(array({names})))"
     return both.where("NOT old <=> new").selectExpr(
         *key,
         "IF(old IS NULL, 'insert', IF(new IS NULL, 'delete', 'update')) AS change_type",
-        f"IF(old IS NULL OR new IS NULL, array(), array_compact(array({names}))) AS changed_columns",
+        f"{changed} AS changed_columns",
         "new",
     )

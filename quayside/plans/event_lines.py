@@ -79,10 +79,11 @@ def split_offsets(classified: DataFrame) -> DataFrame:
         F.max("line_no").alias("last_line"),
         F.max(F.when(F.col("line_class") == GOOD, F.col("event_no"))).alias("last_event"),
     )
+    through_file = "sum(lines) OVER (PARTITION BY file_no, file_name ORDER BY file_split)"
     return splits.selectExpr(
         *_SPLIT,
         *LINE_CLASSES,
-        "sum(lines) OVER (PARTITION BY file_no, file_name ORDER BY file_split) - last_line line_shift",
+        f"{through_file} - last_line AS line_shift",
         f"sum({GOOD}) OVER (ORDER BY {', '.join(_SPLIT)}) - last_event AS event_shift",
     )
 

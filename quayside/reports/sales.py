@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.catalog.model import SOURCE_EVENT_ID, Tables
 from quayside.functions.measures import as_instant, or_zero, period_start, ratio, total
-from quayside.operators.joins import lookup, union_all
+from quayside.operators.joins import lookup
 from quayside.operators.ordered import as_of_join, running_totals
 from quayside.plans.common import log_mark, payments_to_match
 
@@ -137,21 +137,20 @@ def customer_statements(
 ) -> DataFrame:
     """The invoices and payments from ``start`` through ``end``, each with its account's balance.
 
-    An account is a customer and a currency. A payment counts negatively, at ``paid_at`` or else when
-    it was reported. Balances include all entries before the range; a missing bound sets no limit.
+    An account is a customer and a currency. A payment counts negatively, at ``paid_at`` or else
+    when it was reported. Balances include all entries before the range; a missing bound sets no
+    limit.
     """
     account = ["customer_id", "currency"]
     invoices = tables["stg_invoices"].where("customer_id IS NOT NULL")
     holders = invoices.select("invoice_id", *account)
     payments = lookup(payments_to_match(tables), holders, "invoice_id", "inner")
     shared = [SOURCE_EVENT_ID, *account, "invoice_id"]
-    entries = (
-        invoices.selectExpr(*shared, "'invoice' entry_type", "invoice_timestamp entry_time", "amount")
-        .union(
-            payments.selectExpr(*shared, "'payment'", "ifnull(paid_at, event_timestamp)", "-amount")
-        )
-        .where("amount IS NOT NULL")
+    charges = invoices.selectExpr(
+        *shared, "'invoice' AS entry_type", "invoice_timestamp AS entry_time", "amount"
     )
+    paid = payments.selectExpr(*shared, "'payment'", "ifnull(paid_at, event_timestamp)", "-amount")
+    entries = charges.union(paid).where("amount IS NOT NULL")
     if end is not None:
         entries = entries.where(F.col("entry_time") <= as_instant(end))
     balanced = running_totals(entries, account, ["entry_time", SOURCE_EVENT_ID], ["amount"])

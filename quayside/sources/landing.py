@@ -72,12 +72,11 @@ def read_named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             raise FileNotFoundError(path)
         folder, name = posixpath.split(files.absolute(path))
         ranks[folder].setdefault(name, number)
-    return union_all(
-        read_lines(spark, folder, list(rank)).withColumn(
-            "file_no", F.map_from_arrays(F.lit([*rank]), F.lit([*rank.values()]))[F.col("file_name")]
-        )
-        for folder, rank in ranks.items()
-    )
+    parts = []
+    for folder, rank in ranks.items():
+        file_no = F.map_from_arrays(F.lit([*rank]), F.lit([*rank.values()]))[F.col("file_name")]
+        parts.append(read_lines(spark, folder, [*rank]).withColumn("file_no", file_no))
+    return union_all(parts)
 
 
 def scan_daily_files(spark: SparkSession, folder: str, first_day: date | None = None) -> DataFrame:

@@ -91,8 +91,9 @@ class Warehouse:
         """
         stored, unused = self.snapshot(before_version), []
         for name, description in stored.tables.items():
-            pattern = f"version=*/{TARGET}={name}" + ("/*=*" if description["partitioned_by"] else "")
-            unused += set(self.files.matches(self.location, pattern)) - set(stored.folders(name))
+            below = "/*=*" if description["partitioned_by"] else ""
+            written = self.files.matches(self.location, f"version=*/{TARGET}={name}{below}")
+            unused += set(written) - set(stored.folders(name))
         older = (folder for folder in unused if folder < _folder(before_version))
         return sorted(f"{self.location}/{folder}" for folder in older)
 

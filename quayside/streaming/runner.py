@@ -23,7 +23,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_log_stream(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
+def read_log_stream(
+    spark: SparkSession, path: str, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The events of Parquet files as they appear under ``path``.
 
     To follow a warehouse's own log, pass ``warehouse.published_files(FACT_EVENTS)``. A batch takes

@@ -97,7 +97,9 @@ def stop(number: int, of_load: int, kind: str, at: datetime | str = NOON, **payl
 
 
 def purchase(number: int, at: datetime = NOON, part_id: str = "P", **payload) -> Event:
-    return event("PurchaseOrderCreated", at, purchase_order_id=uid(number), part_id=part_id, **payload)
+    return event(
+        "PurchaseOrderCreated", at, purchase_order_id=uid(number), part_id=part_id, **payload
+    )
 
 
 def receipt(of_purchase: int, at: datetime = NOON, **payload) -> Event:

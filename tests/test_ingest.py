@@ -131,7 +131,9 @@ def test_no_listed_file_goes_unreported(warehouse, landing):
     for name in names:
         land(landing, name, note(NOON), "junk")
     land(landing, "empty.jsonl")
-    found = rows(ingest.read_event_lines(warehouse, str(landing)), "file_name", "line_count", "good")
+    found = rows(
+        ingest.read_event_lines(warehouse, str(landing)), "file_name", "line_count", "good"
+    )
     assert found == [*((name, 2, 1) for name in names), ("empty.jsonl", 0, 0)]
 
 
@@ -158,7 +160,9 @@ def test_the_stream_and_the_batch_job_log_each_line_once(warehouse, landing):
 
 def test_no_payload_is_shuffled_on_its_way_to_the_log(spark, warehouse, landing, monkeypatch):
     plans = {}
-    monkeypatch.setattr(Update, "append", lambda _, to, new: plans.update({to.name: final_plan(new)}))
+    monkeypatch.setattr(
+        Update, "append", lambda _, to, new: plans.update({to.name: final_plan(new)})
+    )
     land(landing, "2024-01-01.jsonl", note(NOON))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         ingest.ingest_incremental(warehouse, str(landing))

@@ -30,7 +30,9 @@ from tests.support import rows, values
 @pytest.fixture
 def run(spark, tmp_path):
     def run(query, events, **master_data):
-        return rows(query(spark, write_extract(tmp_path, event_log=log_rows(events), **master_data)))
+        return rows(
+            query(spark, write_extract(tmp_path, event_log=log_rows(events), **master_data))
+        )
 
     return run
 
@@ -38,7 +40,9 @@ def run(spark, tmp_path):
 def test_only_sound_holders_contest_a_key(run):
     upper_case = event("SalesOrderCreated", order_id=uid(10).upper())
     events = [order(10, qty="x"), order(10), upper_case, order(10, qty=2), invoice(10, 10)]
-    customers = records(customer_id=["C", "c", "C", None, None, "c"], region=[None] * 5 + ["x" * 101])
+    customers = records(
+        customer_id=["C", "c", "C", None, None, "c"], region=[None] * 5 + ["x" * 101]
+    )
     assert run(queries.check_unique, events, raw_customers=customers) == [
         ("dim_customers", "C", 2, 1, 3),
         ("stg_orders", uid(10), 3, 2, 4),
@@ -61,7 +65,9 @@ def test_broken_references_are_listed_without_cascading(run):
 
 
 def test_a_required_field_is_absent_or_null_but_never_merely_unfit(run):
-    events = [event("DeliveryEvent", event_type=None, Event_ID=uid(1)), ("DeliveryEvent", "[]", NOON)]
+    events = [
+        event("DeliveryEvent", event_type=None, Event_ID=uid(1)), ("DeliveryEvent", "[]", NOON)
+    ]
     assert run(queries.check_required, [*events, event("SalesOrderCreated", order_id="")]) == [
         ("stg_delivery_events", 1, "event_id", "absent"),
         ("stg_delivery_events", 1, "event_type", "null"),

@@ -61,7 +61,9 @@ def test_receivables_change_bucket_between_30_and_31_days(tables):
 def test_a_null_region_stands_apart_from_its_subtotal(tables):
     events = [order(1), invoice(1, 1, JAN, amount=1), invoice(2, 1, FEB, amount=2), payment(2, 1)]
     events += [invoice(3, 1, FEB, amount=4, customer_id="C"), invoice(4, 1, APR, amount=8)]
-    rollup = sales.revenue_rollup(tables(events, raw_customers=records(customer_id="C", region=["EU"])))
+    rollup = sales.revenue_rollup(
+        tables(events, raw_customers=records(customer_id="C", region=["EU"]))
+    )
     assert [row[:1] + row[2:4] + row[5:] for row in rows(rollup) if row[0] < 3] == [
         (0, None, None, 4, 15, 1, None),
         (1, JAN, None, 1, 1, 0, None),
@@ -110,7 +112,9 @@ def test_a_statement_includes_both_bounds_and_carries_the_earlier_balance(tables
         invoice(2, 1, day(3), customer_id="C", amount=7, currency="EUR"),
         invoice(3, 1, day(3), amount=9),
     ]
-    found = sales.customer_statements(tables(events), "2024-01-02 12:00:00", "2024-01-03T12:00+02:00")
+    found = sales.customer_statements(
+        tables(events), "2024-01-02 12:00:00", "2024-01-03T12:00+02:00"
+    )
     assert rows(found, "source_event_id", "entry_type", "amount", "balance") == [
         (2, "invoice", 100, 90),
         (3, "payment", -50, 40),
@@ -235,7 +239,9 @@ def test_a_price_is_unusual_only_beyond_twice_or_half_the_median(tables):
 
 def test_a_route_is_judged_by_first_deliveries_and_all_detention(tables):
     events = [load(n, route_id="R", scheduled_delivery=str(day(2))) for n in (1, 2, 3)] + [load(4)]
-    events += [stop(1, 1, "Delivery", day(2, -1), on_time_flag=True), stop(2, 2, "Delivery", day(2, 4))]
+    events += [
+        stop(1, 1, "Delivery", day(2, -1), on_time_flag=True), stop(2, 2, "Delivery", day(2, 4))
+    ]
     events += [stop(3, 1, "Delivery", day(9), on_time_flag=False, detention_minutes=5)]
     events += [stop(4, 3, "Pickup", detention_minutes=10)]
     assert rows(logistics.route_performance(tables(events))) == [
@@ -246,7 +252,9 @@ def test_a_route_is_judged_by_first_deliveries_and_all_detention(tables):
 
 def test_leftover_cents_of_freight_go_to_the_lowest_order_ids(tables):
     carried = [((3, 2, 1, 1), 101), ((3,), 0), ((4,), -1), ((5,), None)]
-    events = [load(n, *own, route_id="R", distance_miles=far) for n, (own, far) in enumerate(carried)]
+    events = [
+        load(n, *own, route_id="R", distance_miles=far) for n, (own, far) in enumerate(carried)
+    ]
     routes = records(route_id="R", list_name=["inbound"], base_rate_per_mile=[0.01])
     assert rows(logistics.freight_cost_by_order(tables(events, raw_routes=routes))) == [
         (uid(1), 1, Decimal("0.34")),
@@ -287,7 +295,9 @@ def test_back_to_back_production_runs_do_not_overlap(tables):
     events = []
     for n, (start, end, produced) in enumerate([(0, 2, 9), (2, 5, 6), (1, 5, None), (3, 3, 10)]):
         events += [
-            event("ProductionJobCreated", job_id=uid(n), production_duration_hours=3, qty_per_job=10),
+            event(
+                "ProductionJobCreated", job_id=uid(n), production_duration_hours=3, qty_per_job=10
+            ),
             event("ProductionStarted", day(1, start), job_id=uid(n)),
             event("ProductionCompleted", day(1, end), job_id=uid(n), qty_produced=produced),
         ]
@@ -297,7 +307,9 @@ def test_back_to_back_production_runs_do_not_overlap(tables):
 def test_a_job_is_traced_to_orders_whether_or_not_they_are_known(tables):
     job = {"allocated_from_production_job_id": uid(7)}
     events = [order(1, customer_id="C"), load(2, 1, 1), load(1, 9, 1), shipment(1, 50)]
-    events += [shipment(1, 2, day(3), **job), fulfilment(1, 3, day(2), **job), shipment(2, None, **job)]
+    events += [
+        shipment(1, 2, day(3), **job), fulfilment(1, 3, day(2), **job), shipment(2, None, **job)
+    ]
     assert rows(production.production_job_trace(tables(events))) == [
         (uid(7), uid(1), "C", 5, day(2), (uid(1), uid(2))),
         (uid(7), uid(2), None, 0, NOON, ()),
@@ -311,7 +323,9 @@ def test_only_objects_are_needs_and_only_earlier_days_are_stock(tables):
         event("MaterialRequirementsCreated", required_by_date="2024-01-03", requirements=own)
         for own in lists
     ]
-    events += [trigger(day(2, 23), 1), receipt(1, day(2, 23), new_qty_on_hand=5), trigger(day(3), 99)]
+    events += [
+        trigger(day(2, 23), 1), receipt(1, day(2, 23), new_qty_on_hand=5), trigger(day(3), 99)
+    ]
     assert rows(production.material_shortages(tables(events))) == [
         ("P", date(2024, 1, 3), 12, 0, 5, 7),
         ("Q", date(2024, 1, 3), 3, 0, None, None),
@@ -342,7 +356,9 @@ def test_forecast_errors_are_taken_month_by_month_over_ended_months(tables):
 
 def test_the_latest_plan_counts_even_where_it_is_null(tables):
     plan = partial(event, "SOPSnapshotCreated", plan_date="2024-01-20", product_id="D")
-    events = [plan(day(5), demand_forecast_qty=1, supply_plan_qty=1), plan(day(5), supply_plan_qty=8)]
+    events = [
+        plan(day(5), demand_forecast_qty=1, supply_plan_qty=1), plan(day(5), supply_plan_qty=8)
+    ]
     events += [plan(day(4), demand_forecast_qty=2), plan(scenario="low", demand_forecast_qty=1.5)]
     events += [order(1, product_id="D", qty=3), order(2, FEB, product_id="D", qty=9)]
     events += [event("ProductionCompleted", product_id="D", qty_produced=5)]

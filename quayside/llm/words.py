@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-Word = TypeVar("Word")
+Word = TypeVar("Word", str, bytes)
 Value = TypeVar("Value")
 
 ASCII_SPACES = b" \t\n\v\f\r"
 # In UTF-8, the last byte but one of every other white-space character is among these.
 _WIDE_SPACE_MARKS = b"\x80\x81\x9a\xc2"
+# What a remembered word costs beyond its own length.
+_ENTRY_BYTES = 150
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,17 +77,19 @@ class Memo(Generic[Word, Value]):
     A word is forgotten once a whole generation of others has gone by without it.
     """
 
-    def __init__(self, generation: int = 300_000):
-        self._generation = generation
+    def __init__(self, generation_bytes: int = 48 << 20):
+        self._generation_bytes = self._room = generation_bytes
         self._recent: dict[Word, Value] = {}
         self._older: dict[Word, Value] = {}
 
     def get(self, words: list[Word], compute: Callable[[list[Word]], list[Value]]) -> list[Value]:
         """The result for each word; ``compute`` is asked about those that are not remembered."""
-        if len(self._recent) > self._generation:
-            self._recent, self._older = {}, self._recent
+        if self._room < 0:
+            self._recent, self._older, self._room = {}, self._recent, self._generation_bytes
         recent, older, unknown = self._recent, self._older, []
-        for word in {word for word in words if word not in recent}:
+        arrivals = {word for word in words if word not in recent}
+        self._room -= sum(map(len, arrivals)) + _ENTRY_BYTES * len(arrivals)
+        for word in arrivals:
             if word in older:
                 recent[word] = older.pop(word)
             else:

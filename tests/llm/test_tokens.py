@@ -74,15 +74,16 @@ def test_the_count_report_equals_the_library(spark, tmp_path, data_dir):
 
 
 def test_the_memo_forgets_words_but_never_answers_wrongly():
-    memo, asked = Memo(generation=3), []
+    memo, asked = Memo(generation_bytes=3000), []
 
-    def negated(words):
+    def lengths(words):
         asked.extend(words)
-        return [-word for word in words]
+        return [len(word) for word in words]
 
-    for word in range(1, 30):
-        assert memo.get([0, word, word], negated) == [0, -word, -word]
-    assert asked.count(0) == 1 and memo.get([1], negated) == [-1] and asked.count(1) == 2
+    for length in range(1000, 1030):
+        assert memo.get(["a", "b" * length, "b" * length], lengths) == [1, length, length]
+    assert memo.get(["b" * 1000], lengths) == [1000]
+    assert (asked.count("a"), asked.count("b" * 1000)) == (1, 2)
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts():

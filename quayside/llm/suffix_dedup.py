@@ -63,7 +63,7 @@ class SortSettings:
     """
 
     suffixes_per_task: int = 100_000
-    fan_out: int = 1024
+    fan_out: int = 8192
 
 
 def remove_repeated_passages(

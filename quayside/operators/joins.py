@@ -6,6 +6,7 @@ under its threshold and otherwise shuffles both, splitting the partitions of hot
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,12 +36,14 @@ def sieve(rows: DataFrame, wanted: DataFrame, number: Column) -> DataFrame:
     Ahead of an exact join, this keeps rows without a partner from being moved. It is a Bloom filter
     with one hash: ``number`` is the hash of a key or, better still, an id that counts up.
     """
-    word = F.pmod(F.shiftright(number, 6), F.lit(SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    words, is_set = _sieve_words(wanted, number)
     # Catalyst would repeat a semi join, and all that feeds it, for each part of stacked rows.
-    return rows.join(F.broadcast(words), is_set).drop("_word", "_bits")
+    return rows.join(words, is_set).drop(*words.columns)
+
+
+def sieved_out(rows: DataFrame, wanted: DataFrame, number: Column) -> DataFrame:
+    """The rows that :func:`sieve` drops, none of which is wanted."""
+    return rows.join(*_sieve_words(wanted, number), "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -52,3 +55,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     middle = len(frames) // 2
     left, right = union_all(frames[:middle]), union_all(frames[middle:])
     return left.unionByName(right, allowMissingColumns=True)
+
+
+def _sieve_words(wanted: DataFrame, number: Column) -> tuple[DataFrame, Column]:
+    """The words of a sieve, and the join condition that finds a row's bit set in one."""
+    place, bits = (f"_{uuid.uuid4().hex}" for _ in range(2))
+    word = F.pmod(F.shiftright(number, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits))
+    return F.broadcast(words), (word == F.col(place)) & (F.col(bits).bitwiseAND(bit) != 0)

@@ -24,6 +24,7 @@ from quayside.llm.workers import prepare_workers
 
 # So many probes, or candidates, are in memory at once.
 _AT_ONCE = 1 << 19
+_CELL = ("shard", "block", "width")
 _NONE = np.iinfo(np.int64).max
 
 
@@ -74,11 +75,13 @@ def nearest_codes(
         columns = [block["id"].take(asking), block["code"].take(asking), neighbours, distances]
         return pa.table(columns, ["query_id", "code", "neighbour_id", "distance"])
 
-    cell = ("shard", "block", "width")
+    # The work in a cell far outweighs its bytes, so Spark must not merge small partitions.
+    partitions = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_shard = _deal(codes, "shard", shards, "block", blocks).repartition(partitions, *_CELL)
+    by_block = _deal(queries, "block", blocks, "shard", shards).repartition(partitions, *_CELL)
     found = (
-        _deal(codes, "shard", shards, "block", blocks)
-        .groupBy(*cell)
-        .cogroup(_deal(queries, "block", blocks, "shard", shards).groupBy(*cell))
+        by_shard.groupBy(*_CELL)
+        .cogroup(by_block.groupBy(*_CELL))
         .applyInArrow(search, "query_id long, code binary, neighbour_id long, distance long")
     )
     rank = F.row_number().over(

@@ -34,7 +34,7 @@ QUARANTINE_FINAL = Table(name="quarantine_final", key=("event_id",), fields=_QUA
 QUARANTINE_WAITING = Table(
     name="quarantine_waiting",
     key=("event_id",),
-    layout=by_month_of("event_time"),
+    layout=by_month_of("event_time", gather=False),
     fields=(
         *_QUARANTINED_EVENT,
         Field("missing_key", text(100)),

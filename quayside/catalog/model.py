@@ -62,9 +62,10 @@ class Layout:
         return self.derived_from or self.column
 
 
-def by_month_of(time: str) -> Layout:
+def by_month_of(time: str, gather: bool = True) -> Layout:
     """One folder per calendar month of the SQL expression ``time``."""
-    return Layout(MONTH_FOLDER, f"coalesce(date_format({time}, 'yyyy-MM'), 'undated')")
+    month = f"coalesce(date_format({time}, 'yyyy-MM'), 'undated')"
+    return Layout(MONTH_FOLDER, month, gather=gather)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)

@@ -33,7 +33,8 @@ STG_ORDERS = StagingTable(
     event_type="SalesOrderCreated",
     key=("order_id",),
     time_column="order_date",
-    layout=by_month_of("order_date"),
+    # The log is roughly in the order of time, so a task holds few months even without a shuffle.
+    layout=by_month_of("order_date", gather=False),
     fields=(
         Field("order_id", UUID),
         _CUSTOMER,

@@ -45,7 +45,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-CONCURRENT_JOBS = 10
+CONCURRENT_JOBS = 20
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -178,15 +178,12 @@ class Encoder:
         is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex
         if self._tokenizer.normalizer or not is_byte_level or splitter.add_prefix_space:
             raise ValueError("Packing needs a byte-level tokenizer that keeps the text as it is.")
-        self._word_ids: Memo[bytes, bytes] = Memo()
+        self._word_ids = Memo(pa.large_list(pa.uint32()))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each text."""
         words = split_words(texts)
-        encoded = self._word_ids.get(words.distinct, self._encode_words)
-        ids = np.frombuffer(b"".join(encoded), TOKEN)
-        starts = offsets_of([len(word) for word in encoded]) // TOKEN.itemsize
-        in_order = pa.LargeListArray.from_arrays(starts, ids).take(words.index)
+        in_order = self._word_ids.get(words.distinct, self._encode_words).take(words.index)
         flat, bounds = in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.bounds]
         return [flat[start:end] for start, end in pairwise(bounds.tolist())]
 
@@ -199,7 +196,7 @@ class Encoder:
             sizes[token_id] = len(special.content.encode())
         return sizes
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         # Words can share a call wherever a text would have been cut between them.
         calls: list[list[str]] = []
         for word in words:
@@ -212,9 +209,8 @@ class Encoder:
             flat += encode("".join(call), add_special_tokens=False).ids
         ids = np.array(flat, TOKEN)
         word_starts = offsets_of([len(word) for word in words])
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * TOKEN.itemsize
-        content = ids.tobytes()
-        return [content[start:end] for start, end in pairwise(bounds.tolist())]
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts)
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
 
 def _as_rows(

@@ -92,7 +92,7 @@ class Segmenter:
         """
         normal = [self._model.normalize(text).replace(_SPACE, " ").encode() for text in texts]
         words = split_words(normal, b" ")
-        lattice = Lattice(self._vocabulary, [word.decode() for word in words.distinct])
+        lattice = Lattice(self._vocabulary, [word.decode() for word in words.distinct.to_pylist()])
         paths = pa.LargeListArray.from_arrays(*lattice.best_paths()).take(words.index)
         best, starts = paths.values.to_numpy(), paths.offsets.to_numpy()
         margins, totals = lattice.margins[words.index], offsets_of(lattice.scores[words.index])

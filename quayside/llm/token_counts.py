@@ -10,7 +10,7 @@ import json
 import re
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -90,29 +90,30 @@ class TokenCounter:
         self._special = re.compile("|".join(map(re.escape, strings)) or "(?!)")
         without_model = {**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
         self._splitter = Tokenizer.from_str(json.dumps(without_model))
-        self._word_counts: Memo[bytes, int] = Memo()
-        self._unit_counts: Memo[str, int] = Memo()
+        self._word_counts, self._unit_counts = Memo(pa.int64()), Memo(pa.int64())
 
     def count(self, texts: list[bytes]) -> np.ndarray:
         """The number of tokens in each text."""
         words = split_words(texts)
-        counts = np.array(self._word_counts.get(words.distinct, self._count_words), np.int64)
+        counts = self._word_counts.get(words.distinct, self._count_words).to_numpy()
         return np.diff(offsets_of(counts[words.index])[words.bounds])
 
-    def _count_words(self, words: list[bytes]) -> list[int]:
+    def _count_words(self, words: list[bytes]) -> pa.Array:
         normalizer, split = self._splitter.normalizer, self._splitter.pre_tokenizer.pre_tokenize_str
         normalize = normalizer.normalize_str if normalizer else str
-        units, sizes = [], []
+        units, bounds, specials = [], [0], []
         for word in words:
             parts = self._special.split(word.decode())
-            own = [unit for part in parts for unit, _ in split(normalize(part))]
-            units += own
-            sizes.append((len(parts) - 1, len(own)))
-        counts = iter(self._unit_counts.get(units, self._count_units))
-        return [n_special + sum(islice(counts, n_units)) for n_special, n_units in sizes]
-
-    def _count_units(self, units: list[str]) -> list[int]:
-        return [
+            units += [unit for part in parts for unit, _ in split(normalize(part))]
+            bounds.append(len(units))
+            specials.append(len(parts) - 1)
+        coded = pa.array(units, pa.large_binary()).dictionary_encode()
+        counts = self._unit_counts.get(coded.dictionary, self._count_units).take(coded.indices)
+        return pa.array(np.diff(offsets_of(counts.to_numpy())[bounds]) + specials, pa.int64())
+
+    def _count_units(self, units: list[bytes]) -> pa.Array:
+        counts = (
             len(unit) - count_merges([*unit[:-1], unit[-1] + self._word_end], self._ranks)
-            for unit in units
-        ]
+            for unit in map(bytes.decode, units)
+        )
+        return pa.array(counts, pa.int64())

@@ -3,27 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import Generic, NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-Word = TypeVar("Word", str, bytes)
-Value = TypeVar("Value")
-
 ASCII_SPACES = b" \t\n\v\f\r"
 # In UTF-8, the last byte but one of every other white-space character is among these.
 _WIDE_SPACE_MARKS = b"\x80\x81\x9a\xc2"
-# What a remembered word costs beyond its own length.
-_ENTRY_BYTES = 150
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
     """Text ``t`` is the words ``distinct[i]`` for ``i`` in ``index[bounds[t]:bounds[t + 1]]``."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     index: np.ndarray
     bounds: np.ndarray
 
@@ -45,7 +41,7 @@ def split_words(texts: Sequence[bytes], separators: bytes = ASCII_SPACES) -> Wor
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
     bounds = np.searchsorted(cuts, text_starts)
-    return Words(words.dictionary.to_pylist(), words.indices.to_numpy(), bounds)
+    return Words(words.dictionary, words.indices.to_numpy(), bounds)
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -71,31 +67,34 @@ def window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
     return hashes
 
 
-class Memo(Generic[Word, Value]):
-    """Remembers the results of a function of many words, in bounded memory.
+class Memo:
+    """Remembers the results of a function of many words, in Arrow arrays of bounded size.
 
-    A word is forgotten once a whole generation of others has gone by without it.
+    Whenever they are full, the half that was asked for longest ago is forgotten.
     """
 
-    def __init__(self, generation_bytes: int = 48 << 20):
-        self._generation_bytes = self._room = generation_bytes
-        self._recent: dict[Word, Value] = {}
-        self._older: dict[Word, Value] = {}
-
-    def get(self, words: list[Word], compute: Callable[[list[Word]], list[Value]]) -> list[Value]:
-        """The result for each word; ``compute`` is asked about those that are not remembered."""
-        if self._room < 0:
-            self._recent, self._older, self._room = {}, self._recent, self._generation_bytes
-        recent, older, unknown = self._recent, self._older, []
-        arrivals = {word for word in words if word not in recent}
-        self._room -= sum(map(len, arrivals)) + _ENTRY_BYTES * len(arrivals)
-        for word in arrivals:
-            if word in older:
-                recent[word] = older.pop(word)
-            else:
-                unknown.append(word)
-        recent.update(zip(unknown, compute(unknown)))
-        return [recent[word] for word in words]
+    def __init__(self, result_type: pa.DataType, max_bytes: int = 20 << 20):
+        self._max_bytes = max_bytes
+        self._words = pa.array([], pa.large_binary())
+        self._results = pa.array([], result_type)
+        self._idle_calls = np.zeros(0, np.int32)
+
+    def get(self, words: pa.Array, compute: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+        """The result for each of some distinct words; ``compute`` is asked about the new ones."""
+        if self._words.nbytes + self._results.nbytes > self._max_bytes:
+            kept = np.argsort(self._idle_calls, kind="stable")[: len(self._words) // 2]
+            self._words, self._results = self._words.take(kept), self._results.take(kept)
+            self._idle_calls = self._idle_calls[kept]
+        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, compute(new.to_pylist())])
+        self._words = pa.concat_arrays([self._words, new])
+        self._idle_calls = np.pad(self._idle_calls + 1, (0, len(new)))
+        self._idle_calls[places] = 0
+        return self._results.take(places)
 
 
 def _among(data: np.ndarray, members: bytes) -> np.ndarray:

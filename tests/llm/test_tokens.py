@@ -6,6 +6,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,16 +75,16 @@ def test_the_count_report_equals_the_library(spark, tmp_path, data_dir):
 
 
 def test_the_memo_forgets_words_but_never_answers_wrongly():
-    memo, asked = Memo(generation_bytes=3000), []
+    memo, asked = Memo(pa.int64(), max_bytes=5000), []
 
     def lengths(words):
         asked.extend(words)
-        return [len(word) for word in words]
+        return pa.array(map(len, words), pa.int64())
 
-    for length in range(1000, 1030):
-        assert memo.get(["a", "b" * length, "b" * length], lengths) == [1, length, length]
-    assert memo.get(["b" * 1000], lengths) == [1000]
-    assert (asked.count("a"), asked.count("b" * 1000)) == (1, 2)
+    for length in [*range(1000, 1030), 1000]:
+        words = pa.array([b"b" * length, b"a"], pa.large_binary())
+        assert memo.get(words, lengths).to_pylist() == [length, 1]
+    assert (asked.count(b"a"), asked.count(b"b" * 1000)) == (1, 2)
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts():

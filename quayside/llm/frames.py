@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import sieve, sieved_out, union_all
+
 ROW_KEY_BYTES = 12
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,12 +47,20 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per :func:`row_key` ``key``."""
+def with_findings(docs: DataFrame, findings: DataFrame, sparse: bool = False) -> DataFrame:
+    """Add the columns of ``findings``, which has at most one row per :func:`row_key` ``key``.
+
+    Where findings are ``sparse``, the documents are read twice so that most need not be shuffled.
+    """
     key, found = unused_name(), unused_name()
     names = [name for name in findings.columns if name != "key"]
     packed = findings.select(F.col("key").alias(key), F.struct(*names).alias(found))
-    joined = docs.withColumn(key, row_key()).join(packed, key, "left")
+    keyed = docs.withColumn(key, row_key())
+    if sparse:
+        likely, others = (part(keyed, packed, F.xxhash64(key)) for part in (sieve, sieved_out))
+        joined = union_all([likely.join(packed, key, "left"), others])
+    else:
+        joined = keyed.join(packed, key, "left")
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key, found)
 
 

@@ -79,7 +79,7 @@ def remove_repeated_passages(
     the window, loses nothing. Long texts are searched whole. Repeated rows are copies of each
     other, and neither is preferred. An empty table stays empty.
     """
-    found = with_findings(docs, find_repeats(docs, window, settings))
+    found = with_findings(docs, find_repeats(docs, window, settings), sparse=True)
     found = found.withColumn("removed", F.coalesce("removed", F.array()))
 
     def without(data: Column, spans: Column) -> Column:

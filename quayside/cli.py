@@ -167,10 +167,8 @@ def _status(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
-    """Merge small folders, and print those that the latest versions no longer read."""
+    """Merge the small folders that many short runs leave behind."""
     tables.compact_tables(warehouse)
-    oldest_kept = max(warehouse.snapshot().version - args.keep, 0)
-    print(*warehouse.superseded_folders(oldest_kept), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -198,7 +196,6 @@ def _parser() -> argparse.ArgumentParser:
         "--batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
         "--cutoff": {"required": True, "type": date.fromisoformat, "help": "the first unseen day"},
         "--every": {"help": "keep running at an interval such as '5 minutes'"},
-        "--keep": {"type": int, "default": 30, "help": "how many earlier versions stay readable"},
         "--output": {"help": "write the whole result as Parquet to this new folder"},
         "--rows": {"type": int, "default": 40, "help": "how many rows to print without --output"},
     }
@@ -233,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_watch, "--landing", "--every")
     command(_stream, "--log", "--every", "--batch-bytes").add_argument("name", choices=LOG_STREAMS)
     command(_status, "--staging", *result)
-    command(_compact, "--keep")
+    command(_compact)
     return parser
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +17,7 @@ from quayside.operators.summaries import literal_rows, row_counts
 from quayside.plans.staging import destination
 from quayside.runtime import concurrently
 from quayside.sources.files import Files, literal_path
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Update, Warehouse
 
 # The tables that gain a folder with every run. The log does too, but its readers tell new events
 # by their folders, so it is never rewritten.
@@ -74,5 +76,18 @@ def route_events(warehouse: Warehouse) -> None:
 def compact_tables(warehouse: Warehouse, below_bytes: int = SMALL_FOLDER_BYTES) -> None:
     """Merge the small folders that many short runs leave behind. Large ones are not rewritten."""
     with warehouse.update() as update:
-        jobs = [partial(update.compact, table, below_bytes) for table in GROWING_TABLES]
+        jobs = [partial(_merge_folders, update, table, below_bytes) for table in GROWING_TABLES]
         concurrently(update.spark, jobs)
+
+
+def _merge_folders(update: Update, table: Table, below_bytes: int) -> None:
+    stored, warehouse = update.base, update.base.warehouse
+    small = [
+        folder
+        for folder in stored.folders(table.name)
+        if warehouse.files.size(f"{warehouse.location}/{folder}") < below_bytes
+    ]
+    # Only folders of the same name, such as those of one month, can become one.
+    namesakes = Counter(map(basename, small))
+    if merged := [folder for folder in small if namesakes[basename(folder)] > 1]:
+        update.replace_folders(table, merged, stored.read(table.name, merged).hint("rebalance"))

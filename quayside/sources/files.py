@@ -53,12 +53,6 @@ class Files:
             entries = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def matches(self, folder: str, pattern: str) -> list[str]:
-        """The paths below ``folder``, relative to it, that match a glob of several levels."""
-        entries = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
-        levels = pattern.count("/") + 1
-        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in entries]
-
     def size(self, path: str) -> int:
         """The number of bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

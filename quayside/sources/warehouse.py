@@ -38,7 +38,7 @@ _PUBLISHING = threading.Lock()
 
 
 class ConcurrentUpdate(RuntimeError):
-    """Another job changed the same tables first. Running the job again is safe."""
+    """Another job published first, so this one changed nothing. Running it again is safe."""
 
 
 class Warehouse:
@@ -84,19 +84,6 @@ class Warehouse:
         """A glob for all files ever published for a table. A stream can follow its appends."""
         return f"{literal_path(self.location)}/version=*/{TARGET}={table.name}"
 
-    def superseded_folders(self, before_version: int) -> list[str]:
-        """The folders that only versions before ``before_version`` read.
-
-        Nothing here deletes published data; a retention policy may delete these.
-        """
-        stored, unused = self.snapshot(before_version), []
-        for name, description in stored.tables.items():
-            below = "/*=*" if description["partitioned_by"] else ""
-            written = self.files.matches(self.location, f"version=*/{TARGET}={name}{below}")
-            unused += set(written) - set(stored.folders(name))
-        older = (folder for folder in unused if folder < _folder(before_version))
-        return sorted(f"{self.location}/{folder}" for folder in older)
-
     def _latest_version(self) -> int:
         # Versions have no gaps, so doubling strides find the last without listing them all.
         version, stride = self._latest.version, 1
@@ -124,12 +111,16 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         """A table's rows. A declared table that was never written is empty."""
         if name not in self._frames:
-            self._frames[name] = self._read(name, self.folders(name))
+            self._frames[name] = self.read(name, self.folders(name))
         return self._frames[name]
 
-    def folders(self, name: str) -> list[str]:
-        """A table's folders: relative to the warehouse, or full URIs if they were attached."""
-        return self.tables[name]["folders"] if name in self else []
+    def folders(self, name: str, values: Collection[str] | None = None) -> list[str]:
+        """A table's folders, or those of the given layout values.
+
+        They are relative to the warehouse, or full URIs if they were attached.
+        """
+        every = self.tables[name]["folders"] if name in self else []
+        return every if values is None else [own for own in every if _layout_value(own) in values]
 
     def holds_any(self, tables: Iterable[Table]) -> bool:
         """Whether anything has been written to one of the tables."""
@@ -143,7 +134,7 @@ class Snapshot:
     def added_since(self, name: str, version: int) -> DataFrame:
         """The rows of a table that were written after ``version``. Older files are not opened."""
         earlier = set(self.warehouse.snapshot(version).folders(name))
-        return self._read(name, [folder for folder in self.folders(name) if folder not in earlier])
+        return self.read(name, [folder for folder in self.folders(name) if folder not in earlier])
 
     def layout_values(self, name: str) -> set[str]:
         """The values that name a table's folders."""
@@ -151,8 +142,7 @@ class Snapshot:
 
     def partitions(self, name: str, values: Collection[str]) -> DataFrame:
         """The rows of a table that lie in the folders of the given layout values."""
-        folders = [folder for folder in self.folders(name) if _layout_value(folder) in values]
-        return self._read(name, folders)
+        return self.read(name, self.folders(name, values))
 
     def stacked(self, tables: Iterable[Table], field: Field) -> DataFrame:
         """A column that tables share, beside ``table_name``, with one scan for all of a layout."""
@@ -163,7 +153,8 @@ class Snapshot:
         scans = (self._scan(shape | {"partitioned_by": TARGET}, own) for own in by_layout.values())
         return union_all(scans).withColumnRenamed(TARGET, "table_name")
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
+    def read(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
         return self._scan(self.tables.get(name) or _describe(TABLES[name]), folders)
 
     def _scan(self, description: dict, folders: list[str]) -> DataFrame:
@@ -206,18 +197,14 @@ class Update:
         """Replace all of a table's rows."""
         self._write(table, rows, kept=[])
 
+    def replace_folders(self, table: Table, folders: Collection[str], rows: DataFrame) -> None:
+        """Take out some of a table's folders and add ``rows`` in their place."""
+        gone = set(folders)
+        self._write(table, rows, [name for name in self._stored_folders(table) if name not in gone])
+
     def replace_partitions(self, table: Table, values: Collection[str], rows: DataFrame) -> None:
         """Take out the folders of the given layout values and add ``rows`` in their place."""
-        kept = [name for name in self._stored_folders(table) if _layout_value(name) not in values]
-        self._write(table, rows, kept)
-
-    def compact(self, table: Table, below_bytes: int) -> None:
-        """Rewrite a table's folders of less than this size as one, or as one per layout value."""
-        root, folders = self.base.warehouse.location, self._stored_folders(table)
-        small = [name for name in folders if self._files.size(_path(root, name)) < below_bytes]
-        if len(small) > len(set(map(_layout_value, small))):
-            rows = _read_folders(self.spark, _describe(table), root, small).hint("rebalance")
-            self._write(table, rows, kept=[name for name in folders if name not in small])
+        self.replace_folders(table, self.base.folders(table.name, values), rows)
 
     def distribute(
         self, rows: DataFrame, tables: Sequence[Table], appending: Collection[Table] = ()
@@ -251,11 +238,9 @@ class Update:
         if not self._changes and not self._notes:
             return
         with _PUBLISHING:
-            while not self._publish_after(self.base.warehouse.snapshot()):
-                continue
+            self._publish_after(self.base.warehouse.snapshot())
 
-    def _publish_after(self, latest: Snapshot) -> bool:
-        """Try to become the version after ``latest``; false if another process was faster."""
+    def _publish_after(self, latest: Snapshot) -> None:
         base, folder = self.base, _folder(latest.version + 1)
         clashes = [name for name in self._changes if latest.folders(name) != base.folders(name)]
         clashes += [name for name in self._notes if latest.notes.get(name) != base.notes.get(name)]
@@ -269,13 +254,12 @@ class Update:
         self._files.write_text(f"{self._private_folder}/{_CONTENTS}", json.dumps(contents))
         try:
             self._files.rename(self._private_folder, f"{latest.warehouse.location}/{folder}")
-        except FileExistsError:
-            return False
-        return True
+        except FileExistsError as error:
+            raise ConcurrentUpdate(f"Another process published {folder} first.") from error
 
     def _stored_folders(self, table: Table) -> list[str]:
         folders = self.base.folders(table.name)
-        if folders and not _extends(_describe(table), self.base.tables[table.name]):
+        if folders and _describe(table, folders) != self.base.tables[table.name]:
             raise ValueError(f"{table.name} is stored with other columns; replace it first.")
         return folders
 
@@ -329,11 +313,7 @@ def _folder(version: int) -> str:
 
 
 def _path(root: str, folder: str) -> str:
-    return folder if _is_attached(folder) else f"{root}/{folder}"
-
-
-def _is_attached(folder: str) -> bool:
-    return ":/" in folder
+    return folder if ":/" in folder else f"{root}/{folder}"
 
 
 def _layout_value(folder: str) -> str:
@@ -346,9 +326,3 @@ def _describe(table: Table, folders: Collection[str] = ()) -> dict:
         "partitioned_by": table.layout and table.layout.column,
         "folders": list(folders),
     }
-
-
-def _extends(declared: dict, stored: dict) -> bool:
-    """Whether stored files can be read as the declared table. A new column is null in them."""
-    same_layout = declared["partitioned_by"] == stored["partitioned_by"]
-    return same_layout and stored["columns"].items() <= declared["columns"].items()

@@ -32,7 +32,12 @@ from quayside.plans import common
 from quayside.plans.staging import sound_rows
 from quayside.runtime import Scratch
 from quayside.sources.warehouse import Update, Warehouse
-from quayside.streaming.runner import first_arrivals, start_stream
+from quayside.streaming.runner import (
+    announce_new_keys,
+    first_arrivals,
+    first_of_new_keys,
+    start_stream,
+)
 
 # A load is overdue if it is still undelivered two weeks after its pickup.
 OVERDUE_HOURS = 336
@@ -43,7 +48,7 @@ def stream_daily_demand(
 ) -> StreamingQuery:
     """Keep ``live_daily_demand``: order totals per product and day, each order counted once.
 
-    A late order counts on its own day, however late it is.
+    A late order counts on its own day, however late it is. The state holds only the orders' ids.
     """
     orders = sound_rows(events, STG_ORDERS).selectExpr(
         "order_id",
@@ -53,16 +58,16 @@ def stream_daily_demand(
         "qty AS total_qty",
         "line_total AS total_amount",
     )
-    new_orders = first_arrivals(orders, "order_id").where("is_new").withColumn("orders", F.lit(1))
 
     def summed(*parts: DataFrame) -> DataFrame:
         sums = [total(name).alias(name) for name in ("orders", "total_qty", "total_amount")]
         return union_all(parts).groupBy(*LIVE_DAILY_DEMAND.key).agg(*sums)
 
     def add(update: Update, batch: DataFrame) -> None:
-        _merge_in_place(update, summed(batch), LIVE_DAILY_DEMAND, summed)
+        new_orders = first_of_new_keys(batch, "order_id").withColumn("orders", F.lit(1))
+        _merge_in_place(update, summed(new_orders), LIVE_DAILY_DEMAND, summed)
 
-    return start_stream(warehouse, "daily_demand", new_orders, add, every, "update")
+    return start_stream(warehouse, "daily_demand", announce_new_keys(orders, "order_id"), add, every)
 
 
 def stream_stock_levels(

@@ -100,3 +100,20 @@ def first_arrivals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
         .select("*", "first.*")
         .drop("first")
     )
+
+
+def announce_new_keys(rows: DataFrame, key: str) -> DataFrame:
+    """``rows``, plus a row with ``is_new`` for each key that no earlier batch had.
+
+    Where a first row is needed only once, this replaces :func:`first_arrivals`: it reads each batch
+    twice, but its state holds nothing but keys. Give the batches to :func:`first_of_new_keys`.
+    """
+    new_keys = rows.select(key).dropDuplicates().withColumn("is_new", F.lit(True))
+    return rows.unionByName(new_keys, allowMissingColumns=True)
+
+
+def first_of_new_keys(batch: DataFrame, key: str) -> DataFrame:
+    """Of each key that a batch announces as new, the row with the lowest event id."""
+    first = F.min_by(F.struct(*batch.drop(key, "is_new").columns), SOURCE_EVENT_ID)
+    firsts = batch.groupBy(key).agg(first.alias("first"), F.bool_or("is_new").alias("is_new"))
+    return firsts.where("is_new").select(key, "first.*")

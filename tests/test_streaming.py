@@ -52,6 +52,13 @@ def test_each_order_counts_once_on_its_own_day(feed, warehouse, tmp_path):
     ]
 
 
+def test_daily_demand_remembers_only_the_ids_of_orders(spark, feed, warehouse):
+    feed("daily_demand", order(1, qty=1), order(1, qty=100), order(2, qty=2))
+    state = spark.read.format("statestore").load(f"{warehouse.location}/_streams/daily_demand")
+    assert rows(state.select("key.*")) == [(uid(1),), (uid(2),)]
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"void"}
+
+
 def test_a_stream_whose_checkpoint_is_lost_refuses_to_count_again(feed, warehouse, tmp_path):
     feed("daily_demand", order(1))
     (tmp_path / "warehouse" / "_streams").rename(tmp_path / "mislaid")

@@ -67,7 +67,8 @@ def stream_daily_demand(
         new_orders = first_of_new_keys(batch, "order_id").withColumn("orders", F.lit(1))
         _merge_in_place(update, summed(new_orders), LIVE_DAILY_DEMAND, summed)
 
-    return start_stream(warehouse, "daily_demand", announce_new_keys(orders, "order_id"), add, every)
+    announced = announce_new_keys(orders, "order_id")
+    return start_stream(warehouse, "daily_demand", announced, add, every)
 
 
 def stream_stock_levels(

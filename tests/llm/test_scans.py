@@ -137,7 +137,7 @@ def test_the_secret_report_finds_every_known_shape(spark, tmp_path, data_dir):
     found = records(queries.secret_report(spark, folder_of(tmp_path, texts)))
     for text, row in zip(texts, found, strict=True):
         spans = [
-            (kind, *match.span(2))
+            (kind, *match.span())
             for kind, (pattern, least) in shapes.items()
             for match in re.finditer(pattern, text or "")
             if len(match[2]) >= least
@@ -145,6 +145,16 @@ def test_the_secret_report_finds_every_known_shape(spark, tmp_path, data_dir):
         assert_reports(row, sorted(spans, key=lambda span: span[1]), list(shapes))
 
 
+def test_an_assignment_spans_its_key_but_only_its_value_must_be_long(spark, tmp_path):
+    # Made-up credentials.
+    texts = [f"🙂\x00 API_KEY = '{'ab' * 16}'", "password = 1234567", "to\u212aen=12345678"]
+    found = records(queries.secret_report(spark, folder_of(tmp_path, texts)))
+    for row, spans in zip(found, [[("assign", 3, 46), ("hex", 14, 46)], [], []], strict=True):
+        assert_reports(row, spans, ["assign", "access", "hex"])
+    secrets = column(scan_secrets(corpus(spark, texts)), "secrets")[0]
+    assert [span["secret_start"] for span in secrets] == [14, 14]
+
+
 def made_up_tokens():
     """Random keys in every encoding, and five times as many identifiers and paths."""
     chance = random.Random(3)

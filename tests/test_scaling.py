@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.catalog import STAGING
-from quayside.operators.joins import lookup, sieve
+from quayside.operators import joins
+from quayside.operators.joins import lookup, sieve, split_by_id
 from quayside.plans import staging
 from quayside.plans.extract import Extract
 from quayside.plans.marts import DEFINITIONS
 from quayside.reports import queries as reports
-from quayside.runtime import Scratch, new_shared_path, shared_folder
+from quayside.runtime import Scratch, new_shared_path, shared_folder, write_aside
 from quayside.sources.files import Files
 from quayside.sources.master_files import MasterFiles
 from tests.made_up import log_rows, order, write_extract
@@ -81,6 +82,19 @@ def test_a_sieve_lets_hardly_more_than_the_wanted_rows_through(spark, number):
     assert passed.count() < 1.01 * wanted.count()
 
 
+@pytest.mark.parametrize(("most_words", "moves_rows"), [(5, False), (4, True)])
+def test_a_split_by_id_is_exact_and_moves_rows_only_if_it_must(
+    spark, monkeypatch, most_words, moves_rows
+):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", most_words)
+    chosen = spark.sql(f"SELECT explode(array(-1, 0, 63, 63, 64, {2**40 + 1}, NULL)) AS id")
+    with settings(spark, AS_IF_LARGE):
+        among, others = split_by_id(spark.range(-500, 500), chosen, "id", keep=write_aside)
+        assert ("Exchange hashpartitioning" in final_plan(among.union(others))) == moves_rows
+        assert values(among, "id") == [-1, 0, 63, 64]
+        assert values(others, "id") == sorted(set(range(-500, 500)) - {-1, 0, 63, 64})
+
+
 def test_a_report_over_seven_tables_reads_the_log_in_one_pass(spark, tmp_path, monkeypatch):
     unpack, passes = staging.unpack, []
     monkeypatch.setattr(staging, "unpack", lambda *given: passes.append(given) or unpack(*given))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.catalog import STAGING
+from quayside.catalog.facts import FACT_EVENTS
 from quayside.operators import joins
 from quayside.operators.joins import lookup, sieve, split_by_id
 from quayside.plans import staging
@@ -95,6 +96,17 @@ def test_a_split_by_id_is_exact_and_moves_rows_only_if_it_must(
         assert values(others, "id") == sorted(set(range(-500, 500)) - {-1, 0, 63, 64})
 
 
+def test_a_log_that_one_task_appended_is_read_by_several(spark, warehouse):
+    events = spark.range(400_000, numPartitions=1).selectExpr(
+        "id AS event_id", "sha2(string(id), 512) AS payload"
+    )
+    with warehouse.update() as update:
+        update.append(FACT_EVENTS, events)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        shares = warehouse[FACT_EVENTS.name].groupBy(F.spark_partition_id()).count()
+        assert max(values(shares, "count")) < 200_000
+
+
 def test_a_report_over_seven_tables_reads_the_log_in_one_pass(spark, tmp_path, monkeypatch):
     unpack, passes = staging.unpack, []
     monkeypatch.setattr(staging, "unpack", lambda *given: passes.append(given) or unpack(*given))

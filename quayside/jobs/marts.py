@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog import DIMENSIONS, STAGING
@@ -14,7 +14,7 @@ from quayside.catalog.marts import CONTROL_COLUMNS, MART_SALES_REVENUE, MARTS
 from quayside.catalog.model import Table, Tables
 from quayside.functions.measures import total
 from quayside.jobs.writing import merge_into, replace_keeping_rejects, require_unique_key
-from quayside.operators.joins import union_all
+from quayside.operators.joins import sieve, union_all
 from quayside.operators.merge import differences, upsert
 from quayside.operators.summaries import named_rows
 from quayside.plans import marts
@@ -22,6 +22,7 @@ from quayside.runtime import Scratch, concurrently
 from quayside.sources.warehouse import Update, Warehouse
 
 _INPUT_VERSION_NOTE = "mart_input_version"
+_KEY_HASH = "_key_hash"
 _WHOLE_ROW = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -44,7 +45,7 @@ def refresh_marts(
         inputs = update.base if source is None else source
         concurrently(update.spark, [partial(_rebuild, update, inputs, table) for table in tables])
         if record_changes:
-            update.append(MART_CHANGES, union_all(_changes(update, table) for table in tables))
+            _record_changes(update, tables)
         if source is None and set(MARTS) <= set(tables):
             update.note(_INPUT_VERSION_NOTE, update.base.version)
 
@@ -80,8 +81,38 @@ def control_totals(stored: Tables) -> DataFrame:
     )
 
 
-def _changes(update: Update, table: Table) -> DataFrame:
-    return differences(update.base[table.name], update.written(table), table.key).select(
+def _record_changes(update: Update, tables: Sequence[Table]) -> None:
+    with Scratch(update.spark) as scratch:
+        changed = scratch.table(_changed_keys(update, tables))
+        update.append(MART_CHANGES, union_all(_changes(update, table, changed) for table in tables))
+
+
+def _key_hash(table: Table) -> Column:
+    return F.xxhash64(F.lit(table.name), *table.key).alias(_KEY_HASH)
+
+
+def _changed_keys(update: Update, tables: Sequence[Table]) -> DataFrame:
+    """The key hashes of the rows that only the old or only the new tables have.
+
+    Most rows stay as they are, and of those nothing but a digest is shuffled.
+    """
+    spelled = F.to_json(F.struct("*"), _WHOLE_ROW)
+    digest = F.substring(F.unhex(F.sha2(spelled, 256)), 1, 16).alias("digest")
+    digests = union_all(
+        rows.select(_key_hash(table), digest, F.lit(side).alias("side"))
+        for table in tables
+        for rows, side in ((update.base[table.name], -1), (update.written(table), 1))
+    )
+    balances = digests.groupBy(_KEY_HASH, "digest").agg(F.sum("side").alias("balance"))
+    return balances.where("balance != 0").select(_KEY_HASH)
+
+
+def _changes(update: Update, table: Table, changed: DataFrame) -> DataFrame:
+    old, new = (
+        sieve(rows.select("*", _key_hash(table)), changed, F.col(_KEY_HASH)).drop(_KEY_HASH)
+        for rows in (update.base[table.name], update.written(table))
+    )
+    return differences(old, new, table.key).select(
         F.lit(update.base.version).alias("as_of_version"),
         F.lit(table.name).alias("mart_name"),
         F.concat_ws("|", *table.key).alias("row_key"),

@@ -139,3 +139,25 @@ def test_a_merge_updates_payments_only_and_rewrites_only_their_months(spark, war
         (3, "new", 7),
     ]
     assert january in warehouse.snapshot().folders(MART_SALES_REVENUE.name)
+
+
+def test_only_changed_rows_are_compared_in_full(spark, warehouse, tmp_path, monkeypatch):
+    mart, differences, compared = TABLES["mart_demand_forecasts"], marts.differences, []
+
+    def counting(old, new, key):
+        compared.extend([old.count(), new.count()])
+        return differences(old, new, key)
+
+    same = [forecast("D", 1)] * 100
+    old = extract_of(spark, tmp_path / "old", [*same, forecast("D", 1), forecast("D", 2)])
+    later = [forecast("D", None), event("Note"), forecast("D", 3)]
+    marts.refresh_marts(warehouse, [mart], old)
+    monkeypatch.setattr(marts, "differences", counting)
+    new = extract_of(spark, tmp_path / "new", [*same, *later])
+    marts.refresh_marts(warehouse, [mart], new, record_changes=True)
+    assert rows(warehouse["mart_changes"], "row_key", "change_type", "changed_columns") == [
+        ("101", "update", ("forecast_qty",)),
+        ("102", "delete", ()),
+        ("103", "insert", ()),
+    ]
+    assert compared == [2, 2]

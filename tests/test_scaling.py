@@ -128,3 +128,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_repeats_are_narrowed_down_without_shuffling_a_key(spark):
+    claims = spark.range(5000).selectExpr("id", "IF(id < 2, NULL, string(id % 4997)) AS name")
+    with settings(spark, AS_IF_LARGE):
+        narrowed = possible_repeats(claims, ["name"])
+        assert "hashpartitioning(name" not in final_plan(narrowed)
+    assert values(narrowed, "id") == [0, 1, 2, 4999]
+
+
+def test_a_stored_uuid_takes_less_than_two_thirds_of_its_text(spark, warehouse):
+    with warehouse.update() as update:
+        update.append(FACT_EVENTS, spark.range(0, 50_000, 1, 1).selectExpr("uuid() AS payload"))
+    assert warehouse.files.size(warehouse.location) < 50_000 * 24

@@ -10,7 +10,8 @@ from quayside.catalog import STAGING
 from quayside.catalog.facts import FACT_EVENTS
 from quayside.operators import joins
 from quayside.operators.joins import lookup, sieve, split_by_id
-from quayside.plans import staging
+from quayside.operators.keys import possible_repeats
+from quayside.plans import plain_payloads, staging
 from quayside.plans.extract import Extract
 from quayside.plans.marts import DEFINITIONS
 from quayside.reports import queries as reports
@@ -65,6 +66,12 @@ def test_the_jvm_can_compile_every_method_of_the_unpacking(spark, messy_extract,
     assert 0 < max(map(int, sizes)) < 8000
 
 
+def test_the_jvm_can_compile_every_method_for_plain_payloads(spark, messy_extract, capsys):
+    unpacked = plain_payloads.unpack(Extract(spark, messy_extract)["fact_events"])
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(unpacked, capsys, "codegen"))
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_key_with_a_third_of_all_rows_is_split_among_tasks(spark, how):
     facts = spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")

@@ -1,5 +1,6 @@
 """From events to typed rows."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ import pytest
 
 from quayside.catalog import STAGING, TABLES
 from quayside.operators.conform import REASON
-from quayside.plans import quality, staging
+from quayside.plans import plain_payloads, quality, staging
 from quayside.plans.extract import Extract
 from tests.made_up import NOON, event, invoice, order, payment, uid
 from tests.support import log, rows, values
@@ -136,3 +137,40 @@ def test_an_event_is_invalid_exactly_if_a_check_reports_it(spark, messy_extract)
     reported = {n for check in checks for n in values(check({"fact_events": events}), SOURCE)}
     assert 10**6 in reported
     assert reported == set(values(staging.unpack(events).where(f"{REASON} IS NOT NULL"), SOURCE))
+
+
+def test_a_plain_payload_is_unpacked_by_one_match_in_any_order_of_its_keys(spark):
+    payloads = [
+        f'{{"qty": 3, "customer_id": "null", "order_id": "{uid(1)}", "amount": 1.005}}',
+        '{"qty":3,"customer_id":"A","qty":null,"customer_id":null,"source_event_id":7}',
+        '{"customer_id":""}',
+        '{"qty":2147483648}',
+        "\t" * 27 + "}\tstg_shipments",
+        None,
+    ]
+    found = plain_payloads.unpack(log(spark, [("ShipmentCreated", own, NOON) for own in payloads]))
+    assert rows(found.where(staging.is_for(STAGING)), SOURCE, "int_1", "text100_1") == [
+        (1, 3, "null"),
+        (2, None, None),
+    ]
+    left = plain_payloads.left_over(found)
+    assert rows(left, "event_id", "payload") == list(enumerate(payloads, start=1))[2:]
+
+
+def test_what_a_pattern_accepts_the_parser_reads_alike(spark, messy_extract):
+    # Made-up payloads, deliberately corrupted at random places.
+    chance, events = random.Random(11), []
+    logged = rows(Extract(spark, messy_extract)["fact_events"], "event_type", "payload")
+    for event_type, payload in chance.choices(logged, k=30_000):
+        letters = list(payload or "")
+        for _ in range(chance.randrange(3)):
+            place = chance.randrange(len(letters) + 1)
+            slip = chance.choice(["", *'{}[]",:\\ \t\n09eA.-é', "null"])
+            letters[place : place + chance.randrange(2)] = slip
+        events.append((event_type, "".join(letters), NOON))
+    given = log(spark, events)
+    matched = plain_payloads.unpack(given).checkpoint()
+    plain, left = matched.where(staging.is_for(STAGING)), plain_payloads.left_over(matched)
+    assert set(values(plain, "table_name")) == {table.name for table in STAGING}
+    found = staging.unpack(left).unionByName(plain.drop("event"), allowMissingColumns=True)
+    assert rows(found) == rows(staging.unpack(given))
